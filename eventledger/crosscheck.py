@@ -1,27 +1,42 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
-Each package keeps them in its ``sql`` folder, one file per result, written for clarity rather than scale. A
-file reads the input tables by name. A first line ``-- uses: a, b`` lets it read the results of other files too.
+Each package keeps them in its ``sql`` folder, one file per result, written for clarity rather than scale. A file
+reads the input tables by name, and may start with these lines:
+
+- ``-- uses: a, b`` to read the results of the files ``a`` and ``b`` as well;
+- ``-- input: table = c`` to compute those results with the result of ``c`` in place of an input table.
 """
 
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
-
 
-def crosscheck_sql(name: str) -> str:
-    """One self-contained statement for the result ``name``."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def crosscheck_sql(name: str, *other_roots: Path) -> str:
+    """One self-contained statement for the result ``name``. ``other_roots`` hold further packages with SQL files."""
+    return _joined(_steps(name, _statements(Path(__file__).parent, *other_roots)), name)
 
 
 @cache
-def _statements() -> dict[str, str]:
-    return {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
-
-
-def _steps(name: str) -> list[str]:
-    first_line = _statements()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    return list(dict.fromkeys([*(step for other in used for step in _steps(other.strip())), name]))
+def _statements(*roots: Path) -> dict[str, str]:
+    return {file.stem: file.read_text(encoding="utf-8") for root in roots for file in root.glob("*/sql/*.sql")}
+
+
+def _steps(name: str, statements: dict[str, str]) -> dict[str, str]:
+    """The named statements that lead to a result, each after those that it reads."""
+    inputs, steps = {}, {}
+    for line in statements[name].splitlines():
+        directive, _, argument = line.partition(": ")
+        if directive == "-- uses":
+            for used in argument.split(", "):
+                steps |= _steps(used, statements)
+        elif directive == "-- input":
+            table, source = argument.split(" = ")
+            inputs |= _steps(source, statements) | {table: f"SELECT * FROM {source}"}
+    steps[name] = statements[name]
+    # Nesting keeps a replaced input from reaching other results.
+    return {name: _joined(inputs | steps, name)} if inputs else steps
+
+
+def _joined(steps: dict[str, str], name: str) -> str:
+    named = ",\n".join(f"{step} AS (\n{statement})" for step, statement in steps.items())
+    return f"WITH {named}\nSELECT * FROM {name}"

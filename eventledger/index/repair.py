@@ -1,5 +1,7 @@
 """Making a stored index follow the chain after blocks were replaced."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,8 @@ def repair(logs: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
     logs = logs.where(routing.has_topic_of(manifest.routes))
 
     with files.scratch_folder(spark, "repair") as scratch:
-        children, contested = concurrently(
-            spark,
-            lambda rows: files.materialize(rows, scratch),
-            [routing.discover_children(logs, headers, manifest), _contested_heights(headers)],
-        )
+        inputs = (routing.discover_children(logs, headers, manifest), _contested_heights(headers))
+        children, contested = concurrently(spark, [partial(files.materialize, rows, scratch) for rows in inputs])
         moved = _moved_children(index.table(CHILDREN), children)
         suspects = _suspects(logs, contested, moved)
         triaged = routing.triage(suspects, routing.headers_for(suspects, headers), manifest, children)
@@ -44,14 +43,10 @@ def repair(logs: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
 
         touched = changes.select("table_name", "change").distinct().collect()
         if any(name in manifest.tables or name == QUARANTINE for name, _ in touched):
-            removed = changes.where("change = 'removed'")
+            removed = changes.where("change = 'removed'").select(*LOG_KEY)
             added = changes.where("change = 'added'").select(*_IDENTITY)
             with tables.draft() as draft:
-                concurrently(
-                    spark,
-                    lambda name: draft.delete(name, removed.where(F.col("table_name") == name).select(*LOG_KEY)),
-                    [name for name, change in touched if change == "removed"],
-                )
+                concurrently(spark, [partial(draft.delete, name, removed) for name, change in touched if change == "removed"])
                 append_assigned(draft, manifest, wanted.join(added, _IDENTITY, "left_semi"))
                 draft.replace(CHILDREN, children)
     return changes.where(F.col("table_name").isin(list(manifest.tables))).select(*_REPORT_COLUMNS)

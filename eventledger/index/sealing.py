@@ -7,8 +7,10 @@ be replaced, and are kept in a small *hot* table that is rewritten as the chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventledger.operators.joins import union_all
 from eventledger.session import concurrently
 from eventledger.sources.ledger import Ledger
+from eventledger.sources.schemas import EVENT_SCHEMAS
 from eventledger.sources.table_set import TableSet
 
 SEALED = "sealed"
@@ -30,16 +32,39 @@ def seal(tables: TableSet, chain_heads: DataFrame) -> DataFrame:
 
         hot = draft.read(HOT)
         marked = hot.join(marks, "chain_id", "left")
-        is_final = F.expr("block_number <= sealed_through IS TRUE")
+        is_final = F.expr("(block_number <= sealed_through) IS TRUE")
         writes = [
             lambda: draft.append(SEALED, marked.where(is_final).select(hot.columns)),
             lambda: draft.replace(HOT, marked.where(~is_final).select(hot.columns)),
         ]
-        moved, _ = concurrently(tables.spark, lambda write: write(), writes)
+        moved, _ = concurrently(tables.spark, writes)
     return moved
 
 
-def read_snapshot(sealed: DataFrame, hot: DataFrame, chain_heads: DataFrame) -> DataFrame:
+def seal_report(tables: TableSet, moved: DataFrame) -> DataFrame:
+    """Per chain, event and store, the rows and blocks that it holds, and how many of them ``seal`` has just moved in."""
+    group = ("chain_id", "event_name")
+    held = [tables.read(store).selectExpr(*group, f"'{store}' AS store", "block_number") for store in (SEALED, HOT)]
+    arrivals = moved.selectExpr(*group, f"'{SEALED}' AS store", "true AS is_moved")
+    return (
+        union_all([*held, arrivals])
+        .groupBy(*group, "store")
+        .agg(
+            F.count("block_number").alias("row_count"),
+            F.count("is_moved").alias("moved_rows"),
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+        )
+    )
+
+
+def read_snapshot(table: str, sealed_folder: str, hot_folder: str, chain_heads: DataFrame) -> DataFrame:
+    """``snapshot`` of an event table whose stores are plain Parquet folders, read with its declared schema."""
+    reader = chain_heads.sparkSession.read.schema(EVENT_SCHEMAS[table])
+    return snapshot(reader.parquet(sealed_folder), reader.parquet(hot_folder), chain_heads)
+
+
+def snapshot(sealed: DataFrame, hot: DataFrame, chain_heads: DataFrame) -> DataFrame:
     """Both stores as one table as of each chain's tip, with ``source``, ``as_of`` and ``sealed_through``.
 
     ``sealed`` must be complete through ``finalized``. The stores may overlap: each block is taken from only one

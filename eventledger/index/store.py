@@ -1,6 +1,7 @@
 """The stored index: one typed table per alias and event, the registry of children, and logs set aside."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql.types import StructField, StructType
 
 from eventledger.functions.columns import quotient
 from eventledger.index import routing, typed
+from eventledger.operators.fold import Fold
 from eventledger.operators.joins import keep_rows, union_all
 from eventledger.session import concurrently
 from eventledger.sources import files
-from eventledger.sources.ledger import Ledger
+from eventledger.sources.ledger import Ledger, literal_table
 from eventledger.sources.manifest import COMMON_FIELDS, EventTable, Manifest
 from eventledger.sources.schemas import EVENT_SCHEMAS, SCHEMAS
 from eventledger.sources.table_set import Draft, TableSet, Version
@@ -60,6 +62,18 @@ class EventIndex:
         """``table_name``, position, hashes and address of every stored event, and of the logs in ``other_tables``."""
         return self.version.read_together([*self.manifest.tables, *other_tables], _LOCATION_SCHEMA)
 
+    def growth_since(self, earlier: "EventIndex") -> DataFrame:
+        """``rows_before`` and ``rows_after`` for every event table of every chain, empty ones included."""
+        chains = {binding.chain_id for binding in self.manifest.bindings}
+        pairs = [{"chain_id": chain, "table_name": name} for chain in chains for name in self.manifest.tables_on(chain)]
+        tally = Fold(keys=("chain_id", "table_name"), sums=("rows_before", "rows_after"))
+        marks = [
+            literal_table(self.version.spark, pairs, "chain_id bigint, table_name string"),
+            earlier.locations().selectExpr(*tally.keys, "1 AS rows_before"),
+            self.locations().selectExpr(*tally.keys, "1 AS rows_after"),
+        ]
+        return tally.of(union_all(marks)).fillna(0)
+
     def ledger(self, **other_tables: DataFrame) -> Ledger:
         """The events in the form that the views read, together with other tables such as ``chain_heads``."""
 
@@ -142,7 +156,15 @@ def append_assigned(draft: Draft, manifest: Manifest, assigned: DataFrame) -> No
             else:
                 draft.append(name, typed.decoded_to_typed(rows, manifest.tables[name]))
 
-        concurrently(spark, append, files.list_folder(spark, f"{staging}/rows"))
+        concurrently(spark, [partial(append, partition) for partition in files.list_folder(spark, f"{staging}/rows")])
+
+
+def compact_index(spark: SparkSession, folder: str) -> None:
+    """Rewrite each event table that several batches have added to, in ranges of chain and position."""
+    tables = TableSet(spark, folder)
+    scattered = [name for name in EventIndex(tables).manifest.tables if len(tables.folders(name)) > 1]
+    with tables.draft() as draft:
+        concurrently(spark, [partial(draft.compact, name, ["chain_id", "_seq"]) for name in scattered])
 
 
 def _scan_groups(tables: Iterable[EventTable]) -> list[list[EventTable]]:

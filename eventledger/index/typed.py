@@ -5,6 +5,7 @@
 - *Ledger*: six tables of related events with snake-case columns, which the views read.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -108,6 +109,23 @@ def typed_to_ledger(rows: DataFrame, tables: Iterable[EventTable], name: str) ->
     )
 
 
+def decoded_to_ledger(decoded: DataFrame, tables: Iterable[EventTable]) -> Ledger:
+    """The ledger of decoded events, for jobs that do not store typed tables."""
+    tables = list(tables)
+
+    def open_table(name: str) -> DataFrame:
+        own = [table for table in tables if ledger_table_of(table) == name]
+        places = defaultdict(dict)
+        for table in own:
+            for place, param in enumerate(table.event.params):
+                places[param.name][table.name] = f"param_values[{place}]"
+        rows = decoded.where(F.col("table_name").isin([table.name for table in own]))
+        params = [f"{_by_table(place_by_table)} AS `{param}`" for param, place_by_table in places.items()]
+        return typed_to_ledger(rows.selectExpr("*", *params), own, name)
+
+    return Ledger(open_table)
+
+
 def _by_table(expressions: dict[str, str]) -> str:
     """SQL that picks the expression of the row's ``table_name``."""
     branches = " ".join(f"WHEN '{table}' THEN {expression}" for table, expression in expressions.items())

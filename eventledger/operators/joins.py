@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventledger.functions.columns import fraction
+
 _KEY_HASH = "_key_hash"
 _KEPT = "_kept"
 
@@ -23,6 +25,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(_KEY_HASH)
 
 
+def with_share(rows: DataFrame, keys: Sequence[str], value: str, share: str) -> DataFrame:
+    """Add ``share``: the row's ``value``, a SQL expression, over its group's sum; null if that is 0.
+
+    The sum is aggregated and joined back, because a window would put a whole group into one task.
+    """
+    with_sums = lookup_join(rows, group_sums(rows, keys, value, share), keys)
+    return with_sums.withColumn(share, fraction(value, f"`{share}`"))
+
+
+def group_sums(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group, the sum of ``value`` as a double to divide by. It is added exactly unless that would overflow."""
+    return rows.groupBy(*keys).agg(F.expr(f"coalesce(double(try_sum({value})), sum(double({value})))").alias(name))
+
+
 def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for a condition on costly columns that are also kept.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventledger.functions.amounts import magnitude
-from eventledger.functions.columns import quotient
+from eventledger.functions.columns import fraction, quotient
 from eventledger.operators.joins import lookup_join
 from eventledger.operators.running import running
 
@@ -31,21 +31,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return first_rows(rows, *keys).withColumn(rank, F.col(rank).cast("long"))
 
 
-def rank_descending(rows: DataFrame, keys: Sequence[str], amount: str, rank: str) -> DataFrame:
-    """Add ``rank``: 1 plus the number of the group's rows with a greater amount, which must not be negative.
+def rank_descending(rows: DataFrame, keys: Sequence[str], amount: str, rank: str, share: str) -> DataFrame:
+    """Add ``rank``, 1 plus the number of the group's rows with a greater amount, and the ``share`` of the group's sum.
 
-    Ties are counted before anything is ordered, so a common amount costs one row.
+    Amounts must not be negative. Ties are counted before anything is ordered, so a common amount costs one row.
     """
-    ties = rows.groupBy(*keys, amount).agg(F.count("*").alias("ties"))
+    ties = rows.groupBy(*keys, amount).agg(F.count("*").alias("ties"), F.sum(amount).alias("tied_sum"))
     counted = running(
         ties,
         keys,
         order=[amount],
         segment=magnitude(amount, _RANK_SEGMENTS_PER_DIGIT),
         sums={"not_greater": "ties"},
-        totals={"group_size": "ties"},
+        totals={"group_size": "ties", "group_sum": "tied_sum"},
+    )
+    ranks = counted.select(
+        *keys, amount, F.expr("group_size - not_greater + 1").alias(rank), fraction(amount, "group_sum").alias(share)
     )
-    ranks = counted.select(*keys, amount, (F.col("group_size") - F.col("not_greater") + 1).alias(rank))
     return lookup_join(rows, ranks, [*keys, amount])
 
 

@@ -28,7 +28,7 @@ def running(
 ) -> DataFrame:
     """Add what a window over ``keys`` in ``order`` would, without putting a whole key into one task.
 
-    Each mapping goes from the name of a result column to the name of its input column:
+    Each mapping goes from the name of a result column to its input, a column name or SQL expression:
 
     - ``sums``: the sum up to and including the row, null until the first non-null input;
     - ``latest``: the last non-null input up to and including the row;
@@ -43,7 +43,7 @@ def running(
     sums, latest, following, totals = (dict(given or {}) for given in (sums, latest, following, totals))
     if segment is None:
         segment = quotient("position", BLOCKS_PER_SEGMENT * LOGS_PER_BLOCK)
-    inputs = {name: F.col(source) for name, source in (sums | latest | following | totals).items()}
+    inputs = {name: F.expr(source) for name, source in (sums | latest | following | totals).items()}
     rows = rows.withColumns({**inputs, _SEGMENT: segment})
 
     summary = Fold((*keys, _SEGMENT), sums=(*sums, *totals), latest=tuple(latest), earliest=tuple(following))

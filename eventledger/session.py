@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -30,11 +31,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
-    """Call ``action`` on every item, letting the Spark jobs that the calls start share the cluster.
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
+    """Run the actions so that the Spark jobs they start share the cluster, and return their results in order.
 
     The jobs inherit the caller's job group, so stopping a stream or cancelling a run reaches them.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [call.result() for call in calls]

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_test(rows: DataFrame, folder: str, flag: str) -> tuple[DataFrame, bool]:
+    """As ``materialize``, and whether the column ``flag`` is true in any row, learned during the same write."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, F.count_if(flag).alias("flagged")), folder)
+    return written, observation.get["flagged"] > 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)
@@ -60,6 +68,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, file)

@@ -61,6 +61,10 @@ class Ledger:
         """A ledger of the given DataFrames."""
         return cls(tables.__getitem__)
 
+    def with_tables(self, **tables: DataFrame) -> "Ledger":
+        """The ledger with some tables added or replaced."""
+        return Ledger(lambda name: tables[name] if name in tables else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,10 @@ class Version:
         """What the table holds. Column descriptions are the ``comment`` metadata of its schema."""
         return self._tables[name].description
 
+    def schema(self, name: str) -> StructType:
+        """The table's columns as stored."""
+        return StructType.fromJson(json.loads(self._tables[name].schema))
+
     def folders(self, *names: str) -> list[str]:
         """The Parquet folders behind the named tables."""
         return [f"{self.root}/data/{name}/{folder}" for name in names for folder in self._tables[name].folders]
@@ -62,7 +66,7 @@ class Version:
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
         """A table's rows, or only those whose values in the columns of ``among`` occur there."""
         table = self._tables[name]
-        rows = self._scan([name], StructType.fromJson(json.loads(table.schema)))
+        rows = self._scan([name], self.schema(name))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if not table.key:
@@ -113,8 +117,8 @@ class Draft(Version):
         self._tables[name] = _Table(rows.schema.json(), self.description(name) if name in self else "")
         return self.append(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: Column | None = None) -> DataFrame:
-        """Insert or update rows that are unique on ``key``, or withdraw those for which ``withdrawn`` holds.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: str = "false") -> DataFrame:
+        """Insert or update rows that are unique on ``key``, or withdraw those that meet the condition ``withdrawn``.
 
         Only the given rows are written, and they are returned as read back.
         """
@@ -122,7 +126,7 @@ class Draft(Version):
         if revision >= MAX_REVISIONS:
             self.compact(name)
             revision = 1
-        marks = {_REVISION: F.lit(revision), _WITHDRAWN: F.lit(False) if withdrawn is None else withdrawn}
+        marks = {_REVISION: F.lit(revision), _WITHDRAWN: F.expr(withdrawn)}
         written = self.append(name, rows.withColumns(marks))
         self._tables[name] = replace(self._tables[name], key=tuple(key))
         return written.drop(*marks)

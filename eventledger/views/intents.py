@@ -23,9 +23,9 @@ DESTINATION = "destination_chain_id"
 
 MATCH_KEY = ("intent_id", "match_chain_id")
 # ``fill`` and ``settlement`` are structs that start with the position, so the least is the earliest.
-_OUTCOME_FOLD = Fold(keys=MATCH_KEY, least=("fill", "settlement"))
+OUTCOME_FOLD = Fold(keys=MATCH_KEY, least=("fill", "settlement"))
 # Incremental jobs may meet a fill or settlement before its intent, so they fold the intent in as well.
-INCREMENTAL_FOLD = _OUTCOME_FOLD.plus(least=("intent",))
+INCREMENTAL_FOLD = OUTCOME_FOLD.plus(least=("intent",))
 
 
 def intents(ledger: Ledger) -> DataFrame:
@@ -63,25 +63,30 @@ def with_outcomes(ledger: Ledger, match_on: str) -> DataFrame:
 
     Matches are reduced to one row per intent first, so the join is one to one however often an id recurs.
     """
-    outcomes = _OUTCOME_FOLD.of(union_all([fill_facts(ledger.vault_events), settlement_facts(ledger.receiver_events)]))
-    return attach_matches(ledger.intent_created, outcomes, match_on)
-
-
-def with_filled_flag(ledger: Ledger) -> DataFrame:
-    """``intent_created`` with ``filled``: whether the intent has a fill on its destination."""
-    filled = fill_facts(ledger.vault_events).select(*MATCH_KEY).distinct().withColumn("filled", F.lit(True))
-    return attach_matches(ledger.intent_created, filled, DESTINATION).withColumn("filled", F.isnotnull("filled"))
+    return attach_matches(ledger.intent_created, OUTCOME_FOLD.of(outcome_facts(ledger)), match_on)
 
 
 def unfilled(ledger: Ledger) -> DataFrame:
     """The ``intent_created`` rows that have no fill on their destination."""
-    return with_filled_flag(ledger).where(~F.col("filled")).drop("filled")
+    filled = fill_facts(ledger.vault_events).select(*MATCH_KEY).distinct()
+    return attach_matches(ledger.intent_created, filled, DESTINATION, "left_anti")
 
 
-def attach_matches(intent_created: DataFrame, matches: DataFrame, match_on: str) -> DataFrame:
-    """Left-join intents to ``matches``, which has at most one row per ``MATCH_KEY``."""
+def attach_matches(intent_created: DataFrame, matches: DataFrame, match_on: str, how: str = "left") -> DataFrame:
+    """Join intents to ``matches``, which has at most one row per ``MATCH_KEY``."""
     keyed = intent_created.withColumn("match_chain_id", F.col(match_on))
-    return keyed.join(matches, list(MATCH_KEY), "left").drop("match_chain_id")
+    return keyed.join(matches, list(MATCH_KEY), how).drop("match_chain_id")
+
+
+def outcome_facts(ledger: Ledger) -> DataFrame:
+    """The input of ``OUTCOME_FOLD``."""
+    return union_all([fill_facts(ledger.vault_events), settlement_facts(ledger.receiver_events)])
+
+
+def outcome_times(ledger: Ledger) -> DataFrame:
+    """A lighter input of ``OUTCOME_FOLD``, in which ``fill`` and ``settlement`` are just block times."""
+    times = ("fill.block_timestamp AS fill", "settlement.block_timestamp AS settlement")
+    return outcome_facts(ledger).selectExpr(*MATCH_KEY, *times)
 
 
 def fill_facts(vault_events: DataFrame) -> DataFrame:
@@ -104,8 +109,7 @@ def intent_facts(intent_created: DataFrame, match_on: str) -> DataFrame:
 
 def incremental_facts(ledger: Ledger, match_on: str) -> DataFrame:
     """The input of ``INCREMENTAL_FOLD``."""
-    created = intent_facts(ledger.intent_created, match_on)
-    return union_all([created, fill_facts(ledger.vault_events), settlement_facts(ledger.receiver_events)])
+    return union_all([intent_facts(ledger.intent_created, match_on), outcome_facts(ledger)])
 
 
 def known_intents(folded: DataFrame) -> DataFrame:

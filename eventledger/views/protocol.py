@@ -64,7 +64,7 @@ def pending_settlement() -> list[Column]:
     """What vaults have advanced and not had cleared, and since when, from the totals of ``FOLD``.
 
     While anything is outstanding, ``oldest_unsettled_timestamp`` is the time of the first fill ever, even a
-    settled one. ``analytics.reconciliation.open_exposure_aging`` finds the fills that are really open.
+    settled one. ``analytics.liquidity.open_exposure_aging`` finds the fills that are really open.
     """
     outstanding = or_zero("advanced") - or_zero("cleared")
     return [

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventledger.sources.ledger import Ledger
 from eventledger.views import fills as fill_views
 from eventledger.views import intents as intent_views
-from eventledger.views import protocol, snapshots
+from eventledger.views import protocol, snapshots, tokens
 from eventledger.views import settlements as settlement_views
 from eventledger.views import vaults as vault_views
 
@@ -63,3 +63,8 @@ def cross_chain_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 def protocol_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protocol-wide counters and totals per chain."""
     return protocol.protocol_state(Ledger.read(spark, data_dir))
+
+
+def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holder's balance of every token."""
+    return tokens.token_balances(Ledger.read(spark, data_dir))

@@ -1,7 +1,6 @@
 """The current state of each vault: policy, balances, utilisation and fee.
 
-All of it comes from one scan of the vault events and one aggregate. Spark prunes the measures that a
-view does not show.
+Each view is one scan of the vault events, one aggregate, and a one-to-one join with the creations.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,19 +30,21 @@ _TOTALS = ("total_fees_earned", "total_deposited", "total_withdrawn")
 _UPDATED_AT = ("updated_at_block", "updated_at_timestamp")
 FLOW_VIEW_COLUMNS = (*VAULT_KEY, *_BALANCES, *_TOTALS, "fill_count", "paused", *_UPDATED_AT)
 
-EVENT_FOLD = Fold(
+FLOW_FOLD = Fold(
     keys=VAULT_KEY,
     sums=(*_TOTALS, "accrued_protocol_fees", "advanced", "received", "cleared", "fill_count"),
     greatest=_UPDATED_AT,
-    latest=("paused", *SETTING_COLUMNS),
+    latest=("paused",),
 )
+SETTING_FOLD = Fold(keys=VAULT_KEY, latest=SETTING_COLUMNS)
+EVENT_FOLD = FLOW_FOLD.plus(latest=SETTING_COLUMNS)
 # Incremental jobs may meet a vault's events before its creation, so they fold the creation in as well.
 INCREMENTAL_FOLD = EVENT_FOLD.plus(least=("creation",))
 
 
 def vault_policy(ledger: Ledger) -> DataFrame:
     """Each created vault's fee policy and caps: per column the latest change, else the creation value."""
-    return _vault_state(ledger, SETTING_EVENTS).select(*POLICY_VIEW_COLUMNS)
+    return _vault_state(ledger, SETTING_FOLD, SETTING_EVENTS).selectExpr(*POLICY_VIEW_COLUMNS)
 
 
 def vault_flows(ledger: Ledger) -> DataFrame:
@@ -51,22 +52,33 @@ def vault_flows(ledger: Ledger) -> DataFrame:
 
     Balances are not clamped and fees are not deducted from them. A change of settings is not activity.
     """
-    return _vault_state(ledger, FLOW_EVENTS).select(*FLOW_VIEW_COLUMNS)
+    return _vault_state(ledger, FLOW_FOLD, FLOW_EVENTS).selectExpr(*FLOW_VIEW_COLUMNS)
 
 
 def vaults(ledger: Ledger) -> DataFrame:
     """Each created vault's policy and flows, with its utilisation and the fee that its ladder implies."""
-    return present_vaults(_vault_state(ledger, FLOW_EVENTS + SETTING_EVENTS))
+    return present_vaults(_vault_state(ledger, EVENT_FOLD, FLOW_EVENTS + SETTING_EVENTS))
 
 
 def house_vault(ledger: Ledger) -> DataFrame:
     """The ``vaults`` row of each chain's first vault. Among those of one block, the least address is first."""
-    first = top_k(ledger.vault_created, ["chain_id"], ["block_number", "vault"], 1, "place")
+    first = first_per_chain(ledger.vault_created, "block_number", "vault")
     addresses = first.select("chain_id", F.col("vault").alias("address"))
     its_events = lookup_join(ledger.vault_events, addresses, ["chain_id", "address"], "left_semi")
     return vaults(Ledger.of(vault_created=first, vault_events=its_events))
 
 
+def first_per_chain(rows: DataFrame, creation_block: str, address: str) -> DataFrame:
+    """The row of each chain's first vault, given the names of the two columns that decide it."""
+    return top_k(rows, ["chain_id"], [creation_block, address], 1, "place").drop("place")
+
+
+def with_first_creations(ledger: Ledger) -> Ledger:
+    """The ledger with only the earliest creation of each vault. Raw logs may announce a vault more than once."""
+    first = top_k(ledger.vault_created, VAULT_KEY, ["block_number", "log_index"], 1, "place").drop("place")
+    return ledger.with_tables(vault_created=first)
+
+
 def creations(vault_created: DataFrame) -> DataFrame:
     """Each vault's identity and the settings it was created with."""
     return vault_created.withColumn("members", fees.tuple_numbers("policy")).withColumns(
@@ -112,8 +124,8 @@ def flow_amounts() -> dict[str, Column]:
     }
 
 
-def event_facts(vault_events: DataFrame, kinds: tuple[str, ...] = FLOW_EVENTS + SETTING_EVENTS) -> DataFrame:
-    """The input of ``EVENT_FOLD``."""
+def event_facts(vault_events: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """The input of the folds, from the events of the given kinds."""
     is_activity = is_event(*FLOW_EVENTS)
     return with_setting_changes(of_kind(vault_events, *kinds)).withColumns(
         {
@@ -125,13 +137,13 @@ def event_facts(vault_events: DataFrame, kinds: tuple[str, ...] = FLOW_EVENTS +
     )
 
 
-def incremental_facts(ledger: Ledger) -> DataFrame:
+def incremental_facts(ledger: Ledger, kinds: tuple[str, ...] = FLOW_EVENTS + SETTING_EVENTS) -> DataFrame:
     """The input of ``INCREMENTAL_FOLD``."""
-    return union_all([event_facts(ledger.vault_events), _creation_facts(ledger.vault_created)])
+    return union_all([event_facts(ledger.vault_events, kinds), _creation_facts(ledger.vault_created)])
 
 
 def net_balances() -> dict[str, Column]:
-    """A vault's liquid balance and exposure from the totals of ``EVENT_FOLD``."""
+    """A vault's liquid balance and exposure from the totals of ``FLOW_FOLD``."""
     advanced = or_zero("advanced")
     contributed = or_zero("total_deposited") - or_zero("total_withdrawn")
     return {
@@ -141,26 +153,24 @@ def net_balances() -> dict[str, Column]:
 
 
 def with_creations(folded: DataFrame, vault_created: DataFrame) -> DataFrame:
-    """The state of every created vault, idle or not, given the result of ``EVENT_FOLD``."""
+    """The state of every created vault, idle or not, given the result of a fold of its events."""
     return resolve(_creation_facts(vault_created).join(folded, list(VAULT_KEY), "left"))
 
 
 def resolve(folded: DataFrame) -> DataFrame:
-    """The state of every created vault, given the result of ``INCREMENTAL_FOLD``.
+    """The state of every created vault, given folded settings, flows or both next to the ``creation``.
 
     Whatever no event has set falls back to the creation, or to zero.
     """
-    return folded.where(F.isnotnull("creation")).withColumns(
-        {
-            **{name: F.col(f"creation.{name}") for name in IDENTITY_COLUMNS},
-            **{name: F.expr(f"coalesce({name}, creation.{name})") for name in SETTING_COLUMNS},
-            **{name: or_zero(name) for name in EVENT_FOLD.sums},
-            **net_balances(),
-            "paused": F.coalesce("paused", F.lit(False)),
-            "updated_at_block": F.coalesce("updated_at_block", "creation.created_at_block"),
-            "updated_at_timestamp": F.coalesce("updated_at_timestamp", "creation.created_at_timestamp"),
-        }
-    )
+    state = {name: F.expr(f"creation.{name}") for name in IDENTITY_COLUMNS}
+    if set(SETTING_COLUMNS) <= set(folded.columns):
+        state |= {name: F.expr(f"coalesce({name}, creation.{name})") for name in SETTING_COLUMNS}
+    if set(FLOW_FOLD.sums) <= set(folded.columns):
+        state |= {name: or_zero(name) for name in FLOW_FOLD.sums} | net_balances()
+        state["paused"] = F.expr("paused IS TRUE")
+        state["updated_at_block"] = F.expr("coalesce(updated_at_block, creation.created_at_block)")
+        state["updated_at_timestamp"] = F.expr("coalesce(updated_at_timestamp, creation.created_at_timestamp)")
+    return folded.where("creation IS NOT NULL").withColumns(state)
 
 
 def priced(rows: DataFrame, fee: str, liquid: str = "liquid_balance", exposure: str = "outstanding_exposure") -> DataFrame:
@@ -174,9 +184,9 @@ def priced(rows: DataFrame, fee: str, liquid: str = "liquid_balance", exposure:
 
 def present_vaults(state: DataFrame) -> DataFrame:
     """The columns of the ``vaults`` view from resolved state."""
-    return priced(state, "current_fee_bps").select(
+    return priced(state, "current_fee_bps").selectExpr(
         "chain_id",
-        F.col("vault").alias("id"),
+        "vault AS id",
         *IDENTITY_COLUMNS,
         *SETTING_COLUMNS,
         *_BALANCES,
@@ -193,5 +203,5 @@ def _creation_facts(vault_created: DataFrame) -> DataFrame:
     return creations(vault_created).select(*VAULT_KEY, F.struct(*IDENTITY_COLUMNS, *SETTING_COLUMNS).alias("creation"))
 
 
-def _vault_state(ledger: Ledger, kinds: tuple[str, ...]) -> DataFrame:
-    return with_creations(EVENT_FOLD.of(event_facts(ledger.vault_events, kinds)), ledger.vault_created)
+def _vault_state(ledger: Ledger, fold: Fold, kinds: tuple[str, ...]) -> DataFrame:
+    return with_creations(fold.of(event_facts(ledger.vault_events, kinds)), ledger.vault_created)
