@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventledger.functions.amounts import or_zero
 from eventledger.index import ingest, routing, sealing, typed
 from eventledger.index.store import CHILDREN, QUARANTINE, EventIndex
+from eventledger.operators.joins import lookup_join
 from eventledger.sources import files
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import VAULT_FACTORY, Manifest
@@ -72,7 +73,8 @@ def discover_children(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = Ledger.read(spark, data_dir)
     manifest = Manifest.of(ledger)
     children = _stored_children(ledger, manifest)
-    logs = routing.child_logs(ledger.raw_logs, manifest, children)
+    listed = ingest.candidates(ledger.raw_logs, manifest).withColumn("child", F.lower("address"))
+    logs = lookup_join(listed, children, routing.CHILD_KEY, "left_semi")
     activity = (
         routing.accepted(routing.triage(logs, ledger.block_headers, manifest, children))
         .groupBy("chain_id", F.col("address").alias("child"))

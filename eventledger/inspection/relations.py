@@ -26,7 +26,7 @@ _PLACE = ("chain_id", "block_number", "log_index")
 
 
 def event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store already decoded events as typed tables with descriptions, and count each chain's rows in them."""
+    """Store already decoded events in the manifest's typed tables, and count each chain's rows in them."""
     ledger, tables = Ledger.read(spark, data_dir), TableSet(spark, work_folder(spark, "event-tables"))
     manifest = Manifest.of(ledger)
     with tables.draft() as draft:

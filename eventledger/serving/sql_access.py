@@ -86,7 +86,7 @@ def read_only_query(spark: SparkSession, statement: str, args: Mapping[str, obje
     """
     query = re.sub(r";(?:\s|--[^\n'\"]*)*\Z", "", statement)
     try:
-        return spark.sql(f"SELECT * FROM ({query}\n)", args=dict(args or {}))
+        return spark.sql(f"SELECT * FROM (WITH _answer AS ({query}\n) TABLE _answer)", args=dict(args or {}))
     except ParseException as error:
         raise RefusedStatement(f"Only a single query can be run. {error.getMessage()}") from error
 

@@ -180,6 +180,10 @@ class Manifest:
             raise ValueError(f"A manifest holds at most {MAX_ENTRIES} bindings or events; use a factory rule for more.")
         if len({(binding.chain_id, binding.address) for binding in self.bindings}) < len(self.bindings):
             raise ValueError("An address is bound twice on one chain.")
+        for table in self.tables.values():
+            names = [name.lower() for name in (table.name, *table.schema.names)]
+            if len(set(names)) < len(names) or not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
+                raise ValueError(f"{table.name} and its columns need distinct names of letters, digits and underscores.")
 
     @classmethod
     def from_tables(

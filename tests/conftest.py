@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.messy import write_messy_tables
 from tests.support import local_session
 
 
@@ -16,3 +17,10 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_tables(folder)
+    return str(folder)

@@ -2,12 +2,19 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventledger import build_session
+from eventledger.sources import files
+from eventledger.sources.ledger import literal_table
 from eventledger.sources.schemas import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>"}
@@ -19,7 +26,34 @@ def local_session() -> SparkSession:
     return spark
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def table(spark: SparkSession, values: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    names = StructType.fromDDL(schema).names
+    return literal_table(spark, [dict(zip(names, row)) for row in values], schema)
+
+
+@contextmanager
+def stopped_before_publishing():
+    """Stop the job in the block at the worst moment: its rows are written, but its version is not."""
+    with mock.patch.object(files, "publish_text", side_effect=InterruptedError("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+@contextmanager
+def stopped_after_publishing():
+    """Stop the job in the block right after its version is published."""
+    publish = files.publish_text
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise InterruptedError("stopped on purpose")
+
+    with mock.patch.object(files, "publish_text", publish_and_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def rows(frame: DataFrame, *columns) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return _sorted((frame.select(*columns) if columns else frame).collect())
 
@@ -46,9 +80,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: Path | str) -> None:
     """The same columns, types and rows as DuckDB gives for the statement over the tables in a folder."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            if (table := Path(folder, f"{name}.parquet")).exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            stored = Path(folder, f"{name}.parquet")
+            pattern = stored / "*.parquet" if stored.is_dir() else stored
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
         expected = database.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, types))
