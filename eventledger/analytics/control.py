@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventledger.functions.amounts import negated, numeric, total
+from eventledger.functions.amounts import negated, numeric, or_zero
 from eventledger.functions.calendar import utc_day
 from eventledger.functions.events import is_event, json_params, position
 from eventledger.operators.joins import union_all
@@ -92,13 +92,9 @@ def protocol_state_daily(ledger: Ledger) -> DataFrame:
     """
     counters = [name for name in protocol.COUNTERS if name != "intents_fallen_back"]
     measures = (*counters, "advanced", "cleared", "total_fees_earned")
-    daily = (
-        protocol.facts(ledger)
-        .where("updated_at_timestamp IS NOT NULL")
-        .groupBy("chain_id", utc_day("updated_at_timestamp").alias("day"))
-        .agg(*[total(name).alias(name) for name in measures])
-    )
+    activity = protocol.facts(ledger).where("updated_at_timestamp IS NOT NULL")
+    daily = protocol.FOLD.plus(keys=("day",)).of(activity.withColumn("day", utc_day("updated_at_timestamp")))
     so_far = Window.partitionBy("chain_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.withColumns({name: F.sum(name).over(so_far) for name in measures}).selectExpr(
+    return daily.withColumns({name: F.sum(or_zero(name)).over(so_far) for name in measures}).selectExpr(
         "chain_id", "day", *counters, "advanced - cleared AS pending_settlement_value", "total_fees_earned"
     )

@@ -3,24 +3,21 @@
 The expressions are the same for every event. What differs comes from a ``layout`` column that is
 joined to each log, so one pass decodes all events and the plan does not grow with the manifest.
 
-A layout sees the topics followed by the data as one run of words. Each parameter has one *slot* per
-word: its ``kind``, the ``start`` of the word in bytes (from 1), and the greatest word that fits its type.
+A layout sees the topics followed by the data as one run of words. It has one *slot* per word that holds a
+value: its ``kind``, the ``start`` of the word in bytes (from 1), and the greatest word that fits its type.
+``tuples`` gives the first slot (from 1) and the size of each tuple, from the last tuple to the first.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_BYTES = 32
-LAYOUT = (
-    "struct<topic_count:int, word_count:int,"
-    " params:array<struct<is_tuple:boolean, slots:array<struct<kind:string, start:int, ceiling:binary>>>>>"
-)
+LAYOUT = """struct<
+    topic_count:int, word_count:int,
+    slots:array<struct<kind:string, start:int, ceiling:binary>>, tuples:array<struct<first:int, size:int>>>"""
 
 _MAX_UINT32 = f"X'{2**32 - 1:064x}'"
 _MAX_UINT64 = f"X'{2**64 - 1:064x}'"
-
-# The bytes of the topics and then the data; null if any digit is not hex.
-_WORDS = "unhex(array_join(transform(concat(topics, array(data_hex)), text -> substr(text, 3)), ''))"
 _SLOT_WORD = "substr(words, slot.start, 32)"
 
 
@@ -29,34 +26,38 @@ def uint256_text(word: str) -> Column:
     return F.expr(_uint_text(word))
 
 
-def is_well_formed() -> Column:
-    """Whether ``topics`` and ``data_hex`` are what ``layout`` expects, and every value fits its type.
-
-    Never null and never an error, whatever the log holds.
-    """
-    values_fit = f"""
-        octet_length(words) >= 32 * layout.word_count
-        AND forall(layout.params, param -> forall(param.slots, slot -> CASE
-            WHEN {_SLOT_WORD} > slot.ceiling THEN false
-            WHEN slot.kind = 'string' THEN is_valid_utf8({_string_at(_SLOT_WORD)})
-            ELSE true END))"""
-    return F.expr(f"""
+def log_words() -> Column:
+    """The bytes of ``topics`` and then ``data_hex``; null unless they are whole hex words and as many topics as expected."""
+    return F.expr("""
         CASE WHEN size(topics) = layout.topic_count
               AND forall(topics, topic -> left(topic, 2) IN ('0x', '0X') AND octet_length(topic) = 66)
               AND left(data_hex, 2) IN ('0x', '0X') AND octet_length(data_hex) % 64 = 2
-             THEN {_let("words", _WORDS, values_fit)} END IS TRUE""")
+             THEN unhex(concat_ws('', transform(topics, topic -> substr(topic, 3)))) || unhex(substr(data_hex, 3))
+        END""")
+
+
+def is_well_formed() -> Column:
+    """Whether ``words`` has enough words for ``layout`` and every value fits its type. Never null, never an error."""
+    return F.expr(f"""
+        CASE WHEN octet_length(words) >= 32 * layout.word_count THEN forall(layout.slots, slot -> CASE
+            WHEN {_SLOT_WORD} > slot.ceiling THEN false
+            WHEN slot.kind = 'string' THEN is_valid_utf8({_string_at(_SLOT_WORD)})
+            ELSE true END)
+        END IS TRUE""")
 
 
 def param_values() -> Column:
-    """Every parameter of a well-formed log as text, in ABI order. A tuple is a JSON array of strings."""
-    texts = f"""transform(param.slots, slot -> CASE slot.kind
+    """Every parameter in well-formed ``words`` as text, in ABI order. A tuple is a JSON array of strings."""
+    texts = f"""transform(layout.slots, slot -> CASE slot.kind
         WHEN 'uint' THEN {_uint_text(_SLOT_WORD)}
         WHEN 'address' THEN '0x' || lower(hex(substr(words, slot.start + 12, 20)))
         WHEN 'bytes32' THEN '0x' || lower(hex({_SLOT_WORD}))
         WHEN 'bool' THEN string({_SLOT_WORD} = slot.ceiling)
         ELSE {_string_at(_SLOT_WORD)} END)"""
-    value = _let("texts", texts, "if(param.is_tuple, to_json(texts), texts[0])")
-    return F.expr(_let("words", _WORDS, f"transform(layout.params, param -> {value})"))
+    return F.expr(f"""aggregate(layout.tuples, {texts}, (texts, tuple) ->
+        slice(texts, 1, tuple.first - 1)
+        || array(to_json(slice(texts, tuple.first, tuple.size)))
+        || slice(texts, tuple.first + tuple.size, size(texts)))""")
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -90,7 +91,7 @@ def _uint_text(word: str) -> str:
     weights = [[value // 10 ** (9 * group) % 10**9 for value in place_values] for group in range(9)]
     cut = "transform(sequence(1, 64, 7), offset -> bigint(conv(substr(digits, offset, 7), 16, 10)))"
     limbs = _let("digits", f"lpad(hex({word}), 70, '0')", cut)
-    group_sum = "aggregate(zip_with(limbs, weights, (limb, weight) -> limb * weight), done.carry, (a, b) -> a + b)"
+    group_sum = " + ".join(["done.carry", *(f"limbs[{limb}] * weights[{limb}]" for limb in range(10))])
     prepend = "struct(s div 1000000000 AS carry, lpad(string(s % 1000000000), 9, '0') || done.text AS text)"
     padded = f"""aggregate(
         from_json('{weights}', 'array<array<bigint>>'),

@@ -118,10 +118,12 @@ def discover_children(logs: DataFrame, headers: DataFrame, manifest: Manifest) -
     announcements = (
         logs.withColumns({"emitter": F.lower("address"), "topic0": first_topic()})
         .join(_broadcast(logs.sparkSession, rules, schema), ["chain_id", "emitter", "topic0"])
-        .where((F.col("block_number") >= F.col("start_block")) & words.is_well_formed())
-        .select(*HEIGHT, "block_hash", "template", F.get(words.param_values(), "child_place").alias("child"))
+        .where("block_number >= start_block")
+        .withColumn("words", words.log_words())
+        .withColumn("child", F.when(words.is_well_formed(), F.get(words.param_values(), "child_place")))
+        .select(*HEIGHT, "block_hash", "template", "child")
     )
-    created = with_block_time(announcements, headers)
+    created = with_block_time(keep_rows(announcements, F.isnotnull("child")), headers)
     return earliest_creations(created.withColumnRenamed("block_number", "created_at_block"))
 
 
@@ -153,6 +155,7 @@ def triage(logs: DataFrame, headers: DataFrame, manifest: Manifest, children: Da
         with_contract(timed, manifest, children)
         .withColumn("topic0", first_topic())
         .join(_broadcast(logs.sparkSession, layouts, schema), ["contract_alias", "abi_name", "topic0"], "left")
+        .withColumn("words", words.log_words())
     )
     is_canonical = F.col("block_hash") == F.col("canonical_hash")
     status = (

@@ -37,8 +37,8 @@ def seal(tables: TableSet, chain_heads: DataFrame) -> DataFrame:
             lambda: draft.append(SEALED, marked.where(is_final).select(hot.columns)),
             lambda: draft.replace(HOT, marked.where(~is_final).select(hot.columns)),
         ]
-        moved, _ = concurrently(tables.spark, writes)
-    return moved
+        concurrently(tables.spark, writes)
+    return draft.last_written(SEALED)
 
 
 def seal_report(tables: TableSet, moved: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stored index: one typed table per alias and event, the registry of children, and logs set aside."""
 
+import math
 from collections.abc import Iterable
 from functools import partial
 
@@ -25,6 +26,8 @@ HEADERLESS = "headerless_logs"
 
 # Files are cut along table, chain and ranges of this many blocks, so that Parquet statistics prune them.
 BLOCKS_PER_CLUSTER = 131_072
+# The pieces of a rare event are put together until they reach this size.
+_MIN_FILE_BYTES = 4 * 1024**2
 
 _SET_ASIDE = {
     QUARANTINE: "Malformed logs of indexed events, as they were received.",
@@ -150,7 +153,9 @@ def append_assigned(draft: Draft, manifest: Manifest, assigned: DataFrame) -> No
 
         def append(partition: str) -> None:
             name = partition.removeprefix("table_name=")
-            rows = spark.read.schema(staged_schema).parquet(f"{staging}/rows/{partition}")
+            staged = f"{staging}/rows/{partition}"
+            file_count = math.ceil(files.folder_bytes(spark, staged) / _MIN_FILE_BYTES)
+            rows = spark.read.schema(staged_schema).parquet(staged).coalesce(file_count)
             if name in _SET_ASIDE:
                 draft.append(name, rows.select(*routing.LOG_COLUMNS, "status"))
             else:

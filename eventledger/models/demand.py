@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.calendar import DAY, HOUR, WEEK
+from eventledger.session import cached
 from eventledger.sources import files
 from eventledger.sources.ledger import Ledger
 from eventledger.views.intents import DESTINATION
@@ -45,7 +46,8 @@ def demand_forecast(ledger: Ledger, horizon_hours: int = HORIZON_HOURS) -> DataF
         regression = GeneralizedLinearRegression(
             family="poisson", regParam=_PRIOR_HOURS * HOUR / (cutoff - first), tol=1e-3
         )
-        model = regression.fit(_with_calendar_features(totals, first, cutoff))
+        with cached(_with_calendar_features(totals, first, cutoff)) as training:
+            model = regression.fit(training)
         share = F.col("past_count") / hourly.select(past_count).scalar()
         future = model.transform(_with_calendar_features(future, first, cutoff))
         future = future.withColumn("forecast", F.col("prediction") * share)

@@ -1,16 +1,17 @@
 """Predicting from an intent's own terms whether it will be filled, and how long it will take to settle.
 
-Both are generalised linear models. Spark fits them with a few passes that each reduce the training rows to one
-small matrix, and categories are hashed, so neither the fit nor the model grows with the data.
+Both are generalised linear models. Intents with the same rounded features are merged into one weighted row
+and categories are hashed, so neither the iterations of the fit nor the model grow with the data.
 """
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.calendar import DAY, WEEK
 from eventledger.operators.fold import Fold
+from eventledger.session import cached
 from eventledger.sources import files
 from eventledger.sources.ledger import Ledger
 from eventledger.views import intents
@@ -27,6 +28,7 @@ _NUMERIC_FEATURES = {
 }
 _CATEGORIES = ("chain_id", "destination_chain_id", "input_token", "is_trade")
 _HASHED_CATEGORIES = 128
+_FEATURE_DECIMALS = 1
 # Numeric features are clipped to these quantiles of the training rows, so that one absurd amount cannot tilt the fit.
 _CLIP_QUANTILES = [0.005, 0.995]
 # The ridge penalty, in training rows' worth of evidence that a coefficient is zero.
@@ -80,10 +82,12 @@ def _predict_held_out(labelled: DataFrame, family: str, untrained: float, holdou
         assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "categories"], outputCol="features")
         return assembler.transform(hasher.transform(clipped))
 
-    regression = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / row_count, tol=1e-3)
-    predicted = regression.fit(with_features(training)).transform(with_features(held_out))
-    return predicted.withColumn("prediction", _clip("prediction", lowest, highest))
+    cells = training.groupBy(*_CATEGORIES, *[F.round(name, _FEATURE_DECIMALS).alias(name) for name in _NUMERIC_FEATURES])
+    regression = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=_PRIOR_ROWS / row_count, tol=1e-3)
+    with cached(with_features(cells.agg(F.avg("label").alias("label"), F.count("*").alias("rows")))) as summary:
+        model = regression.fit(summary)
+    return model.transform(with_features(held_out)).withColumn("prediction", _clip("prediction", lowest, highest))
 
 
-def _clip(name: str, lowest: float, highest: float):
+def _clip(name: str, lowest: float, highest: float) -> Column:
     return F.expr(f"least(greatest({name}, double('{lowest}')), double('{highest}'))")

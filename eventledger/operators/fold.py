@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.operators.joins import union_all
@@ -30,7 +30,7 @@ class Fold:
 
     def of(self, facts: DataFrame, position: str = "position") -> DataFrame:
         """The state after all the facts, which may be a stream."""
-        return self._reduce(facts, lambda name: f"if(`{name}` IS NULL, NULL, {position})")
+        return self._reduce(facts, lambda name: position)
 
     def merge(self, *states: DataFrame) -> DataFrame:
         """The state after all the facts behind several states."""
@@ -41,11 +41,15 @@ class Fold:
         return replace(self, **{field: getattr(self, field) + names for field, names in columns.items()})
 
     def _reduce(self, rows: DataFrame, position_of: Callable[[str], str]) -> DataFrame:
+        def measure(call: str, source: str, name: str) -> Column:
+            # Most facts set few columns. Without the filter Spark rewrites every wide decimal sum for every row.
+            return F.expr(f"{call} FILTER (WHERE `{source}` IS NOT NULL) AS `{name}`")
+
         measures = []
         for function, names in (("sum", self.sums), ("min", self.least), ("max", self.greatest)):
-            measures += [f"{function}(`{name}`) AS `{name}`" for name in names]
+            measures += [measure(f"{function}(`{name}`)", name, name) for name in names]
         for function, names in (("max", self.latest), ("min", self.earliest)):
             for name in names:
-                measures.append(f"{function}_by(`{name}`, {position_of(name)}) AS `{name}`")
-                measures.append(f"{function}({position_of(name)}) AS `{name}_position`")
-        return rows.groupBy(*self.keys).agg(*map(F.expr, measures))
+                measures.append(measure(f"{function}_by(`{name}`, {position_of(name)})", name, name))
+                measures.append(measure(f"{function}({position_of(name)})", name, f"{name}_position"))
+        return rows.groupBy(*self.keys).agg(*measures)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eventledger.operators.joins import lookup_join, union_all
 from eventledger.sources import files
 
-_POOL = ""
 _ITERATIONS_PER_WRITE = 5
 
 
@@ -45,43 +44,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, graph_key: Sequence[str], iterations: int, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after a fixed number of PageRank iterations, from equal scores, in each graph.
 
-    ``edges`` has ``source`` and ``target``, which are non-empty texts; a repeated edge weighs more. A node without
-    outgoing edges spreads its score over all nodes of its graph, so each graph's scores add up to 1.
+    ``edges`` has ``source`` and ``target``, neither null; a repeated edge weighs more. A node without outgoing edges
+    spreads its score over all nodes of its graph, so each graph's scores add up to 1. Nodes are numbered once, in a
+    written table, so that the iterations shuffle only numbers.
     """
     spark = edges.sparkSession
-    passed_on = f"share * ({damping}D * score + if(source = '{_POOL}', 1 - {damping}D, 0))"
+    passed_on = f"share * ({damping}D * score + if(from_pool, 1 - {damping}D, 0))"
     with files.scratch_folder(spark, "page-rank") as scratch:
-        links = files.materialize(_transitions(edges, graph_key, scratch), scratch)
-        scores = links.where(F.col("source") == _POOL).selectExpr(*graph_key, "target AS source", "share AS score")
+        weighted = files.materialize(edges.groupBy(*graph_key, "source", "target").count(), scratch)
+        nodes = files.materialize(_numbered_nodes(weighted, graph_key), scratch)
+        links = files.materialize(_transitions(weighted, nodes, graph_key), scratch)
+
+        scores = links.where("from_pool").selectExpr("target_id AS id", "share AS score")
         for done in range(iterations):
             if done and done % _ITERATIONS_PER_WRITE == 0:
                 scores = files.materialize(scores, scratch)
-            received = lookup_join(links, scores, [*graph_key, "source"]).groupBy(*graph_key, "target")
-            scores = received.agg(F.expr(f"sum({passed_on}) AS score")).withColumnRenamed("target", "source")
-        ranked = scores.where(F.col("source") != _POOL).withColumnRenamed("source", "node")
+            received = lookup_join(links, scores, ["id"]).groupBy(F.col("target_id").alias("id"))
+            scores = received.agg(F.expr(f"sum({passed_on}) AS score"))
+
+        ranked = nodes.join(scores, "id").select(*graph_key, "node", "score")
         return files.materialize(ranked, files.work_folder(spark, "page-rank"))
 
 
-def _transitions(edges: DataFrame, graph_key: Sequence[str], scratch: str) -> DataFrame:
-    """The ``share`` of its score that each source passes to each target, with one extra node per graph.
+def _numbered_nodes(weighted: DataFrame, graph_key: Sequence[str]) -> DataFrame:
+    ends = weighted.selectExpr(*graph_key, "stack(2, source, count, target, 0L) AS (node, weight)")
+    nodes = ends.groupBy(*graph_key, "node").agg(F.sum("weight").alias("outgoing"))
+    return nodes.withColumn("id", F.monotonically_increasing_id())
+
+
+def _transitions(weighted: DataFrame, nodes: DataFrame, graph_key: Sequence[str]) -> DataFrame:
+    """The ``share`` of its score that node ``id`` passes to ``target_id``, with one extra node per graph.
 
     That node, the *pool*, stands for everything that is spread evenly. It links to every node, and receives a copy
     of whatever a dead end receives, so its score always equals the total score of the dead ends. An iteration is
     then one join and one aggregate, with no separate pass for a per-graph total.
     """
-    weighted = files.materialize(edges.groupBy(*graph_key, "source", "target").count(), scratch)
-    ends = weighted.selectExpr(*graph_key, "stack(2, source, count, target, 0L) AS (node, weight)")
-    nodes = files.materialize(ends.groupBy(*graph_key, "node").agg(F.sum("weight").alias("outgoing")), scratch)
-    sizes = nodes.groupBy(*graph_key).agg(F.expr("count(*) AS size"), F.expr("count_if(outgoing = 0) AS dead_ends"))
-
-    direct = lookup_join(weighted, nodes.withColumnRenamed("node", "source"), [*graph_key, "source"]).selectExpr(
-        *graph_key, "source", "target", "count / outgoing AS share"
+    pools = nodes.groupBy(*graph_key).agg(
+        F.expr("-1 - min(id) AS pool"), F.expr("count(*) AS size"), F.expr("count_if(outgoing = 0) AS dead_ends")
+    )
+    sources = nodes.withColumnRenamed("node", "source")
+    targets = lookup_join(nodes, pools, graph_key).selectExpr(
+        *graph_key, "node AS target", "id AS target_id", "outgoing = 0 AS is_dead_end", "pool", "size"
     )
-    dead_ends = nodes.where("outgoing = 0").selectExpr(*graph_key, "node AS target", "true AS is_dead_end")
-    with_copies = lookup_join(direct, dead_ends, [*graph_key, "target"], "left").selectExpr(
-        *graph_key, "source", f"explode(if(is_dead_end, array(target, '{_POOL}'), array(target))) AS target", "share"
+    resolved = lookup_join(lookup_join(weighted, sources, [*graph_key, "source"]), targets, [*graph_key, "target"])
+    with_pool_copies = "explode(if(is_dead_end, array(target_id, pool), array(target_id))) AS target_id"
+    return union_all(
+        [
+            resolved.selectExpr("id", with_pool_copies, "count / outgoing AS share", "false AS from_pool"),
+            targets.selectExpr("pool AS id", "target_id", "1 / size AS share", "true AS from_pool"),
+            pools.selectExpr("pool AS id", "pool AS target_id", "dead_ends / size AS share", "true AS from_pool"),
+        ]
     )
-    pool = f"'{_POOL}' AS source"
-    to_everyone = lookup_join(nodes, sizes, graph_key).selectExpr(*graph_key, pool, "node AS target", "1 / size AS share")
-    to_itself = sizes.selectExpr(*graph_key, pool, f"'{_POOL}' AS target", "dead_ends / size AS share")
-    return union_all([with_copies, to_everyone, to_itself])

@@ -1,12 +1,14 @@
 """Joins, unions and filters."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.columns import fraction
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 _KEY_HASH = "_key_hash"
 _KEPT = "_kept"
 
@@ -25,6 +27,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(_KEY_HASH)
 
 
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops rows whose values in the columns of ``wanted`` do not occur there, ahead of an exact join.
+
+    Spark would start to shuffle a large table before it learns that only a few keys are wanted, so they are counted
+    first. Up to ``MAX_BROADCAST_KEYS`` of them are broadcast as 8-byte hashes, and a colliding key may slip through.
+    More keys take a shuffled semi join.
+    """
+    keys = wanted.columns
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: lookup_join(rows, wanted.distinct(), keys, "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias(_KEY_HASH)))
+    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
+
+
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, share: str) -> DataFrame:
     """Add ``share``: the row's ``value``, a SQL expression, over its group's sum; null if that is 0.
 

@@ -64,7 +64,7 @@ def _write_vault_views(draft: Draft, ledger: Ledger) -> None:
         "fee_snapshots": fee_snapshots(ledger, policies=by_address),
         "vault_policy": by_address.selectExpr(*vaults.POLICY_VIEW_COLUMNS),
         "vault_flows": by_address.selectExpr(*vaults.FLOW_VIEW_COLUMNS),
-        "vault": vaults.first_per_chain(state, "created_at_block", "id"),
+        "vault": vaults.first_per_chain(state),
     }
     concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in derived.items()])
 

@@ -17,11 +17,10 @@ from eventledger.views.vaults import vaults
 
 def recent_rows(ledger: Ledger, count: int = 10) -> DataFrame:
     """The newest events of every event table on every chain, by position; ``recency`` is 1 for the newest."""
-    named = ledger.activity().withColumn("table_name", table_name())
     newest_first = [F.desc(name) for name in ("block_number", "log_index", "tx_hash")]
-    return top_k(named, ["chain_id", "table_name"], newest_first, count, "recency").select(
-        "chain_id", "table_name", "recency", entity_id().alias("entity_id"), "block_timestamp", "tx_hash", "address"
-    )
+    newest = top_k(ledger.activity(), ["event_name", "contract_alias", "chain_id"], newest_first, count, "recency")
+    named = newest.withColumns({"table_name": table_name(), "entity_id": entity_id()})
+    return named.select("chain_id", "table_name", "recency", "entity_id", "block_timestamp", "tx_hash", "address")
 
 
 def oldest_pending(ledger: Ledger, count: int = 50) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Batches of point reads. Each answers the requests of one route in ``lookups`` with a join."""
+"""Batches of point reads. Each answers the requests of one route in ``lookups`` with a join; retries count once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.events import parse_entity_id, table_name
-from eventledger.operators.joins import lookup_join, union_all
+from eventledger.operators.joins import key_filter, lookup_join, union_all
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.schemas import ENVELOPE, EVENT_SCHEMAS
+from eventledger.views import tokens
 from eventledger.views.fills import INTENT_KEY, first_fills
-from eventledger.views.tokens import token_balances
 from eventledger.views.vaults import vaults
 
 _POSITION = ("chain_id", "block_number", "log_index")
@@ -16,7 +16,8 @@ _POSITION = ("chain_id", "block_number", "log_index")
 
 def vault_state(ledger: Ledger) -> DataFrame:
     """Per request for a vault's address: whether it was ``found``, and its current state."""
-    answered = lookup_join(requests(ledger, "vault", "id"), _found(vaults(ledger)), ["chain_id", "id"], "left")
+    asked = requests(ledger, "vault", "id")
+    answered = lookup_join(asked.distinct(), _found(vaults(ledger)), ["chain_id", "id"], "left")
     return answered.selectExpr(
         "request_id",
         "found IS TRUE AS found",
@@ -34,20 +35,19 @@ def vault_state(ledger: Ledger) -> DataFrame:
 def fill_for_intent(ledger: Ledger) -> DataFrame:
     """Per request for an intent's id: whether it has a fill on that chain, and the earliest one."""
     asked = requests(ledger, "fill", "intent_id")
-    events = lookup_join(ledger.vault_events, asked.select(*INTENT_KEY).distinct(), INTENT_KEY, "left_semi")
-    answered = lookup_join(asked, _found(first_fills(events)), INTENT_KEY, "left")
+    events = key_filter(asked.select(*INTENT_KEY))(ledger.vault_events)
+    answered = lookup_join(asked.distinct(), _found(first_fills(events)), INTENT_KEY, "left")
     return answered.selectExpr("request_id", "found IS TRUE AS found", "id", "vault", "fee_bps", "delivered_via")
 
 
 def entity_by_id(ledger: Ledger) -> DataFrame:
     """Per request for an entity id: ``bad_request``, ``not_found``, or ``found`` with the event at that position."""
     asked = requests(ledger, "entity", "id").withColumns(parse_entity_id("id"))
-    positions = asked.select(*_POSITION).distinct()
-    hits = ledger.restrict(lambda events: events.join(positions, list(_POSITION), "left_semi"))
+    hits = ledger.restrict(key_filter(asked.select(*_POSITION)))
     described = union_all(_with_params_json(hits.labelled(name)) for name in EVENT_SCHEMAS)
     event = F.struct(table_name().alias("table_name"), "tx_hash", "address", "block_timestamp", "params_json")
     answers = described.groupBy(*_POSITION).agg(F.min(event).alias("event"))
-    return lookup_join(asked, answers, _POSITION, "left").selectExpr(
+    return lookup_join(asked.distinct(), answers, _POSITION, "left").selectExpr(
         "request_id",
         """CASE WHEN chain_id IS NULL OR block_number IS NULL THEN 'bad_request'
                 WHEN event IS NULL THEN 'not_found' ELSE 'found' END AS status""",
@@ -57,14 +57,16 @@ def entity_by_id(ledger: Ledger) -> DataFrame:
 
 def balance_lookup(ledger: Ledger) -> DataFrame:
     """Per request for an address: its balance of every token that it has sent or received on that chain."""
-    answered = lookup_join(requests(ledger, "balance", "holder"), token_balances(ledger), ["chain_id", "holder"])
+    asked, holder_key = requests(ledger, "balance", "holder"), ["chain_id", "holder"]
+    their_transfers = key_filter(asked.select(holder_key))(tokens.facts(ledger.token_transfers))
+    answered = lookup_join(asked.distinct(), tokens.present_balances(tokens.FOLD.of(their_transfers)), holder_key)
     return answered.select("request_id", "token", "holder", "balance")
 
 
 def requests(ledger: Ledger, route: str, argument: str) -> DataFrame:
-    """The distinct requests of a route, with their argument trimmed, lower-cased and named ``argument``."""
+    """The requests of a route, retries included, with their argument trimmed, lower-cased and named ``argument``."""
     of_route = ledger.lookups.where(F.col("route") == route)
-    return of_route.select("request_id", "chain_id", F.lower(F.trim("arg")).alias(argument)).distinct()
+    return of_route.select("request_id", "chain_id", F.lower(F.trim("arg")).alias(argument))
 
 
 def _found(answers: DataFrame) -> DataFrame:

@@ -102,15 +102,15 @@ class Event:
         """Where the parameters lie in a log, in the form of ``functions.words.LAYOUT``."""
         topic_count = 1 + sum(param.indexed for param in self.params)
         next_word = {True: 1, False: topic_count}
-        params = []
+        slots, tuples = [], []
         for param in self.params:
-            slots = []
+            if param.is_tuple:
+                tuples.insert(0, {"first": len(slots) + 1, "size": len(param.slots)})
             for kind, bits in param.slots:
                 ceiling = (2**bits - 1).to_bytes(WORD_BYTES, "big")
                 slots.append({"kind": kind, "start": next_word[param.indexed] * WORD_BYTES + 1, "ceiling": ceiling})
                 next_word[param.indexed] += 1
-            params.append({"is_tuple": param.is_tuple, "slots": slots})
-        return {"topic_count": topic_count, "word_count": next_word[False], "params": params}
+        return {"topic_count": topic_count, "word_count": next_word[False], "slots": slots, "tuples": tuples}
 
 
 @dataclass(frozen=True)

@@ -103,19 +103,22 @@ class Draft(Version):
         """Leave the table without rows."""
         self._tables[name] = replace(self._tables[name], folders=(), dropped_files=())
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as read back."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
         self.declare(name, rows.schema)
         folder = uuid.uuid4().hex
-        path = f"{self.root}/data/{name}/{folder}"
-        rows.write.parquet(path)
+        rows.write.parquet(f"{self.root}/data/{name}/{folder}")
         self._tables[name] = replace(self._tables[name], folders=(*self._tables[name].folders, folder))
-        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows of the latest write to a table."""
+        return self.spark.read.schema(self.schema(name)).parquet(self.folders(name)[-1])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as read back."""
         self._tables[name] = _Table(rows.schema.json(), self.description(name) if name in self else "")
-        return self.append(name, rows)
+        self.append(name, rows)
+        return self.last_written(name)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: str = "false") -> DataFrame:
         """Insert or update rows that are unique on ``key``, or withdraw those that meet the condition ``withdrawn``.
@@ -127,9 +130,9 @@ class Draft(Version):
             self.compact(name)
             revision = 1
         marks = {_REVISION: F.lit(revision), _WITHDRAWN: F.expr(withdrawn)}
-        written = self.append(name, rows.withColumns(marks))
+        self.append(name, rows.withColumns(marks))
         self._tables[name] = replace(self._tables[name], key=tuple(key))
-        return written.drop(*marks)
+        return self.last_written(name).drop(*marks)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match ``keys`` out of an appended table, rewriting only the files that hold one."""

@@ -9,10 +9,10 @@ from eventledger.operators.fold import Fold
 from eventledger.operators.joins import union_all
 from eventledger.operators.ranking import top_k
 from eventledger.plans.upserts import merge_facts
-from eventledger.session import concurrently
+from eventledger.session import cached, concurrently
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.table_set import Draft, Version
-from eventledger.streaming.feeds import cached, publish_batches
+from eventledger.streaming.feeds import publish_batches
 from eventledger.views import intents, protocol, vaults
 from eventledger.views.intents import DESTINATION, MATCH_KEY
 
@@ -33,8 +33,8 @@ def poll(streams: Ledger, folder: str, queue_length: int = 50) -> DataStreamWrit
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as event_count:
-            if event_count:
+        with cached(batch):
+            if not batch.isEmpty():
                 tables = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in STREAMS}
                 _merge_events(draft, Ledger.of(**tables))
                 draft.replace(WORK_LIST, _work_list(draft, streams.chain_heads, queue_length))
@@ -68,7 +68,7 @@ def _work_list(state: Version, chain_heads: DataFrame, queue_length: int) -> Dat
     waiting = intents.known_intents(state.read(_UNMATCHED))
     queue = top_k(waiting, [DESTINATION], ["block_timestamp", "intent_id"], queue_length, "queue_rank")
     all_vaults = vaults.present_vaults(vaults.resolve(state.read(_VAULT_STATE)))
-    house = vaults.first_per_chain(all_vaults, "created_at_block", "id").selectExpr(
+    house = vaults.first_per_chain(all_vaults).selectExpr(
         f"chain_id AS {DESTINATION}", "id AS vault", "liquid_balance", "current_fee_bps"
     )
     totals = protocol.present_protocol(state.read(_CHAIN_STATE), chain_heads).selectExpr(

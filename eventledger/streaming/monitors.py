@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventledger.functions.amounts import numeric, total
 from eventledger.functions.calendar import HOUR, arrived_within
 from eventledger.operators.joins import union_all
-from eventledger.session import concurrently
+from eventledger.session import cached, concurrently
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.table_set import Draft
-from eventledger.streaming.feeds import cached, publish_batches
+from eventledger.streaming.feeds import publish_batches
 from eventledger.views import intents
 from eventledger.views.intents import DESTINATION
 from eventledger.views.vaults import of_kind

@@ -10,7 +10,7 @@ from eventledger.functions import fees
 from eventledger.functions.amounts import numeric, or_zero
 from eventledger.functions.events import is_event, position, text_bool
 from eventledger.operators.fold import Fold
-from eventledger.operators.joins import lookup_join, union_all
+from eventledger.operators.joins import union_all
 from eventledger.operators.ranking import top_k
 from eventledger.sources.ledger import Ledger
 
@@ -62,15 +62,12 @@ def vaults(ledger: Ledger) -> DataFrame:
 
 def house_vault(ledger: Ledger) -> DataFrame:
     """The ``vaults`` row of each chain's first vault. Among those of one block, the least address is first."""
-    first = first_per_chain(ledger.vault_created, "block_number", "vault")
-    addresses = first.select("chain_id", F.col("vault").alias("address"))
-    its_events = lookup_join(ledger.vault_events, addresses, ["chain_id", "address"], "left_semi")
-    return vaults(Ledger.of(vault_created=first, vault_events=its_events))
+    return first_per_chain(vaults(ledger))
 
 
-def first_per_chain(rows: DataFrame, creation_block: str, address: str) -> DataFrame:
-    """The row of each chain's first vault, given the names of the two columns that decide it."""
-    return top_k(rows, ["chain_id"], [creation_block, address], 1, "place").drop("place")
+def first_per_chain(vault_rows: DataFrame) -> DataFrame:
+    """The row of each chain's first vault in a ``vaults`` view."""
+    return top_k(vault_rows, ["chain_id"], ["created_at_block", "id"], 1, "place").drop("place")
 
 
 def with_first_creations(ledger: Ledger) -> Ledger:
