@@ -69,7 +69,9 @@ def contract_settings_history(ledger: Ledger) -> DataFrame:
         .withColumns({"params": json_params(), "position": position()})
         .join(F.broadcast(sources), "event_name")
         .selectExpr(
-            "*", "params[value_param] AS setting_value", "if(subject_param IS NULL, '', params[subject_param]) AS subject"
+            "*",
+            "params[value_param] AS setting_value",
+            "if(subject_param IS NULL, '', params[subject_param]) AS subject",
         )
         .dropna(subset=["setting_value", "subject"])
     )

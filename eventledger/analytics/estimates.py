@@ -49,7 +49,9 @@ def active_between(sketches: DataFrame, first_day: datetime.date, last_day: date
 def fill_quantiles(ledger: Ledger) -> DataFrame:
     """The estimated median and tail of fill sizes per vault, and per chain under the vault ``all``."""
     sizes = of_kind(ledger.vault_events, "FastFilled").select(
-        "chain_id", F.expr("explode(array(vault, 'all')) AS vault"), numeric("input_amount").cast("double").alias("size")
+        "chain_id",
+        F.expr("explode(array(vault, 'all')) AS vault"),
+        numeric("input_amount").cast("double").alias("size"),
     )
     estimate = F.percentile_approx("size", list(FILL_QUANTILES.values()), QUANTILE_ACCURACY)
     groups = sizes.groupBy("chain_id", "vault").agg(F.count("size").alias("fill_count"), estimate.alias("quantiles"))

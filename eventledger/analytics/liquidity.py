@@ -90,9 +90,11 @@ def cheapest_vault_quote(ledger: Ledger) -> DataFrame:
     wanted = unfilled(ledger).select(
         F.col("intent_id").alias("id"), "destination_chain_id", numeric("amount").alias("amount"), "max_fee_bps"
     )
-    is_quote = F.expr("""
-        chain_id = destination_chain_id AND amount > cheaper_up_to AND amount <= liquid_balance AND fee_bps <= max_fee_bps
-    """) & (F.col("size_class") == magnitude("amount", _SIZE_CLASSES_PER_DIGIT))
+    is_quote = [
+        F.col("chain_id") == F.col("destination_chain_id"),
+        F.col("size_class") == magnitude("amount", _SIZE_CLASSES_PER_DIGIT),
+        F.expr("amount > cheaper_up_to AND amount <= liquid_balance AND fee_bps <= max_fee_bps"),
+    ]
     quoted = wanted.join(_price_list(vaults(ledger)), is_quote, "left")
     return quoted.select("id", "destination_chain_id", "amount", "vault", "fee_bps", "liquid_balance")
 

@@ -29,12 +29,14 @@ def address_clusters(ledger: Ledger) -> DataFrame:
         .join(components.withColumnRenamed("node", "address"), "address", "left")
         .withColumn("cluster_id", F.coalesce("component", "address"))
     )
-    sizes = addresses.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), F.sum("sent").alias("cluster_intents"))
+    sizes = addresses.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), F.sum("sent").alias("cluster_intents")
+    )
     return lookup_join(addresses, sizes, ["cluster_id"]).select("address", *sizes.columns)
 
 
 def address_rank(ledger: Ledger, iterations: int = 15) -> DataFrame:
-    """Each address's PageRank in its chain's transfers, by their number. Mints, burns and self-transfers don't count."""
+    """Each address's PageRank by number of transfers on its chain, without mints, burns and self-transfers."""
     edges = ledger.token_transfers.selectExpr("chain_id", "from_address AS source", "to_address AS target")
     between_holders = edges.where(f"source <> target AND '{ZERO_ADDRESS}' NOT IN (source, target)")
     return page_rank(between_holders, ["chain_id"], iterations).withColumnRenamed("node", "address")

@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     UNION
     SELECT neighbour, label FROM labels JOIN links USING (address) WHERE label < neighbour
 ), members AS (
-    SELECT address, min(label) AS cluster_id, (SELECT count(*) FROM intent_created i WHERE i.sender = labels.address) AS sent
+    SELECT address, min(label) AS cluster_id,
+           (SELECT count(*) FROM intent_created i WHERE i.sender = labels.address) AS sent
     FROM labels
     GROUP BY address
 )

@@ -1,5 +1,6 @@
 -- uses: cross_chain_intents, vaults
-SELECT i.intent_id AS id, i.destination_chain_id, i.amount, v.id AS vault, v.current_fee_bps AS fee_bps, v.liquid_balance
+SELECT i.intent_id AS id, i.destination_chain_id, i.amount, v.id AS vault, v.current_fee_bps AS fee_bps,
+       v.liquid_balance
 FROM numeric_intents i
 LEFT JOIN vaults v ON v.chain_id = i.destination_chain_id AND NOT v.paused
     AND v.liquid_balance >= i.amount AND v.current_fee_bps <= i.max_fee_bps

@@ -7,5 +7,6 @@ SELECT DISTINCT chain_id, day,
        count(*) FILTER (kind = 'creation') OVER so_far AS vault_count,
        ifnull(sum(owed) OVER so_far, 0) AS pending_settlement_value,
        ifnull(sum(earned) OVER so_far, 0) AS total_fees_earned
-FROM (SELECT *, make_timestamp(block_timestamp * 1000000)::DATE AS day FROM protocol_events WHERE kind <> 'SwapFellBack')
+FROM (SELECT *, make_timestamp(block_timestamp * 1000000)::DATE AS day FROM protocol_events
+    WHERE kind <> 'SwapFellBack')
 WINDOW so_far AS (PARTITION BY chain_id ORDER BY day)

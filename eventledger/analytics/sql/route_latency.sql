@@ -1,6 +1,7 @@
 -- uses: cross_chain_intents
 WITH routes AS (
-    SELECT chain_id, destination_chain_id, count(*) AS intent_count, count(fill) AS filled, count(settlement) AS settled,
+    SELECT chain_id, destination_chain_id, count(*) AS intent_count, count(fill) AS filled,
+           count(settlement) AS settled,
            list_sort(list(filled_at_timestamp - created_at_timestamp), 'ASC', 'NULLS LAST') AS to_fill,
            list_sort(list(settled_at_timestamp - created_at_timestamp), 'ASC', 'NULLS LAST') AS to_settle
     FROM cross_chain_intents

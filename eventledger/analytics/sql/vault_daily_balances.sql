@@ -15,6 +15,7 @@ WITH moves AS (
     GROUP BY chain_id, vault, day
 )
 SELECT chain_id, vault, day, liquid AS liquid_balance, exposure AS outstanding_exposure,
-       if(liquid + exposure > 0, (exposure::DOUBLE * 10000 / (liquid + exposure)::DOUBLE)::BIGINT, 0) AS utilisation_bps,
+       if(liquid + exposure > 0, (exposure::DOUBLE * 10000 / (liquid + exposure)::DOUBLE)::BIGINT,
+           0) AS utilisation_bps,
        movement_count
 FROM closing

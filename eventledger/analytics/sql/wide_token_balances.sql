@@ -4,7 +4,8 @@ WITH ends AS (
     FROM token_transfers
 )
 SELECT chain_id, address AS token, holder,
-       (sum(if(holder = to_address, digits, '0')::BIGNUM) - sum(if(holder = from_address, digits, '0')::BIGNUM))::VARCHAR
+       (sum(if(holder = to_address, digits, '0')::BIGNUM)
+           - sum(if(holder = from_address, digits, '0')::BIGNUM))::VARCHAR
            AS balance,
        count(*) FILTER (length(ltrim(digits, '0')) > 38) AS wide_transfers
 FROM ends

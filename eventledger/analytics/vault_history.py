@@ -46,7 +46,8 @@ def vault_policy_history(ledger: Ledger) -> DataFrame:
 def fee_snapshots_as_of(ledger: Ledger) -> DataFrame:
     """Each movement's balances, priced with the policy then in force and, for comparison, with the current one."""
     priced_then = vaults.priced(_movements_under_their_policy(ledger), "fee_bps").drop(*fees.POLICY_COLUMNS)
-    priced_now = vaults.priced(snapshots.attach_policy(priced_then, vaults.vault_policy(ledger)), "current_policy_fee_bps")
+    under_current_policy = snapshots.attach_policy(priced_then, vaults.vault_policy(ledger))
+    priced_now = vaults.priced(under_current_policy, "current_policy_fee_bps")
     return priced_now.select(*_PLACE, "vault", *BALANCE_SUMS, "utilisation_bps", "fee_bps", "current_policy_fee_bps")
 
 
@@ -161,7 +162,7 @@ def _timeline(ledger: Ledger, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def _movements_under_their_policy(ledger: Ledger) -> DataFrame:
-    """Movements of created vaults with the balances after them and the policy in force: an as-of join without a join."""
+    """Movements of created vaults with the balances after them and the policy then in force."""
     timeline = _timeline(ledger, (*MOVEMENT_EVENTS, "FeePolicyConfigured")).withColumns(snapshots.balance_changes())
     in_force = {name: name for name in (*fees.POLICY_COLUMNS, "is_created")}
     states = running(timeline, VAULT_KEY, sums=BALANCE_SUMS, latest=in_force)

@@ -66,15 +66,17 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables, each as <table>.parquet"},
     "--index": {"required": True, "help": "folder of the index"},
     "--from-index": {"metavar": "FOLDER", "help": "take the events from this index instead of the input tables"},
+    "--chain": {"type": int, "help": "use only the chain with this id"},
     "--manifest": {"nargs": "+", "metavar": "TOML", "help": "one file per chain, instead of the configuration tables"},
     "--landing": {"required": True, "help": "folder in which new files arrive"},
     "--out": {"required": True, "help": "folder for the output"},
     "--save": {"metavar": "FOLDER", "help": "write all rows there as Parquet instead of showing the first"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '10 seconds'; by default stop when caught up"},
+    "--every": {"metavar": "INTERVAL", "help": "such as '10 seconds'; by default the job stops once caught up"},
     "--max-files": {"type": int, "help": "the most files per table in one batch"},
     "--finality-only": {"action": "store_true", "help": "index a log only once its block is final"},
     "--window": {"type": int, "default": ingest.WINDOW_BLOCKS, "help": "blocks per window"},
     "--max-windows": {"type": int, "help": "windows per chain between two cursors"},
+    "--depth": {"type": int, "help": "look only this many blocks below each chain's finalized block"},
     "--views": {"metavar": "FOLDER", "help": "folder with your own views as .sql files"},
     "--expected": {"required": True, "help": "Parquet table with the same entity from another source"},
     "--key": {"nargs": "+", "required": True, "help": "the columns that identify a row"},
@@ -112,14 +114,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="eventledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
-    indexing, reading = ("--data", "--index", "--manifest"), ("--data", "--from-index")
+    indexing, reading = ("--data", "--index", "--manifest"), ("--data", "--from-index", "--chain")
     for name, run, options in (
         ("intake", _intake, ("--data", "--manifest", "--landing", "--out")),
         ("backfill", _backfill, indexing),
         ("catch-up", _catch_up, (*indexing, "--window", "--max-windows")),
         ("follow", _follow, (*indexing, "--landing", "--finality-only", "--every", "--max-files")),
         ("add-contracts", _add_contracts, (*indexing, "--save")),
-        ("repair", _repair, ("--data", "--index", "--save")),
+        ("repair", _repair, ("--data", "--index", "--depth", "--save")),
         ("compact", _compact, ("--index",)),
         ("tables", _tables, ("--index",)),
         ("publish", _publish, (*reading, "--out", "--save")),
@@ -175,7 +177,9 @@ def _add_contracts(spark: SparkSession, given: Arguments) -> None:
 
 def _repair(spark: SparkSession, given: Arguments) -> None:
     """Make the index follow the canonical headers, and report the events removed and added."""
-    _deliver(repair(*_raw_input(spark, given), given.index), given)
+    heads = [] if given.depth is None else read_table(spark, given.data, "chain_heads").collect()
+    since = {head.chain_id: head.finalized - given.depth for head in heads}
+    _deliver(repair(*_raw_input(spark, given), given.index, since), given)
 
 
 def _compact(spark: SparkSession, given: Arguments) -> None:
@@ -247,7 +251,9 @@ def _manifest(spark: SparkSession, given: Arguments) -> Manifest:
 
 def _ledger(spark: SparkSession, given: Arguments) -> Ledger:
     ledger = Ledger.read(spark, given.data)
-    return EventIndex.open(spark, given.from_index).ledger(chain_heads=ledger.chain_heads) if given.from_index else ledger
+    if given.from_index:
+        ledger = EventIndex.open(spark, given.from_index).ledger(chain_heads=ledger.chain_heads)
+    return ledger if given.chain is None else ledger.on_chain(given.chain)
 
 
 def _run(job: DataStreamWriter, given: Arguments) -> None:

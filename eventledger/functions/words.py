@@ -27,7 +27,7 @@ def uint256_text(word: str) -> Column:
 
 
 def log_words() -> Column:
-    """The bytes of ``topics`` and then ``data_hex``; null unless they are whole hex words and as many topics as expected."""
+    """The bytes of ``topics`` and then ``data_hex``; null unless they are whole hex words and the topics all there."""
     return F.expr("""
         CASE WHEN size(topics) = layout.topic_count
               AND forall(topics, topic -> left(topic, 2) IN ('0x', '0X') AND octet_length(topic) = 66)

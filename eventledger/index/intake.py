@@ -17,8 +17,8 @@ UNREADABLE = "unreadable_lines"
 def intake_json_logs(spark: SparkSession, landing: str, manifest: Manifest, folder: str) -> TableSet:
     """Publish the distinct logs of the manifest's contracts as ``logs``, and torn lines as ``unreadable_lines``.
 
-    Hex is lower-cased and ``copies`` counts a log's lines. Replaced blocks and malformed payloads are kept: that is
-    for the index to judge. Parsing dominates the cost, so it is done once and staged for both tables.
+    Hex is lower-cased and ``copies`` counts a log's lines. Replaced blocks and malformed payloads are kept: the
+    index sorts those out. Parsing dominates the cost, so it is done once and staged for both tables.
     """
     lines = routing.with_binding(read_json_logs(spark, landing), manifest)
     wanted = keep_rows(lines, F.expr("NOT is_readable OR block_number >= start_block")).selectExpr(

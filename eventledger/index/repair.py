@@ -1,14 +1,16 @@
 """Making a stored index follow the chain after blocks were replaced."""
 
+import sys
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.index import routing
+from eventledger.index import ingest, routing
 from eventledger.index.routing import HEIGHT, LOG_KEY
 from eventledger.index.store import CHILDREN, QUARANTINE, EventIndex, append_assigned, assign_tables
-from eventledger.operators.joins import lookup_join
+from eventledger.operators.joins import lookup_join, union_all
 from eventledger.session import concurrently
 from eventledger.sources import files
 from eventledger.sources.table_set import TableSet
@@ -17,38 +19,45 @@ _IDENTITY = [*LOG_KEY, "table_name"]
 _REPORT_COLUMNS = ("chain_id", "block_hash", "log_index", "block_number", "tx_hash", "address", "table_name", "change")
 
 
-def repair(logs: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
+def repair(logs: DataFrame, headers: DataFrame, folder: str, since: Mapping[int, int] | None = None) -> DataFrame:
     """Bring an index in line with the canonical headers, and return the events ``removed`` or ``added``.
 
     ``logs`` are the landed logs that the index covers, and ``headers`` every header fetched, replaced ones included.
-    Only two kinds of log are judged again: those at a height that has had more than one hash, and those of a child
-    whose creation appeared, vanished or moved. Only files that hold a removed event are rewritten, and an index
+    ``since`` may give, per chain, the lowest block that can have changed, such as the one that was final at the last
+    repair; older blocks are then not read.
+
+    Only two kinds of log are looked at again: those at a height that has had more than one hash, and those of a
+    child whose creation appeared, vanished or moved. Only files that hold a removed event are rewritten, and an index
     that is already right is left at its version.
     """
     spark = logs.sparkSession
     tables = TableSet(spark, folder)
     index = EventIndex(tables)
-    manifest = index.manifest
-    logs = logs.where(routing.has_topic_of(manifest.routes))
+    manifest, registry = index.manifest, index.table(CHILDREN)
+    starts = ingest.first_blocks(manifest) | dict(since or {})
+    in_reach = ingest.within({chain_id: (block, sys.maxsize) for chain_id, block in starts.items()})
+    logs, headers = ingest.candidates(logs, manifest).where(in_reach), headers.where(in_reach)
+    older_children = registry.withColumn("block_number", F.col("created_at_block")).where(~in_reach)
+    creations = union_all([older_children, routing.discover_children(logs, headers, manifest)])
 
     with files.scratch_folder(spark, "repair") as scratch:
-        inputs = (routing.discover_children(logs, headers, manifest), _contested_heights(headers))
+        inputs = (routing.earliest_creations(creations), _contested_heights(headers))
         children, contested = concurrently(spark, [partial(files.materialize, rows, scratch) for rows in inputs])
-        moved = _moved_children(index.table(CHILDREN), children)
-        suspects = _suspects(logs, contested, moved)
-        triaged = routing.triage(suspects, routing.headers_for(suspects, headers), manifest, children)
+        moved = _moved_children(registry, children)
+        triaged = routing.triage(_suspects(logs, contested, moved), headers, manifest, children)
         wanted = files.materialize(assign_tables(triaged, manifest), scratch)
-        stored = _suspects(index.locations(QUARANTINE), contested, moved)
+        stored = _suspects(index.locations(QUARANTINE).where(in_reach), contested, moved)
         changes = files.materialize(_changes(stored, wanted), files.work_folder(spark, "repair-report"))
 
         touched = changes.select("table_name", "change").distinct().collect()
         if any(name in manifest.tables or name == QUARANTINE for name, _ in touched):
+            shrinking = [name for name, change in touched if change == "removed"]
             removed = changes.where("change = 'removed'").select(*LOG_KEY)
             added = changes.where("change = 'added'").select(*_IDENTITY)
             with tables.draft() as draft:
-                concurrently(spark, [partial(draft.delete, name, removed) for name, change in touched if change == "removed"])
+                deletions = [partial(draft.delete, name, removed, in_reach) for name in shrinking]
+                concurrently(spark, [*deletions, partial(draft.replace, CHILDREN, children)])
                 append_assigned(draft, manifest, wanted.join(added, _IDENTITY, "left_semi"))
-                draft.replace(CHILDREN, children)
     return changes.where(F.col("table_name").isin(list(manifest.tables))).select(*_REPORT_COLUMNS)
 
 

@@ -28,7 +28,8 @@ def seal(tables: TableSet, chain_heads: DataFrame) -> DataFrame:
     with tables.draft() as draft:
         draft.declare(SEALED_THROUGH, "chain_id bigint, sealed_through bigint")
         known = draft.read(SEALED_THROUGH).union(chain_heads.select("chain_id", "finalized"))
-        marks = draft.replace(SEALED_THROUGH, known.groupBy("chain_id").agg(F.max("sealed_through").alias("sealed_through")))
+        highest = known.groupBy("chain_id").agg(F.max("sealed_through").alias("sealed_through"))
+        marks = draft.replace(SEALED_THROUGH, highest)
 
         hot = draft.read(HOT)
         marked = hot.join(marks, "chain_id", "left")
@@ -42,7 +43,7 @@ def seal(tables: TableSet, chain_heads: DataFrame) -> DataFrame:
 
 
 def seal_report(tables: TableSet, moved: DataFrame) -> DataFrame:
-    """Per chain, event and store, the rows and blocks that it holds, and how many of them ``seal`` has just moved in."""
+    """Per chain, event and store, the rows and blocks that it holds, and how many ``seal`` has just moved in."""
     group = ("chain_id", "event_name")
     held = [tables.read(store).selectExpr(*group, f"'{store}' AS store", "block_number") for store in (SEALED, HOT)]
     arrivals = moved.selectExpr(*group, f"'{SEALED}' AS store", "true AS is_moved")

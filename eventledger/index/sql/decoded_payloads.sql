@@ -1,7 +1,8 @@
 -- uses: abi_slots
 -- Every distinct log decoded under every ABI that lists its first topic, where it is well-formed.
 WITH logs AS (
-    SELECT DISTINCT chain_id, block_hash, log_index, [lower(topic) FOR topic IN topics] AS topics, lower(data_hex) AS data
+    SELECT DISTINCT chain_id, block_hash, log_index, [lower(topic) FOR topic IN topics] AS topics,
+           lower(data_hex) AS data
     FROM raw_logs
 ), cut AS (
     SELECT *, if(is_indexed, topics[word_place + 1][3:], substr(data, 64 * word_place - 61, 64)) AS word,

@@ -98,7 +98,7 @@ class EventIndex:
 def declare_tables(draft: Draft, manifest: Manifest) -> None:
     """Record the manifest and add those of its tables that the index lacks, empty."""
     draft.notes["manifest"] = manifest.to_dict()
-    draft.declare(CHILDREN, routing.CHILDREN_SCHEMA, "The contracts that factories have created.")
+    draft.declare(CHILDREN, routing.CHILDREN_SCHEMA, "The contracts that factories have created.", routing.CHILD_KEY)
     for name, description in _SET_ASIDE.items():
         draft.declare(name, f"{SCHEMAS['raw_logs']}, status string", description)
     for name, table in manifest.tables.items():

@@ -107,7 +107,9 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest fill and settlement of every intent id on every chain, whether or not the intent is known."""
     firsts = intents.OUTCOME_FOLD.of(intents.outcome_facts(Ledger.read(spark, data_dir)))
-    return firsts.selectExpr("match_chain_id AS chain_id", "intent_id", "fill.id AS fill", "settlement.id AS settlement")
+    return firsts.selectExpr(
+        "match_chain_id AS chain_id", "intent_id", "fill.id AS fill", "settlement.id AS settlement"
+    )
 
 
 def totals_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,3 @@
 -- uses: numeric_intents
-SELECT chain_id, count(*) AS intent_count, count(*) FILTER (is_trade) AS trade_count FROM numeric_intents GROUP BY chain_id
+SELECT chain_id, count(*) AS intent_count, count(*) FILTER (is_trade) AS trade_count
+FROM numeric_intents GROUP BY chain_id

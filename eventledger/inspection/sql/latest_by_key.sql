@@ -5,7 +5,8 @@ WITH changes AS (
     FROM vault_events
     WHERE event_name IN ('FeePolicyConfigured', 'FillLimitsConfigured', 'ReserveFloorConfigured')
 ), named AS (
-    SELECT chain_id, address AS vault, pos, p[1] AS policy_baseFeeBps, p[2] AS policy_midFeeBps, p[3] AS policy_highFeeBps,
+    SELECT chain_id, address AS vault, pos, p[1] AS policy_baseFeeBps, p[2] AS policy_midFeeBps,
+           p[3] AS policy_highFeeBps,
            p[4] AS policy_criticalFeeBps, p[5] AS policy_midThresholdBps, p[6] AS policy_highThresholdBps,
            p[7] AS policy_criticalThresholdBps,
            if(event_name = 'ReserveFloorConfigured', reserve_floor_bps, NULL) AS reserve_floor_bps,

@@ -19,7 +19,8 @@ def uint256_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every log whose data is whole hex words, read as an unsigned 256-bit integer."""
     logs = Ledger.read(spark, data_dir).raw_logs.select(*LOG_KEY, "data_hex").distinct()
     payloads = logs.where(r"data_hex RLIKE r'\A0[xX][0-9a-fA-F]+\z' AND length(data_hex) % 64 = 2")
-    cut = payloads.selectExpr(*LOG_KEY, "posexplode(regexp_extract_all(substr(data_hex, 3), '.{64}', 0)) AS (place, word)")
+    each_word = "posexplode(regexp_extract_all(substr(data_hex, 3), '.{64}', 0)) AS (place, word)"
+    cut = payloads.selectExpr(*LOG_KEY, each_word)
     return cut.select(*LOG_KEY, F.col("place").cast("long"), words.uint256_text("unhex(word)").alias("value"))
 
 

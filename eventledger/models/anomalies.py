@@ -23,8 +23,9 @@ _SIZES = {
     "advanced": "sum(try_cast(output_amount AS double)) FILTER (WHERE event_name = 'FastFilled')",
     "top_fee_bps": "max(fee_bps) FILTER (WHERE event_name = 'FastFilled')",
 }
-# The standard deviation of normal data per unit of median absolute deviation, and the least spread assumed of log sizes.
+# The standard deviation of normal data per unit of median absolute deviation.
 _MAD_TO_DEVIATION = 1.4826
+# The least spread assumed of log sizes, so that a vault whose days are all alike is not flagged for a small change.
 _MIN_LOG_SPREAD = 0.5
 
 _PER_VAULT = f"OVER (PARTITION BY {', '.join(VAULT_KEY)})"
@@ -66,7 +67,7 @@ def vault_anomalies(ledger: Ledger, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def _count_score(name: str) -> Column:
-    """The Poisson deviance residual against the rate of the other days, scaled down for a vault that is bursty anyway."""
+    """The Poisson deviance residual against the rate of the other days, scaled down for a bursty vault."""
     rate = f"(({name}_elsewhere + 0.5D) / other_days)"
     dispersion = f"greatest(({name}_squares / other_days - pow({rate}, 2)) / {rate}, 1)"
     deviance = f"2 * ({name} * ln({name} / {rate}) - {name} + {rate})"
@@ -78,4 +79,5 @@ def _size_score(name: str) -> Column:
     """The robust z-score of the logarithm. The spread is widened while there are few days to estimate it from."""
     excess, known_days = f"(log1p({name}) - {name}_normal)", f"count({name}) {_PER_VAULT}"
     spread = f"greatest({_MAD_TO_DEVIATION} * median(abs({excess})) {_PER_VAULT}, {_MIN_LOG_SPREAD})"
-    return F.expr(f"CASE WHEN {known_days} >= {MIN_DAYS} THEN {excess} / {spread} / (1 + {MIN_DAYS} / {known_days}) END")
+    caution = f"(1 + {MIN_DAYS} / {known_days})"
+    return F.expr(f"CASE WHEN {known_days} >= {MIN_DAYS} THEN {excess} / ({spread} * {caution}) END")

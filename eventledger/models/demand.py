@@ -42,7 +42,8 @@ def demand_forecast(ledger: Ledger, horizon_hours: int = HORIZON_HOURS) -> DataF
     if first < cutoff:
         past_hours = spark.range(first, cutoff, HOUR, 1).selectExpr("id AS hour_start", "0L AS actual_count")
         observed = hourly.where(F.col("hour_start") < cutoff).drop(DESTINATION).union(past_hours)
-        totals = observed.groupBy("hour_start").agg(F.sum("actual_count").alias("label"))
+        # One row per hour of the calendar, however many intents there are.
+        totals = observed.groupBy("hour_start").agg(F.sum("actual_count").alias("label")).repartition(1)
         regression = GeneralizedLinearRegression(
             family="poisson", regParam=_PRIOR_HOURS * HOUR / (cutoff - first), tol=1e-3
         )

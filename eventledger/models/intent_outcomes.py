@@ -36,7 +36,7 @@ _PRIOR_ROWS = 2.0
 
 
 def fill_probability(ledger: Ledger, holdout_seconds: int = HOLDOUT_SECONDS) -> DataFrame:
-    """For each intent of the last week: whether it was ``filled`` on its destination, and the predicted ``probability``."""
+    """Per intent of the last week: whether it was ``filled`` on its destination, and the predicted ``probability``."""
     filled = intents.fill_facts(ledger.vault_events).select(*MATCH_KEY).distinct().withColumn("label", F.lit(1.0))
     labelled = intents.attach_matches(ledger.intent_created, filled, DESTINATION).fillna({"label": 0.0})
     scored = _predict_held_out(labelled.withColumn("outcome", F.expr("label = 1")), "binomial", 0.5, holdout_seconds)
@@ -44,7 +44,7 @@ def fill_probability(ledger: Ledger, holdout_seconds: int = HOLDOUT_SECONDS) ->
 
 
 def settlement_delay(ledger: Ledger, holdout_seconds: int = HOLDOUT_SECONDS) -> DataFrame:
-    """For each intent of the last week: the actual and the predicted seconds until its first settlement.
+    """Per intent of the last week: the actual and the predicted seconds until its first settlement.
 
     Delays spread over orders of magnitude, so the model learns their logarithm, from settled intents only.
     """
@@ -66,7 +66,8 @@ def _predict_held_out(labelled: DataFrame, family: str, untrained: float, holdou
         *[f"string({name}) AS {name}" for name in _CATEGORIES],
         *[f"{formula} AS {name}" for name, formula in _NUMERIC_FEATURES.items()],
     )
-    examples = files.materialize(examples, files.work_folder(labelled.sparkSession, "examples"))
+    folder = files.work_folder(labelled.sparkSession, "examples")
+    examples = files.materialize(examples, folder)
     newest = examples.agg(F.max("block_timestamp")).first()[0] or 0
     is_held_out = F.col("block_timestamp") > newest - holdout_seconds
     training, held_out = examples.where(~is_held_out & F.isnotnull("label")), examples.where(is_held_out).drop("label")
@@ -82,10 +83,11 @@ def _predict_held_out(labelled: DataFrame, family: str, untrained: float, holdou
         assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "categories"], outputCol="features")
         return assembler.transform(hasher.transform(clipped))
 
-    cells = training.groupBy(*_CATEGORIES, *[F.round(name, _FEATURE_DECIMALS).alias(name) for name in _NUMERIC_FEATURES])
-    regression = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=_PRIOR_ROWS / row_count, tol=1e-3)
-    with cached(with_features(cells.agg(F.avg("label").alias("label"), F.count("*").alias("rows")))) as summary:
-        model = regression.fit(summary)
+    rounded = [F.round(name, _FEATURE_DECIMALS).alias(name) for name in _NUMERIC_FEATURES]
+    cells = training.groupBy(*_CATEGORIES, *rounded).agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+    penalty = _PRIOR_ROWS / row_count
+    with cached(with_features(files.materialize(cells, folder))) as summary:
+        model = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=penalty, tol=1e-3).fit(summary)
     return model.transform(with_features(held_out)).withColumn("prediction", _clip("prediction", lowest, highest))
 
 

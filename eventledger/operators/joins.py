@@ -36,7 +36,7 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """
     keys = wanted.columns
     if wanted.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: lookup_join(rows, wanted.distinct(), keys, "left_semi")
+        return lambda rows: lookup_join(rows, wanted.distinct(), keys, "left_semi").select(rows.columns)
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias(_KEY_HASH)))
     return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
 

@@ -37,7 +37,9 @@ def publish_entity_views(ledger: Ledger, folder: str) -> TableSet:
     return tables
 
 
-def run_project(logs: DataFrame, headers: DataFrame, chain_heads: DataFrame, manifest: Manifest, folder: str) -> TableSet:
+def run_project(
+    logs: DataFrame, headers: DataFrame, chain_heads: DataFrame, manifest: Manifest, folder: str
+) -> TableSet:
     """Index raw logs into ``<folder>/index``, and publish the entity views of that index in ``<folder>/views``."""
     index = backfill(logs, headers, manifest, f"{folder}/index")
     return publish_entity_views(index.ledger(chain_heads=chain_heads), f"{folder}/views")

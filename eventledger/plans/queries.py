@@ -16,7 +16,8 @@ from eventledger.views.vaults import vaults, with_first_creations
 
 def publish_entity_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten entity views as of the finalized block, and count each chain's rows in them."""
-    return publish.row_counts(publish.publish_entity_views(Ledger.read(spark, data_dir), files.work_folder(spark, "views")))
+    published = publish.publish_entity_views(Ledger.read(spark, data_dir), files.work_folder(spark, "views"))
+    return publish.row_counts(published)
 
 
 def logs_to_protocol_state(spark: SparkSession, data_dir: str) -> DataFrame:

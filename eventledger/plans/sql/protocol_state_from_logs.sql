@@ -1,7 +1,8 @@
 -- uses: accepted_logs
 WITH events AS (
     SELECT *, event_name IN ('LpReimbursed', 'RecipientPaidByFallback', 'HeldForVault') AS settles,
-           settles OR event_name IN ('IntentCreated', 'VaultCreated', 'FastFilled', 'ReimbursementRecorded', 'FeesAccrued')
+           settles
+               OR event_name IN ('IntentCreated', 'VaultCreated', 'FastFilled', 'ReimbursementRecorded', 'FeesAccrued')
                AS is_activity,
            coalesce(TRY_CAST(params['outputAmount'] AS DECIMAL(38, 0)),
                     -TRY_CAST(params['exposureCleared'] AS DECIMAL(38, 0))) AS owed,

@@ -15,7 +15,8 @@ WITH listed(chain_id, view_name) AS (
     UNION ALL SELECT chain_id, 'protocol_state' FROM protocol_state
     UNION ALL SELECT chain_id, 'vault' FROM house_vault
 ), expected AS (
-    SELECT chain_id, finalized, unnest(['vault_policy', 'fills', 'settlements', 'vault_flows', 'vaults', 'fee_snapshots',
+    SELECT chain_id, finalized,
+           unnest(['vault_policy', 'fills', 'settlements', 'vault_flows', 'vaults', 'fee_snapshots',
                                         'intents', 'pending_intents', 'protocol_state', 'vault']) AS view_name
     FROM chain_heads
 )

@@ -52,7 +52,7 @@ def merge_facts(draft: Draft, table: str, fold: Fold, facts: DataFrame, withdraw
     """
     state = fold.of(facts)
     if table in draft:
-        state = fold.merge(state, draft.read(table, among=facts.select(*fold.keys).distinct()))
+        state = fold.merge(state, draft.read(table, among=facts.select(*fold.keys)))
     return draft.upsert(table, state, fold.keys, withdrawn)
 
 

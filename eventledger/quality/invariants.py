@@ -53,7 +53,8 @@ def _position_rules(ledger: Ledger) -> DataFrame:
 
 def _creation_rule(ledger: Ledger) -> DataFrame:
     active = ledger.vault_events.selectExpr("chain_id", "address AS vault").distinct()
-    return active.join(ledger.vault_created, list(VAULT_KEY), "left_anti").selectExpr("chain_id", "1 AS uncreated_vault")
+    uncreated = active.join(ledger.vault_created, list(VAULT_KEY), "left_anti")
+    return uncreated.selectExpr("chain_id", "1 AS uncreated_vault")
 
 
 def _fill_rule(ledger: Ledger) -> DataFrame:

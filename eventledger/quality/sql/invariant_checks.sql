@@ -11,7 +11,8 @@ WITH sums AS (
 ), findings(chain_id, rule) AS (
     SELECT chain_id, 'repeated_position' FROM all_events GROUP BY chain_id, block_number, log_index HAVING count(*) > 1
     UNION ALL SELECT chain_id, 'log_index_range' FROM all_events WHERE log_index NOT BETWEEN 0 AND 999999
-    UNION ALL SELECT chain_id, 'uncreated_vault' FROM numeric_vault_events ANTI JOIN vault_created USING (chain_id, vault)
+    UNION ALL SELECT chain_id, 'uncreated_vault' FROM numeric_vault_events
+        ANTI JOIN vault_created USING (chain_id, vault)
               GROUP BY chain_id, vault
     UNION ALL SELECT chain_id, 'double_fill' FROM fill_events WHERE attempt = 2 AND intent_id IS NOT NULL
     UNION ALL SELECT chain_id, 'negative_balance' FROM vault_flows WHERE least(liquid_balance, outstanding_exposure) < 0
@@ -22,7 +23,8 @@ WITH sums AS (
     UNION ALL SELECT chain_id, 'fill_total' FROM sums WHERE fills_differ
     UNION ALL SELECT chain_id, 'fee_total' FROM sums WHERE fees_differ
 ), checks AS (
-    SELECT chain_id, unnest(['repeated_position', 'log_index_range', 'uncreated_vault', 'double_fill', 'negative_balance',
+    SELECT chain_id,
+           unnest(['repeated_position', 'log_index_range', 'uncreated_vault', 'double_fill', 'negative_balance',
                              'snapshot_mismatch', 'exposure_total', 'fill_total', 'fee_total']) AS rule
     FROM chain_heads
 )

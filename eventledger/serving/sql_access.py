@@ -9,7 +9,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventledger.index.typed import TOKEN_TRANSFER, ledger_to_typed
-from eventledger.session import concurrently
+from eventledger.session import concurrently, settings
 from eventledger.sources import files
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import Manifest
@@ -81,12 +81,15 @@ def register_user_views(spark: SparkSession, folder: str) -> list[str]:
 def read_only_query(spark: SparkSession, statement: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """The rows of a query with optional ``:name`` parameters. Raises ``RefusedStatement`` for anything else.
 
+    As in standard SQL, ``"intentId"`` is a column; by default Spark would read it as a text constant.
+
     The text is only ever run as a subquery, where Spark's grammar admits no INSERT, DDL, SET or script. This guards
     against writes; it is no sandbox, since a query can read any path and call any function that the session can.
     """
     query = re.sub(r";(?:\s|--[^\n'\"]*)*\Z", "", statement)
     try:
-        return spark.sql(f"SELECT * FROM (WITH _answer AS ({query}\n) TABLE _answer)", args=dict(args or {}))
+        with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+            return spark.sql(f"SELECT * FROM (WITH _answer AS ({query}\n) TABLE _answer)", args=dict(args or {}))
     except ParseException as error:
         raise RefusedStatement(f"Only a single query can be run. {error.getMessage()}") from error
 

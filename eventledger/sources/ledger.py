@@ -77,6 +77,12 @@ class Ledger:
         cuts = self.chain_heads.select("chain_id", F.col(head).alias("as_of"))
         return self.restrict(lambda events: events.join(cuts, "chain_id").where("block_number <= as_of").drop("as_of"))
 
+    def on_chain(self, chain_id: int) -> "Ledger":
+        """The events and the head of one chain."""
+        is_on_chain = f"chain_id = {chain_id:d}"
+        events = self.restrict(lambda table: table.where(is_on_chain))
+        return events.with_tables(chain_heads=self.chain_heads.where(is_on_chain))
+
     def labelled(self, name: str) -> DataFrame:
         """An event table with ``contract_alias`` and ``event_name`` columns, stored or implied."""
         implied = IMPLIED_COLUMNS.get(name, {})

@@ -183,7 +183,7 @@ class Manifest:
         for table in self.tables.values():
             names = [name.lower() for name in (table.name, *table.schema.names)]
             if len(set(names)) < len(names) or not all(re.fullmatch(r"\w+", name, re.ASCII) for name in names):
-                raise ValueError(f"{table.name} and its columns need distinct names of letters, digits and underscores.")
+                raise ValueError(f"{table.name} and its columns need distinct, plain identifiers as names.")
 
     @classmethod
     def from_tables(

@@ -14,10 +14,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventledger.operators.joins import key_filter
 from eventledger.sources import files
 from eventledger.sources.ledger import literal_table
 
@@ -26,6 +27,7 @@ MAX_REVISIONS = 16
 
 _REVISION = "_revision"
 _WITHDRAWN = "_withdrawn"
+_FILE = "_file"
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class Version:
         return self._tables[name].description
 
     def schema(self, name: str) -> StructType:
-        """The table's columns as stored."""
+        """The table's columns."""
         return StructType.fromJson(json.loads(self._tables[name].schema))
 
     def folders(self, *names: str) -> list[str]:
@@ -64,11 +66,11 @@ class Version:
         return [f"{self.root}/data/{name}/{folder}" for name in names for folder in self._tables[name].folders]
 
     def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those whose values in the columns of ``among`` occur there."""
-        table = self._tables[name]
-        rows = self._scan([name], self.schema(name))
+        """A table's rows. ``among`` narrows them to the keys that a later join or merge needs, before any shuffle."""
+        table, schema = self._tables[name], self.schema(name)
+        rows = self._scan([name], schema.add(_REVISION, "integer").add(_WITHDRAWN, "boolean") if table.key else schema)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+            rows = key_filter(among)(rows)
         if not table.key:
             return rows
         if len(table.folders) > 1:
@@ -94,10 +96,10 @@ class Version:
 class Draft(Version):
     """The next version while it is written. It reads its own writes; different tables may be written at once."""
 
-    def declare(self, name: str, schema: StructType | str, description: str = "") -> None:
-        """Add an empty table unless the name exists."""
+    def declare(self, name: str, schema: StructType | str, description: str = "", key: Sequence[str] = ()) -> None:
+        """Add an empty table unless the name exists. A table with a ``key`` takes upserts."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.setdefault(name, _Table(schema.json(), description))
+        self._tables.setdefault(name, _Table(schema.json(), description, tuple(key)))
 
     def clear(self, name: str) -> None:
         """Leave the table without rows."""
@@ -116,7 +118,10 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as read back."""
-        self._tables[name] = _Table(rows.schema.json(), self.description(name) if name in self else "")
+        self.declare(name, rows.schema)
+        self.clear(name)
+        if key := self._tables[name].key:
+            return self.upsert(name, rows, key)
         self.append(name, rows)
         return self.last_written(name)
 
@@ -125,37 +130,37 @@ class Draft(Version):
 
         Only the given rows are written, and they are returned as read back.
         """
-        revision = len(self._tables[name].folders) if name in self else 0
-        if revision >= MAX_REVISIONS:
+        self.declare(name, rows.schema)
+        if len(self._tables[name].folders) >= MAX_REVISIONS:
             self.compact(name)
-            revision = 1
-        marks = {_REVISION: F.lit(revision), _WITHDRAWN: F.expr(withdrawn)}
-        self.append(name, rows.withColumns(marks))
+        revision = len(self._tables[name].folders)
+        if revision and tuple(key) != tuple(self._tables[name].key):
+            raise ValueError(f"{name} was not written with the key {', '.join(key)}.")
         self._tables[name] = replace(self._tables[name], key=tuple(key))
-        return self.last_written(name).drop(*marks)
+        self.append(name, rows.selectExpr("*", f"{revision} AS {_REVISION}", f"({withdrawn}) IS TRUE AS {_WITHDRAWN}"))
+        return self.last_written(name)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take the rows that match ``keys`` out of an appended table, rewriting only the files that hold one."""
+    def delete(self, name: str, keys: DataFrame, within: Column | str = "true") -> None:
+        """Take the rows that match ``keys`` out of an appended table, rewriting only the files that hold one.
+
+        ``within`` is a condition that all those rows meet. It lets the search skip files.
+        """
         table = self._tables[name]
         if not table.folders:
             return
-        rows = self.read(name).withColumn("file", F.col("_metadata.file_name"))
-        touched = [row.file for row in rows.join(keys, keys.columns, "left_semi").select("file").distinct().collect()]
-        if touched:
-            kept = rows.where(F.col("file").isin(touched)).join(keys, keys.columns, "left_anti")
+        rows = self.read(name).withColumn(_FILE, F.col("_metadata.file_name"))
+        matches = rows.where(within).join(keys, keys.columns, "left_semi")
+        if touched := [file for (file,) in matches.select(_FILE).distinct().collect()]:
+            kept = rows.where(F.col(_FILE).isin(touched)).join(keys, keys.columns, "left_anti")
             self._tables[name] = replace(table, dropped_files=(*table.dropped_files, *touched))
-            self.append(name, kept.select(rows.columns).drop("file"))
+            self.append(name, kept.select(rows.columns).drop(_FILE))
 
     def compact(self, name: str, cluster_by: Sequence[str] = ()) -> None:
         """Rewrite a table into one folder of well-sized files, optionally in ranges of ``cluster_by``."""
-        rows, key = self.read(name), self._tables[name].key
+        rows = self.read(name)
         if cluster_by:
             rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        self.clear(name)
-        if key:
-            self.upsert(name, rows, key)
-        else:
-            self.append(name, rows)
+        self.replace(name, rows)
 
 
 class TableSet(Version):

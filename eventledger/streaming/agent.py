@@ -28,18 +28,19 @@ def poll(streams: Ledger, folder: str, queue_length: int = 50) -> DataStreamWrit
     """Publish ``work_list`` after each batch with events: per destination, the oldest intents that have no fill there.
 
     Each comes with the destination's first vault and pending settlement value. The four ``STREAMS`` may come in any
-    order; ``chain_heads`` is static. An intent leaves the stored state when it meets its fill, so the list is drawn from
-    open intents and not from all history.
+    order; ``chain_heads`` is static. An intent leaves the stored state when it meets its fill, so the list is drawn
+    from open intents and not from all history.
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
-            if not batch.isEmpty():
+            if WORK_LIST not in draft or not batch.isEmpty():
                 tables = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in STREAMS}
                 _merge_events(draft, Ledger.of(**tables))
                 draft.replace(WORK_LIST, _work_list(draft, streams.chain_heads, queue_length))
 
-    return publish_batches(union_all(streams[name].selectExpr(f"struct(*) AS {name}") for name in STREAMS), folder, refresh)
+    tagged = union_all(streams[name].selectExpr(f"struct(*) AS {name}") for name in STREAMS)
+    return publish_batches(tagged, folder, refresh)
 
 
 def last_blocks(tables: Version) -> DataFrame:

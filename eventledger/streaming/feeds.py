@@ -16,7 +16,7 @@ def read_streams(
     options = {"recursiveFileLookup": True}
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = max_files_per_batch
-    return {name: spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{landing}/{name}") for name in names}
+    return {name: spark.readStream.load(f"{landing}/{name}", "parquet", SCHEMAS[name], **options) for name in names}
 
 
 def publish_batches(
@@ -41,4 +41,5 @@ def publish_batches(
             write(draft, batch)
             draft.notes["batch_id"] = batch_id
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(publish)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(publish)

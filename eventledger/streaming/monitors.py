@@ -39,11 +39,14 @@ def match_fills(
     delay_range: tuple[int, int] = (-60, HOUR),
     max_lateness: int = 6 * HOUR,
     clock_lead: int = CLOCK_LEAD,
+    salts: int = 4,
 ) -> DataStreamWriter:
     """Append to ``fill_matches`` each fill on an intent's destination whose delay in seconds lies in ``delay_range``.
 
     Both streams must come in order of ``indexed_at``, and either side of a match may come first. Rows indexed more
-    than ``max_lateness`` seconds after their block are ignored, which lets the join forget rows that can no longer match.
+    than ``max_lateness`` seconds after their block are ignored, which lets the join forget rows that can no longer
+    match. Spark cannot split a stream join at run time, so an intent's fills are spread over ``salts`` state keys,
+    each with a copy of the intent.
     """
 
     def timely(events: DataFrame, time: str, *columns: str) -> DataFrame:
@@ -51,14 +54,17 @@ def match_fills(
         timed = kept.selectExpr(*columns, f"timestamp_seconds(block_timestamp) AS {time}")
         return timed.withWatermark(time, f"{max_lateness + clock_lead} seconds")
 
-    created = timely(streams.intent_created, "created_at", "intent_id AS id", "chain_id AS source_chain_id", DESTINATION)
+    terms = ("intent_id AS id", "chain_id AS source_chain_id", DESTINATION)
+    created = timely(streams.intent_created, "created_at", *terms, f"explode(sequence(0, {salts - 1})) AS copy")
     shown = ("chain_id", "block_number", "log_index", "intent_id")
-    filled = timely(of_kind(streams.vault_events, "FastFilled"), "filled_at", *shown, "vault", "fee_bps")
+    salt = f"pmod(hash(block_number, log_index), {salts}) AS salt"
+    filled = timely(of_kind(streams.vault_events, "FastFilled"), "filled_at", *shown, "vault", "fee_bps", salt)
+
     earliest, latest = (f"created_at + INTERVAL {seconds} SECONDS" for seconds in delay_range)
-    is_match = f"intent_id = id AND chain_id = {DESTINATION} AND filled_at >= {earliest} AND filled_at <= {latest}"
-    matches = filled.join(created, F.expr(is_match)).selectExpr(
-        *shown, "source_chain_id", "vault", "fee_bps", "unix_seconds(filled_at) - unix_seconds(created_at) AS delay_seconds"
-    )
+    is_match = F.expr(f"""intent_id = id AND chain_id = {DESTINATION} AND salt = copy
+                          AND filled_at >= {earliest} AND filled_at <= {latest}""")
+    delay = "unix_seconds(filled_at) - unix_seconds(created_at) AS delay_seconds"
+    matches = filled.join(created, is_match).selectExpr(*shown, "source_chain_id", "vault", "fee_bps", delay)
     return publish_batches(matches, folder, lambda draft, batch: draft.append("fill_matches", batch))
 
 
@@ -87,7 +93,7 @@ def track_fill_windows(
             total(numeric("fee_amount")).alias("fees"),
             F.max("fee_bps").alias("top_fee_bps"),
         )
-        .selectExpr("chain_id", "unix_seconds(window.start) AS window_start", "fill_count", "volume", "fees", "top_fee_bps")
+        .selectExpr("chain_id", "unix_seconds(window.start) AS window_start", "* EXCEPT (chain_id, window)")
     )
     late = fills.where(~is_timely).select(F.struct(*_LATE_FILL_COLUMNS).alias("late"))
 

@@ -43,8 +43,8 @@ def stream_protocol_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's token balances, kept current while transfers arrive out of order."""
-    ledger = Ledger.read(spark, data_dir)
-    return _replay(ledger, ["token_transfers"], scattered_periods(), live_views.track_token_balances).read("token_balances")
+    ledger, names = Ledger.read(spark, data_dir), ["token_transfers"]
+    return _replay(ledger, names, scattered_periods(), live_views.track_token_balances).read("token_balances")
 
 
 def stream_fee_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class Replay:
 
     def __init__(self, tables: Mapping[str, DataFrame], periods: Sequence[Column], folder: str):
         self._spark = next(iter(tables.values())).sparkSession
-        self._folder, self._period_count = folder, len(periods)
+        self._tables, self._folder, self._period_count = tables, folder, len(periods)
         period = F.coalesce(*[F.when(holds, number) for number, holds in enumerate(periods)])
 
         def stage(name: str) -> None:
@@ -47,10 +47,12 @@ class Replay:
     def advance(self, job: DataStreamWriter, period: int) -> None:
         """Land one period, and let the job resume from its checkpoint, process what is new and stop again."""
         part = f"period={period}"
-        for name in self.streams:
-            staged = f"{self._folder}/staged/{name}"
+        for name, rows in self._tables.items():
+            staged, landed = f"{self._folder}/staged/{name}", f"{self._folder}/landing/{name}/{part}"
             if part in files.list_folder(self._spark, staged):
-                files.move(self._spark, f"{staged}/{part}", f"{self._folder}/landing/{name}/{part}")
+                files.move(self._spark, f"{staged}/{part}", landed)
+            else:
+                rows.limit(0).write.parquet(landed)
         with settings(self._spark, self._settings):
             query = job.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -49,11 +49,11 @@ def _extend(draft: Draft, vault_events: DataFrame) -> None:
     moves = snapshots.movements(vault_events)
     timeline = moves.withColumn("carried_through", F.lit(None).cast("long"))
     if _STATE in draft:
-        closing = draft.read(_STATE, among=moves.select(*VAULT_KEY).distinct())
+        closing = draft.read(_STATE, among=moves.select(*VAULT_KEY))
         opening = closing.selectExpr(*VAULT_KEY, *_FOLD.sums, "moved_through AS carried_through", "-1L AS position")
         timeline = union_all([timeline, opening])
     balances = running(timeline, VAULT_KEY, sums=BALANCE_SUMS, latest={"carried_through": "carried_through"})
-    out_of_order = "raise_error(concat('A movement of ', vault, ' in block ', block_number, ' came after a later one.'))"
+    out_of_order = "raise_error(printf('A movement of %s in block %d came after a later one.', vault, block_number))"
     series = balances.where("position >= 0").selectExpr(
         *VAULT_KEY,
         f"if(position <= carried_through, {out_of_order}, block_number) AS block_number",

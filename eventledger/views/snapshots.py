@@ -50,7 +50,8 @@ def balance_changes() -> dict[str, Column]:
 def movements(vault_events: DataFrame) -> DataFrame:
     """Deposits, withdrawals, fills and reimbursements as signed changes."""
     changes = of_kind(vault_events, *MOVEMENT_EVENTS).withColumns(balance_changes())
-    return changes.select(*VAULT_KEY, "position", "block_number", "log_index", "block_timestamp", *BALANCE_SUMS.values())
+    when = ("position", "block_number", "log_index", "block_timestamp")
+    return changes.selectExpr(*VAULT_KEY, *when, *BALANCE_SUMS.values())
 
 
 def running_balances(changes: DataFrame) -> DataFrame:

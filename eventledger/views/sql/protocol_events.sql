@@ -1,7 +1,8 @@
 -- uses: numeric_intents, numeric_vault_events, settlement_events
 -- Every event that a protocol counter or total depends on.
 SELECT chain_id, block_number, block_timestamp, event_name AS kind,
-       CASE event_name WHEN 'FastFilled' THEN output_amount WHEN 'ReimbursementRecorded' THEN -exposure_cleared END AS owed,
+       CASE event_name WHEN 'FastFilled' THEN output_amount WHEN 'ReimbursementRecorded'
+           THEN -exposure_cleared END AS owed,
        if(event_name = 'FeesAccrued', to_protocol + to_lps, NULL) AS earned
 FROM numeric_vault_events
 WHERE event_name IN ('FastFilled', 'ReimbursementRecorded', 'FeesAccrued', 'SwapFellBack')

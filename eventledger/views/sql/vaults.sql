@@ -9,7 +9,8 @@ SELECT chain_id, vault AS id, owner, label, COLUMNS('^(created_at|policy)_'),
        liquid_balance, outstanding_exposure, accrued_protocol_fees,
        ifnull(ratio::BIGINT, 0) AS utilisation_bps,
        [policy_criticalFeeBps, policy_highFeeBps, policy_midFeeBps, policy_baseFeeBps][list_position(
-           [ratio >= policy_criticalThresholdBps, ratio >= policy_highThresholdBps, ratio >= policy_midThresholdBps, true],
+           [ratio >= policy_criticalThresholdBps, ratio >= policy_highThresholdBps, ratio >= policy_midThresholdBps,
+               true],
            true)] AS current_fee_bps,
        fill_count, COLUMNS('^total_'), paused, COLUMNS('^updated_at_')
 FROM state

@@ -170,7 +170,9 @@ def resolve(folded: DataFrame) -> DataFrame:
     return folded.where("creation IS NOT NULL").withColumns(state)
 
 
-def priced(rows: DataFrame, fee: str, liquid: str = "liquid_balance", exposure: str = "outstanding_exposure") -> DataFrame:
+def priced(
+    rows: DataFrame, fee: str, liquid: str = "liquid_balance", exposure: str = "outstanding_exposure"
+) -> DataFrame:
     """Add ``utilisation_bps``, ``tier`` and the column ``fee`` to rows with balances and policy columns."""
     return (
         rows.withColumn("ratio", fees.utilisation_ratio(liquid, exposure))

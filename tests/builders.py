@@ -96,7 +96,9 @@ class Events:
         terms = {"intent_id": intent_id, "recipient": address(3), "signer": address(4), "fee_bps": 10, **amounts}
         return self.vault(at, vault, "FastFilled", **(terms | more))
 
-    def receiver(self, at: tuple, event_name: str, intent_id: str, amount: object = 100, second=False, **more) -> "Events":
+    def receiver(
+        self, at: tuple, event_name: str, intent_id: str, amount: object = 100, second=False, **more
+    ) -> "Events":
         emitter, alias = (RECEIVER_2, "settlement_receiver_2") if second else (RECEIVER, "settlement_receiver")
         terms = {"contract_alias": alias, "event_name": event_name, "intent_id": intent_id, "amount": str(amount)}
         return self._add("receiver_events", at, emitter, terms | more)

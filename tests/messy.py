@@ -24,7 +24,8 @@ _VAULT_EVENTS += ["Withdraw", "FeesAccrued", "DeliveredViaSwap", "SwapFellBack",
 _VAULT_EVENTS += ["FeePolicyConfigured", "FillLimitsConfigured", "ReserveFloorConfigured"]
 _AMOUNT_COLUMNS = """input_amount output_amount fee_amount amount_out usdc_delivered assets shares amount_received
     exposure_cleared to_protocol to_lps""".split()
-_ODD_AMOUNTS = ["0", "007", "0" * 50 + "9", str(10**38), str(2**256 - 1), "", "-5", "+5", " 5", "5\n", "1e3", "2.5", "٣"]
+_ODD_AMOUNTS = ["0", "007", "0" * 50 + "9", str(10**38), str(2**256 - 1)]
+_ODD_AMOUNTS += ["", "-5", "+5", " 5", "5\n", "1e3", "2.5", "٣"]
 _ODD_POLICIES = ["", "not json", "[]", "{}", '["1","2"', policy(1, 2), policy("x", 5, "", 7, "-1", 2000, 10**30)]
 _LABELS = ["", " padded ", 'a "quoted"\nlabel', "çà ✓ 金庫", "long " * 30]
 
@@ -58,7 +59,8 @@ class _Dice(random.Random):
         for chain_id, block, log_index in sorted(chosen):
             seconds = _time(block)
             delay = self.sometimes(5, [-5000, 3600, 3600.5, 21_600, 21_600.5, 300_000], 0.3)
-            yield (block, log_index), {"chain_id": chain_id, "block_timestamp": seconds, "indexed_at": moment(seconds + delay)}
+            times = {"block_timestamp": seconds, "indexed_at": moment(seconds + delay)}
+            yield (block, log_index), {"chain_id": chain_id, **times}
 
 
 def _time(block: int) -> int:
@@ -97,7 +99,9 @@ def _events(dice: _Dice) -> Events:
         values = {
             **{name: dice.amount() for name in _AMOUNT_COLUMNS},
             **{name: dice.skewed(USERS[:20]) for name in ("recipient", "signer", "caller", "receiver", "share_owner")},
-            **{name: dice.randrange(60) for name in ("fee_bps", "max_fill_bps", "max_exposure_bps", "reserve_floor_bps")},
+            **{
+                name: dice.randrange(60) for name in ("fee_bps", "max_fill_bps", "max_exposure_bps", "reserve_floor_bps")
+            },
             "intent_id": dice.sometimes(dice.skewed(INTENTS), [recent.get(at[0], INTENTS[1])], 0.4),
             "token_out": address(0xE0 + dice.randrange(4)),
             "paused": dice.choice(["true", "true", "false", "TRUE"]),
@@ -127,7 +131,9 @@ def _events(dice: _Dice) -> Events:
     holders = [USERS[1], ZERO_ADDRESS, *USERS[:60]]
     for at, where in dice.places(700):
         amount = dice.sometimes(dice.amount(), [dice.randrange(10**35), dice.randrange(10**95), 10**18, 10**36], 0.1)
-        events.transfer(at, dice.skewed(holders), dice.skewed(holders), amount, address=address(0xE0 + at[1] % 2), **where)
+        events.transfer(
+            at, dice.skewed(holders), dice.skewed(holders), amount, address=address(0xE0 + at[1] % 2), **where
+        )
     return events
 
 
@@ -183,7 +189,9 @@ def _lookups(dice: _Dice, events: Events) -> list[dict]:
     for request_id in range(500):
         route = dice.choice(list(arguments))
         plain = dice.skewed(arguments[route])
-        argument = dice.sometimes(plain, [None, "", f"  {plain} ", plain.upper(), plain + "\n", plain[1:], "9" * 300], 0.3)
+        argument = dice.sometimes(
+            plain, [None, "", f"  {plain} ", plain.upper(), plain + "\n", plain[1:], "9" * 300], 0.3
+        )
         chain_id = dice.sometimes(dice.choice(CHAINS), [None, 77])
         requests.append(
             {"request_id": request_id, "chain_id": chain_id, "route": route, "arg": argument, "requested_at": moment(0)}

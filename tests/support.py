@@ -49,8 +49,9 @@ def stopped_after_publishing():
         publish(*arguments)
         raise InterruptedError("stopped on purpose")
 
-    with mock.patch.object(files, "publish_text", publish_and_stop), pytest.raises(Exception, match="stopped on purpose"):
-        yield
+    with mock.patch.object(files, "publish_text", publish_and_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def rows(frame: DataFrame, *columns) -> list[tuple]:

@@ -51,14 +51,17 @@ def test_a_hand_written_transfer(spark):
 
 
 def test_random_values_of_every_type_round_trip(spark):
-    declaration = "uint256* a; string b; (uint16,uint256) c; bool d; address* e; uint64 f; bytes32 g; string h; (uint8) i"
+    declaration = "uint256* a; string b; (uint16,uint256) c; bool d; address* e;"
+    declaration += "uint64 f; bytes32 g; string h; (uint8) i"
     events = (abi_event("any", "AllKinds", declaration), abi_event("any", "Bare", ""))
     dice, chain, expected = random.Random(1), Logs(), []
     for block in range(300):
         wide, other = (dice.getrandbits(dice.randrange(1, 257)) for _ in "ab")
         first, second = ("".join(dice.choices(' a"\\\n\0é金🙂', k=dice.choice([0, 1, 32, 33, 3000]))) for _ in "ab")
         small, flag, who, long = dice.getrandbits(16), block % 2, address(dice.getrandbits(160)), dice.getrandbits(64)
-        chain.emit((block, 0), X, events[0], [wide, first, (small, other), flag, who, long, hash32(block), second, (255,)])
+        chain.emit(
+            (block, 0), X, events[0], [wide, first, (small, other), flag, who, long, hash32(block), second, (255,)]
+        )
         pair = json.dumps([str(small), str(other)], separators=(",", ":"))
         texts = (str(wide), first, pair, str(bool(flag)).lower(), who, str(long), hash32(block), second, '["255"]')
         expected.append((block, texts))

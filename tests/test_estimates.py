@@ -22,7 +22,8 @@ def folder(request, messy_dir, data_root) -> str:
 
 def test_active_addresses_are_within_five_percent(spark, folder):
     active = defaultdict(set)
-    for chain_id, day, *ends in rows(Ledger.read(spark, folder).token_transfers, "chain_id", utc_day(), "from_address", "to_address"):
+    transfers = Ledger.read(spark, folder).token_transfers
+    for chain_id, day, *ends in rows(transfers, "chain_id", utc_day(), "from_address", "to_address"):
         active[chain_id, day] |= set(ends) - {ZERO_ADDRESS}
 
     estimated = rows(queries.approx_active_addresses(spark, folder))
@@ -35,7 +36,11 @@ def test_active_addresses_are_within_five_percent(spark, folder):
 
 def test_sketches_answer_any_span_of_days_beyond_their_exact_range(spark):
     transfers = spark.range(300_000).selectExpr(
-        "1L AS chain_id", "'token' AS address", "id AS block_timestamp", "'hub' AS from_address", "string(id) AS to_address"
+        "1L AS chain_id",
+        "'token' AS address",
+        "id AS block_timestamp",
+        "'hub' AS from_address",
+        "string(id) AS to_address",
     )
     sketches = estimates.daily_address_sketches(Ledger.of(token_transfers=transfers))
     two_days = estimates.active_between(sketches, datetime.date(1970, 1, 2), datetime.date(1970, 1, 3))
@@ -50,7 +55,7 @@ def test_a_day_of_only_the_zero_address_has_a_row(spark):
 def test_fill_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     fills = Ledger.read(spark, folder).vault_events.where("event_name = 'FastFilled'")
     sizes = defaultdict(list)
-    for size, chain_id, vault in rows(fills.select(numeric("input_amount").alias("size"), "chain_id", "address").dropna()):
+    for size, chain_id, vault in rows(fills.select(numeric("input_amount"), "chain_id", "address").dropna()):
         sizes[chain_id, vault].append(float(size))
         sizes[chain_id, "all"].append(float(size))
 

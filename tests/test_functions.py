@@ -29,7 +29,8 @@ def test_uint256_text_is_exact_at_every_width(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numeric_takes_only_ascii_digits_below_ten_to_the_38(spark, ansi):
     accepted = {"0": 0, "007": 7, "0" * 60 + "1": 1, str(2**64): 2**64, "9" * 18: 10**18 - 1, "9" * 38: 10**38 - 1}
-    refused = [None, "", str(10**38), str(2**256 - 1), "-1", "-0", "+1", " 1", "1 ", "1\n", "1.0", "1e3", "0x1", "1L", "٣"]
+    refused = [None, "", str(10**38), str(2**256 - 1)]
+    refused += ["-1", "-0", "+1", " 1", "1 ", "1\n", "1.0", "1e3", "0x1", "1L", "٣"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, numeric("x"), [*accepted, *refused]) == [*accepted.values(), *[None] * len(refused)]
 
@@ -102,5 +103,7 @@ def test_days_and_weeks_ignore_the_session_time_zone(spark):
     monday = datetime.date(2025, 3, 3)
     midnight = int(datetime.datetime(2025, 3, 3, tzinfo=datetime.UTC).timestamp())
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        units = evaluate(spark, F.array(calendar.utc_day("x"), calendar.utc_week("x")), [midnight - 1, midnight], "long")
+        units = evaluate(
+            spark, F.array(calendar.utc_day("x"), calendar.utc_week("x")), [midnight - 1, midnight], "long"
+        )
     assert units == [[datetime.date(2025, 3, 2), datetime.date(2025, 2, 24)], [monday, monday]]

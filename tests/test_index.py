@@ -1,4 +1,4 @@
-"""Building, extending, repairing and sealing a stored index. All logs are made up, and some are corrupted on purpose."""
+"""Building, extending, repairing and sealing a stored index. All logs are made up, some corrupted on purpose."""
 
 import json
 from dataclasses import replace
@@ -67,7 +67,8 @@ def test_tables_may_give_one_column_name_different_types(spark, tmp_path):
     chain = Logs()
     for block, event in enumerate(events):
         chain.emit((block, 0), X, event, [1])
-    index = ingest.backfill(*chain.frames(spark), Manifest((Binding(1, "any", X, 0, "any"),), events, ()), str(tmp_path))
+    manifest = Manifest((Binding(1, "any", X, 0, "any"),), events, ())
+    index = ingest.backfill(*chain.frames(spark), manifest, str(tmp_path))
     assert rows(index.events(), "param_values") == [((address(1),),), (("1",),), (("true",),)]
 
 
@@ -133,8 +134,11 @@ def test_adding_contracts_backfills_them_and_rewrites_nothing(spark, tmp_path):
         ingest.add_contracts(*chain.frames(spark), older, folder)
 
 
-def test_a_repair_follows_creations_into_untouched_blocks(spark, tmp_path):
-    chain, folder = Logs(), str(tmp_path / "repaired")
+@pytest.mark.parametrize("since", [None, {1: 20}])
+def test_a_repair_follows_creations_into_untouched_blocks(spark, tmp_path, since):
+    chain, folder, veteran = Logs(), str(tmp_path / "repaired"), address(0xB4)
+    chain.create((15, 0), veteran)
+    chain.deposit((43, 0), veteran)
     for log_index, vault in enumerate((X, Z)):
         chain.create((20, log_index), vault)
     chain.emit((20, 2), ROUTER, "PausedSet", [2])
@@ -145,7 +149,7 @@ def test_a_repair_follows_creations_into_untouched_blocks(spark, tmp_path):
 
     chain.create((20, 0), Y, fork=1)
     chain.create((30, 0), Z, fork=1)
-    assert rows(repair(*chain.frames(spark), folder), "change", "block_number", "address") == [
+    assert rows(repair(*chain.frames(spark), folder, since), "change", "block_number", "address") == [
         ("added", 20, FACTORY),
         ("added", 30, FACTORY),
         ("added", 41, Y),
@@ -218,7 +222,8 @@ def test_unreadable_json_lines_are_kept_with_their_text(spark, tmp_path):
     changes = [{}, {}, {"logIndex": "0x1", "topics": None}, {"blockNumber": "0x9"}, {"address": X}]
     readable = [json.dumps(log | change) for change in changes]
     damage = [{"blockNumber": "10"}, {"logIndex": "0x" + "f" * 16}, {"chainId": "0x" + "f" * 17}, {"address": None}]
-    unreadable = [readable[0][:-1], "", "[]", "text", *(json.dumps(log | change) for change in [*damage, {"topics": 5}])]
+    unreadable = [readable[0][:-1], "", "[]", "text"]
+    unreadable += [json.dumps(log | change) for change in [*damage, {"topics": 5}]]
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "logs.jsonl").write_text("\n".join(readable + unreadable))
 

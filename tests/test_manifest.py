@@ -35,7 +35,9 @@ def test_column_types_follow_parameter_types():
     assert all(field.metadata["comment"] for field in own_fields)
 
 
-@pytest.mark.parametrize("declaration", ["int8 a", "uint7 a", "uint8[] a", "(string,bool) a", "bool address", "bool a-b"])
+@pytest.mark.parametrize(
+    "declaration", ["int8 a", "uint7 a", "uint8[] a", "(string,bool) a", "bool address", "bool a-b"]
+)
 def test_a_listed_event_that_cannot_become_a_table_is_refused(declaration):
     event = abi_event("intent_router", "Odd", declaration)
     assert replace(MANIFEST, events=(replace(event, listed=False),)).tables == {}
@@ -60,7 +62,8 @@ def test_a_manifest_survives_json():
 
 def test_project_files_give_one_manifest_for_all_chains(tmp_path):
     pair = {"name": "caps", "type": "tuple", "components": [{"name": "", "type": "uint16"}] * 2}
-    opened = {"type": "event", "name": "PoolOpened", "inputs": [{"name": "pool", "type": "address", "indexed": True}, pair]}
+    pool = {"name": "pool", "type": "address", "indexed": True}
+    opened = {"type": "event", "name": "PoolOpened", "inputs": [pool, pair]}
     (tmp_path / "maker.json").write_text(json.dumps([{"type": "function", "name": "open", "inputs": []}, opened]))
     (tmp_path / "pool.json").write_text(json.dumps([{"type": "event", "name": name, "inputs": []} for name in "AB"]))
     rules = f"""

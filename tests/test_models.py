@@ -68,7 +68,9 @@ def test_the_forecast_beats_each_destinations_mean(large):
     assert error <= 0.85 * sum((actual - means[chain]) ** 2 for chain, _, actual, _ in forecast)
 
 
-@pytest.mark.parametrize(("model", "outcomes"), [(fill_probability, "vault_events"), (settlement_delay, "receiver_events")])
+@pytest.mark.parametrize(
+    ("model", "outcomes"), [(fill_probability, "vault_events"), (settlement_delay, "receiver_events")]
+)
 def test_held_out_outcomes_do_not_change_predictions(messy, model, outcomes):
     known = model(messy)
     hidden = messy[outcomes].join(known.selectExpr("id AS intent_id"), "intent_id", "left_anti")
@@ -93,7 +95,8 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark):
 
     events.intent((10**6 - WEEK // 10, 0), "old").fill((1, 0), X, "old")
     assert rows(fill_probability(events.ledger(spark))) == [("new", False, 1.0)]
-    assert [value for (value,) in rows(demand_forecast(events.ledger(spark)), "forecast")] == pytest.approx([1] * 168, 0.01)
+    forecast = [value for (value,) in rows(demand_forecast(events.ledger(spark)), "forecast")]
+    assert forecast == pytest.approx([1] * 168, 0.01)
 
 
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventledger.functions.columns import quotient
+from eventledger.operators import joins
 from eventledger.operators.fold import Fold
 from eventledger.operators.graph import connected_components, page_rank
-from eventledger.operators.joins import keep_rows, lookup_join, with_share
+from eventledger.operators.joins import keep_rows, key_filter, lookup_join, with_share
 from eventledger.operators.ranking import exact_percentiles, rank_descending, top_k
 from eventledger.operators.running import running
 from eventledger.session import settings
@@ -87,10 +88,20 @@ def test_lookup_join_splits_a_dominant_key_between_two_aggregates(spark, how):
         assert_same(joined, plain)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_key_filter_broadcasts_only_a_counted_number_of_keys(spark, numbers, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = key_filter(table(spark, [(20_000,), (20_000,), (0,)], "value long"))(numbers)
+        assert join in executed_plan(kept)
+    assert_same(kept, numbers.where("value IN (0, 20000)"))
+
+
 def test_keep_rows_computes_a_tested_column_once(spark):
-    kept = keep_rows(spark.range(50).selectExpr("id", "sha1(string(id)) AS digest"), F.expr("nullif(digest < '8', false)"))
+    hashed = spark.range(50).selectExpr("id", "sha1(string(id)) AS digest")
+    kept = keep_rows(hashed, F.expr("nullif(digest < '8', false)"))
     assert executed_plan(kept).count("sha1(") == 1
-    assert_same(kept, spark.range(50).selectExpr("id", "sha1(string(id)) AS digest").where("digest < '8'"))
+    assert_same(kept, hashed.where("digest < '8'"))
 
 
 def test_shares_survive_a_sum_beyond_38_digits(spark):

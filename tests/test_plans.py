@@ -49,13 +49,15 @@ def test_unmatched_fills_wait_and_an_earlier_position_replaces_the_stored_one(sp
         return rows(tables.read(upserts.CROSS_CHAIN_INTENTS), "id", "fill_vault")
 
     assert merge("one", Events().fill((9, 0), X, "a", chain_id=2)) == []
-    assert merge("two", Events().intent((1, 0), "a", destination_chain_id=2).intent((1, 1), "b")) == [("a", X), ("b", None)]
+    created = Events().intent((1, 0), "a", destination_chain_id=2).intent((1, 1), "b")
+    assert merge("two", created) == [("a", X), ("b", None)]
     assert merge("three", Events().fill((8, 0), Y, "a", chain_id=2)) == [("a", Y), ("b", None)]
 
 
 def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path):
     first = Events().vault((9, 0), X, "Deposit", assets="5").vault((8, 0), X, "PausedSet", paused="true").ledger(spark)
-    second = Events().create((1, 0), X).vault((3, 0), X, "Deposit", assets="2").vault((4, 0), X, "PausedSet", paused="false")
+    second = Events().create((1, 0), X).vault((3, 0), X, "Deposit", assets="2")
+    second.vault((4, 0), X, "PausedSet", paused="false")
     upserts.upsert_vault_flows(TableSet(spark, str(tmp_path)), "one", first)
     with stopped_before_publishing():
         upserts.upsert_vault_flows(TableSet(spark, str(tmp_path)), "two", second.ledger(spark))

@@ -49,17 +49,20 @@ def test_event_tables_and_views_are_queryable_by_name(spark, ledger):
     for name, table in MANIFEST.tables.items():
         assert spark.table(name).schema.simpleString() == table.schema.simpleString()
     assert all(spark.catalog.tableExists(name) for name in ENTITY_VIEWS)
-    assert rows(spark.sql("SELECT maxIntentAmount_dec, maxInFlightValue_dec FROM intent_router__limits_configured")) == [(5, None)]
+    limits = spark.sql("SELECT maxIntentAmount_dec, maxInFlightValue_dec FROM intent_router__limits_configured")
+    assert rows(limits) == [(5, None)]
     assert rows(spark.sql("SELECT `from`, value_dec FROM token__transfer")) == [(X, 6)]
     comments = {row.col_name: row.comment for row in spark.sql("DESCRIBE liquidity_vault__deposit").collect()}
     assert "assets_dec" in comments["assets"]
 
 
 def test_an_answer_ends_at_the_tip_and_may_use_the_users_views(ledger, tmp_path):
-    (tmp_path / "10-first.sql").write_text("-- Blocks with fills.\ncreate view busy as SELECT block_number FROM fills;\n")
+    (tmp_path / "10-first.sql").write_text(
+        "-- Blocks with fills.\ncreate view busy as SELECT block_number FROM fills;\n"
+    )
     (tmp_path / "20-after_busy.sql").write_text("SELECT block_number + 1 AS block FROM busy -- the next one")
     (tmp_path / "notes.txt").write_text("Not a view.")
-    statement = "WITH late AS (FROM after_busy SELECT block WHERE block > :floor) SELECT * FROM late ORDER BY block DESC;"
+    statement = "WITH late AS (SELECT * FROM after_busy WHERE block > :floor) SELECT * FROM late ORDER BY block DESC;"
     answer = sql_access.answer(ledger, MANIFEST, statement, {"floor": 0}, str(tmp_path))
     assert [row.block for row in answer.rows.collect()] == [4, 3]
     assert rows(answer.provenance)[0] == (1, 8, 4)
@@ -93,13 +96,21 @@ def test_statements_that_are_no_queries_are_refused(spark, tmp_path, statement):
     assert not (tmp_path / "written").exists()
 
 
+def test_quoted_names_are_columns_and_a_chain_can_be_served_alone(ledger):
+    newest = 'SELECT "intentId", "outputAmount_dec" FROM "liquidity_vault__fast_filled" ORDER BY _seq LIMIT 1'
+    assert rows(sql_access.answer(ledger.on_chain(1), MANIFEST, newest).rows) == [("a", 10**38 - 2)]
+    idle = sql_access.answer(ledger.on_chain(2), MANIFEST, "SELECT chain_id, intents_filled FROM protocol_state")
+    assert rows(idle.rows) == [(2, 0)]
+
+
 def test_words_in_literals_do_not_make_a_query_a_write(spark):
     assert rows(sql_access.read_only_query(spark, "SELECT 'DROP TABLE x; -- no'")) == [("DROP TABLE x; -- no",)]
 
 
 def test_an_export_loses_no_digit_and_says_what_it_covers(ledger, tmp_path):
     def lines(name: str) -> list[dict]:
-        return [json.loads(line) for file in Path(tmp_path, name).glob("*.json") for line in file.read_text().splitlines()]
+        parts = Path(tmp_path, name).glob("*.json")
+        return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
     export.export_exact_json(fills(ledger), sql_access.provenance(ledger), str(tmp_path))
     assert {line["output_amount"] for line in lines(export.ROWS)} == {str(10**38 - 2), None, "99"}

@@ -2,6 +2,7 @@
 
 import uuid
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from eventledger.index.store import EventIndex
 from eventledger.sources.table_set import TableSet
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
 from eventledger.streaming.feeds import read_streams
-from tests.builders import MANIFEST, Events, Logs, address, frame, moment, policy, write_table
+from tests.builders import MANIFEST, Events, Logs, address, moment, policy, write_table
 from tests.support import rows, stopped_after_publishing, stopped_before_publishing
 
 X, Y = address(0xB1), address(0xB2)
@@ -46,11 +47,14 @@ class Live:
 
 
 def test_vault_events_wait_for_the_creation_and_position_beats_arrival(spark, tmp_path):
-    live, shown = Live(spark, tmp_path, live_views.track_vaults, ["vault_created", "vault_events"]), ("id", "liquid_balance", "paused")
-    first = Events().create((1, 0), Y).vault((5, 0), X, "Deposit", assets="70").vault((9, 0), X, "PausedSet", paused="true")
+    live = Live(spark, tmp_path, live_views.track_vaults, ["vault_created", "vault_events"])
+    shown = ("id", "liquid_balance", "paused")
+    first = Events().create((1, 0), Y).vault((5, 0), X, "Deposit", assets="70")
+    first.vault((9, 0), X, "PausedSet", paused="true")
     assert rows(live.feed(first).read("vaults"), *shown) == [(Y, 0, False)]
 
-    second = Events().create((1, 1), X).vault((4, 0), X, "Deposit", assets="5").vault((8, 0), X, "PausedSet", paused="false")
+    second = Events().create((1, 1), X).vault((4, 0), X, "Deposit", assets="5")
+    second.vault((8, 0), X, "PausedSet", paused="false")
     tables = live.feed_twice(second)
     assert rows(tables.read("vaults"), *shown) == [(X, 75, True), (Y, 0, False)]
     assert rows(spark.read.parquet(tables.folders("vaults")[-1]), "id") == [(X,)]
@@ -72,22 +76,25 @@ def test_the_pending_list_follows_fills_and_the_earliest_fill_wins(spark, tmp_pa
 def test_a_late_fill_lowers_the_oldest_time_but_not_the_update_time(spark, tmp_path):
     live = Live(spark, tmp_path, live_views.track_protocol_state, agent.STREAMS)
     shown = ("chain_id", "intents_filled", "oldest_unsettled_timestamp", "updated_at_block")
-    assert rows(live.feed(Events().fill((9, 0), X, "a")).read("protocol_state"), *shown) == [(1, 1, 90, 9), (2, 0, 0, None)]
-    assert rows(live.feed(Events().fill((4, 0), X, "b")).read("protocol_state"), *shown) == [(1, 2, 40, 9), (2, 0, 0, None)]
+    tables = live.feed(Events().fill((9, 0), X, "a"))
+    assert rows(tables.read("protocol_state"), *shown) == [(1, 1, 90, 9), (2, 0, 0, None)]
+    tables = live.feed(Events().fill((4, 0), X, "b"))
+    assert rows(tables.read("protocol_state"), *shown) == [(1, 2, 40, 9), (2, 0, 0, None)]
 
 
 def test_a_spend_may_arrive_before_its_funding(spark, tmp_path):
     live = Live(spark, tmp_path, live_views.track_token_balances, ["token_transfers"])
     assert rows(live.feed(Events().transfer((9, 0), X, Y, 3)).read("token_balances"), "balance") == [(-3,), (3,)]
     tables = live.feed(Events().transfer((1, 0), address(0), X, 3))
-    assert rows(tables.read("token_balances"), "holder", "balance", "transfer_count", "last_block") == [(X, 0, 2, 9), (Y, 3, 1, 9)]
+    assert rows(tables.read("token_balances").drop("chain_id", "token")) == [(X, 0, 2, 9), (Y, 3, 1, 9)]
 
 
 def test_snapshots_carry_every_digit_are_repriced_and_refuse_older_blocks(spark, tmp_path):
     live = Live(spark, tmp_path, snapshots.track_fee_snapshots, ["vault_events"])
     created = Events().create((1, 0), X).ledger(spark).vault_created
     live.feed(Events().vault((2, 0), X, "Deposit", assets=str(10**37 + 1)))
-    later = Events().vault((9000, 0), X, "Withdraw", assets="2").vault((9001, 0), X, "FeePolicyConfigured", policy=policy(7))
+    later = Events().vault((9000, 0), X, "Withdraw", assets="2")
+    later.vault((9001, 0), X, "FeePolicyConfigured", policy=policy(7))
     series = snapshots.read_fee_snapshots(live.feed_twice(later), created)
     assert rows(series, "block_number", "liquid_balance", "fee_bps") == [(2, 10**37 + 1, 7), (9000, 10**37 - 1, 7)]
 
@@ -97,20 +104,24 @@ def test_snapshots_carry_every_digit_are_repriced_and_refuse_older_blocks(spark,
 
 
 def test_matches_span_batches_in_both_directions_and_old_state_is_dropped(spark, tmp_path):
-    live = Live(spark, tmp_path, monitors.match_fills, ["intent_created", "vault_events"])
+    live = Live(spark, tmp_path, partial(monitors.match_fills, salts=3), ["intent_created", "vault_events"])
     live.feed(Events().intent((1000, 0), "a").fill((1000, 1), X, "b").fill((999, 0), X, "b"))
-    second = Events().intent((1006, 0), "b").fill((1360, 0), X, "a").fill((1361, 0), X, "a").fill((1001, 0), X, "a", chain_id=2)
-    second.fill((1002, 0), X, "a", indexed_at=moment(10_020 + 21_600)).fill((1003, 0), X, "a", indexed_at=moment(10_030 + 21_601))
+    second = Events().intent((1006, 0), "b").fill((1360, 0), X, "a").fill((1361, 0), X, "a")
+    second.fill((1001, 0), X, "a", chain_id=2)
+    second.fill((1002, 0), X, "a", indexed_at=moment(10_020 + 21_600))
+    second.fill((1003, 0), X, "a", indexed_at=moment(10_030 + 21_601))
     live.feed(second)
     tables = live.feed(Events().intent((90_000, 0), "c").fill((90_000, 1), X, "d"))
     assert rows(tables.read("fill_matches"), "intent_id", "delay_seconds") == [("a", 20), ("a", 3600), ("b", -60)]
-    assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    # Only the last batch is left: one fill, and one intent under each salt.
+    assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + 3
 
 
 def test_late_fills_go_to_the_side_table_and_others_count_once(spark, tmp_path):
     live = Live(spark, tmp_path, monitors.track_fill_windows, ["vault_events"])
     live.feed(Events().fill((900, 0), X, "a").fill((1259, 0), X, "b"))
-    late = Events().fill((900, 1), X, "c", indexed_at=moment(12_600)).fill((900, 2), X, "d", indexed_at=moment(12_600.5))
+    late = Events().fill((900, 1), X, "c", indexed_at=moment(12_600))
+    late.fill((900, 2), X, "d", indexed_at=moment(12_600.5))
     tables = live.feed_twice(late)
     counts = [(6300, 2), (7200, 2), (8100, 2), (9000, 3), (9900, 1), (10_800, 1), (11_700, 1)]
     assert rows(tables.read("fill_windows"), "window_start", "fill_count") == counts
@@ -128,7 +139,7 @@ def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
 
 
 def test_a_filled_intent_makes_room_on_the_work_list(spark, tmp_path):
-    live = Live(spark, tmp_path, lambda streams, folder: agent.poll(streams, folder, queue_length=2), agent.STREAMS)
+    live = Live(spark, tmp_path, partial(agent.poll, queue_length=2), agent.STREAMS)
     shown = ("queue_rank", "id", "vault", "liquid_balance", "pending_settlement_value")
     tables = live.feed(Events().intent((2, 0), "a").intent((3, 0), "b").intent((4, 0), "c").fill((5, 0), X, "early"))
     assert rows(tables.read(agent.WORK_LIST), *shown) == [(1, "a", None, None, 99), (2, "b", None, None, 99)]
@@ -144,7 +155,7 @@ def test_following_logs_survives_stops_and_sees_new_headers(spark, tmp_path):
     chain, batch = Logs(), Events()
 
     def job(streams, folder):
-        return follow.follow_logs(streams.raw_logs, lambda: frame(spark, "block_headers", chain.headers), MANIFEST, folder)
+        return follow.follow_logs(streams.raw_logs, lambda: chain.frames(spark)[1], MANIFEST, folder)
 
     live = Live(spark, tmp_path, job, ["raw_logs"])
     batch.tables["raw_logs"] = [chain.deposit((21, 0), X)]
