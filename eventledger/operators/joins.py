@@ -22,7 +22,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     not the case next to an aggregate or window on the same keys. Joining on a hash of the keys as well gives
     the join shuffles of its own, and a sort prefix that tells rows apart where ``chain_id`` would not.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _shared_hash(rows, lookup, keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 
@@ -38,7 +38,7 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if wanted.count() > MAX_BROADCAST_KEYS:
         return lambda rows: lookup_join(rows, wanted.distinct(), keys, "left_semi").select(rows.columns)
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias(_KEY_HASH)))
-    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col(_KEY_HASH), "left_semi")
+    return lambda rows: rows.join(hashes, _shared_hash(rows, wanted, keys) == F.col(_KEY_HASH), "left_semi")
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, share: str) -> DataFrame:
@@ -72,3 +72,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     # Halving keeps the analysis of dozens of tables from taking quadratic time.
     half = len(frames) // 2
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
+
+
+def _shared_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal values of different types hash differently, which would silently lose matches."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"The key {key} must have the same type on both sides.")
+    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")

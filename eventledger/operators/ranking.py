@@ -36,14 +36,14 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], amount: str, rank: str
 
     Amounts must not be negative. Ties are counted before anything is ordered, so a common amount costs one row.
     """
-    ties = rows.groupBy(*keys, amount).agg(F.count("*").alias("ties"), F.sum(amount).alias("tied_sum"))
+    ties = rows.groupBy(*keys, amount).agg(F.count("*").alias("ties"))
     counted = running(
         ties,
         keys,
         order=[amount],
         segment=magnitude(amount, _RANK_SEGMENTS_PER_DIGIT),
         sums={"not_greater": "ties"},
-        totals={"group_size": "ties", "group_sum": "tied_sum"},
+        totals={"group_size": "ties", "group_sum": f"double({amount}) * ties"},
     )
     ranks = counted.select(
         *keys, amount, F.expr("group_size - not_greater + 1").alias(rank), fraction(amount, "group_sum").alias(share)

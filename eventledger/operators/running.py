@@ -2,19 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventledger.functions.columns import quotient
 from eventledger.functions.events import LOGS_PER_BLOCK
 from eventledger.operators.fold import Fold
 
-BLOCKS_PER_SEGMENT = 2048
+# A block holds a limited number of logs, so this bounds the rows of one task. Lower it for chains with huge blocks.
+SEGMENT_SETTING = "spark.eventledger.blocksPerSegment"
+DEFAULT_BLOCKS_PER_SEGMENT = 512
 
 _SEGMENT = "_segment"
 _IS_OPENING = "_is_opening"
 
 
+def blocks_per_segment(spark: SparkSession) -> int:
+    """The session's length of a segment."""
+    return int(spark.conf.get(SEGMENT_SETTING, str(DEFAULT_BLOCKS_PER_SEGMENT)))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,7 +49,7 @@ def running(
     """
     sums, latest, following, totals = (dict(given or {}) for given in (sums, latest, following, totals))
     if segment is None:
-        segment = quotient("position", BLOCKS_PER_SEGMENT * LOGS_PER_BLOCK)
+        segment = quotient("position", blocks_per_segment(rows.sparkSession) * LOGS_PER_BLOCK)
     inputs = {name: F.expr(source) for name, source in (sums | latest | following | totals).items()}
     rows = rows.withColumns({**inputs, _SEGMENT: segment})
 

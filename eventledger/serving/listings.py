@@ -8,7 +8,7 @@ from eventledger.functions.columns import fraction, quotient
 from eventledger.functions.events import entity_id, table_name
 from eventledger.operators.joins import group_sums, lookup_join
 from eventledger.operators.ranking import top_k
-from eventledger.operators.running import BLOCKS_PER_SEGMENT, running
+from eventledger.operators.running import blocks_per_segment, running
 from eventledger.sources.ledger import Ledger
 from eventledger.views import intents
 from eventledger.views.tokens import TOKEN_KEY, token_balances
@@ -44,11 +44,12 @@ def oldest_pending(ledger: Ledger, count: int = 50) -> DataFrame:
 
 def vault_listing(ledger: Ledger) -> DataFrame:
     """All vaults of each chain in order of creation block and address, with balance, utilisation and fee."""
+    created = ledger.vault_created.selectExpr("chain_id", "block_number", "vault AS id")
     ranks = running(
-        ledger.vault_created.select("chain_id", "block_number", F.col("vault").alias("id")),
+        created,
         ["chain_id"],
         order=["block_number", "id"],
-        segment=quotient("block_number", BLOCKS_PER_SEGMENT),
+        segment=quotient("block_number", blocks_per_segment(created.sparkSession)),
         sums={"list_rank": "1"},
     )
     listed = vaults(ledger).join(ranks, ["chain_id", "id"])

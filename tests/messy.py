@@ -24,6 +24,7 @@ _VAULT_EVENTS += ["Withdraw", "FeesAccrued", "DeliveredViaSwap", "SwapFellBack",
 _VAULT_EVENTS += ["FeePolicyConfigured", "FillLimitsConfigured", "ReserveFloorConfigured"]
 _AMOUNT_COLUMNS = """input_amount output_amount fee_amount amount_out usdc_delivered assets shares amount_received
     exposure_cleared to_protocol to_lps""".split()
+_BPS_COLUMNS = ["fee_bps", "max_fill_bps", "max_exposure_bps", "reserve_floor_bps"]
 _ODD_AMOUNTS = ["0", "007", "0" * 50 + "9", str(10**38), str(2**256 - 1)]
 _ODD_AMOUNTS += ["", "-5", "+5", " 5", "5\n", "1e3", "2.5", "٣"]
 _ODD_POLICIES = ["", "not json", "[]", "{}", '["1","2"', policy(1, 2), policy("x", 5, "", 7, "-1", 2000, 10**30)]
@@ -99,9 +100,7 @@ def _events(dice: _Dice) -> Events:
         values = {
             **{name: dice.amount() for name in _AMOUNT_COLUMNS},
             **{name: dice.skewed(USERS[:20]) for name in ("recipient", "signer", "caller", "receiver", "share_owner")},
-            **{
-                name: dice.randrange(60) for name in ("fee_bps", "max_fill_bps", "max_exposure_bps", "reserve_floor_bps")
-            },
+            **{name: dice.randrange(60) for name in _BPS_COLUMNS},
             "intent_id": dice.sometimes(dice.skewed(INTENTS), [recent.get(at[0], INTENTS[1])], 0.4),
             "token_out": address(0xE0 + dice.randrange(4)),
             "paused": dice.choice(["true", "true", "false", "TRUE"]),

@@ -17,11 +17,16 @@ from eventledger.sources import files
 from eventledger.sources.ledger import literal_table
 from eventledger.sources.schemas import SCHEMAS
 
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>"}
 
 
 def local_session() -> SparkSession:
-    spark = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    spark = build_session("local[*]", _LOCAL_SETTINGS)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

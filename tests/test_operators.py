@@ -88,6 +88,11 @@ def test_lookup_join_splits_a_dominant_key_between_two_aggregates(spark, how):
         assert_same(joined, plain)
 
 
+def test_lookup_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_key_filter_broadcasts_only_a_counted_number_of_keys(spark, numbers, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)

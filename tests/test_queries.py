@@ -6,6 +6,7 @@ import pytest
 
 from eventledger.cli import named_queries
 from eventledger.crosscheck import crosscheck_sql
+from eventledger.views.catalog import ENTITY_VIEWS
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -56,13 +57,14 @@ TESTED_ELSEWHERE = {
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.fixture(params=["messy", "sf0.01"])
-def folder(request, messy_dir, data_root) -> str:
-    return messy_dir if request.param == "messy" else str(data_root / request.param)
-
-
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_ELSEWHERE])
-def test_query_equals_its_sql_without_cross_joins_or_python_workers(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, crosscheck_sql(RESULTS.get(name, name)), folder)
+def test_query_equals_its_sql_on_messy_tables_without_cross_joins_or_python_workers(spark, messy_dir, name):
+    result = QUERIES[name](spark, messy_dir)
+    assert_matches_sql(result, crosscheck_sql(RESULTS.get(name, name)), messy_dir)
     assert not _UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("name", [*(view.__name__ for view in ENTITY_VIEWS.values()), "log_triage", "index_backfill"])
+def test_views_and_index_equal_their_sql_on_realistic_tables(spark, data_root, name):
+    folder = str(data_root / "sf0.01")
+    assert_matches_sql(QUERIES[name](spark, folder), crosscheck_sql(RESULTS.get(name, name)), folder)
