@@ -30,6 +30,7 @@ from eventledger.sources.manifest_files import read_manifest
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
 from eventledger.streaming import queries as streaming_queries
 from eventledger.streaming.feeds import read_streams
+from eventledger.streaming.live_views import INTENT_STREAMS, PROTOCOL_STREAMS, VAULT_STREAMS
 from eventledger.views import queries as view_queries
 from eventledger.views.catalog import ENTITY_VIEWS
 
@@ -48,18 +49,17 @@ _QUERY_MODULES = (
     values,
 )
 
-_INTENT_STREAMS = ("intent_created", "vault_events", "receiver_events")
 # Each live job and the tables that it reads as streams.
 _LIVE_JOBS = {
-    "vaults": (live_views.track_vaults, ("vault_created", "vault_events")),
-    "intents": (live_views.track_intents, _INTENT_STREAMS),
-    "protocol_state": (live_views.track_protocol_state, agent.STREAMS),
+    "vaults": (live_views.track_vaults, VAULT_STREAMS),
+    "intents": (live_views.track_intents, INTENT_STREAMS),
+    "protocol_state": (live_views.track_protocol_state, PROTOCOL_STREAMS),
     "token_balances": (live_views.track_token_balances, ("token_transfers",)),
     "fee_snapshots": (snapshots.track_fee_snapshots, ("vault_events",)),
     "fill_matches": (monitors.match_fills, ("intent_created", "vault_events")),
     "fill_windows": (monitors.track_fill_windows, ("vault_events",)),
-    "expiry_alerts": (monitors.track_expiry_alerts, _INTENT_STREAMS),
-    "work_list": (agent.poll, agent.STREAMS),
+    "expiry_alerts": (monitors.track_expiry_alerts, INTENT_STREAMS),
+    "work_list": (agent.poll, PROTOCOL_STREAMS),
 }
 
 _OPTIONS = {

@@ -28,6 +28,12 @@ class Fold:
     latest: tuple[str, ...] = ()
     earliest: tuple[str, ...] = ()
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that the fold reads of its facts."""
+        picks = (*self.latest, *self.earliest)
+        return (*self.keys, *self.sums, *self.least, *self.greatest, *picks, *(["position"] if picks else []))
+
     def of(self, facts: DataFrame, position: str = "position") -> DataFrame:
         """The state after all the facts, which may be a stream."""
         return self._reduce(facts, lambda name: position)

@@ -1,5 +1,7 @@
 """The work list of a filling agent, refreshed as chains advance."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,34 +15,36 @@ from eventledger.session import cached, concurrently
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.table_set import Draft, Version
 from eventledger.streaming.feeds import publish_batches
+from eventledger.streaming.live_views import PROTOCOL_STREAMS
 from eventledger.views import intents, protocol, vaults
 from eventledger.views.intents import DESTINATION, MATCH_KEY
 
-STREAMS = ("intent_created", "vault_created", "vault_events", "receiver_events")
 WORK_LIST = "work_list"
 
 _UNMATCHED, _VAULT_STATE, _CHAIN_STATE = "unmatched", "vault_state", "chain_state"
-_MATCH_FOLD = Fold(MATCH_KEY, least=("intent", "fill"))
-_CHAIN_FOLD = protocol.FOLD.plus(greatest=("last_block",))
+# Each stored state, its fold, and the condition under which a key is forgotten.
+_STATES = {
+    _UNMATCHED: (Fold(MATCH_KEY, least=("intent", "fill")), "intent IS NOT NULL AND fill IS NOT NULL"),
+    _VAULT_STATE: (vaults.INCREMENTAL_FOLD, "false"),
+    _CHAIN_STATE: (protocol.FOLD.plus(greatest=("last_block",)), "false"),
+}
 
 
 def poll(streams: Ledger, folder: str, queue_length: int = 50) -> DataStreamWriter:
     """Publish ``work_list`` after each batch with events: per destination, the oldest intents that have no fill there.
 
-    Each comes with the destination's first vault and pending settlement value. The four ``STREAMS`` may come in any
-    order; ``chain_heads`` is static. An intent leaves the stored state when it meets its fill, so the list is drawn
-    from open intents and not from all history.
+    Each comes with the destination's first vault and pending settlement value. The ``PROTOCOL_STREAMS`` may come in
+    any order; ``chain_heads`` is static. An intent leaves the stored state when it meets its fill, so the list is
+    drawn from open intents and not from all history.
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
         with cached(batch):
             if WORK_LIST not in draft or not batch.isEmpty():
-                tables = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in STREAMS}
-                _merge_events(draft, Ledger.of(**tables))
+                concurrently(draft.spark, [partial(_merge_state, draft, batch, state) for state in _STATES])
                 draft.replace(WORK_LIST, _work_list(draft, streams.chain_heads, queue_length))
 
-    tagged = union_all(streams[name].selectExpr(f"struct(*) AS {name}") for name in STREAMS)
-    return publish_batches(tagged, folder, refresh)
+    return publish_batches(_tagged_facts(streams), folder, refresh)
 
 
 def last_blocks(tables: Version) -> DataFrame:
@@ -48,21 +52,22 @@ def last_blocks(tables: Version) -> DataFrame:
     return tables.read(_CHAIN_STATE).select("chain_id", "last_block")
 
 
-def _merge_events(draft: Draft, events: Ledger) -> None:
-    def merge_intents() -> None:
-        terms = events.intent_created.select("intent_id", "chain_id", DESTINATION, "amount", "block_timestamp")
-        fills = intents.fill_facts(events.vault_events).selectExpr(*MATCH_KEY, "fill.position AS fill")
-        facts = union_all([intents.intent_facts(terms, DESTINATION), fills])
-        merge_facts(draft, _UNMATCHED, _MATCH_FOLD, facts, withdrawn="intent IS NOT NULL AND fill IS NOT NULL")
-
-    def merge_vaults() -> None:
-        merge_facts(draft, _VAULT_STATE, vaults.INCREMENTAL_FOLD, vaults.incremental_facts(events))
+def _tagged_facts(streams: Ledger) -> DataFrame:
+    """The facts of all states as one stream, each in a struct that is named after its state."""
+    terms = streams.intent_created.select("intent_id", "chain_id", DESTINATION, "amount", "block_timestamp")
+    fills = intents.fill_facts(streams.vault_events).selectExpr(*MATCH_KEY, "fill.position AS fill")
+    blocks = [streams[name].selectExpr("chain_id", "block_number AS last_block") for name in PROTOCOL_STREAMS]
+    facts = {
+        _UNMATCHED: union_all([intents.intent_facts(terms, DESTINATION), fills]),
+        _VAULT_STATE: vaults.incremental_facts(streams),
+        _CHAIN_STATE: union_all([protocol.facts(streams), *blocks]),
+    }
+    return union_all(facts[state].select(F.struct(*fold.inputs).alias(state)) for state, (fold, _) in _STATES.items())
 
-    def merge_chains() -> None:
-        blocks = [events[name].selectExpr("chain_id", "block_number AS last_block") for name in STREAMS]
-        merge_facts(draft, _CHAIN_STATE, _CHAIN_FOLD, union_all([protocol.facts(events), *blocks]))
 
-    concurrently(draft.spark, [merge_intents, merge_vaults, merge_chains])
+def _merge_state(draft: Draft, tagged_facts: DataFrame, state: str) -> None:
+    fold, forgotten = _STATES[state]
+    merge_facts(draft, state, fold, tagged_facts.where(F.isnotnull(state)).select(f"{state}.*"), forgotten)
 
 
 def _work_list(state: Version, chain_heads: DataFrame, queue_length: int) -> DataFrame:

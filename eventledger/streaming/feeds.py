@@ -26,6 +26,9 @@ def publish_batches(
 
     Spark may deliver the last batch again after a failure. The batch's number is published with its rows, so
     the repeat is recognised and every batch takes effect exactly once.
+
+    Spark saves a stream's state only as its batch is read to the end. A join may skip partitions that cannot match,
+    so ``write`` must either store the whole batch or hold it ``cached``.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:

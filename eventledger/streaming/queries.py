@@ -18,27 +18,27 @@ from eventledger.sources.manifest import Manifest
 from eventledger.sources.periods import arrival_periods, block_periods, scattered_periods
 from eventledger.sources.table_set import TableSet
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
+from eventledger.streaming.live_views import INTENT_STREAMS, PROTOCOL_STREAMS, VAULT_STREAMS
 from eventledger.streaming.replay import replaying
 
-_INTENT_STREAMS = ("intent_created", "vault_events", "receiver_events")
-
 
 def stream_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vault's state, kept current while its events arrive out of order."""
-    names = ("vault_created", "vault_events")
-    return _replay(Ledger.read(spark, data_dir), names, scattered_periods(), live_views.track_vaults).read("vaults")
+    ledger = Ledger.read(spark, data_dir)
+    return _replay(ledger, VAULT_STREAMS, scattered_periods(), live_views.track_vaults).read("vaults")
 
 
 def stream_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intents view, kept current while intents, fills and settlements arrive out of order."""
     ledger = Ledger.read(spark, data_dir)
-    return _replay(ledger, _INTENT_STREAMS, scattered_periods(), live_views.track_intents).read("intents")
+    return _replay(ledger, INTENT_STREAMS, scattered_periods(), live_views.track_intents).read("intents")
 
 
 def stream_protocol_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's counters and totals, kept current while events arrive out of order."""
     ledger = Ledger.read(spark, data_dir)
-    return _replay(ledger, agent.STREAMS, scattered_periods(), live_views.track_protocol_state).read("protocol_state")
+    tables = _replay(ledger, PROTOCOL_STREAMS, scattered_periods(), live_views.track_protocol_state)
+    return tables.read("protocol_state")
 
 
 def stream_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,13 @@ def stream_fill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_expiry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of intents whose deadline passed without a fill."""
     ledger = Ledger.read(spark, data_dir)
-    return _replay(ledger, _INTENT_STREAMS, scattered_periods(), monitors.track_expiry_alerts).read("expiry_alerts")
+    return _replay(ledger, INTENT_STREAMS, scattered_periods(), monitors.track_expiry_alerts).read("expiry_alerts")
 
 
 def agent_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filling agent's work list: each destination's oldest unfilled intents, with its vault and protocol state."""
-    return _replay(Ledger.read(spark, data_dir), agent.STREAMS, scattered_periods(), agent.poll).read(agent.WORK_LIST)
+    ledger = Ledger.read(spark, data_dir)
+    return _replay(ledger, PROTOCOL_STREAMS, scattered_periods(), agent.poll).read(agent.WORK_LIST)
 
 
 def index_follow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventledger.functions.events import is_event
 from eventledger.operators.joins import union_all
 from eventledger.operators.running import running
 from eventledger.plans.upserts import merge_facts
-from eventledger.session import concurrently
+from eventledger.session import cached, concurrently
 from eventledger.sources.ledger import Ledger
-from eventledger.sources.table_set import Draft, TableSet
+from eventledger.sources.table_set import Draft, TableSet, Version
 from eventledger.streaming.feeds import publish_batches
 from eventledger.views import snapshots, vaults
 from eventledger.views.snapshots import BALANCE_SUMS
-from eventledger.views.vaults import VAULT_KEY
+from eventledger.views.vaults import MOVEMENT_EVENTS, SETTING_EVENTS, VAULT_KEY
 
 SERIES = "balance_series"
 _STATE = "vault_state"
+_WHEN = ("block_number", "log_index", "block_timestamp")
 _FOLD = vaults.SETTING_FOLD.plus(sums=tuple(BALANCE_SUMS.values()), greatest=("moved_through",))
 
 
@@ -27,7 +29,12 @@ def track_fee_snapshots(streams: Ledger, folder: str) -> DataStreamWriter:
     will do. Each batch is a segmented running sum that opens with the stored closing balances. A per-key state
     function would instead hand the whole batch of a dominant vault to one task.
     """
-    return publish_batches(streams.vault_events, folder, _extend)
+    events = vaults.of_kind(streams.vault_events, *MOVEMENT_EVENTS, *SETTING_EVENTS)
+    moved_through = F.when(is_event(*MOVEMENT_EVENTS), F.col("position"))
+    changes = {**snapshots.balance_changes(), "moved_through": moved_through}
+    facts = vaults.with_setting_changes(events).withColumns(changes)
+    # Spark cannot prune the scan from inside a batch function, so the columns are chosen here.
+    return publish_batches(facts.selectExpr(*_FOLD.inputs, *_WHEN), folder, _extend)
 
 
 def read_fee_snapshots(tables: TableSet, vault_created: DataFrame) -> DataFrame:
@@ -45,23 +52,25 @@ def read_fee_snapshots(tables: TableSet, vault_created: DataFrame) -> DataFrame:
     )
 
 
-def _extend(draft: Draft, vault_events: DataFrame) -> None:
-    moves = snapshots.movements(vault_events)
+def _extend(draft: Draft, facts: DataFrame) -> None:
+    with cached(facts):
+        series = _continued_series(draft, facts.where("moved_through IS NOT NULL"))
+        writes = [lambda: draft.append(SERIES, series), lambda: merge_facts(draft, _STATE, _FOLD, facts)]
+        concurrently(draft.spark, writes)
+
+
+def _continued_series(tables: Version, moves: DataFrame) -> DataFrame:
     timeline = moves.withColumn("carried_through", F.lit(None).cast("long"))
-    if _STATE in draft:
-        closing = draft.read(_STATE, among=moves.select(*VAULT_KEY))
+    if _STATE in tables:
+        closing = tables.read(_STATE, among=moves.select(*VAULT_KEY))
         opening = closing.selectExpr(*VAULT_KEY, *_FOLD.sums, "moved_through AS carried_through", "-1L AS position")
         timeline = union_all([timeline, opening])
     balances = running(timeline, VAULT_KEY, sums=BALANCE_SUMS, latest={"carried_through": "carried_through"})
     out_of_order = "raise_error(printf('A movement of %s in block %d came after a later one.', vault, block_number))"
-    series = balances.where("position >= 0").selectExpr(
+    return balances.where("position >= 0").selectExpr(
         *VAULT_KEY,
         f"if(position <= carried_through, {out_of_order}, block_number) AS block_number",
         "log_index",
         "block_timestamp",
         *BALANCE_SUMS,
     )
-
-    settings = vaults.with_setting_changes(vaults.of_kind(vault_events, *vaults.SETTING_EVENTS))
-    facts = union_all([moves.withColumn("moved_through", F.col("position")), settings])
-    concurrently(draft.spark, [lambda: draft.append(SERIES, series), lambda: merge_facts(draft, _STATE, _FOLD, facts)])

@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventledger.index.store import EventIndex
+from eventledger.session import settings
 from eventledger.sources.table_set import TableSet
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
 from eventledger.streaming.feeds import read_streams
+from eventledger.streaming.live_views import INTENT_STREAMS, PROTOCOL_STREAMS, VAULT_STREAMS
 from tests.builders import MANIFEST, Events, Logs, address, moment, policy, write_table
 from tests.support import rows, stopped_after_publishing, stopped_before_publishing
 
 X, Y = address(0xB1), address(0xB2)
-INTENT_STREAMS = ("intent_created", "vault_events", "receiver_events")
 
 
 class Live:
@@ -47,7 +48,7 @@ class Live:
 
 
 def test_vault_events_wait_for_the_creation_and_position_beats_arrival(spark, tmp_path):
-    live = Live(spark, tmp_path, live_views.track_vaults, ["vault_created", "vault_events"])
+    live = Live(spark, tmp_path, live_views.track_vaults, VAULT_STREAMS)
     shown = ("id", "liquid_balance", "paused")
     first = Events().create((1, 0), Y).vault((5, 0), X, "Deposit", assets="70")
     first.vault((9, 0), X, "PausedSet", paused="true")
@@ -74,7 +75,7 @@ def test_the_pending_list_follows_fills_and_the_earliest_fill_wins(spark, tmp_pa
 
 
 def test_a_late_fill_lowers_the_oldest_time_but_not_the_update_time(spark, tmp_path):
-    live = Live(spark, tmp_path, live_views.track_protocol_state, agent.STREAMS)
+    live = Live(spark, tmp_path, live_views.track_protocol_state, PROTOCOL_STREAMS)
     shown = ("chain_id", "intents_filled", "oldest_unsettled_timestamp", "updated_at_block")
     tables = live.feed(Events().fill((9, 0), X, "a"))
     assert rows(tables.read("protocol_state"), *shown) == [(1, 1, 90, 9), (2, 0, 0, None)]
@@ -82,6 +83,15 @@ def test_a_late_fill_lowers_the_oldest_time_but_not_the_update_time(spark, tmp_p
     assert rows(tables.read("protocol_state"), *shown) == [(1, 2, 40, 9), (2, 0, 0, None)]
 
 
+def test_chains_without_a_head_do_not_stop_the_protocol_stream_when_nothing_is_broadcast(spark, tmp_path):
+    live, events = Live(spark, tmp_path, live_views.track_protocol_state, PROTOCOL_STREAMS), Events()
+    for chain_id in range(1, 20):
+        events.fill((1, 0), X, "a", chain_id=chain_id)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables = live.feed(events)
+    assert rows(tables.read("protocol_state"), "chain_id", "intents_filled") == [(1, 1), (2, 1)]
+
+
 def test_a_spend_may_arrive_before_its_funding(spark, tmp_path):
     live = Live(spark, tmp_path, live_views.track_token_balances, ["token_transfers"])
     assert rows(live.feed(Events().transfer((9, 0), X, Y, 3)).read("token_balances"), "balance") == [(-3,), (3,)]
@@ -139,7 +149,7 @@ def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
 
 
 def test_a_filled_intent_makes_room_on_the_work_list(spark, tmp_path):
-    live = Live(spark, tmp_path, partial(agent.poll, queue_length=2), agent.STREAMS)
+    live = Live(spark, tmp_path, partial(agent.poll, queue_length=2), PROTOCOL_STREAMS)
     shown = ("queue_rank", "id", "vault", "liquid_balance", "pending_settlement_value")
     tables = live.feed(Events().intent((2, 0), "a").intent((3, 0), "b").intent((4, 0), "c").fill((5, 0), X, "early"))
     assert rows(tables.read(agent.WORK_LIST), *shown) == [(1, "a", None, None, 99), (2, "b", None, None, 99)]
