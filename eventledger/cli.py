@@ -92,8 +92,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+        print("".join(f"{name:28}{summary}\n" for name, summary in summaries.items()), end="")
         return 0
     if given.command == "query" and given.name not in named_queries():
         parser.error(f"there is no query {given.name}; see the list command")
