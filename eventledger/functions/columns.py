@@ -21,3 +21,8 @@ def labels_where(conditions: dict[str, Column]) -> Column:
     """The array of those labels whose condition is true; a null condition counts as false."""
     labels = [F.when(holds, label) for label, holds in conditions.items()]
     return F.array_compact(F.array(*labels).cast("array<string>"))
+
+
+def quoted(name: str) -> str:
+    """A column name in the form in which dots, spaces and backticks in it mean themselves."""
+    return "`" + name.replace("`", "``") + "`"

@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.columns import fraction
+from eventledger.functions.columns import fraction, quoted
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
+_BYTES_PER_HASHED_ROW = 64
 _KEY_HASH = "_key_hash"
 _KEPT = "_kept"
 
@@ -28,17 +29,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that drops rows whose values in the columns of ``wanted`` do not occur there, ahead of an exact join.
+    """A semi join that keeps the rows whose values in the columns of ``wanted`` occur there. Null matches nothing.
 
-    Spark would start to shuffle a large table before it learns that only a few keys are wanted, so they are counted
-    first. Up to ``MAX_BROADCAST_KEYS`` of them are broadcast as 8-byte hashes, and a colliding key may slip through.
-    More keys take a shuffled semi join.
+    Spark would start to shuffle a large table before it learns that only a few keys are wanted, so the distinct keys
+    are measured first and broadcast if they fit ``MAX_BROADCAST_BYTES``. The rows are the same either way.
     """
     keys = wanted.columns
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: lookup_join(rows, wanted.distinct(), keys, "left_semi").select(rows.columns)
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias(_KEY_HASH)))
-    return lambda rows: rows.join(hashes, _shared_hash(rows, wanted, keys) == F.col(_KEY_HASH), "left_semi")
+    wanted = wanted.dropna().distinct()
+    row_bytes = sum((F.octet_length(F.col(key).cast("string")) for key in keys), F.lit(_BYTES_PER_HASHED_ROW))
+    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
+    return lambda rows: lookup_join(rows, wanted, keys, "left_semi").select(*map(quoted, rows.columns))
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, share: str) -> DataFrame:

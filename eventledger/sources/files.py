@@ -59,6 +59,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute URI, which means the same to code that does not know Spark's default file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
     file_system, path = _locate(spark, folder)
@@ -85,12 +91,17 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """As ``publish_bytes``, for UTF-8 text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     draft = f"{folder}/_{uuid.uuid4().hex}"
     file_system, path = _locate(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, f"{folder}/{name}")
