@@ -21,6 +21,7 @@ SLICE_BYTES = 2 << 20
 
 Compute = Callable[[pa.Array], Sequence]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 # Every slice allocates and frees the same few megabytes. With these settings a worker reuses that memory, instead of
@@ -84,10 +85,12 @@ def batch_of(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give Python workers their allocator settings and the library's sources, which then need not be installed.
+    """Give Python workers small batches, allocator settings and the library's sources, so it need not be installed.
 
-    ``spark.executorEnv`` takes precedence, and a library that runs from an archive was shipped with the job.
+    The session's own settings take precedence, and a library that runs from an archive was shipped with the job.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     context = spark.sparkContext
     for name, value in _ALLOCATOR_SETTINGS.items():
         context.environment.setdefault(name, value)
