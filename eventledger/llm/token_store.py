@@ -23,6 +23,7 @@ from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import Self
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ class TokenStore:
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """The ``key`` and ``occurrence`` of every document."""
-        return spark.read.parquet(f"{self.folder}/catalog").select("key", "occurrence")
+        return spark.read.parquet(f"{unquote(self.folder)}/catalog").select("key", "occurrence")
 
     def fetch(self, names: DataFrame) -> DataFrame:
         """Look up each distinct ``key`` and ``occurrence`` of ``names`` in the index, and read its document.
