@@ -8,11 +8,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.llm.words import BETWEEN_SPACES, repeated, run_starts
+from eventledger.llm.words import BETWEEN_SPACES, hashes_of, repeated, run_starts
 from eventledger.llm.workers import summarize
 
 _POSTINGS_PER_SHARD = 1 << 20
@@ -36,8 +35,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def owner_tags(texts: pa.Array) -> np.ndarray:
     """A short hash of each text that is never 0."""
-    digests = map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_pylist())
-    return np.maximum(np.fromiter(digests, np.uint64, len(texts)) & _OWNER_MASK, 1)
+    return np.maximum(hashes_of(texts) & _OWNER_MASK, 1)
 
 
 def shared_shingle_bounds(docs: DataFrame, text: Column, width: int, total_shingles: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Encoding batches of texts to token ids with the ``tokenizers`` library, each distinct word only once."""
 
 import json
+import string
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -9,21 +10,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from eventledger.llm.words import Words, as_lists, utf8_bytes
+from eventledger.llm.words import Words, as_lists, hashes_of, utf8_bytes
 
-_WORDS_PER_GENERATION = 400_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 128
+_MEMORY_SLOTS = 1 << 22
+_BYTES_PER_SLOT = 12
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 64
 _SPACE = 0x20
 # Every white-space character beyond ASCII starts with one of these bytes in UTF-8.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Where a text may be cut, relative to a pair of neighbouring bytes.
+_BEFORE, _BETWEEN = 1, 2
 
 
 class Encoder:
     """Gives exactly the library's ids for whole texts, without special tokens, truncation or padding.
 
-    A byte-level tokenizer never joins anything across a space that is followed by a visible character. Texts are cut
-    there, and the ids of recent words are remembered. Any other tokenizer gets its texts whole.
+    A byte-level tokenizer never joins anything across a space that starts a word, or across the end of a word and its
+    punctuation. Texts are cut there, and the ids of recent words are remembered. Other tokenizers get their texts whole.
     """
 
     def __init__(self, definition: str, id_type: str) -> None:
@@ -31,53 +35,81 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
-        self._starts_word, self._token_bytes = _word_rules(json.loads(definition))
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._cut_at, self._token_bytes = _word_rules(json.loads(definition))
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.LargeBinaryArray:
         """The raw ids of each text, followed by ``end_id``."""
         data, bounds = utf8_bytes(texts)
+        kinds = self._cut_at.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
-        cuts[spaces] = self._starts_word[data[spaces + 1]]
+        cuts[:-2] = kinds == _BEFORE
+        cuts[1:-1] |= kinds == _BETWEEN
         cuts[bounds] = True
         starts = np.flatnonzero(cuts[:-1])
         words = Words.cut(data, starts, np.searchsorted(starts, bounds))
 
-        encoded = pa.array(self._ids_of(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        spellings = words.vocabulary.cast(pa.large_binary())
+        slots = hashes_of(spellings) % np.uint64(_MEMORY_SLOTS)
+        recalled, is_new = self._memory.recall(spellings, slots)
+        new_words = spellings.filter(is_new)
+        new_ids = self._tokenize(new_words)
+        self._memory.learn(new_words, new_ids, slots[is_new])
+        encoded = pc.replace_with_mask(recalled, is_new, new_ids)
+
         nothing, end = pa.array([b"", np.array(end_id, self._id_type).tobytes()], pa.large_binary())
         bodies = pc.binary_join(as_lists(encoded.take(words.ids), words.counts), nothing)
         return pc.binary_join_element_wise(bodies, end, nothing)
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._recent) > _WORDS_PER_GENERATION:
-            self._recent, self._older = {}, self._recent
-        known = list(map(self._recent.get, words))
-        rest = {word: self._older.get(word) for word, ids in zip(words, known) if ids is None}
-        rest.update(self._tokenize([word for word, ids in rest.items() if ids is None]))
-        self._recent.update({word: ids for word, ids in rest.items() if len(word) <= _LONGEST_REMEMBERED})
-        return [rest[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _tokenize(self, words: list[str]) -> dict[str, bytes]:
-        """Words that start at a cut can be sent end to end, which is faster, and are told apart by their lengths."""
-        data, bounds = utf8_bytes(pa.array(words, pa.large_string()))
-        data, starts, lengths = np.append(data, np.zeros(2, np.uint8)), bounds[:-1], np.diff(bounds)
-        at_cut = (data[starts] == _SPACE) & (lengths > 1) & self._starts_word[data[starts + 1]]
-        result = {words[at]: self._library_ids([words[at]]).tobytes() for at in np.flatnonzero(~at_cut)}
-
-        chained = [words[at] for at in np.flatnonzero(at_cut).tolist()]
-        calls = range(0, len(chained), _WORDS_PER_CALL)
-        ids = self._library_ids(["".join(chained[at : at + _WORDS_PER_CALL]) for at in calls])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths[at_cut]), side="right")
-        raw = ids.tobytes()
-        result.update(zip(chained, [raw[start:end] for start, end in pairwise([0, *(ends * ids.itemsize).tolist()])]))
-        return result
-
-    def _library_ids(self, texts: list[str]) -> np.ndarray:
-        # One text per call keeps the library on the task's own core, and its bulky encodings short-lived.
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._id_type)
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Words that bring their own cut are sent end to end, which is faster, and told apart by their lengths."""
+        data, bounds = utf8_bytes(words)
+        data, starts, lengths = np.append(data, np.uint8(0)), bounds[:-1], np.diff(bounds)
+        is_chained = (lengths > 1) & (self._cut_at[data[starts], data[starts + 1]] == _BEFORE)
+
+        data, bounds = utf8_bytes(words.filter(is_chained))
+        ids, _ = self._library_ids(_binary(data, np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])))
+        chained = _binary(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right"))
+        single = _binary(*self._library_ids(words.filter(~is_chained)))
+        order = np.where(is_chained, np.cumsum(is_chained), len(chained) + np.cumsum(~is_chained)) - 1
+        return pa.concat_arrays([chained, single]).take(order)
+
+    def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text in them. Encodings are bulky, so few are held."""
+        texts = texts.cast(pa.large_string()).to_pylist()
+        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
+        ids = [one.ids for some in calls for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), self._id_type), np.cumsum([0, *map(len, ids)])
+
+
+class _WordMemory:
+    """Words and their ids in one buffer of fixed size, which starts afresh when it is full.
+
+    A word's slot points to the last word that had that slot, so a lookup is a few array operations for a whole batch.
+    """
+
+    def __init__(self) -> None:
+        self._entries = np.zeros((_MEMORY_SLOTS, 2), np.int32)
+        self._bounds = np.zeros(_MEMORY_SLOTS, np.int64)
+        self._data = np.zeros(_MEMORY_SLOTS * _BYTES_PER_SLOT, np.uint8)
+        self._size = 1
+
+    def recall(self, words: pa.Array, slots: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The ids in each word's slot, and whether they are another word's."""
+        stored, entries = _binary(self._data, self._bounds[: self._size + 1]), self._entries[slots]
+        return stored.take(entries[:, 1]), pc.not_equal(stored.take(entries[:, 0]), words).to_numpy(zero_copy_only=False)
+
+    def learn(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        """Remember the words' ids, or forget everything if they do not fit."""
+        data, bounds = utf8_bytes(pa.concat_arrays([words, ids]))
+        first, used = self._size, self._bounds[self._size]
+        if first + len(bounds) > len(self._bounds) or used + len(data) > len(self._data):
+            self._entries[:], self._size = 0, 1
+            return
+        self._data[used : used + len(data)], self._bounds[first : first + len(bounds)] = data, used + bounds
+        self._size += 2 * len(words)
+        slots, winners = np.unique(slots, return_index=True)
+        self._entries[slots] = first + np.column_stack([winners, len(words) + winners])
 
 
 @lru_cache(1)
@@ -91,10 +123,16 @@ def id_type_for(definition: str, end_id: int) -> str:
     return "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
 
 
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values from each bound to the next."""
+    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _word_rules(definition: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Per byte, whether a text may be cut before a space that it follows; per id, the bytes of text it stands for."""
+    """Per pair of bytes, where a text may be cut; and per id, the number of bytes of text that it stands for."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    starts_word = np.zeros(256, bool)
+    cut_at = np.zeros((256, 256), np.uint8)
     if not (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -103,14 +141,18 @@ def _word_rules(definition: dict) -> tuple[np.ndarray, np.ndarray]:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     ):
-        return starts_word, np.zeros(0, np.int64)
-
-    starts_word[_SPACE + 1 :] = True
-    starts_word[[*_WHITE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+        return cut_at, np.zeros(0, np.int64)
+
+    letters, marks = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
+    cut_at[_SPACE, _SPACE + 1 :], cut_at[_SPACE, _WHITE_SPACE_LEADS] = _BEFORE, 0
+    cut_at[np.ix_(letters, marks)] = cut_at[letters + marks, ord("\n")] = _BETWEEN
+    for token in added:
+        for pair in pairwise(b" " + token["content"].encode()):
+            cut_at[pair] = 0
     lengths = {number: len(token) for token, number in model["vocab"].items()}
     lengths |= {token["id"]: len(token["content"].encode()) for token in added}
     token_bytes = np.zeros(max(lengths) + 1, np.int64)
     token_bytes[list(lengths)] = list(lengths.values())
-    return starts_word, token_bytes
+    return cut_at, token_bytes

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from eventledger.functions.columns import quoted
 from eventledger.llm import perfect_hash
-from eventledger.llm.frames import fingerprint, text_of
+from eventledger.llm.frames import text_of
 from eventledger.llm.token_encoding import id_type_for, shared_encoder
 from eventledger.llm.words import utf8_bytes
 from eventledger.llm.workers import prepare_workers, slices
@@ -145,15 +145,16 @@ def write_tokens(
         raise FileExistsError(folder)
     prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    rows = docs.select(F.col(quoted(key)).alias("key"), text_of(text).alias("text"))
-    count, text_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(text) + 1), 0)").first()
+    rows = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).cast("string").alias("text"))
+    count, text_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     shards = max(-(-text_bytes // shard_text_bytes), 4 * spark.sparkContext.defaultParallelism)
     store = TokenStore(files.qualified(spark, folder), id_type_for(definition, end_id), 0)
 
     # The input partition tells identical rows apart, so that ranges can split them. Their order makes no difference.
-    rows = rows.withColumns({"content": fingerprint(F.col("text")), "origin": F.spark_partition_id()})
+    rows = rows.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = [F.asc_nulls_last("key"), "content"]
-    ordered = rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order).select("key", "text")
+    ordered = rows.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order, "text")
+    ordered = ordered.select("key", text_of("text").alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, shard bigint, offset bigint, n_tokens bigint"
     with files.scratch_folder(spark, "token-store") as scratch:
         written = files.materialize(ordered.mapInArrow(partial(_write_shard, store, definition, end_id), schema), scratch)

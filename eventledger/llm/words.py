@@ -74,8 +74,7 @@ class Words:
 
     def shingles(self, width: int) -> np.ndarray:
         """For each word, a 64-bit hash of the ``width`` words that start with it, or of as many as its text has left."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        words = hashes_of(self.vocabulary)[self.ids]
         hashes, remaining = words.copy(), self.remaining()
         for step in range(1, width):
             grown = hashes[:-step] * _ODD_MULTIPLIER + words[step:]
@@ -95,6 +94,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text."""
+    spellings = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` with the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -32,6 +32,7 @@ _ALLOCATOR_SETTINGS = {
     "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     "MALLOC_TRIM_THRESHOLD_": str(128 << 20),
 }
+_ONE_THREAD_PER_TASK = {"TOKENIZERS_PARALLELISM": "false"}
 
 
 def annotate(rows: DataFrame, source: Column, compute: Compute, schema: str) -> DataFrame:
@@ -92,7 +93,7 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     context = spark.sparkContext
-    for name, value in _ALLOCATOR_SETTINGS.items():
+    for name, value in (_ALLOCATOR_SETTINGS | _ONE_THREAD_PER_TASK).items():
         context.environment.setdefault(name, value)
     if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
         return

@@ -37,13 +37,13 @@ def test_the_perfect_hash_is_minimal(keys):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(token_encoding, "_WORDS_PER_GENERATION", 300)
+    monkeypatch.setattr(token_encoding, "_MEMORY_SLOTS", 4096)
     definition, dice = tokenizer_file(name).read_text(encoding="utf-8"), random.Random(4)
     library, encoder = Tokenizer.from_str(definition), token_encoding.Encoder(definition, "<u2")
     parts = [" ", " ", " ", "\n", "\t", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003", "\u3000", "\ufeff", "the"]
     parts += ["'s", "'", "ll", "é", "漢", "🙂", "12", "!?", "<", "<|endoftext|>"]
-    for _ in range(20):
-        texts = ["".join(dice.choices(parts, k=dice.randrange(20))) for _ in range(200)]
+    for longest in range(1, 60):
+        texts = ["".join(dice.choices(parts, k=dice.randrange(longest))) for _ in range(100)]
         for text, raw in zip(texts, encoder.encode(pa.array(texts), 2).to_pylist(), strict=True):
             assert np.frombuffer(raw, "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
 
