@@ -59,9 +59,10 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in passages of benchmark items, and a digest of those items."""
-    return find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark")).select(
+    docs = _texts(spark, folder).withColumn("n_words", LETTERS_AND_DIGITS.count(text_of("text")))
+    return find_contamination(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",
-        LETTERS_AND_DIGITS.count(text_of("text")).alias("n_words"),
+        "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),

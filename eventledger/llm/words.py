@@ -6,9 +6,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from eventledger.llm.workers import prepare_workers
+
 _SPACE = 0x20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -25,19 +27,30 @@ class WordRule:
         return "[^" + "".join(f"\\x{byte:02X}" for byte in self.separators) + "]+"
 
     def count(self, text: Column) -> Column:
-        """The number of words in a text."""
-        return F.regexp_count(text, F.lit(self.pattern)).cast("long")
+        """The number of words in a text that is not null. Spark's ``regexp_count`` would build a string for each."""
+        prepare_workers(SparkSession.active())
+
+        @F.arrow_udf("bigint")
+        def counts(texts: pa.Array) -> pa.Array:
+            _, first, bounds = self._word_starts(texts)
+            return pa.array(np.diff(np.searchsorted(np.flatnonzero(first), bounds)))
+
+        return counts(text)
 
     def split(self, texts: pa.Array) -> "Words":
         """The words of the texts, with A to Z in lower case."""
+        data, first, bounds = self._word_starts(texts)
+        inside = data != _SPACE
+        return Words.cut(data[inside], np.flatnonzero(first[inside]), np.searchsorted(np.flatnonzero(first), bounds))
+
+    def _word_starts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes in lower case with spaces for separators, which of them start a word, and each text's bounds."""
         data, bounds = utf8_bytes(texts)
         folding = bytes(_SPACE if byte in self.separators else byte for byte in range(256)).lower()
         data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
-        inside = data != _SPACE
-        after_gap = np.append(True, ~inside)
+        after_gap = np.append(True, data == _SPACE)
         after_gap[bounds] = True
-        first = inside & after_gap[:-1]
-        return Words.cut(data[inside], np.flatnonzero(first[inside]), np.searchsorted(np.flatnonzero(first), bounds))
+        return data, (data != _SPACE) & after_gap[:-1], bounds
 
 
 BETWEEN_SPACES = WordRule(b"\t\n\v\f\r ")
