@@ -2,7 +2,6 @@
 
 import json
 import string
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -112,12 +111,6 @@ class _WordMemory:
         self._entries[slots] = first + np.column_stack([winners, len(words) + winners])
 
 
-@lru_cache(1)
-def shared_encoder(definition: str, id_type: str) -> Encoder:
-    """One encoder per worker process, so that what it remembers outlasts a task."""
-    return Encoder(definition, id_type)
-
-
 def id_type_for(definition: str, end_id: int) -> str:
     """The narrowest little-endian NumPy type that holds all of a tokenizer's ids."""
     return "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"

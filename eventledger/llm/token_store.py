@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 from eventledger.functions.columns import quoted
 from eventledger.llm import perfect_hash
 from eventledger.llm.frames import text_of
-from eventledger.llm.token_encoding import id_type_for, shared_encoder
+from eventledger.llm.token_encoding import Encoder, id_type_for
 from eventledger.llm.words import utf8_bytes
-from eventledger.llm.workers import prepare_workers, slices
+from eventledger.llm.workers import prepare_workers, release_memory, slices
 from eventledger.operators.running import running
 from eventledger.sources import files
 
@@ -147,7 +147,7 @@ def write_tokens(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     rows = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).cast("string").alias("text"))
     count, text_bytes = rows.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    shards = max(-(-text_bytes // shard_text_bytes), 4 * spark.sparkContext.defaultParallelism)
+    shards = max(-(-text_bytes // shard_text_bytes), 2 * spark.sparkContext.defaultParallelism)
     store = TokenStore(files.qualified(spark, folder), id_type_for(definition, end_id), 0)
 
     # The input partition tells identical rows apart, so that ranges can split them. Their order makes no difference.
@@ -182,7 +182,7 @@ def _write_shard(
     first = next(batches, None)
     if first is None:
         return
-    shard, encoder = TaskContext.get().partitionId(), shared_encoder(definition, store.id_type)
+    shard, encoder = TaskContext.get().partitionId(), Encoder(definition, store.id_type)
     with _writing(store.folder, _shard_file(shard)) as payload:
         for batch in chain([first], batches):
             ends = [np.array([payload.tell()])]
@@ -193,6 +193,8 @@ def _write_shard(
             bounds = np.concatenate(ends) // np.dtype(store.id_type).itemsize
             places = {"shard": np.full(len(batch), shard), "offset": bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({"key": batch["key"], **places})
+    del encoder
+    release_memory()
 
 
 def _write_part(store: TokenStore, entries: pa.Table) -> pa.Table:

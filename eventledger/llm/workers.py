@@ -29,8 +29,8 @@ _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _ALLOCATOR_SETTINGS = {
     "ARROW_DEFAULT_MEMORY_POOL": "system",
     "NUMPY_MADVISE_HUGEPAGE": "0",
-    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
-    "MALLOC_TRIM_THRESHOLD_": str(128 << 20),
+    "MALLOC_MMAP_THRESHOLD_": str(8 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(48 << 20),
 }
 _ONE_THREAD_PER_TASK = {"TOKENIZERS_PARALLELISM": "false"}
 
@@ -61,6 +61,7 @@ def summarize(rows: DataFrame, source: Column, compute: Compute, schema: str) ->
         for batch in batches:
             for part in slices(batch.column(0)):
                 yield batch_of(compute(part), fields)
+        release_memory()
 
     return rows.select(source.alias("source")).mapInArrow(summaries, schema)
 
@@ -85,6 +86,11 @@ def batch_of(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def release_memory() -> None:
+    """Give a task's freed memory back, since its worker process lives on beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers small batches, allocator settings and the library's sources, so it need not be installed.
 

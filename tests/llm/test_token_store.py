@@ -25,7 +25,7 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def store(spark, folder):
     docs = with_clashes(documents(spark, ROWS), "key", "shard", "content")
-    return write_tokens(docs, str(folder), TOKENIZER, end_id=2)
+    return write_tokens(docs, str(folder), TOKENIZER, end_id=2, shard_text_bytes=30_000)
 
 
 @pytest.mark.parametrize("keys", [0, 1, 2, 3, 17, 20_000])
