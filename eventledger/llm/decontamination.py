@@ -100,7 +100,7 @@ class _ShingleSearch:
         return np.unique(self._find(LETTERS_AND_DIGITS.split(texts))[1], return_counts=True)
 
     def probes(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text its occurrences, each with all words that a window around it could cover, ``lead`` of them before."""
+        """Per text its occurrences, with all words that a window around it could cover, ``lead`` of them before."""
         words = LETTERS_AND_DIGITS.split(texts)
         places, shingles = self._find(words)
         owners = words.text_at(places)

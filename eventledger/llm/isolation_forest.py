@@ -21,7 +21,7 @@ class IsolationForest:
 
     @classmethod
     def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int = 0) -> Self:
-        """Grow each tree on its own random subset of the points, until they are apart or it is as deep as a balanced one."""
+        """Grow each tree on a random subset of points, until they are apart or it is as deep as a balanced one."""
         dice, size = np.random.default_rng(seed), min(points_per_tree, len(points))
         depth = max(size - 1, 0).bit_length()
         shape = (trees, 1 << depth)

@@ -76,7 +76,8 @@ class JaccardJoin:
         has_words = text.rlike(BETWEEN_SPACES.pattern)
         # Spark keeps one copy of a text per input task before it shuffles for this window.
         by_key = Window.partitionBy(text_key).orderBy(F.col(quoted(self.key)).asc_nulls_last())
-        ranked = docs.where(has_words).withColumn(text_key, fingerprint(text)).withColumn(rank, F.row_number().over(by_key))
+        keyed = docs.where(has_words).withColumn(text_key, fingerprint(text))
+        ranked = keyed.withColumn(rank, F.row_number().over(by_key))
         leaders = ranked.where(F.col(rank) == 1).join(followers, text_key, "left_anti").drop(text_key, rank)
         return leaders.union(docs.where(~has_words))
 
@@ -138,7 +139,8 @@ class JaccardJoin:
         """Join every block with block 0, and then all pairs of nodes but those that this has already connected."""
         members = members.withColumn("earlier", F.array().cast("array<bigint>"))
         blocked = files.materialize(self._in_blocks(members.withColumn("settled", F.lit(False))), scratch)
-        with_first = blocked.withColumn("partners", F.expr("if(block > 0 OR blocks = 1, array(0L), sequence(1, blocks - 1))"))
+        partners = F.expr("if(block > 0 OR blocks = 1, array(0L), sequence(1, blocks - 1))")
+        with_first = blocked.withColumn("partners", partners)
         first = files.materialize(self._join_tiles(with_first, nodes, within_blocks=True), scratch)
 
         others = blocked.where("block > 0 AND blocks > 2").select(members.columns)
@@ -175,12 +177,17 @@ class JaccardJoin:
             linked = _link_matrix(tile, self.percent, within_blocks)
             anchors = tile["node"].to_numpy()[_first_reachable(linked)]
             links = linked @ tile["copies"].to_numpy()
-            return pa.table({"hood": tile["hood"], "node": tile["node"], "anchor": anchors, "links": links}).filter(links > 0)
+            found = pa.table({"hood": tile["hood"], "node": tile["node"], "anchor": anchors, "links": links})
+            return found.filter(links > 0)
 
-        loaded = members.join(nodes.select("node", "copies", "shingles"), "node").withColumn("partner", F.explode("partners"))
         ends = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
-        tiles = loaded.selectExpr("hood", *ends, "block", "node", "copies", "earlier", "shingles").groupBy("hood", "low", "high")
-        return tiles.applyInArrow(join_tile, "hood bigint, node bigint, anchor bigint, links bigint")
+        return (
+            members.join(nodes.select("node", "copies", "shingles"), "node")
+            .withColumn("partner", F.explode("partners"))
+            .selectExpr("hood", *ends, "block", "node", "copies", "earlier", "shingles")
+            .groupBy("hood", "low", "high")
+            .applyInArrow(join_tile, "hood bigint, node bigint, anchor bigint, links bigint")
+        )
 
 
 def _with_partners(blocked: DataFrame) -> DataFrame:

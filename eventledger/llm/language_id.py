@@ -165,10 +165,11 @@ def _train_machines(sample: DataFrame, contests: list[tuple], per_side: int, cos
         weights = _support_vector_machine(features, group["sign"].to_numpy()[order], cost)
         return pa.table({"contest": group["contest"][:1], "weights": [weights.tobytes()]})
 
-    examples = annotate(sample.withColumn("draw", F.xxhash64("text")), F.col("text"), packed_features, "features binary")
+    drawn = sample.withColumn("draw", F.xxhash64("text"))
+    examples = annotate(drawn, F.col("text"), packed_features, "features binary")
     ranked = examples.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
-    entered = ranked.join(F.broadcast(entrants), "language").where("rank <= quota")
-    by_contest = entered.select("contest", "language", "rank", "sign", "features").repartition(len(contests) or 1, "contest")
+    entered = ranked.join(F.broadcast(entrants), "language").where("rank <= quota").drop("text", "draw", "quota")
+    by_contest = entered.repartition(len(contests) or 1, "contest")
     trained = dict(by_contest.groupBy("contest").applyInArrow(train, "contest int, weights binary").collect())
     return [np.frombuffer(trained[contest], np.float32) for contest in range(len(contests))]
 

@@ -36,7 +36,7 @@ _ROWS_PER_SEGMENT_BITS = 20
 class Mix:
     """``documents`` with ``copies`` and ``drawn_for``, the source that each copy counts towards.
 
-    ``sources`` has each ``source`` with its ``source_size``, its ``target`` and the size that the flow ``routed`` to it.
+    ``sources`` has each ``source`` with its ``source_size``, its ``target`` and the size ``routed`` to it.
     """
 
     documents: DataFrame
@@ -58,15 +58,15 @@ def mix_sources(
     max_epochs: int = 2,
     seed: int = 0,
 ) -> Mix:
-    """Choose each document 0 to ``max_epochs`` times, so that the sources share ``budget`` times the total size by weight.
+    """Choose each document 0 to ``max_epochs`` times, so that sources share ``budget`` times the total by weight.
 
     ``sources`` is a column with one name or an array of names; null is a name like any other. ``weights`` maps names to
-    weights, or is a function of the names in code-point order with null last. A source without a weight gets nothing, as
-    does a document with an empty array. A null or negative size is 0. A target stops at ``max_epochs`` times its
+    weights, or is a function of the names in code-point order with null last. A source without a weight gets nothing,
+    as does a document with an empty array. A null or negative size is 0. A target stops at ``max_epochs`` times its
     source's size, and its excess is reshared; sources that overlap heavily may together still fall short.
 
-    A source misses what is routed to it by at most one document per pattern. The choice depends only on ``seed`` and the
-    ``identity`` columns; of several identical rows, as many are taken as fit. Patterns are solved on the submitting
+    A source misses what is routed to it by at most one document per pattern. The choice depends only on ``seed`` and
+    the ``identity`` columns; of several identical rows, as many are taken as fit. Patterns are solved on the submitting
     machine, so ``ValueError`` is raised if their names exceed ``MAX_PATTERN_BYTES``.
     """
     spark = docs.sparkSession
@@ -77,8 +77,11 @@ def mix_sources(
 
     folder = files.work_folder(spark, "mix")
     with files.scratch_folder(spark, "mix") as scratch:
-        lots = docs.select(pattern.alias("pattern"), draw.alias("draw"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
-        lots = lots.groupBy("pattern", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        lots = (
+            docs.select(pattern.alias("pattern"), draw.alias("draw"), size.cast("long").alias("size"))
+            .groupBy("pattern", "draw")
+            .agg(F.expr("sum(greatest(size, 0)) AS size"), F.count("*").alias("rows"))
+        )
         lots = files.materialize(lots, scratch)
         summary, stretches = _plan(_pattern_sizes(lots), weights, budget, max_epochs)
         schema = "pattern string, turn int, source string, lap bigint, rest bigint"
@@ -143,7 +146,7 @@ def _cuts(lots: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _with_twins_numbered(docs: DataFrame, draw: Column, parting: DataFrame, twin: str, folder: str) -> DataFrame:
-    """Add the column ``twin``, which numbers identical rows from 0 where a cut is ``parting`` them, and is 0 elsewhere."""
+    """Add ``twin``, which numbers identical rows from 0 where a cut is ``parting`` them, and is 0 elsewhere."""
     parted = [row.draw for row in parting.select("draw").distinct().collect()]
     whole = docs.withColumn(twin, F.lit(0).cast("long"))
     if not parted:

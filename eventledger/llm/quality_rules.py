@@ -89,7 +89,7 @@ def measure(docs: DataFrame, *, text: str = "text") -> DataFrame:
 
 @dataclass(frozen=True)
 class BaseRules:
-    """A document fails with fewer than ``min_words`` words, or if over ``max_repeat_percent`` of them are in repeats."""
+    """A document fails with fewer than ``min_words`` words, or if over ``max_repeat_percent`` are in repeats."""
 
     min_words: int = 50
     max_repeat_percent: int = 50

@@ -111,9 +111,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = files.materialize(measure(_texts(spark, folder)).drop("text"), files.work_folder(spark, "statistics"))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").distinct()
     judged = QualityModel.fit(measured).calibrated(measured.join(labels, "doc_id")).judge(measured)
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly"
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,9 @@ def cheapest_flow(
     spare, drawn = dict(quotas), {source: defaultdict(int) for source in quotas}
     unfilled, open_patterns = set(quotas), list(sizes)
 
-    def send(pattern: Pattern, supply: int) -> bool:
+    def send(pattern: Pattern, step: int) -> bool:
+        """Fill one of the pattern's arcs as far as the quotas allow, and say whether it is full."""
+        supply = sizes[pattern] * (step + 1) // STEPS_PER_EPOCH - sizes[pattern] * step // STEPS_PER_EPOCH
         while supply and (path := _path_to_spare(pattern, spare, drawn, unfilled)):
             returned = [drawn[previous][via] for _, via, previous in path[:-1]]
             amount = min(supply, spare[path[0][0]], *returned)
@@ -51,8 +53,7 @@ def cheapest_flow(
         return not supply
 
     for step in range(max_epochs * STEPS_PER_EPOCH):
-        capacity = {p: sizes[p] * (step + 1) // STEPS_PER_EPOCH - sizes[p] * step // STEPS_PER_EPOCH for p in open_patterns}
-        open_patterns = [pattern for pattern in open_patterns if send(pattern, capacity[pattern])]
+        open_patterns = [pattern for pattern in open_patterns if send(pattern, step)]
     return {source: {pattern: amount for pattern, amount in flows.items() if amount} for source, flows in drawn.items()}
 
 

@@ -41,7 +41,7 @@ class Signatures:
         self._sizes = sets.value_lengths().to_numpy().astype(np.int64)
 
     def tree(self, rows: np.ndarray) -> Node:
-        """A balanced tree over one or more of the sets. Each split deals them to the nearer of two far-apart members."""
+        """A balanced tree over one or more sets. Each split deals them to the nearer of two far-apart members."""
         sizes = self._sizes[rows]
         if len(rows) <= LEAF_SETS:
             return Node(rows, np.bitwise_or.reduce(self._bitmaps[rows]), sizes.min(), sizes.max(), ())

@@ -26,7 +26,7 @@ class Encoder:
     """Gives exactly the library's ids for whole texts, without special tokens, truncation or padding.
 
     A byte-level tokenizer never joins anything across a space that starts a word, or across the end of a word and its
-    punctuation. Texts are cut there, and the ids of recent words are remembered. Other tokenizers get their texts whole.
+    punctuation. Texts are cut there, and the ids of recent words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, id_type: str) -> None:
@@ -74,7 +74,7 @@ class Encoder:
         return pa.concat_arrays([chained, single]).take(order)
 
     def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text in them. Encodings are bulky, so few are held."""
+        """The ids of all texts end to end, and each text's bounds in them. Encodings are bulky, so few are held."""
         texts = texts.cast(pa.large_string()).to_pylist()
         calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
         ids = [one.ids for some in calls for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
@@ -96,7 +96,8 @@ class _WordMemory:
     def recall(self, words: pa.Array, slots: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The ids in each word's slot, and whether they are another word's."""
         stored, entries = _binary(self._data, self._bounds[: self._size + 1]), self._entries[slots]
-        return stored.take(entries[:, 1]), pc.not_equal(stored.take(entries[:, 0]), words).to_numpy(zero_copy_only=False)
+        differs = pc.not_equal(stored.take(entries[:, 0]), words)
+        return stored.take(entries[:, 1]), differs.to_numpy(zero_copy_only=False)
 
     def learn(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
         """Remember the words' ids, or forget everything if they do not fit."""
@@ -118,8 +119,8 @@ def id_type_for(definition: str, end_id: int) -> str:
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the values from each bound to the next."""
-    offsets = bounds if values.itemsize == 1 else bounds * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    offsets = pa.py_buffer(bounds if values.itemsize == 1 else bounds * values.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
 def _word_rules(definition: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +135,8 @@ def _word_rules(definition: dict) -> tuple[np.ndarray, np.ndarray]:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(" " in token["content"] for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
     ):
         return cut_at, np.zeros(0, np.int64)
 

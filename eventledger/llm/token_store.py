@@ -113,7 +113,8 @@ class TokenStore:
                 wanted = batch.slice(first, count)
                 slots, found = self._probe(part, _digests(wanted["digest"]))
                 places = {field: slots[field].astype(np.int64) for field in _PLACE}
-                yield pa.record_batch({"key": wanted["key"], "occurrence": wanted["occurrence"], **places}).filter(found)
+                names = {"key": wanted["key"], "occurrence": wanted["occurrence"]}
+                yield pa.record_batch(names | places).filter(found)
 
     def _load(self, places: pa.Table) -> pa.Table:
         starts = places["offset"].to_numpy()
@@ -157,7 +158,8 @@ def write_tokens(
     ordered = ordered.select("key", text_of("text").alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, shard bigint, offset bigint, n_tokens bigint"
     with files.scratch_folder(spark, "token-store") as scratch:
-        written = files.materialize(ordered.mapInArrow(partial(_write_shard, store, definition, end_id), schema), scratch)
+        write_shard = partial(_write_shard, store, definition, end_id)
+        written = files.materialize(ordered.mapInArrow(write_shard, schema), scratch)
         in_file_order = partial(running, order=["offset"], segment=F.col("shard"))
         placed = files.materialize(in_file_order(written, [], sums={"reached": "n_tokens"}), scratch)
         numbered = in_file_order(placed, ["key"], sums={"seen": "1L"})
@@ -171,7 +173,8 @@ def write_tokens(
     parts = entries.groupBy("part").applyInArrow(lambda group: _write_part(store, group), "keys bigint")
     if parts.agg(F.sum("keys")).first()[0] != count:
         raise RuntimeError("The documents changed while their tokens were written.")
-    files.publish_text(spark, folder, _MANIFEST, json.dumps({"id_type": store.id_type, "index_parts": store.index_parts}))
+    layout = {"id_type": store.id_type, "index_parts": store.index_parts}
+    files.publish_text(spark, folder, _MANIFEST, json.dumps(layout))
     return store
 
 

@@ -111,7 +111,9 @@ def _feature_values(texts: pa.Array, features: pa.Array | None = None) -> tuple:
     words = LETTERS_AND_DIGITS.split(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION_BEYOND_ASCII, " "))
     lengths = pc.utf8_length(words.vocabulary)
     whole = pc.utf8_slice_codeunits(pc.utf8_replace_slice(words.vocabulary, 1 << 30, 1 << 30, " "), 0, _LONGEST_FEATURE)
-    stems = [pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(whole, 0, n), None) for n in _STEM_LENGTHS]
+    stems = [
+        pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(whole, 0, n), None) for n in _STEM_LENGTHS
+    ]
     spelled = pa.concat_arrays([whole, *stems])
     if features is None:
         features = spelled.drop_null().unique()

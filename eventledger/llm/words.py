@@ -44,7 +44,7 @@ class WordRule:
         return Words.cut(data[inside], np.flatnonzero(first[inside]), np.searchsorted(np.flatnonzero(first), bounds))
 
     def _word_starts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' bytes in lower case with spaces for separators, which of them start a word, and each text's bounds."""
+        """The texts' bytes in lower case with spaces for separators, which of them start a word, and the bounds."""
         data, bounds = utf8_bytes(texts)
         folding = bytes(_SPACE if byte in self.separators else byte for byte in range(256)).lower()
         data = np.frombuffer(data.tobytes().translate(folding), np.uint8)
@@ -86,7 +86,7 @@ class Words:
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.ids))
 
     def shingles(self, width: int) -> np.ndarray:
-        """For each word, a 64-bit hash of the ``width`` words that start with it, or of as many as its text has left."""
+        """For each word, a 64-bit hash of the ``width`` words that start with it, or of all that its text has left."""
         words = hashes_of(self.vocabulary)[self.ids]
         hashes, remaining = words.copy(), self.remaining()
         for step in range(1, width):

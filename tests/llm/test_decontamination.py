@@ -29,7 +29,9 @@ def test_spans_and_items_equal_brute_force(spark, monkeypatch, huge_benchmark):
     if huge_benchmark:
         monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if huge_benchmark else {}):
-        found = find_contamination(documents(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, items, ITEMS)).collect()
+        found = find_contamination(
+            documents(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, items, ITEMS)
+        ).collect()
 
     assert len(found) == len(texts) + len(ODD_ROWS)
     assert next(row.spans for row in found if row.doc_id == 0) == [(1, 13), (14, 26)]

@@ -79,7 +79,9 @@ def test_a_huge_group_of_near_copies_takes_a_linear_number_of_tiles(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     base = prose(9, 200)
     listed = [(None, edited(base, 1, 1)), (8, base), (5, edited(base, 2, 1)), (5, edited(base, 3, 1)), (9, base)]
-    listed += [(3, "short"), (3, "short"), (4, "SHORT "), (None, "keyless"), (None, "keyless"), (6, ""), (7, None), (7, None)]
+    listed += [
+        (3, "short"), (3, "short"), (4, "SHORT "), (None, "keyless"), (None, "keyless"), (6, ""), (7, None), (7, None)
+    ]
     docs = with_clashes(documents(spark, listed), "text_key", "leads")
     kept = JaccardJoin().drop_duplicates(docs)
     assert kept.dtypes == docs.dtypes

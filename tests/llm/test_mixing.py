@@ -30,7 +30,9 @@ def test_the_excess_of_capped_sources_is_reshared_until_none_is_above():
 def test_the_flow_is_the_largest_and_among_those_the_cheapest(seed):
     dice = random.Random(seed)
     patterns = dice.sample([("a",), ("b",), (None,), ("a", "b"), ("b", None), ("a", None)], 3)
-    sizes, quotas = {p: dice.randint(0, 3) for p in patterns}, {source: dice.randint(0, 4) for source in ("a", "b", None)}
+    sizes, quotas = {p: dice.randint(0, 3) for p in patterns}, {
+        source: dice.randint(0, 4) for source in ("a", "b", None)
+    }
     arcs = [(pattern, source) for pattern in patterns for source in pattern]
 
     def merit(amounts: tuple) -> tuple:

@@ -131,7 +131,9 @@ def test_near_duplicate_groups(spark, folder, texts):
 
 
 def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
-    docs = corpus.read_table(spark, folder, "documents").unionByName(documents(spark, ODD_ROWS), allowMissingColumns=True)
+    docs = corpus.read_table(spark, folder, "documents").unionByName(
+        documents(spark, ODD_ROWS), allowMissingColumns=True
+    )
     outputs = [with_clashes(docs, "row", "toxicity", "contaminated", "copies", "content", "drawn_for")]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(files.materialize(stage(spark, outputs[-1], folder), str(tmp_path)))

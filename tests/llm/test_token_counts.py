@@ -28,7 +28,9 @@ def test_random_texts_count_as_the_library_encodes_them(spans_words):
         model.pieces.add(piece="▁the▁the", score=-50.5)
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     counter, dice = TokenCounter(model.SerializeToString()), random.Random(2)
-    parts = [" ", "   ", " the", "ing", "a", "aa", "▁", "\n", "\t", "\0", "é", "漢", "𓀀", "<s>", "<0x41>", "42", "==", "ion"]
+    parts = [
+        " ", "   ", " the", "ing", "a", "aa", "▁", "\n", "\t", "\0", "é", "漢", "𓀀", "<s>", "<0x41>", "42", "==", "ion"
+    ]
     for _ in range(3000):
         text = "".join(dice.choices(parts, k=dice.randrange(25)))
         assert counter.count(text) == len(library.encode(text)), repr(text)
