@@ -28,12 +28,12 @@ _SPACES = string.whitespace.encode()
 _LETTER_SHAPE = bytes(byte if byte in _MARKS + _SPACES else ord("a") for byte in range(256))
 _SCORE_STEPS = 1000
 
-# The forest sees these ratios. Length is not among them, since a long document is rare but not bad.
+# The forest sees these ratios. Length is not among them, since a long document is rare but not bad. Repeated lines
+# count through the words in them, so that a short header that comes twice weighs little.
 _RATIOS = (
     ("word_chars", "n_words"),
     ("n_symbols", "n_words"),
     ("n_repeat_words", "n_words"),
-    ("n_dup_lines", "n_lines"),
     ("n_capitals", "word_chars"),
     ("n_marks", "word_chars"),
     ("n_plain_words", "n_words"),
@@ -46,8 +46,7 @@ class Statistics(NamedTuple):
     n_words: int
     word_chars: int  # code points in words
     n_symbols: int  # characters of # * $ % & | < >
-    n_lines: int  # lines with a word
-    n_dup_lines: int  # those of them that equal an earlier line
+    n_dup_lines: int  # lines with a word that equal an earlier line
     n_repeat_words: int  # words inside a run of three that the text has twice or more
     n_capitals: int  # A to Z
     n_marks: int  # ASCII digits and punctuation
@@ -69,7 +68,6 @@ class Statistics(NamedTuple):
             n_words=len(words),
             word_chars=len(text) - count(_SPACES),
             n_symbols=count(_SYMBOLS),
-            n_lines=len(lines),
             n_dup_lines=len(lines) - len(set(lines)),
             n_repeat_words=len({at + step for at in repeats for step in range(3)}),
             n_capitals=count(_CAPITALS),
