@@ -34,6 +34,16 @@ def total(value: Column | str) -> Column:
     return F.ifnull(F.sum(value), F.lit(0))
 
 
+def bps_of(amount: str, bps: str, round_up: bool = False) -> Column:
+    """So many ten-thousandths of a non-negative amount, exact but for rounding to a whole number; null from 10^38 up.
+
+    The last four digits are scaled on their own, since the plain product could outgrow a decimal.
+    """
+    digits = f"lpad(string({amount}), 38, '0')"
+    upper = f"try_multiply(CAST(left({digits}, 34) AS {AMOUNT}), {bps})"
+    return F.expr(f"try_add({upper}, (bigint(right({digits}, 4)) * {bps} + {9999 if round_up else 0}) div 10000)")
+
+
 def magnitude(amount: str, steps_per_digit: int = 1) -> Column:
     """A logarithmic bucket number that never falls as a non-negative amount rises."""
     return F.expr(f"floor(log10(double({amount}) + 1) * {steps_per_digit})")

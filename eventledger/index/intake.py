@@ -1,5 +1,7 @@
 """Taking landed JSON lines into a table of raw logs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,20 @@ from eventledger.index import routing
 from eventledger.operators.joins import keep_rows
 from eventledger.sources import files
 from eventledger.sources.json_logs import read_json_logs
-from eventledger.sources.manifest import Manifest
+from eventledger.sources.manifest import Binding
 from eventledger.sources.table_set import TableSet
 
 LOGS = "logs"
 UNREADABLE = "unreadable_lines"
 
 
-def intake_json_logs(spark: SparkSession, landing: str, manifest: Manifest, folder: str) -> TableSet:
-    """Publish the distinct logs of the manifest's contracts as ``logs``, and torn lines as ``unreadable_lines``.
+def intake_json_logs(spark: SparkSession, landing: str, bindings: Iterable[Binding], folder: str) -> TableSet:
+    """Publish the distinct logs of the bound contracts as ``logs``, and torn lines as ``unreadable_lines``.
 
     Hex is lower-cased and ``copies`` counts a log's lines. Replaced blocks and malformed payloads are kept: the
     index sorts those out. Parsing dominates the cost, so it is done once and staged for both tables.
     """
-    lines = routing.with_binding(read_json_logs(spark, landing), manifest)
+    lines = routing.with_binding(read_json_logs(spark, landing), bindings)
     wanted = keep_rows(lines, F.expr("NOT is_readable OR block_number >= start_block")).selectExpr(
         *routing.LOG_KEY,
         "block_number",

@@ -58,7 +58,8 @@ def log_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every landed log whether it is indexed and, if not, why; rejected logs go to a quarantine table."""
     ledger = Ledger.read(spark, data_dir)
     manifest, folder = Manifest.of(ledger), files.work_folder(spark, "triage")
-    triaged = routing.triage(ledger.raw_logs, ledger.block_headers, manifest, _stored_children(ledger, manifest))
+    counted = routing.distinct_logs(ledger.raw_logs)
+    triaged = routing.triage(counted, ledger.block_headers, manifest, _stored_children(ledger, manifest))
     is_rejected = F.col("status") != routing.ACCEPTED
     payload = {name: F.when(is_rejected, F.col(name)) for name in ("topics", "data_hex")}
     verdicts = triaged.select(*routing.LOG_COLUMNS, "status", "contract_alias", "copies").withColumns(payload)
@@ -74,7 +75,7 @@ def discover_children(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = Manifest.of(ledger)
     children = _stored_children(ledger, manifest)
     listed = ingest.candidates(ledger.raw_logs, manifest).withColumn("child", F.lower("address"))
-    logs = lookup_join(listed, children, routing.CHILD_KEY, "left_semi")
+    logs = lookup_join(listed, children, routing.CHILD_KEY, "left_semi").drop("child")
     activity = (
         routing.accepted(routing.triage(logs, ledger.block_headers, manifest, children))
         .groupBy("chain_id", F.col("address").alias("child"))

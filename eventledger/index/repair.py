@@ -1,6 +1,5 @@
 """Making a stored index follow the chain after blocks were replaced."""
 
-import sys
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 
 from eventledger.index import ingest, routing
 from eventledger.index.routing import HEIGHT, LOG_KEY
-from eventledger.index.store import CHILDREN, QUARANTINE, EventIndex, append_assigned, assign_tables
+from eventledger.index.store import CHILDREN, SET_ASIDE, EventIndex, append_assigned, assign_tables, remove_assigned
 from eventledger.operators.joins import lookup_join, union_all
 from eventledger.session import concurrently
 from eventledger.sources import files
+from eventledger.sources.block_ranges import BlockRanges
 from eventledger.sources.table_set import TableSet
 
 _IDENTITY = [*LOG_KEY, "table_name"]
@@ -34,10 +34,9 @@ def repair(logs: DataFrame, headers: DataFrame, folder: str, since: Mapping[int,
     tables = TableSet(spark, folder)
     index = EventIndex(tables)
     manifest, registry = index.manifest, index.table(CHILDREN)
-    starts = ingest.first_blocks(manifest) | dict(since or {})
-    in_reach = ingest.within({chain_id: (block, sys.maxsize) for chain_id, block in starts.items()})
-    logs, headers = ingest.candidates(logs, manifest).where(in_reach), headers.where(in_reach)
-    older_children = registry.withColumn("block_number", F.col("created_at_block")).where(~in_reach)
+    reach = BlockRanges.since(ingest.first_blocks(manifest) | dict(since or {}))
+    logs, headers = reach.select(ingest.candidates(logs, manifest)), reach.select(headers)
+    older_children = registry.where(~reach.condition("created_at_block"))
     creations = union_all([older_children, routing.discover_children(logs, headers, manifest)])
 
     with files.scratch_folder(spark, "repair") as scratch:
@@ -46,17 +45,14 @@ def repair(logs: DataFrame, headers: DataFrame, folder: str, since: Mapping[int,
         moved = _moved_children(registry, children)
         triaged = routing.triage(_suspects(logs, contested, moved), headers, manifest, children)
         wanted = files.materialize(assign_tables(triaged, manifest), scratch)
-        stored = _suspects(index.locations(QUARANTINE).where(in_reach), contested, moved)
+        stored = _suspects(index.locations(*SET_ASIDE, blocks=reach), contested, moved)
         changes = files.materialize(_changes(stored, wanted), files.work_folder(spark, "repair-report"))
 
-        touched = changes.select("table_name", "change").distinct().collect()
-        if any(name in manifest.tables or name == QUARANTINE for name, _ in touched):
-            shrinking = [name for name, change in touched if change == "removed"]
-            removed = changes.where("change = 'removed'").select(*LOG_KEY)
+        if not changes.isEmpty():
             added = changes.where("change = 'added'").select(*_IDENTITY)
             with tables.draft() as draft:
-                deletions = [partial(draft.delete, name, removed, in_reach) for name in shrinking]
-                concurrently(spark, [*deletions, partial(draft.replace, CHILDREN, children)])
+                removal = partial(remove_assigned, draft, changes.where("change = 'removed'"), reach)
+                concurrently(spark, [removal, partial(draft.replace, CHILDREN, children)])
                 append_assigned(draft, manifest, wanted.join(added, _IDENTITY, "left_semi"))
     return changes.where(F.col("table_name").isin(list(manifest.tables))).select(*_REPORT_COLUMNS)
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventledger.functions import words
-from eventledger.operators.joins import keep_rows, lookup_join
+from eventledger.operators.joins import keep_rows, lookup_join, union_all
 from eventledger.sources.ledger import literal_table
-from eventledger.sources.manifest import EventTable, Manifest
+from eventledger.sources.manifest import Binding, EventTable, Manifest
 from eventledger.sources.schemas import SCHEMAS
 
 HEIGHT = ("block_number", "chain_id")
@@ -23,6 +23,10 @@ CHILD_KEY = ("chain_id", "child")
 CHILDREN_SCHEMA = "chain_id bigint, child string, template string, created_at_block bigint"
 
 ACCEPTED = "accepted"
+# A stored event that must be judged again has lost its payload. It comes back as a log with its values in this column.
+DECODED = "decoded_values"
+
+_HEADER = "struct(fetched_at, block_hash AS canonical_hash, block_timestamp)"
 
 
 def first_topic() -> Column:
@@ -43,8 +47,7 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 
 def canonical_headers(headers: DataFrame) -> DataFrame:
     """Per height, the ``canonical_hash`` and time of the header fetched last; ties go to the greatest hash."""
-    newest = F.max(F.struct("fetched_at", F.col("block_hash").alias("canonical_hash"), "block_timestamp"))
-    chosen = headers.groupBy(*HEIGHT).agg(newest.alias("header"))
+    chosen = headers.groupBy(*HEIGHT).agg(F.expr(f"max({_HEADER}) AS header"))
     return chosen.select(*HEIGHT, "header.canonical_hash", "header.block_timestamp")
 
 
@@ -54,14 +57,27 @@ def with_block_time(logs: DataFrame, headers: DataFrame) -> DataFrame:
     return timed.where("block_hash = canonical_hash").select(*logs.columns, "block_timestamp")
 
 
-def headers_for(logs: DataFrame, headers: DataFrame) -> DataFrame:
-    """The headers at the heights of some logs, so that a small batch does not shuffle all headers."""
-    return headers.join(logs.select(*HEIGHT).distinct(), list(HEIGHT), "left_semi")
+def distinct_logs_with_headers(logs: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per log, with the ``canonical_hash`` and ``block_timestamp`` of its height, in a single shuffle.
+
+    Logs and headers are gathered per height. A block holds a limited number of logs, and copies of a log collapse
+    within each task. Logs that name no height are kept apart from each other.
+    """
+    log = F.struct("block_hash", "log_index", *logs.drop(*HEIGHT, *LOG_KEY).columns).alias("log")
+    apart = F.expr("if(block_number IS NULL OR chain_id IS NULL, xxhash64(block_hash, log_index), NULL) AS apart")
+    both = union_all([logs.select(*HEIGHT, apart, log), headers.selectExpr(*HEIGHT, f"{_HEADER} AS header")])
+    blocks = both.groupBy(*HEIGHT, "apart").agg(
+        F.expr("sort_array(collect_set(log)) AS logs"), F.expr("max(header) AS header")
+    )
+    is_copy = "i > 0 AND log.block_hash <=> logs[i - 1].block_hash AND log.log_index <=> logs[i - 1].log_index"
+    distinct = f"inline(filter(logs, (log, i) -> NOT ({is_copy})))"
+    return blocks.selectExpr(*HEIGHT, "header.canonical_hash", "header.block_timestamp", distinct)
 
 
 def contract_logs(logs: DataFrame, manifest: Manifest) -> DataFrame:
     """The logs of bound contracts from their start blocks on, with ``contract_alias``."""
-    return with_binding(logs, manifest).where("block_number >= start_block").select(*logs.columns, "contract_alias")
+    bound = with_binding(logs, manifest.bindings)
+    return bound.where("block_number >= start_block").select(*logs.columns, "contract_alias")
 
 
 def child_logs(logs: DataFrame, manifest: Manifest, children: DataFrame) -> DataFrame:
@@ -71,11 +87,11 @@ def child_logs(logs: DataFrame, manifest: Manifest, children: DataFrame) -> Data
     return known.where(is_child).select(*logs.columns, "contract_alias")
 
 
-def with_binding(logs: DataFrame, manifest: Manifest) -> DataFrame:
+def with_binding(logs: DataFrame, bindings: Iterable[Binding]) -> DataFrame:
     """Add the lower-case ``emitter`` and, if it is bound, its ``contract_alias``, ``abi_name`` and ``start_block``."""
-    bindings = _broadcast(logs.sparkSession, map(asdict, manifest.bindings), SCHEMAS["contract_bindings"])
+    bound = _broadcast(logs.sparkSession, map(asdict, bindings), SCHEMAS["contract_bindings"])
     emitted = logs.withColumn("emitter", F.lower("address"))
-    return emitted.join(bindings.withColumnRenamed("address", "emitter"), ["chain_id", "emitter"], "left")
+    return emitted.join(bound.withColumnRenamed("address", "emitter"), ["chain_id", "emitter"], "left")
 
 
 def with_contract(logs: DataFrame, manifest: Manifest, children: DataFrame) -> DataFrame:
@@ -85,7 +101,7 @@ def with_contract(logs: DataFrame, manifest: Manifest, children: DataFrame) -> D
     registry grows with the chain, so it is broadcast only while Spark finds it small.
     """
     registry = children.withColumnRenamed("child", "emitter")
-    known = lookup_join(with_binding(logs, manifest), registry, ["chain_id", "emitter"], "left")
+    known = lookup_join(with_binding(logs, manifest.bindings), registry, ["chain_id", "emitter"], "left")
     return known.withColumns(
         {
             "contract_alias": F.coalesce("contract_alias", "template"),
@@ -115,12 +131,13 @@ def discover_children(logs: DataFrame, headers: DataFrame, manifest: Manifest) -
     ]
     schema = f"""chain_id bigint, emitter string, topic0 string, start_block bigint, template string,
         child_place int, layout {words.LAYOUT}"""
+    is_well_formed, values = _payload(logs)
     announcements = (
         logs.withColumns({"emitter": F.lower("address"), "topic0": first_topic()})
         .join(_broadcast(logs.sparkSession, rules, schema), ["chain_id", "emitter", "topic0"])
         .where("block_number >= start_block")
         .withColumn("words", words.log_words())
-        .withColumn("child", F.when(words.is_well_formed(), F.get(words.param_values(), "child_place")))
+        .withColumn("child", F.when(is_well_formed, F.get(values, "child_place")))
         .select(*HEIGHT, "block_hash", "template", "child")
     )
     created = with_block_time(keep_rows(announcements, F.isnotnull("child")), headers)
@@ -136,8 +153,8 @@ def earliest_creations(creations: DataFrame) -> DataFrame:
 def triage(logs: DataFrame, headers: DataFrame, manifest: Manifest, children: DataFrame) -> DataFrame:
     """One row per distinct log, unchanged, with its ``status``: accepted, or the first reason why it is not.
 
-    Also adds ``copies``, ``emitter``, ``contract_alias``, ``table_name`` and ``block_timestamp`` as far as they are
-    known, and ``param_values`` for accepted logs. No content of a log can fail the job.
+    Also adds ``emitter``, ``contract_alias``, ``table_name`` and ``block_timestamp`` as far as they are known, and
+    ``param_values`` for accepted logs. No content of a log can fail the job.
     """
     layouts = [
         {
@@ -150,9 +167,9 @@ def triage(logs: DataFrame, headers: DataFrame, manifest: Manifest, children: Da
         for table in manifest.routes
     ]
     schema = f"contract_alias string, abi_name string, topic0 string, table_name string, layout {words.LAYOUT}"
-    timed = lookup_join(distinct_logs(logs.select(*LOG_COLUMNS)), canonical_headers(headers), HEIGHT, "left")
+    is_well_formed, values = _payload(logs)
     routed = (
-        with_contract(timed, manifest, children)
+        with_contract(distinct_logs_with_headers(logs, headers), manifest, children)
         .withColumn("topic0", first_topic())
         .join(_broadcast(logs.sparkSession, layouts, schema), ["contract_alias", "abi_name", "topic0"], "left")
         .withColumn("words", words.log_words())
@@ -164,18 +181,17 @@ def triage(logs: DataFrame, headers: DataFrame, manifest: Manifest, children: Da
         .when(F.isnull("contract_alias"), "unknown_address")
         .when(F.col("block_number") < F.col("start_block"), "too_early")
         .when(F.isnull("table_name"), "unknown_event")
-        .when(~words.is_well_formed(), "malformed")
+        .when(~is_well_formed, "malformed")
         .otherwise(ACCEPTED)
     )
     return routed.withColumn("status", status).select(
-        *LOG_COLUMNS,
-        "copies",
+        *logs.columns,
         "status",
         "emitter",
         F.when(is_canonical, F.col("contract_alias")).alias("contract_alias"),
         "table_name",
         "block_timestamp",
-        F.when(F.col("status") == ACCEPTED, words.param_values()).alias("param_values"),
+        F.when(F.col("status") == ACCEPTED, values).alias("param_values"),
     )
 
 
@@ -205,5 +221,12 @@ def decode(logs: DataFrame, headers: DataFrame, manifest: Manifest, tables: Iter
     return events.where(F.col("table_name").isin([table.name for table in tables]))
 
 
+def _payload(logs: DataFrame) -> tuple[Column, Column]:
+    """Whether a log with ``words`` and a ``layout`` is well-formed, and the values of its parameters."""
+    if DECODED in logs.columns:
+        return F.isnotnull(DECODED) | words.is_well_formed(), F.coalesce(DECODED, words.param_values())
+    return words.is_well_formed(), words.param_values()
+
+
 def _broadcast(spark: SparkSession, manifest_rows: Iterable[dict], schema: str) -> DataFrame:
     return F.broadcast(literal_table(spark, list(manifest_rows), schema))

@@ -10,10 +10,12 @@ from pyspark.sql.types import StructField, StructType
 
 from eventledger.functions.columns import quotient
 from eventledger.index import routing, typed
+from eventledger.index.routing import DECODED, LOG_KEY
 from eventledger.operators.fold import Fold
 from eventledger.operators.joins import keep_rows, union_all
 from eventledger.session import concurrently
 from eventledger.sources import files
+from eventledger.sources.block_ranges import ALL_BLOCKS, BlockRanges
 from eventledger.sources.ledger import Ledger, literal_table
 from eventledger.sources.manifest import COMMON_FIELDS, EventTable, Manifest
 from eventledger.sources.schemas import EVENT_SCHEMAS, SCHEMAS
@@ -23,17 +25,23 @@ CHILDREN = "children"
 QUARANTINE = "quarantine"
 UNCLAIMED = "unclaimed_logs"
 HEADERLESS = "headerless_logs"
+ORPHANED = "orphaned_logs"
+WAITING = "waiting_logs"
 
 # Files are cut along table, chain and ranges of this many blocks, so that Parquet statistics prune them.
 BLOCKS_PER_CLUSTER = 131_072
 # The pieces of a rare event are put together until they reach this size.
 _MIN_FILE_BYTES = 4 * 1024**2
 
-_SET_ASIDE = {
+SET_ASIDE = {
     QUARANTINE: "Malformed logs of indexed events, as they were received.",
     UNCLAIMED: "Logs that look like a child's, from before any known creation of their emitter.",
     HEADERLESS: "Logs of heights that have no header yet.",
+    ORPHANED: "Logs of blocks that are not the canonical one of their height.",
 }
+_PAYLOAD = ("topics", "data_hex", DECODED)
+_QUARANTINE_SCHEMA = f"{SCHEMAS['raw_logs']}, status string"
+_SET_ASIDE_SCHEMA = f"{_QUARANTINE_SCHEMA}, {DECODED} array<string>"
 _LOCATION_SCHEMA = """
     chain_id bigint, block_number bigint, block_hash string, log_index bigint, tx_hash string, address string"""
 
@@ -52,18 +60,45 @@ class EventIndex:
         """The newest version of the index in a folder."""
         return cls(TableSet(spark, folder))
 
+    @property
+    def last_blocks(self) -> dict[int, int]:
+        """Per chain, the highest block that is indexed, whether or not it holds an event."""
+        return {int(chain_id): block for chain_id, block in self.version.notes.get("last_blocks", {}).items()}
+
+    def status(self, chain_heads: DataFrame) -> DataFrame:
+        """Per indexed chain: ``as_of``, its last block, the ``tip``, ``lag_blocks`` behind it, and ``sealed_through``.
+
+        A stale tip gives a lag of 0. All but ``as_of`` are null for a chain without a head.
+        """
+        reached = [{"chain_id": chain_id, "as_of": block} for chain_id, block in self.last_blocks.items()]
+        chains = literal_table(self.version.spark, reached, "chain_id bigint, as_of bigint")
+        return chains.join(chain_heads, "chain_id", "left").selectExpr(
+            "chain_id",
+            "as_of",
+            "tip",
+            "if(as_of > tip, 0, tip - as_of) AS lag_blocks",
+            "if(as_of < finalized, as_of, finalized) AS sealed_through",
+        )
+
     def table(self, name: str) -> DataFrame:
         """A table by name, such as ``liquidity_vault__fast_filled``, ``children`` or ``quarantine``."""
         return self.version.read(name)
 
-    def events(self) -> DataFrame:
+    def events(self, blocks: BlockRanges = ALL_BLOCKS) -> DataFrame:
         """The rows of all event tables in decoded form."""
         groups = _scan_groups(self.manifest.tables.values())
-        return union_all(typed.typed_to_decoded(self._scan(group), group) for group in groups)
+        return union_all(typed.typed_to_decoded(self._scan(group, blocks), group) for group in groups)
+
+    def as_logs(self, blocks: BlockRanges) -> DataFrame:
+        """All that is stored for some blocks, as logs that can be judged again, each with its ``table_name``."""
+        topics = typed.by_table({t.name: f"array('{t.event.topic0}')" for t in self.manifest.tables.values()})
+        events = self.events(blocks).withColumn("topics", F.expr(topics)).withColumnRenamed("param_values", DECODED)
+        set_aside = self.version.read_together(list(SET_ASIDE), _SET_ASIDE_SCHEMA, blocks)
+        return union_all([set_aside.drop("status"), events.drop("_seq")])
 
-    def locations(self, *other_tables: str) -> DataFrame:
+    def locations(self, *other_tables: str, blocks: BlockRanges = ALL_BLOCKS) -> DataFrame:
         """``table_name``, position, hashes and address of every stored event, and of the logs in ``other_tables``."""
-        return self.version.read_together([*self.manifest.tables, *other_tables], _LOCATION_SCHEMA)
+        return self.version.read_together([*self.manifest.tables, *other_tables], _LOCATION_SCHEMA, blocks)
 
     def growth_since(self, earlier: "EventIndex") -> DataFrame:
         """``rows_before`` and ``rows_after`` for every event table of every chain, empty ones included."""
@@ -77,32 +112,33 @@ class EventIndex:
         ]
         return tally.of(union_all(marks)).fillna(0)
 
-    def ledger(self, **other_tables: DataFrame) -> Ledger:
+    def ledger(self, blocks: BlockRanges = ALL_BLOCKS, **other_tables: DataFrame) -> Ledger:
         """The events in the form that the views read, together with other tables such as ``chain_heads``."""
 
         def open_table(name: str) -> DataFrame:
             if name not in EVENT_SCHEMAS:
                 return other_tables[name]
             groups = _scan_groups(t for t in self.manifest.tables.values() if typed.ledger_table_of(t) == name)
-            return union_all(typed.typed_to_ledger(self._scan(group), group, name) for group in groups)
+            return union_all(typed.typed_to_ledger(self._scan(group, blocks), group, name) for group in groups)
 
         return Ledger(open_table)
 
-    def _scan(self, tables: list[EventTable]) -> DataFrame:
+    def _scan(self, tables: list[EventTable], blocks: BlockRanges) -> DataFrame:
         types = {name: data_type for name, data_type, _ in COMMON_FIELDS}
         types |= {field.name: field.dataType for table in tables for field in table.schema}
         schema = StructType([StructField(name, data_type) for name, data_type in types.items()])
-        return self.version.read_together([table.name for table in tables], schema)
+        return self.version.read_together([table.name for table in tables], schema, blocks)
 
 
 def declare_tables(draft: Draft, manifest: Manifest) -> None:
     """Record the manifest and add those of its tables that the index lacks, empty."""
     draft.notes["manifest"] = manifest.to_dict()
     draft.declare(CHILDREN, routing.CHILDREN_SCHEMA, "The contracts that factories have created.", routing.CHILD_KEY)
-    for name, description in _SET_ASIDE.items():
-        draft.declare(name, f"{SCHEMAS['raw_logs']}, status string", description)
+    for name, description in SET_ASIDE.items():
+        schema = _QUARANTINE_SCHEMA if name == QUARANTINE else _SET_ASIDE_SCHEMA
+        draft.declare(name, schema, description, by_blocks=True)
     for name, table in manifest.tables.items():
-        draft.declare(name, table.schema, table.description)
+        draft.declare(name, table.schema, table.description, by_blocks=True)
 
 
 def assign_tables(triaged: DataFrame, manifest: Manifest) -> DataFrame:
@@ -120,21 +156,22 @@ def assign_tables(triaged: DataFrame, manifest: Manifest) -> DataFrame:
         F.when(is_event, F.col("table_name"))
         .when(status == "malformed", QUARANTINE)
         .when(status == "no_header", HEADERLESS)
+        .when(status == "orphaned", ORPHANED)
         .when(before_creation & like_a_child, UNCLAIMED)
     )
     assigned = triaged.withColumns(
         {
             "table_name": table_name,
             "address": F.when(is_event, F.col("emitter")).otherwise(F.col("address")),
-            "topics": F.when(~is_event, F.col("topics")),
-            "data_hex": F.when(~is_event, F.col("data_hex")),
+            "block_timestamp": F.when(is_event, F.col("block_timestamp")),
+            **{name: F.when(~is_event, F.col(name)) for name in triaged.columns if name in _PAYLOAD},
         }
-    ).drop("copies", "emitter", "contract_alias")
+    ).drop("emitter", "contract_alias")
     return keep_rows(assigned, F.isnotnull("table_name"))
 
 
 def append_assigned(draft: Draft, manifest: Manifest, assigned: DataFrame) -> None:
-    """Append each row of ``assign_tables`` to its table.
+    """Append decoded events, or the rows of ``assign_tables``, to the tables that their ``table_name`` gives.
 
     The logs are read, decoded and shuffled once, into one staging folder per table. Each table is then typed
     from its own folder, so the work does not grow with the number of tables.
@@ -146,7 +183,7 @@ def append_assigned(draft: Draft, manifest: Manifest, assigned: DataFrame) -> No
         .drop("cluster")
         .sortWithinPartitions("table_name", "chain_id", "block_number", "log_index")
     )
-    staged_schema = clustered.drop("table_name").schema
+    staged_schema = f"{_SET_ASIDE_SCHEMA}, block_timestamp bigint, param_values array<string>"
 
     with files.scratch_folder(spark, "decoded") as staging:
         clustered.write.partitionBy("table_name").parquet(f"{staging}/rows")
@@ -156,14 +193,23 @@ def append_assigned(draft: Draft, manifest: Manifest, assigned: DataFrame) -> No
             staged = f"{staging}/rows/{partition}"
             file_count = math.ceil(files.folder_bytes(spark, staged) / _MIN_FILE_BYTES)
             rows = spark.read.schema(staged_schema).parquet(staged).coalesce(file_count)
-            if name in _SET_ASIDE:
-                draft.append(name, rows.select(*routing.LOG_COLUMNS, "status"))
+            if name in SET_ASIDE:
+                draft.append(name, rows.selectExpr(*draft.schema(name).names))
             else:
                 draft.append(name, typed.decoded_to_typed(rows, manifest.tables[name]))
 
         concurrently(spark, [partial(append, partition) for partition in files.list_folder(spark, f"{staging}/rows")])
 
 
+def remove_assigned(draft: Draft, assigned: DataFrame, blocks: BlockRanges) -> None:
+    """Take some logs, which all lie in ``blocks``, out of the tables that their ``table_name`` gives."""
+
+    def remove(name: str) -> None:
+        draft.delete(name, assigned.where(F.col("table_name") == name).select(*LOG_KEY), blocks)
+
+    concurrently(draft.spark, [partial(remove, name) for (name,) in assigned.select("table_name").distinct().collect()])
+
+
 def compact_index(spark: SparkSession, folder: str) -> None:
     """Rewrite each event table that several batches have added to, in ranges of chain and position."""
     tables = TableSet(spark, folder)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from eventledger.functions.amounts import numeric
 from eventledger.functions.events import json_params, position, snake_case
+from eventledger.operators.joins import union_all
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import COMMON_FIELDS, Event, EventTable, Param
 from eventledger.sources.schemas import EVENT_SCHEMAS, IMPLIED_COLUMNS
@@ -52,7 +53,7 @@ def typed_to_decoded(rows: DataFrame, tables: Iterable[EventTable]) -> DataFrame
         "tx_hash",
         "address",
         "_seq",
-        f"{_by_table(texts)} AS param_values",
+        f"{by_table(texts)} AS param_values",
     )
 
 
@@ -62,8 +63,8 @@ def with_named_params(decoded: DataFrame, tables: Iterable[EventTable]) -> DataF
     names = {table: _array(repr(param.name) for param in event.params) for table, event in events.items()}
     return decoded.selectExpr(
         "*",
-        f"{_by_table({table: repr(event.name) for table, event in events.items()})} AS event_name",
-        f"map_from_arrays({_by_table(names)}, param_values) AS params",
+        f"{by_table({table: repr(event.name) for table, event in events.items()})} AS event_name",
+        f"map_from_arrays({by_table(names)}, param_values) AS params",
     )
 
 
@@ -79,11 +80,25 @@ def ledger_to_typed(ledger: Ledger, table: EventTable) -> DataFrame:
     """One typed table, selected from the ledger."""
     home = ledger_table_of(table)
     rows = ledger.labelled(home).where(f"contract_alias = '{table.alias}' AND event_name = '{table.event.name}'")
-    if home == "control_events":
-        texts = [f"params['{param.name}']" for param in table.event.params]
-        return _typed(rows.withColumn("params", json_params()), table, texts)
-    columns = [_ledger_column(param) for param in table.event.params]
-    return _typed(rows, table, [name if name in rows.columns else "NULL" for name in columns])
+    return _typed(_with_parsed_params(rows), table, _ledger_values(table, rows.columns))
+
+
+def ledger_to_decoded(ledger: Ledger, tables: Iterable[EventTable]) -> DataFrame:
+    """The decoded form of the ledger's events of some tables, with one scan of each ledger table that they need."""
+    homes = defaultdict(list)
+    for table in tables:
+        homes[ledger_table_of(table)].append(table)
+
+    def decoded(rows: DataFrame, own: list[EventTable]) -> DataFrame:
+        names = " ".join(
+            f"WHEN contract_alias = '{t.alias}' AND event_name = '{t.event.name}' THEN '{t.name}'" for t in own
+        )
+        texts = {t.name: _array(f"string({value})" for value in _ledger_values(t, rows.columns)) for t in own}
+        named = _with_parsed_params(rows).withColumn("table_name", F.expr(f"CASE {names} END"))
+        named = named.where("table_name IS NOT NULL")
+        return named.selectExpr(*_STORED_COMMON, "table_name", f"{by_table(texts)} AS param_values")
+
+    return union_all(decoded(ledger.labelled(home), own) for home, own in homes.items())
 
 
 def typed_to_ledger(rows: DataFrame, tables: Iterable[EventTable], name: str) -> DataFrame:
@@ -97,8 +112,8 @@ def typed_to_ledger(rows: DataFrame, tables: Iterable[EventTable], name: str) ->
     sources = {
         **{_ledger_column(param): f"`{param.name}`" for param in params.values()},
         **{column: column for column in _STORED_COMMON},
-        "contract_alias": _by_table({table.name: repr(table.alias) for table in tables}),
-        "event_name": _by_table({table.name: repr(table.event.name) for table in tables}),
+        "contract_alias": by_table({table.name: repr(table.alias) for table in tables}),
+        "event_name": by_table({table.name: repr(table.event.name) for table in tables}),
         "params": f"to_json(struct({texts}), map('ignoreNullFields', 'true'))",
     }
     return rows.selectExpr(
@@ -120,13 +135,13 @@ def decoded_to_ledger(decoded: DataFrame, tables: Iterable[EventTable]) -> Ledge
             for place, param in enumerate(table.event.params):
                 places[param.name][table.name] = f"param_values[{place}]"
         rows = decoded.where(F.col("table_name").isin([table.name for table in own]))
-        params = [f"{_by_table(place_by_table)} AS `{param}`" for param, place_by_table in places.items()]
+        params = [f"{by_table(place_by_table)} AS `{param}`" for param, place_by_table in places.items()]
         return typed_to_ledger(rows.selectExpr("*", *params), own, name)
 
     return Ledger(open_table)
 
 
-def _by_table(expressions: dict[str, str]) -> str:
+def by_table(expressions: dict[str, str]) -> str:
     """SQL that picks the expression of the row's ``table_name``."""
     branches = " ".join(f"WHEN '{table}' THEN {expression}" for table, expression in expressions.items())
     return f"CASE table_name {branches} END" if branches else "NULL"
@@ -140,6 +155,17 @@ def _ledger_column(param: Param) -> str:
     return _TRANSFER_COLUMNS.get(param.name) or snake_case(param.name)
 
 
+def _with_parsed_params(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("params", json_params()) if "params" in rows.columns else rows
+
+
+def _ledger_values(table: EventTable, columns: list[str]) -> list[str]:
+    """SQL for each of a table's parameters over the columns of its ledger table."""
+    if "params" in columns:
+        return [f"params['{param.name}']" for param in table.event.params]
+    return [name if name in columns else "NULL" for name in map(_ledger_column, table.event.params)]
+
+
 def _typed(rows: DataFrame, table: EventTable, values: list[str]) -> DataFrame:
     columns = {"_seq": position()}
     for param, value in zip(table.event.params, values):

@@ -1,7 +1,5 @@
 """The unions, aggregates and joins that the views are assembled from."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,9 @@ from eventledger.functions.amounts import numeric, total
 from eventledger.functions.events import table_name
 from eventledger.functions.fees import POLICY_COLUMNS
 from eventledger.index import typed
-from eventledger.index.store import EventIndex, declare_tables
+from eventledger.index.store import EventIndex, append_assigned, declare_tables
 from eventledger.operators.fold import Fold
 from eventledger.operators.joins import union_all
-from eventledger.session import concurrently
 from eventledger.sources.files import work_folder
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import Manifest
@@ -31,11 +28,7 @@ def event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = Manifest.of(ledger)
     with tables.draft() as draft:
         declare_tables(draft, manifest)
-
-        def write(name: str) -> None:
-            draft.append(name, typed.ledger_to_typed(ledger, manifest.tables[name]))
-
-        concurrently(spark, [partial(write, name) for name in manifest.tables])
+        append_assigned(draft, manifest, typed.ledger_to_decoded(ledger, manifest.tables.values()))
     return EventIndex(tables).locations().groupBy("chain_id", "table_name").agg(F.count("*").alias("row_count"))
 
 

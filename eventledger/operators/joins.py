@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.columns import fraction, quoted
+from eventledger.functions.columns import fraction
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_BYTES_PER_HASHED_ROW = 64
+_BYTES_PER_KEY = 64
+_WANTED = "_wanted_"
 _KEY_HASH = "_key_hash"
 _KEPT = "_kept"
 
@@ -28,18 +29,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(_KEY_HASH)
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there, or with ``left_anti`` those whose values do not.
+
+    As in grouping, null equals null.
+    """
+    renamed = keys.toDF(*(f"{_WANTED}{name}" for name in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"`{name}` <=> `{_WANTED}{name}`" for name in keys.columns)), how)
+
+
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A semi join that keeps the rows whose values in the columns of ``wanted`` occur there. Null matches nothing.
+    """``matching`` against keys whose size Spark cannot tell in advance.
 
-    Spark would start to shuffle a large table before it learns that only a few keys are wanted, so the distinct keys
-    are measured first and broadcast if they fit ``MAX_BROADCAST_BYTES``. The rows are the same either way.
+    It would start to shuffle a large table before it learns that only a few keys are wanted, so the distinct keys are
+    measured first and broadcast if they fit ``MAX_BROADCAST_BYTES``. The rows are the same either way.
     """
-    keys = wanted.columns
-    wanted = wanted.dropna().distinct()
-    row_bytes = sum((F.octet_length(F.col(key).cast("string")) for key in keys), F.lit(_BYTES_PER_HASHED_ROW))
-    if (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    wanted = wanted.distinct()
+    lengths = [f"coalesce(octet_length(string(`{key}`)), 0)" for key in wanted.columns]
+    (size,) = wanted.selectExpr(f"coalesce(sum({' + '.join(lengths)} + {_BYTES_PER_KEY}), 0)").first()
+    if size <= MAX_BROADCAST_BYTES:
         wanted = F.broadcast(wanted)
-    return lambda rows: lookup_join(rows, wanted, keys, "left_semi").select(*map(quoted, rows.columns))
+    return lambda rows: matching(rows, wanted)
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], value: str, share: str) -> DataFrame:

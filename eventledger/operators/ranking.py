@@ -51,11 +51,14 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], amount: str, rank: str
     return lookup_join(rows, ranks, [*keys, amount])
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group: ``row_count``, ``value_count`` and a column ``p<percent>`` for each of ``percents``.
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float], measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: ``row_count``, ``value_count`` and a column per percent, such as ``p50`` or, for 99.9, ``p999``.
 
     Of the n non-null integers in ascending order, percentile p is number ceil(p * n / 100). It is read off the
-    cumulative histogram, so no task holds or sorts a group's values.
+    cumulative histogram, so no task holds or sorts a group's values. ``measures`` are further aggregates over that
+    histogram, which has ``value`` and its ``row_count``.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("row_count"), F.count(value).alias("ties"))
     cumulative = running(
@@ -67,8 +70,10 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
         totals={"value_count": "ties"},
     )
     reached, size = F.col("reached"), F.col("value_count")
+    per_mille = {f"p{percent}".replace(".", ""): round(10 * percent) for percent in percents}
     return cumulative.groupBy(*keys).agg(
         F.sum("row_count").alias("row_count"),
         F.max(size).alias("value_count"),
-        *[F.min(F.when(reached * 100 >= size * p, F.col(value))).alias(f"p{p}") for p in percents],
+        *[F.min(F.when(reached * 1000 >= size * k, F.col(value))).alias(name) for name, k in per_mille.items()],
+        *measures,
     )

@@ -7,14 +7,17 @@ view yet, such as a fill whose intent has not arrived, so old events are never r
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventledger.operators.fold import Fold
-from eventledger.sources.ledger import Ledger
+from eventledger.session import concurrently
+from eventledger.sources.ledger import Ledger, literal_table
 from eventledger.sources.table_set import Draft, TableSet
 from eventledger.views import intents, vaults
 
 CROSS_CHAIN_INTENTS = "cross_chain_intents"
 VAULT_FLOWS = "vault_flows"
+INCREMENTS = "applied_increments"
 
 _FLOW_FOLD = vaults.FLOW_FOLD.plus(least=("creation",))
 
@@ -40,11 +43,6 @@ def upsert_vault_flows(tables: TableSet, increment_id: str, increment: Ledger) -
     return _apply_once(tables, VAULT_FLOWS, increment_id, merge)
 
 
-def applied_increments(tables: TableSet, view: str) -> list[str]:
-    """The ids of the increments in a stored view, oldest first."""
-    return tables.notes.get("increments", {}).get(view, [])
-
-
 def merge_facts(draft: Draft, table: str, fold: Fold, facts: DataFrame, withdrawn: str = "false") -> DataFrame:
     """Fold facts into a stored state table, and return the new state of the keys that they touch.
 
@@ -58,10 +56,11 @@ def merge_facts(draft: Draft, table: str, fold: Fold, facts: DataFrame, withdraw
 
 def _apply_once(tables: TableSet, view: str, increment_id: str, merge: Callable[[Draft], None]) -> bool:
     """The increment's id is published with its effects, so a stopped or repeated run counts nothing twice."""
-    applied = applied_increments(tables, view)
-    if increment_id in applied:
+    is_this_one = (F.col("view") == view) & (F.col("increment_id") == increment_id)
+    if INCREMENTS in tables and not tables.read(INCREMENTS).where(is_this_one).isEmpty():
         return False
+    applied = {"view": view, "increment_id": increment_id}
+    record = literal_table(tables.spark, [applied], "view string, increment_id string")
     with tables.draft() as draft:
-        merge(draft)
-        draft.notes.setdefault("increments", {})[view] = [*applied, increment_id]
+        concurrently(tables.spark, [lambda: merge(draft), lambda: draft.append(INCREMENTS, record)])
     return True

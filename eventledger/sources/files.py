@@ -65,6 +65,22 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, relative to a small folder, of all files in it and its subfolders, without hidden ones."""
+    found = []
+    for name in list_folder(spark, folder):
+        file_system, path = _locate(spark, f"{folder}/{name}")
+        inner = list_files(spark, f"{folder}/{name}") if file_system.getFileStatus(path).isDirectory() else None
+        found += [name] if inner is None else [f"{name}/{file}" for file in inner]
+    return found
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if there is no such folder."""
     file_system, path = _locate(spark, folder)

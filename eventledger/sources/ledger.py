@@ -10,12 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventledger.operators.joins import union_all
+from eventledger.sources import files
 from eventledger.sources.schemas import ENVELOPE, EVENT_SCHEMAS, IMPLIED_COLUMNS, SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
@@ -68,6 +72,12 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            return self[name] is not None
+        except (KeyError, FileNotFoundError):
+            return False
+
     def restrict(self, keep: Callable[[DataFrame], DataFrame]) -> "Ledger":
         """The ledger with ``keep`` applied to each event table."""
         return Ledger(lambda name: keep(self[name]) if name in EVENT_SCHEMAS else self[name])

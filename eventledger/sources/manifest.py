@@ -190,12 +190,11 @@ class Manifest:
         cls, contract_bindings: DataFrame, abi_events: DataFrame, factories: Iterable[Factory] = (VAULT_FACTORY,)
     ) -> "Manifest":
         """The manifest that the two configuration tables describe."""
-        bindings = [Binding(**row.asDict()) for row in contract_bindings.take(MAX_ENTRIES + 1)]
         events = [
             Event(row.abi_name, row.event_name, row.topic0, tuple(Param(*given) for given in row.inputs), row.listed)
             for row in abi_events.take(MAX_ENTRIES + 1)
         ]
-        return cls(tuple(bindings), tuple(events), tuple(factories))
+        return cls(read_bindings(contract_bindings), tuple(events), tuple(factories))
 
     @classmethod
     def of(cls, ledger: Ledger) -> "Manifest":
@@ -253,5 +252,11 @@ class Manifest:
         return sorted({table.name for table in self.routes if (table.alias, table.event.abi_name) in abis})
 
 
+def read_bindings(contract_bindings: DataFrame) -> tuple[Binding, ...]:
+    """The checked bindings of a configuration table, for jobs that need no ABI."""
+    bindings = tuple(Binding(**row.asDict()) for row in contract_bindings.take(MAX_ENTRIES + 1))
+    return Manifest(bindings, events=()).bindings
+
+
 def _field(name: str, data_type: T.DataType, comment: str) -> T.StructField:
     return T.StructField(name, data_type, metadata={"comment": comment})

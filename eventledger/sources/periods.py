@@ -31,9 +31,9 @@ def block_periods(rows: DataFrame, parts: int = PARTS) -> list[Column]:
     ]
 
 
-def scattered_periods(parts: int = PARTS) -> list[Column]:
-    """Parts that ignore order altogether, so that most events come before one that they depend on."""
-    return [F.expr(f"pmod(xxhash64(chain_id, block_number, log_index), {parts}) = {part}") for part in range(parts)]
+def scattered_periods(parts: int = PARTS, by: str = "chain_id, block_number, log_index") -> list[Column]:
+    """Parts by a hash that ignore order altogether, so that most events come before one that they depend on."""
+    return [F.expr(f"pmod(xxhash64({by}), {parts}) = {part}") for part in range(parts)]
 
 
 def _quantiles(value: str, parts: int) -> Column:

@@ -1,6 +1,6 @@
 """Parquet tables that are published together.
 
-Spark writes every batch of rows to a new folder, ``data/<table>/<unique name>``. A numbered file in
+Spark writes every batch of rows to a new folder, ``data/<table>/<unique name>``. A numbered file under
 ``versions/`` then says which folders make up each table. Readers follow the newest such file, so a job's
 tables, cursors and batch numbers change all at once or not at all, wherever the job is stopped.
 
@@ -10,21 +10,24 @@ Nothing is overwritten or removed. There may be any number of readers, but one w
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventledger.operators.joins import key_filter
+from eventledger.functions.columns import quotient
+from eventledger.operators.joins import key_filter, matching
 from eventledger.sources import files
+from eventledger.sources.block_ranges import ALL_BLOCKS, BLOCKS_PER_BUCKET, BUCKET, BlockRanges
 from eventledger.sources.ledger import literal_table
 
-# An upserted table is rewritten once it has this many folders, which bounds the revisions of a key.
-MAX_REVISIONS = 16
+# Before a table gets more folders than this, its small recent ones are merged. Its first folder never is.
+MAX_FOLDERS = 16
 
+_VERSIONS_PER_FOLDER = 1000
 _REVISION = "_revision"
 _WITHDRAWN = "_withdrawn"
 _FILE = "_file"
@@ -35,6 +38,7 @@ class _Table:
     schema: str
     description: str = ""
     key: Sequence[str] = ()
+    by_blocks: bool = False
     folders: Sequence[str] = ()
     dropped_files: Sequence[str] = ()
 
@@ -49,6 +53,10 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def marks(self, name: str) -> dict[int, int]:
+        """A note that holds one number per chain, such as a cursor."""
+        return {int(chain_id): value for chain_id, value in self.notes.get(name, {}).items()}
+
     def names(self) -> list[str]:
         """The names of all tables."""
         return sorted(self._tables)
@@ -65,41 +73,74 @@ class Version:
         """The Parquet folders behind the named tables."""
         return [f"{self.root}/data/{name}/{folder}" for name in names for folder in self._tables[name].folders]
 
-    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
-        """A table's rows. ``among`` narrows them to the keys that a later join or merge needs, before any shuffle."""
-        table, schema = self._tables[name], self.schema(name)
-        rows = self._scan([name], schema.add(_REVISION, "integer").add(_WITHDRAWN, "boolean") if table.key else schema)
-        if among is not None:
-            rows = key_filter(among)(rows)
+    def read(self, name: str, among: DataFrame | None = None, blocks: BlockRanges = ALL_BLOCKS) -> DataFrame:
+        """A table's rows. ``among`` and ``blocks`` narrow them by parts of their key, before any shuffle.
+
+        Of an upserted table, only the later writes are shuffled to find each key's newest. The first and largest
+        merely loses the keys that they have, which Spark broadcasts while they are small.
+        """
+        table = self._tables[name]
+        narrowed = (lambda rows: rows) if among is None else key_filter(among)
         if not table.key:
-            return rows
+            return narrowed(self._stored(name, table.folders, blocks))
+        rows = narrowed(self._stored(name, table.folders[:1], blocks))
         if len(table.folders) > 1:
-            newest = F.max(_REVISION).over(Window.partitionBy(*table.key))
-            rows = rows.withColumn(_WITHDRAWN, F.col(_WITHDRAWN) | (F.col(_REVISION) < newest))
-        return rows.where(~F.col(_WITHDRAWN)).drop(_REVISION, _WITHDRAWN)
-
-    def read_together(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
-        """Several appended tables in one scan, told apart by ``table_name``. Columns that a table lacks are null."""
-        return self._scan(names, schema, name_column="table_name")
-
-    def _scan(self, names: Sequence[str], schema: StructType | str, name_column: str | None = None) -> DataFrame:
-        if folders := self.folders(*names):
-            rows = self.spark.read.schema(schema).parquet(*folders)
-            owner = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+            later = narrowed(self._stored(name, table.folders[1:], blocks))
+            newest = _newest(later, table.key) if len(table.folders) > 2 else later
+            rows = matching(rows, later.select(*table.key), "left_anti").union(newest)
+        return _alive(rows)
+
+    def read_together(
+        self, names: Sequence[str], schema: StructType | str, blocks: BlockRanges = ALL_BLOCKS
+    ) -> DataFrame:
+        """Appended tables of one layout in one scan, told apart by ``table_name``. Columns that one lacks are null."""
+        rows = self._scan({name: self._tables[name].folders for name in names}, _struct(schema), blocks)
+        return rows.withColumn("table_name", F.substring_index(_FILE, "/", 1)).drop(_FILE)
+
+    def _stored(self, name: str, folders: Sequence[str], blocks: BlockRanges = ALL_BLOCKS) -> DataFrame:
+        schema = self.schema(name)
+        if self._tables[name].key:
+            schema = schema.add(_REVISION, "integer").add(_WITHDRAWN, "boolean")
+        return self._scan({name: folders}, schema, blocks).drop(_FILE)
+
+    def _scan(self, folders: Mapping[str, Sequence[str]], schema: StructType, blocks: BlockRanges) -> DataFrame:
+        """The rows in some folders of some tables, each with the path of its file below ``data``."""
+        paths = [f"{self.root}/data/{name}/{folder}" for name, own in folders.items() for folder in own]
+        if not paths:
+            return literal_table(self.spark, [], schema).withColumn(_FILE, F.lit(""))
+        if any(self._tables[name].by_blocks for name in folders):
+            # The option lets every folder be the root of its own partitions.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = blocks.select(reader.schema(StructType([*schema]).add(BUCKET, "long")).parquet(*paths))
+            rows = rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -5))
+            rows = rows.to(StructType([*schema]).add(_FILE, "string"))
         else:
-            rows, owner = literal_table(self.spark, [], schema), F.lit("")
-        if dropped := [file for name in names for file in self._tables[name].dropped_files]:
-            rows = rows.where(~F.col("_metadata.file_name").isin(dropped))
-        return rows.withColumn(name_column, owner) if name_column else rows
+            rows = blocks.select(self.spark.read.schema(schema).parquet(*paths))
+            rows = rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -3))
+        dropped = [file for name in folders for file in self._tables[name].dropped_files]
+        return rows.where(~F.col(_FILE).isin(dropped)) if dropped else rows
 
 
 class Draft(Version):
     """The next version while it is written. It reads its own writes; different tables may be written at once."""
 
-    def declare(self, name: str, schema: StructType | str, description: str = "", key: Sequence[str] = ()) -> None:
-        """Add an empty table unless the name exists. A table with a ``key`` takes upserts."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.setdefault(name, _Table(schema.json(), description, tuple(key)))
+    def declare(
+        self, name: str, schema: StructType | str, description: str = "", key: Sequence[
+            str
+        ] = (), by_blocks: bool = False
+    ) -> None:
+        """Add an empty table unless the name exists.
+
+        A table with a ``key`` takes upserts. One laid out ``by_blocks`` is partitioned by chain and block bucket.
+        """
+        self._tables.setdefault(name, _Table(_struct(schema).json(), description, tuple(key), by_blocks))
+
+    def raise_marks(self, name: str, values: Mapping[int, int | None]) -> None:
+        """Raise the numbers of some chains in a note. A lower or missing value changes nothing."""
+        stored = self.notes.setdefault(name, {})
+        for chain_id, value in values.items():
+            if value is not None:
+                stored[str(chain_id)] = max(value, stored.get(str(chain_id), value))
 
     def clear(self, name: str) -> None:
         """Leave the table without rows."""
@@ -108,13 +149,14 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self.declare(name, rows.schema)
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/data/{name}/{folder}")
-        self._tables[name] = replace(self._tables[name], folders=(*self._tables[name].folders, folder))
+        self._make_room(name)
+        self._write(name, rows)
 
     def last_written(self, name: str) -> DataFrame:
-        """The rows of the latest write to a table."""
-        return self.spark.read.schema(self.schema(name)).parquet(self.folders(name)[-1])
+        """The rows that the latest write gave a table."""
+        table = self._tables[name]
+        rows = self._stored(name, table.folders[-1:])
+        return _alive(rows) if table.key else rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as read back."""
@@ -125,35 +167,35 @@ class Draft(Version):
         self.append(name, rows)
         return self.last_written(name)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: str = "false") -> DataFrame:
-        """Insert or update rows that are unique on ``key``, or withdraw those that meet the condition ``withdrawn``.
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: str = "false", gone: DataFrame | None = None
+    ) -> DataFrame:
+        """Let the given rows replace all stored ones of their keys, and return them as read back.
 
-        Only the given rows are written, and they are returned as read back.
+        A row that meets the condition ``withdrawn`` only takes its key out. So does each key in ``gone`` that has no
+        row. Nothing else is written.
         """
         self.declare(name, rows.schema)
-        if len(self._tables[name].folders) >= MAX_REVISIONS:
-            self.compact(name)
-        revision = len(self._tables[name].folders)
-        if revision and tuple(key) != tuple(self._tables[name].key):
+        if self._tables[name].folders and tuple(key) != tuple(self._tables[name].key):
             raise ValueError(f"{name} was not written with the key {', '.join(key)}.")
         self._tables[name] = replace(self._tables[name], key=tuple(key))
-        self.append(name, rows.selectExpr("*", f"{revision} AS {_REVISION}", f"({withdrawn}) IS TRUE AS {_WITHDRAWN}"))
+        self._make_room(name)
+        marked = rows.selectExpr("*", f"({withdrawn}) IS TRUE AS {_WITHDRAWN}")
+        if gone is not None:
+            marked = marked.unionByName(gone.selectExpr(*key, f"true AS {_WITHDRAWN}"), allowMissingColumns=True)
+        self._write(name, marked)
         return self.last_written(name)
 
-    def delete(self, name: str, keys: DataFrame, within: Column | str = "true") -> None:
+    def delete(self, name: str, keys: DataFrame, blocks: BlockRanges = ALL_BLOCKS) -> None:
         """Take the rows that match ``keys`` out of an appended table, rewriting only the files that hold one.
 
-        ``within`` is a condition that all those rows meet. It lets the search skip files.
+        All those rows must lie in ``blocks``, which lets the search skip files.
         """
         table = self._tables[name]
-        if not table.folders:
-            return
-        rows = self.read(name).withColumn(_FILE, F.col("_metadata.file_name"))
-        matches = rows.where(within).join(keys, keys.columns, "left_semi")
-        if touched := [file for (file,) in matches.select(_FILE).distinct().collect()]:
-            kept = rows.where(F.col(_FILE).isin(touched)).join(keys, keys.columns, "left_anti")
+        rows, near = (self._scan({name: table.folders}, self.schema(name), ranges) for ranges in (ALL_BLOCKS, blocks))
+        if touched := [file for (file,) in matching(near, keys).select(_FILE).distinct().collect()]:
             self._tables[name] = replace(table, dropped_files=(*table.dropped_files, *touched))
-            self.append(name, kept.select(rows.columns).drop(_FILE))
+            self.append(name, matching(rows.where(F.col(_FILE).isin(touched)), keys, "left_anti").drop(_FILE))
 
     def compact(self, name: str, cluster_by: Sequence[str] = ()) -> None:
         """Rewrite a table into one folder of well-sized files, optionally in ranges of ``cluster_by``."""
@@ -162,16 +204,43 @@ class Draft(Version):
             rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         self.replace(name, rows)
 
+    def _write(self, name: str, rows: DataFrame) -> None:
+        table, folder = self._tables[name], uuid.uuid4().hex
+        partitions = ("chain_id", BUCKET) if table.by_blocks else ()
+        if table.key:
+            rows = rows.withColumn(_REVISION, F.lit(len(table.folders)))
+        if partitions:
+            rows = rows.withColumn(BUCKET, quotient("block_number", BLOCKS_PER_BUCKET))
+            rows = rows.sortWithinPartitions(*partitions, "block_number")
+        rows.write.partitionBy(*partitions).parquet(f"{self.root}/data/{name}/{folder}")
+        self._tables[name] = replace(table, folders=(*table.folders, folder))
+
+    def _make_room(self, name: str) -> None:
+        """Merge the last folders, back to one that is larger than they are together. A row is thus rarely rewritten."""
+        table = self._tables[name]
+        if len(table.folders) < MAX_FOLDERS:
+            return
+        sizes = [files.folder_bytes(self.spark, folder) for folder in self.folders(name)[1:]]
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        kept, rows = table.folders[:-count], self._stored(name, table.folders[-count:])
+        still_dropped = [file for file in table.dropped_files if file.split("/")[1] in kept]
+        self._tables[name] = replace(table, folders=kept, dropped_files=still_dropped)
+        self._write(name, _newest(rows, table.key) if table.key else rows)
+
 
 class TableSet(Version):
     """The tables under ``root``, as they were when this handle was opened or last published through it."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, 0, {}, {})
-        if versions := files.list_folder(spark, f"{root}/versions"):
-            newest = json.loads(files.read_text(spark, f"{root}/versions/{versions[-1]}"))
-            self.number, self.notes = newest["number"], newest["notes"]
-            self._tables = {name: _Table(**table) for name, table in newest["tables"].items()}
+        for group in reversed(files.list_folder(spark, f"{root}/versions")):
+            if versions := files.list_folder(spark, f"{root}/versions/{group}"):
+                newest = json.loads(files.read_text(spark, f"{root}/versions/{group}/{versions[-1]}"))
+                self.number, self.notes = newest["number"], newest["notes"]
+                self._tables = {name: _Table(**table) for name, table in newest["tables"].items()}
+                break
 
     @contextmanager
     def draft(self, from_scratch: bool = False) -> Iterator[Draft]:
@@ -184,7 +253,8 @@ class TableSet(Version):
         yield draft
         if (tables, notes) != (self._tables, self.notes):
             content = {"number": draft.number, "notes": notes, "tables": {n: asdict(t) for n, t in tables.items()}}
-            files.publish_text(self.spark, f"{self.root}/versions", f"{draft.number:012d}.json", json.dumps(content))
+            group = f"{self.root}/versions/{draft.number // _VERSIONS_PER_FOLDER:09d}"
+            files.publish_text(self.spark, group, f"{draft.number:012d}.json", json.dumps(content))
             self.number, self.notes, self._tables = draft.number, notes, tables
 
     def unused_folders(self) -> list[str]:
@@ -196,3 +266,16 @@ class TableSet(Version):
             for folder in files.list_folder(self.spark, f"{data}/{name}")
         }
         return sorted(present - set(self.folders(*self.names())))
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    is_newest = F.col(_REVISION) == F.max(_REVISION).over(Window.partitionBy(*key))
+    return rows.withColumn(_REVISION, F.when(is_newest, F.col(_REVISION))).where(F.isnotnull(_REVISION))
+
+
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_WITHDRAWN)).drop(_REVISION, _WITHDRAWN)

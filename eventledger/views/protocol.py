@@ -90,4 +90,4 @@ def _facts(events: DataFrame, is_activity: Column | None = None, **measures: Col
     times = {"updated_at_block": F.col("block_number"), "updated_at_timestamp": F.col("block_timestamp")}
     if is_activity is not None:
         times = {name: F.when(is_activity, value) for name, value in times.items()}
-    return events.select("chain_id", *[value.alias(name) for name, value in (times | measures).items()])
+    return events.select("chain_id", "block_number", *[value.alias(name) for name, value in (times | measures).items()])

@@ -22,7 +22,12 @@ def fee_snapshots(ledger: Ledger, policies: DataFrame | None = None) -> DataFram
     ``policies`` is the ``vault_policy`` view, for callers that have already computed it.
     """
     policies = vault_policy(ledger) if policies is None else policies
-    return price_snapshots(running_balances(movements(ledger.vault_events)), policies).select(
+    return present_snapshots(running_balances(movements(ledger.vault_events)), policies)
+
+
+def present_snapshots(balances: DataFrame, policies: DataFrame) -> DataFrame:
+    """The columns of the ``fee_snapshots`` view from running balances."""
+    return price_snapshots(balances, policies).select(
         *VAULT_KEY,
         *BALANCE_SUMS,
         "utilisation_bps",

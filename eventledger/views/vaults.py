@@ -10,7 +10,7 @@ from eventledger.functions import fees
 from eventledger.functions.amounts import numeric, or_zero
 from eventledger.functions.events import is_event, position, text_bool
 from eventledger.operators.fold import Fold
-from eventledger.operators.joins import union_all
+from eventledger.operators.joins import matching, union_all
 from eventledger.operators.ranking import top_k
 from eventledger.sources.ledger import Ledger
 
@@ -62,7 +62,10 @@ def vaults(ledger: Ledger) -> DataFrame:
 
 def house_vault(ledger: Ledger) -> DataFrame:
     """The ``vaults`` row of each chain's first vault. Among those of one block, the least address is first."""
-    return first_per_chain(vaults(ledger))
+    first = top_k(ledger.vault_created, ["chain_id"], ["block_number", "vault"], 1, "place")
+    # One row per chain, so only that vault's events are folded.
+    its_events = matching(ledger.vault_events, F.broadcast(first.selectExpr("chain_id", "vault AS address")))
+    return vaults(ledger.with_tables(vault_created=first, vault_events=its_events))
 
 
 def first_per_chain(vault_rows: DataFrame) -> DataFrame:
@@ -87,6 +90,11 @@ def creations(vault_created: DataFrame) -> DataFrame:
     )
 
 
+def creation() -> Column:
+    """What a row of ``creations`` contributes to a vault's state."""
+    return F.struct(*IDENTITY_COLUMNS, *SETTING_COLUMNS).alias("creation")
+
+
 def of_kind(vault_events: DataFrame, *names: str) -> DataFrame:
     """The named events, with their ``position`` and their emitter as ``vault``."""
     return vault_events.where(is_event(*names)).withColumns({"vault": F.col("address"), "position": position()})
@@ -199,7 +207,7 @@ def present_vaults(state: DataFrame) -> DataFrame:
 
 
 def _creation_facts(vault_created: DataFrame) -> DataFrame:
-    return creations(vault_created).select(*VAULT_KEY, F.struct(*IDENTITY_COLUMNS, *SETTING_COLUMNS).alias("creation"))
+    return creations(vault_created).select(*VAULT_KEY, creation())
 
 
 def _vault_state(ledger: Ledger, fold: Fold, kinds: tuple[str, ...]) -> DataFrame:

@@ -112,6 +112,11 @@ class Events:
         terms = {"from_address": sender, "to_address": receiver, "amount": str(amount)}
         return self._add("token_transfers", at, TOKEN, terms | more)
 
+    def request(self, request_id: int, route: str, arg: str | None, chain_id: int | None = 1) -> "Events":
+        asked = {"request_id": request_id, "chain_id": chain_id, "route": route, "arg": arg}
+        self.tables["lookups"].append({**asked, "requested_at": moment(0)})
+        return self
+
     def _add(self, table: str, at: tuple, emitter: str, values: dict) -> "Events":
         (block, log_index), chain_id = at, values.get("chain_id", 1)
         seconds = values.get("block_timestamp", 10 * block)
@@ -252,3 +257,12 @@ class Logs:
 
     def deposit(self, at: tuple, vault: str, assets: int = 100, **more) -> dict:
         return self.emit(at, vault, "Deposit", [address(1), address(1), assets, assets], **more)
+
+    def intent(self, at: tuple, intent_id: str, **more) -> dict:
+        terms = [intent_id, address(2), address(3), 2, TOKEN, 100, 1, 1, 100, 10**9, 7, ZERO_ADDRESS, 0, intent_id]
+        return self.emit(at, ROUTER, "IntentCreated", terms, **more)
+
+    def fill(self, at: tuple, vault: str, intent_id: str, output: int = 40, **more) -> dict:
+        return self.emit(
+            at, vault, "FastFilled", [intent_id, address(3), address(4), output + 1, output, 1, 10], **more
+        )

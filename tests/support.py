@@ -102,6 +102,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """All that this local session has read from Parquet and other files so far."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
 def _sorted(table: list) -> list[tuple]:
     plain = [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in table]
     return sorted(plain, key=lambda row: [_sort_key(value) for value in row])

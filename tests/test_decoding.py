@@ -26,7 +26,8 @@ X, Y, Z = map(address, (0xB1, 0xB2, 0xB3))
 
 def triaged(spark, chain: Logs, manifest: Manifest = MANIFEST):
     logs, headers = chain.frames(spark)
-    return routing.triage(logs, headers, manifest, routing.discover_children(logs, headers, manifest))
+    children = routing.discover_children(logs, headers, manifest)
+    return routing.triage(routing.distinct_logs(logs), headers, manifest, children)
 
 
 def statuses(spark, chain: Logs) -> list[str]:

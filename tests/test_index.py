@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from eventledger.index import finality, ingest, intake, sealing
+from eventledger.index import finality, ingest, intake, routing, sealing
 from eventledger.index.repair import repair
-from eventledger.index.store import CHILDREN, QUARANTINE, EventIndex, compact_index
+from eventledger.index.store import CHILDREN, QUARANTINE, SET_ASIDE, UNCLAIMED, EventIndex, compact_index
+from eventledger.session import settings
+from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import Binding, Manifest
 from eventledger.sources.table_set import TableSet
 from tests.builders import (
@@ -23,8 +25,10 @@ from tests.builders import (
     address,
     frame,
     hash32,
+    moment,
+    write_table,
 )
-from tests.support import assert_same, rows, stopped_before_publishing
+from tests.support import assert_same, bytes_read, executed_plan, rows, stopped_before_publishing, table
 
 X, Y, Z = map(address, (0xB1, 0xB2, 0xB3))
 DEPOSITS = "liquidity_vault__deposit"
@@ -55,7 +59,8 @@ def test_a_backfill_writes_described_typed_tables_and_can_be_rerun(spark, tmp_pa
         (21_000_003, "9" * 38, 10**38 - 1),
         (22_000_000, str(10**38), None),
     ]
-    assert spark.read.parquet(*index.version.folders(DEPOSITS)).dtypes == index.table(DEPOSITS).dtypes
+    partition = spark.read.parquet(f"{index.version.folders(DEPOSITS)[0]}/chain_id=1/block_bucket=0")
+    assert partition.dtypes == index.table(DEPOSITS).drop("chain_id").dtypes
     assert all(index.table(name).schema == table.schema for name, table in MANIFEST.tables.items())
     assert rows(index.table("settlement_receiver_2__held_for_vault")) == []
     assert "Deposit(address,address,uint256,uint256)" in index.version.description(DEPOSITS)
@@ -85,6 +90,7 @@ def test_late_creations_late_headers_and_repeats_end_as_in_a_backfill(spark, tmp
     assert blocks(index) == [20, 25, 30, 35]
     assert rows(index.table(CHILDREN)) == [(1, X, "liquidity_vault", 20)]
     assert rows(index.table(QUARANTINE), "block_number") == [(36,)]
+    assert rows(index.table(UNCLAIMED), "block_number") == [(15,)]
 
     compact_index(spark, str(tmp_path))
     compacted = EventIndex.open(spark, str(tmp_path))
@@ -92,6 +98,87 @@ def test_late_creations_late_headers_and_repeats_end_as_in_a_backfill(spark, tmp
     assert_same(compacted.events(), index.events())
 
 
+def test_replacing_a_block_and_taking_it_back_ends_as_in_a_backfill(spark, tmp_path):
+    chain, folder = Logs(), tmp_path / "followed"
+    for at, vault in (((20, 0), X), ((20, 1), Z), ((5000, 0), Z)):
+        chain.create(at, vault)
+    for block, vault in ((3000, Z), (6000, X), (6001, Y), (6002, Z)):
+        chain.deposit((block, 0), vault)
+    chain.deposit((6003, 0), X, data_hex="0x1")
+    original = add_batch(spark, folder, chain.logs, chain.headers)
+
+    replacement = chain.create((20, 0), Y, fork=1)
+    chain.block(6002, fork=1)
+    index = add_batch(spark, folder, [replacement], chain.headers)
+    assert rows(index.locations(), "block_number", "address") == [(20, FACTORY), (5000, FACTORY), (6001, Y)]
+    assert rows(index.table(CHILDREN), "child", "created_at_block") == [(Y, 20), (Z, 5000)]
+    assert rows(index.table(QUARANTINE)) == []
+
+    fetched_again = [
+        header | {"fetched_at": moment(2)} for header in chain.headers if header["fetched_at"] == moment(0)
+    ]
+    index = add_batch(spark, folder, [], chain.headers + fetched_again)
+    assert_same(index.events(), original.events())
+    for name in (CHILDREN, QUARANTINE):
+        assert_same(index.table(name), original.table(name))
+    assert index.locations(*SET_ASIDE).count() == len(chain.logs)
+
+
+def test_a_small_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tmp_path):
+    def cost(stretches: int) -> int:
+        data, folder = tmp_path / f"data-{stretches}", str(tmp_path / f"index-{stretches}")
+        for stretch in range(stretches):
+            chain = Logs()
+            for block in range(stretch * 10**7 + 10, stretch * 10**7 + 510):
+                chain.emit((block, 0), RECEIVER, "LpReimbursed", [hash32(block), X, block])
+            headers = [header | {"fetched_at": moment(header["block_timestamp"])} for header in chain.headers]
+            write_table("raw_logs", chain.logs, data / "raw_logs.parquet" / f"{stretch}.parquet")
+            write_table("block_headers", headers, data / "block_headers.parquet" / f"{stretch}.parquet")
+        landed = Ledger.read(spark, str(data))
+        ingest.backfill(landed.raw_logs, landed.block_headers, MANIFEST, folder)
+
+        newest_and_very_late = frame(spark, "raw_logs", [chain.create((block, 1), X), chain.intent((11, 1), hash32())])
+        before = bytes_read(spark)
+        with TableSet(spark, folder).draft() as draft:
+            ingest.ingest(draft, newest_and_very_late, landed.block_headers, MANIFEST)
+        spent = bytes_read(spark) - before
+        assert EventIndex(draft).locations().count() == 500 * stretches + 2
+        return spent
+
+    # Vectored reads would bypass the file system's statistics.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        assert cost(20) < 2 * cost(2)
+
+
+def test_raw_payloads_are_shuffled_once(spark):
+    chain = Logs()
+    chain.intent((20, 0), hash32())
+    decoded = routing.decode(*chain.frames(spark), MANIFEST, [MANIFEST.tables["intent_router__intent_created"]])
+    assert executed_plan(decoded).count("Exchange hashpartitioning") == 1
+
+
+def test_a_contract_added_to_a_finality_only_index_waits_for_finality(spark, tmp_path):
+    chain, folder = Logs(), str(tmp_path)
+    for block in (60, 500):
+        chain.emit((block, 0), RECEIVER_2, "LpReimbursed", [hash32(block), X, 5])
+    logs, headers = chain.frames(spark)
+    older = replace(MANIFEST, bindings=tuple(b for b in MANIFEST.bindings if b.address != RECEIVER_2))
+    with TableSet(spark, folder).draft() as draft:
+        finality.ingest_final(draft, logs, headers, Events().head(finalized=100).ledger(spark).chain_heads, older)
+
+    ingest.add_contracts(logs, headers, MANIFEST, folder)
+    index = EventIndex.open(spark, folder)
+    assert (blocks(index), index.last_blocks) == ([60], {1: 100})
+    assert blocks(finality.release(headers, Events().head().ledger(spark).chain_heads, folder)) == [60, 500]
+
+
+def test_a_snapshot_takes_each_block_from_one_store_and_ends_at_the_tip(spark):
+    sealed = table(spark, [(1, 4), (1, 5), (1, 6), (9, 1)], "chain_id long, block_number long")
+    hot = table(spark, [(1, 5), (1, 6), (1, 7), (1, 8), (9, 2)], "chain_id long, block_number long")
+    both = sealing.snapshot(sealed, hot, Events().head(tip=7, finalized=5).ledger(spark).chain_heads)
+    assert rows(both) == [(1, 4, "sealed", 7, 5), (1, 5, "sealed", 7, 5), (1, 6, "hot", 7, 5), (1, 7, "hot", 7, 5)]
+
+
 def test_catching_up_skips_done_windows_and_survives_a_stop(spark, tmp_path):
     chain = Logs()
     chain.create((20, 0), X)
@@ -227,7 +314,7 @@ def test_unreadable_json_lines_are_kept_with_their_text(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "logs.jsonl").write_text("\n".join(readable + unreadable))
 
-    tables = intake.intake_json_logs(spark, str(tmp_path / "landing"), MANIFEST, str(tmp_path / "out"))
+    tables = intake.intake_json_logs(spark, str(tmp_path / "landing"), MANIFEST.bindings, str(tmp_path / "out"))
     assert rows(tables.read(intake.LOGS), "log_index", "address", "topics", "data_hex", "copies") == [
         (0, ROUTER, ("0xab", None), "0xcd", 2),
         (1, ROUTER, None, "0xcd", 1),

@@ -93,13 +93,13 @@ def test_lookup_join_refuses_keys_of_different_types(spark):
         lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
-@pytest.mark.parametrize(("limit", "join"), [(200, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_key_filter_measures_distinct_keys_and_keeps_the_same_rows_at_any_size(spark, numbers, monkeypatch, limit, join):
+@pytest.mark.parametrize(("limit", "join"), [(250, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_key_filter_keeps_the_same_rows_however_many_keys_there_are(spark, numbers, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = key_filter(table(spark, [(20_000,)] * 50 + [(0,), (None,)], "value long"))(numbers)
         assert join in executed_plan(kept)
-    assert_same(kept, numbers.where("value IN (0, 20000)"))
+    assert_same(kept, numbers.where("value IN (0, 20000) OR value IS NULL"))
 
 
 def test_keep_rows_computes_a_tested_column_once(spark):

@@ -65,5 +65,5 @@ def test_an_increment_counts_once_however_often_it_is_tried(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tries = [("two", second.ledger(spark)), ("two", second.ledger(spark)), ("one", first)]
     assert [upserts.upsert_vault_flows(tables, *given) for given in tries] == [True, False, False]
-    assert upserts.applied_increments(tables, upserts.VAULT_FLOWS) == ["one", "two"]
+    assert rows(tables.read(upserts.INCREMENTS), "increment_id") == [("one",), ("two",)]
     assert rows(tables.read(upserts.VAULT_FLOWS), "liquid_balance", "paused", "updated_at_block") == [(7, True, 9)]

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from eventledger.sources import files, table_set
+from eventledger.sources.block_ranges import BLOCKS_PER_BUCKET, BlockRanges
 from eventledger.sources.table_set import TableSet
-from tests.support import rows, table
+from tests.support import executed_plan, rows, table
 
 
 def pairs(spark, *values):
@@ -49,15 +50,19 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, tmp_pat
     assert TableSet(spark, str(tmp_path)).names() == ["others"]
 
 
-def test_upserts_update_withdraw_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_REVISIONS", 3)
-    tables, expected = TableSet(spark, str(tmp_path)), {}
+def test_upserts_update_and_withdraw_without_rewriting_or_shuffling_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(table_set, "_VERSIONS_PER_FOLDER", 2)
+    tables, expected, bases = TableSet(spark, str(tmp_path)), {}, set()
     for changes in ({1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {3: None, 4: None}, {2: "e"}):
         with tables.draft() as draft:
             draft.upsert("things", pairs(spark, *changes.items()), ["key"], withdrawn="value IS NULL")
         expected |= changes
         assert rows(tables.read("things")) == sorted(pair for pair in expected.items() if pair[1])
         assert len(tables.folders("things")) <= 3
+        bases.add(tables.folders("things")[0])
+    assert len(bases) == 1 and TableSet(spark, str(tmp_path)).number == 5
+    assert executed_plan(tables.read("things")).count("Exchange hashpartitioning") == 1
     assert rows(tables.read("things", among=spark.range(2, 5).toDF("key"))) == [(2, "e")]
 
 
@@ -79,6 +84,23 @@ def test_a_delete_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     ]
 
 
+def test_appended_folders_stay_few_and_ranges_prune_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
+    tables, schema, far = TableSet(spark, str(tmp_path)), "chain_id long, block_number long", 3 * BLOCKS_PER_BUCKET
+    with tables.draft() as draft:
+        draft.declare("events", schema, by_blocks=True)
+        for block in range(4):
+            draft.append("events", table(spark, [(1, block), (2, far + block)], schema).coalesce(1))
+            draft.delete("events", table(spark, [(1, 1)], schema))
+    assert len(tables.folders("events")) <= 3
+    assert rows(tables.read("events")) == [(1, 0), (1, 2), (1, 3), *[(2, far + block) for block in range(4)]]
+
+    ranges = BlockRanges.around(table(spark, [(2, 5), (2, 1030), (2, far + 9), (None, 1)], schema))
+    assert ranges.spans == ((2, 0, 2047), (2, far, far + 1023))
+    scan = tables.read("events", blocks=ranges)._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "(block_bucket" in scan.metadata().apply("PartitionFilters")
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_remove_only_themselves(spark):
     kept = files.materialize(spark.range(3), files.work_folder(spark, "kept"))
     with files.scratch_folder(spark, "trial") as scratch:
