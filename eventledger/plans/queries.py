@@ -13,6 +13,19 @@ from eventledger.sources.periods import arrival_periods
 from eventledger.sources.table_set import TableSet
 from eventledger.views.vaults import vaults, with_first_creations
 
+VAULT_SUMMARY = (
+    "chain_id",
+    "id",
+    "label",
+    "created_at_block",
+    "liquid_balance",
+    "outstanding_exposure",
+    "utilisation_bps",
+    "current_fee_bps",
+    "fill_count",
+    "paused",
+)
+
 
 def publish_entity_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten entity views as of the finalized block, and count each chain's rows in them."""
@@ -36,18 +49,7 @@ def logs_to_vaults(spark: SparkSession, data_dir: str) -> DataFrame:
     with files.scratch_folder(spark, "decoded") as scratch, tables.draft() as draft:
         decoded = files.materialize(routing.decode(ledger.raw_logs, ledger.block_headers, manifest, needed), scratch)
         draft.replace("vaults", vaults(with_first_creations(typed.decoded_to_ledger(decoded, needed))))
-    return tables.read("vaults").select(
-        "chain_id",
-        "id",
-        "label",
-        "created_at_block",
-        "liquid_balance",
-        "outstanding_exposure",
-        "utilisation_bps",
-        "current_fee_bps",
-        "fill_count",
-        "paused",
-    )
+    return tables.read("vaults").select(*VAULT_SUMMARY)
 
 
 def upsert_intents(spark: SparkSession, data_dir: str) -> DataFrame:

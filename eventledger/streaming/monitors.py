@@ -1,24 +1,32 @@
-"""Live monitoring of fills: prompt matches, sliding totals and missed deadlines."""
+"""Live monitoring of fills: prompt matches, sliding totals and missed deadlines.
+
+None of these jobs has a watermark. Spark keeps one watermark for all chains, so a single block stamped far ahead would
+make it drop the timely rows of every other chain. Whether a row is late is instead decided by its own two times.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventledger.functions.amounts import numeric, total
+from eventledger.functions.amounts import numeric
 from eventledger.functions.calendar import HOUR, arrived_within
-from eventledger.operators.joins import union_all
+from eventledger.operators.fold import Fold
+from eventledger.operators.joins import lookup_join, union_all
+from eventledger.plans.upserts import merge_facts
 from eventledger.session import cached, concurrently
 from eventledger.sources.ledger import Ledger
-from eventledger.sources.table_set import Draft
+from eventledger.sources.table_set import Draft, TableSet
 from eventledger.streaming.feeds import publish_batches
 from eventledger.views import intents
+from eventledger.views.fills import INTENT_KEY
 from eventledger.views.intents import DESTINATION
 from eventledger.views.vaults import of_kind
 
-# How many seconds a block's time may lie ahead of the indexer's clock. Watermarks trail by this much more than the
-# allowed lateness, so that Spark itself never drops a row that the lateness rule lets in.
-CLOCK_LEAD = 600
+MATCHABLE = "matchable"
+ALERTS = "expiry_alerts"
 
+_AT_RISK = "intents_at_risk"
+_WINDOW_FOLD = Fold(keys=("chain_id", "window_start"), sums=("fill_count", "volume", "fees"), greatest=("top_fee_bps",))
 _LATE_FILL_COLUMNS = (
     "chain_id",
     "block_number",
@@ -34,90 +42,107 @@ _LATE_FILL_COLUMNS = (
 
 
 def match_fills(
-    streams: Ledger,
-    folder: str,
-    delay_range: tuple[int, int] = (-60, HOUR),
-    max_lateness: int = 6 * HOUR,
-    clock_lead: int = CLOCK_LEAD,
-    salts: int = 4,
+    streams: Ledger, folder: str, delay_range: tuple[int, int] = (-60, HOUR), max_lateness: int = 6 * HOUR
 ) -> DataStreamWriter:
     """Append to ``fill_matches`` each fill on an intent's destination whose delay in seconds lies in ``delay_range``.
 
-    Both streams must come in order of ``indexed_at``, and either side of a match may come first. Rows indexed more
-    than ``max_lateness`` seconds after their block are ignored, which lets the join forget rows that can no longer
-    match. Spark cannot split a stream join at run time, so an intent's fills are spread over ``salts`` state keys,
-    each with a copy of the intent.
+    Rows indexed more than ``max_lateness`` seconds after their block are ignored, and either side of a match may come
+    first. A row waits in the table ``matchable`` until the other stream has been indexed so far that no timely partner
+    can follow. Each stream must therefore come in order of ``indexed_at``: the job fails rather than take a row whose
+    partners may be gone. Batches are joined as tables, so Spark can split an intent with very many fills.
     """
+    earliest, latest = delay_range
+
+    def timely(events: DataFrame, *columns: str) -> DataFrame:
+        times = ("block_timestamp", "unix_seconds(indexed_at) AS indexed")
+        return events.where(arrived_within(max_lateness)).selectExpr("intent_id", *times, *columns)
+
+    created = timely(
+        streams.intent_created,
+        "'intent' AS side",
+        f"{DESTINATION} AS chain_id",
+        "chain_id AS source_chain_id",
+        f"block_timestamp + {latest + max_lateness} AS partners_until",
+    )
+    filled = timely(
+        of_kind(streams.vault_events, "FastFilled"),
+        "'fill' AS side",
+        "chain_id",
+        "struct(block_number, log_index, vault, fee_bps) AS fill",
+        f"block_timestamp + {max_lateness - earliest} AS partners_until",
+    )
 
-    def timely(events: DataFrame, time: str, *columns: str) -> DataFrame:
-        kept = events.where(arrived_within(max_lateness))
-        timed = kept.selectExpr(*columns, f"timestamp_seconds(block_timestamp) AS {time}")
-        return timed.withWatermark(time, f"{max_lateness + clock_lead} seconds")
+    def pairs(fills: DataFrame, terms: DataFrame) -> DataFrame:
+        terms = terms.where("side = 'intent'").selectExpr(*INTENT_KEY, "source_chain_id", "block_timestamp AS created")
+        joined = lookup_join(fills.where("side = 'fill'").drop("source_chain_id"), terms, INTENT_KEY)
+        shown = ("chain_id", "fill.block_number", "fill.log_index", "intent_id", "source_chain_id", "fill.vault")
+        delayed = joined.selectExpr(*shown, "fill.fee_bps", "block_timestamp - created AS delay_seconds")
+        return delayed.where(F.col("delay_seconds").between(earliest, latest))
 
-    terms = ("intent_id AS id", "chain_id AS source_chain_id", DESTINATION)
-    created = timely(streams.intent_created, "created_at", *terms, f"explode(sequence(0, {salts - 1})) AS copy")
-    shown = ("chain_id", "block_number", "log_index", "intent_id")
-    salt = f"pmod(hash(block_number, log_index), {salts}) AS salt"
-    filled = timely(of_kind(streams.vault_events, "FastFilled"), "filled_at", *shown, "vault", "fee_bps", salt)
+    def write(draft: Draft, batch: DataFrame) -> None:
+        with cached(batch):
+            reached = draft.notes.setdefault("indexed_through", {"intent": 0, "fill": 0})
+            for side, oldest, newest in batch.groupBy("side").agg(F.min("block_timestamp"), F.max("indexed")).collect():
+                if oldest + max_lateness < reached[side]:
+                    raise RuntimeError(f"A timely {side} came out of order, after its partners may have been dropped.")
+                reached[side] = max(reached[side], newest)
+            draft.declare(MATCHABLE, batch.schema)
+            waiting = draft.read(MATCHABLE)
+            known = waiting.union(batch)
+            still_open = known.where(f"partners_until >= if(side = 'fill', {reached['intent']}, {reached['fill']})")
+            writes = [
+                lambda: draft.append("fill_matches", pairs(batch, known).union(pairs(waiting, batch))),
+                lambda: draft.replace(MATCHABLE, still_open),
+            ]
+            concurrently(draft.spark, writes)
 
-    earliest, latest = (f"created_at + INTERVAL {seconds} SECONDS" for seconds in delay_range)
-    is_match = F.expr(f"""intent_id = id AND chain_id = {DESTINATION} AND salt = copy
-                          AND filled_at >= {earliest} AND filled_at <= {latest}""")
-    delay = "unix_seconds(filled_at) - unix_seconds(created_at) AS delay_seconds"
-    matches = filled.join(created, is_match).selectExpr(*shown, "source_chain_id", "vault", "fee_bps", delay)
-    return publish_batches(matches, folder, lambda draft, batch: draft.append("fill_matches", batch))
+    return publish_batches(union_all([created, filled]), folder, write)
 
 
 def track_fill_windows(
-    streams: Ledger,
-    folder: str,
-    length: int = HOUR,
-    slide: int = HOUR // 4,
-    max_lateness: int = HOUR,
-    clock_lead: int = CLOCK_LEAD,
+    streams: Ledger, folder: str, length: int = HOUR, slide: int = HOUR // 4, max_lateness: int = HOUR
 ) -> DataStreamWriter:
     """Keep each chain's fills, volume and fees per sliding window in ``fill_windows``, open windows included.
 
-    ``vault_events`` must come in order of ``indexed_at``. Fills indexed more than ``max_lateness`` seconds after their
-    block are not counted; they go to ``late_fills`` in the same version.
+    Each batch's totals are merged into the stored ones, so ``vault_events`` may come in any order. Fills indexed more
+    than ``max_lateness`` seconds after their block are not counted; they go to ``late_fills`` in the same version.
     """
-    fills, is_timely = of_kind(streams.vault_events, "FastFilled"), arrived_within(max_lateness)
-    windows = (
-        fills.where(is_timely)
-        .withColumn("filled_at", F.timestamp_seconds("block_timestamp"))
-        .withWatermark("filled_at", f"{max_lateness + clock_lead} seconds")
-        .groupBy("chain_id", F.window("filled_at", f"{length} seconds", f"{slide} seconds"))
-        .agg(
-            F.count("*").alias("fill_count"),
-            total(numeric("input_amount")).alias("volume"),
-            total(numeric("fee_amount")).alias("fees"),
-            F.max("fee_bps").alias("top_fee_bps"),
-        )
-        .selectExpr("chain_id", "unix_seconds(window.start) AS window_start", "* EXCEPT (chain_id, window)")
-    )
-    late = fills.where(~is_timely).select(F.struct(*_LATE_FILL_COLUMNS).alias("late"))
-
-    def write(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            changed, set_aside = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("totals", "late"))
+    is_timely = arrived_within(max_lateness)
+
+    def write(draft: Draft, fills: DataFrame) -> None:
+        window = F.window(F.timestamp_seconds("block_timestamp"), f"{length} seconds", f"{slide} seconds")
+        with cached(fills):
+            facts = (
+                fills.where(is_timely)
+                .withColumn("window", window)
+                .select(
+                    "chain_id",
+                    F.unix_seconds("window.start").alias("window_start"),
+                    F.lit(1).alias("fill_count"),
+                    F.ifnull(numeric("input_amount"), F.lit(0)).alias("volume"),
+                    F.ifnull(numeric("fee_amount"), F.lit(0)).alias("fees"),
+                    F.col("fee_bps").alias("top_fee_bps"),
+                )
+            )
             writes = [
-                lambda: draft.upsert("fill_windows", changed, ["chain_id", "window_start"]),
-                lambda: draft.append("late_fills", set_aside),
+                lambda: merge_facts(draft, "fill_windows", _WINDOW_FOLD, facts),
+                lambda: draft.append("late_fills", fills.where(~is_timely)),
             ]
             concurrently(draft.spark, writes)
 
-    return publish_batches(union_all([windows.selectExpr("struct(*) AS totals"), late]), folder, write, "update")
+    return publish_batches(of_kind(streams.vault_events, "FastFilled").select(*_LATE_FILL_COLUMNS), folder, write)
 
 
 def track_expiry_alerts(streams: Ledger, folder: str) -> DataStreamWriter:
     """Keep in ``expiry_alerts`` the intents whose deadline has passed at their destination's tip without a timely fill.
 
     ``state`` is ``filled_late``, else ``settled``, else ``open``. Events may come in any order: a timely fill that
-    arrives late withdraws its alert. ``chain_heads`` is static, so intents that are not overdue never enter the state.
+    arrives late withdraws its alert. Intents that are not due yet are kept, and raise their alert with the first batch
+    under a later tip, or with ``raise_due_alerts``.
     """
-    clocks = streams.chain_heads.select(F.col("chain_id").alias(DESTINATION), "tip_timestamp")
-    overdue = streams.intent_created.join(clocks, DESTINATION).where("deadline < tip_timestamp")
-    terms = overdue.select("intent_id", "chain_id", DESTINATION, numeric("amount").alias("amount"), "deadline")
+    terms = streams.intent_created.select(
+        "intent_id", "chain_id", DESTINATION, numeric("amount").alias("amount"), "deadline"
+    )
     facts = union_all([intents.intent_facts(terms, DESTINATION), intents.outcome_times(streams)])
     verdicts = intents.known_intents(intents.INCREMENTAL_FOLD.of(facts)).selectExpr(
         "intent_id AS id",
@@ -130,6 +155,31 @@ def track_expiry_alerts(streams: Ledger, folder: str) -> DataStreamWriter:
     )
 
     def write(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("expiry_alerts", changed, ["id"], withdrawn="state IS NULL")
+        with cached(changed):
+            at_risk = draft.upsert(_AT_RISK, changed, ["id"], withdrawn="state IS NULL")
+            _publish_alerts(draft, streams.chain_heads, at_risk, changed)
 
     return publish_batches(verdicts, folder, write, "update")
+
+
+def raise_due_alerts(chain_heads: DataFrame, folder: str) -> None:
+    """Add the alerts whose deadlines newer tips have passed, while the stream of ``track_expiry_alerts`` is stopped."""
+    tables = TableSet(chain_heads.sparkSession, folder)
+    if _AT_RISK in tables:
+        with tables.draft() as draft:
+            nothing = draft.read(_AT_RISK).limit(0)
+            _publish_alerts(draft, chain_heads, nothing, nothing)
+
+
+def _publish_alerts(draft: Draft, chain_heads: DataFrame, at_risk: DataFrame, changed: DataFrame) -> None:
+    """Alert the batch's intents that earlier tips had passed, and all whose deadline lies between those and the new."""
+    before = draft.marks("tips")
+    draft.raise_marks("tips", dict(chain_heads.groupBy("chain_id").max("tip_timestamp").dropna().collect()))
+
+    def is_due(tips: dict[int, int]) -> str:
+        return " OR ".join(f"{DESTINATION} = {chain} AND deadline < {tip}" for chain, tip in tips.items()) or "false"
+
+    alerts = at_risk.where(is_due(before))
+    if (now := draft.marks("tips")) != before:
+        alerts = alerts.union(draft.read(_AT_RISK).where(f"({is_due(now)}) AND NOT ({is_due(before)})"))
+    draft.upsert(ALERTS, alerts, ["id"], gone=changed)

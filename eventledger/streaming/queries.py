@@ -4,14 +4,16 @@ Each returns the table that the job has published at the end, in a new folder un
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventledger.index.ingest import backfill
 from eventledger.index.store import EventIndex
+from eventledger.operators.fold import Fold
 from eventledger.operators.joins import union_all
+from eventledger.plans.publish import AS_OF
+from eventledger.plans.queries import VAULT_SUMMARY
 from eventledger.sources.files import work_folder
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import Manifest
@@ -112,6 +114,27 @@ def finalized_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return EventIndex(_replay(ledger, ["raw_logs"], block_periods(ledger.raw_logs), job)).events()
 
 
+def live_logs_to_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vault in the stored views after following raw logs and headers in any order, with the indexed block."""
+    ledger = Ledger.read(spark, data_dir)
+
+    def job(streams: Ledger, folder: str) -> DataStreamWriter:
+        manifest = Manifest.of(ledger)
+        return follow.follow_project(
+            streams.raw_logs, streams.block_headers, lambda: ledger.chain_heads, manifest, folder
+        )
+
+    views = _replay(ledger, ["raw_logs", "block_headers"], scattered_periods(by="*"), job)
+    tally = Fold(keys=("chain_id", "id"), sums=("snapshot_count", "settlement_count", "intent_count"))
+    mentions = [
+        views.read("fee_snapshots").selectExpr("chain_id", "vault AS id", "1 AS snapshot_count"),
+        views.read("settlements").selectExpr("chain_id", "held_for_vault AS id", "1 AS settlement_count"),
+        views.read("intents").selectExpr("chain_id", "fill_vault AS id", "1 AS intent_count"),
+    ]
+    counted = views.read("vaults").join(tally.of(union_all(mentions)), list(tally.keys), "left").fillna(0, tally.sums)
+    return counted.join(views.read(AS_OF), "chain_id").select(*VAULT_SUMMARY, *tally.sums, "as_of", "lag_blocks")
+
+
 def _replay(
     ledger: Ledger, names: Sequence[str], periods: Sequence[Column], job: Callable[[Ledger, str], DataStreamWriter]
 ) -> TableSet:
@@ -122,9 +145,7 @@ def _replay(
     return TableSet(spark, folder)
 
 
-def _replay_as_indexed(ledger: Ledger, names: Sequence[str], job: Callable[..., DataStreamWriter]) -> TableSet:
-    """Replay a job with a watermark in order of arrival. In stored history the lead of the chains' clocks is known."""
-    tables = [ledger[name] for name in names]
-    leads = union_all(table.selectExpr("block_timestamp - unix_seconds(indexed_at) AS lead") for table in tables)
-    clock_lead = leads.selectExpr(f"greatest(max(lead) + 1, {monitors.CLOCK_LEAD})").first()[0]
-    return _replay(ledger, names, arrival_periods(tables), partial(job, clock_lead=clock_lead))
+def _replay_as_indexed(
+    ledger: Ledger, names: Sequence[str], job: Callable[[Ledger, str], DataStreamWriter]
+) -> TableSet:
+    return _replay(ledger, names, arrival_periods([ledger[name] for name in names]), job)

@@ -1,6 +1,5 @@
 """Running a streaming job over stored history, to build its state before it goes live or to try a change."""
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -13,13 +12,19 @@ from eventledger.session import concurrently, settings
 from eventledger.sources import files
 from eventledger.streaming.feeds import read_streams
 
-_BYTES_PER_STATE_PARTITION = 2 * 1024**2
-
 
 class Replay:
-    """Lands stored tables in a folder one period at a time, as a collector would. ``streams`` reads that folder."""
+    """Lands stored tables in a folder one period at a time, as a collector would. ``streams`` reads that folder.
+
+    A stream keeps the ``state_partitions`` that it starts with for good, so choose them for the load that it will
+    meet when live. The default is the number of cores.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame], periods: Sequence[Column], folder: str):
+    def __init__(
+        self, tables: Mapping[
+            str, DataFrame
+        ], periods: Sequence[Column], folder: str, state_partitions: int | None = None
+    ):
         self._spark = next(iter(tables.values())).sparkSession
         self._tables, self._folder, self._period_count = tables, folder, len(periods)
         period = F.coalesce(*[F.when(holds, number) for number, holds in enumerate(periods)])
@@ -31,11 +36,8 @@ class Replay:
         concurrently(self._spark, [partial(stage, name) for name in tables])
         self.streams = read_streams(self._spark, f"{folder}/landing", list(tables))
 
-        # A stream keeps the number of state partitions that it starts with, and each costs files in every batch.
-        wanted = math.ceil(files.folder_bytes(self._spark, folder) / _BYTES_PER_STATE_PARTITION)
-        partitions = min(max(wanted, 2), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
         self._settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.shuffle.partitions": str(state_partitions or self._spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
 
@@ -59,7 +61,9 @@ class Replay:
 
 
 @contextmanager
-def replaying(tables: Mapping[str, DataFrame], periods: Sequence[Column]) -> Iterator[Replay]:
+def replaying(
+    tables: Mapping[str, DataFrame], periods: Sequence[Column], state_partitions: int | None = None
+) -> Iterator[Replay]:
     """A replay whose copy of the tables is removed when the block ends."""
     with files.scratch_folder(next(iter(tables.values())).sparkSession, "replay") as folder:
-        yield Replay(tables, periods, folder)
+        yield Replay(tables, periods, folder, state_partitions)

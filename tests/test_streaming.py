@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventledger.index.store import EventIndex
-from eventledger.session import settings
+from eventledger.session import concurrently, settings
 from eventledger.sources.table_set import TableSet
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
 from eventledger.streaming.feeds import read_streams
 from eventledger.streaming.live_views import INTENT_STREAMS, PROTOCOL_STREAMS, VAULT_STREAMS
-from tests.builders import MANIFEST, Events, Logs, address, moment, policy, write_table
-from tests.support import rows, stopped_after_publishing, stopped_before_publishing
+from eventledger.views.catalog import ENTITY_VIEWS
+from tests.builders import MANIFEST, RECEIVER, Events, Logs, address, hash32, moment, policy, write_table
+from tests.support import assert_same, rows, stopped_after_publishing, stopped_before_publishing
 
 X, Y = address(0xB1), address(0xB2)
 
@@ -24,6 +25,7 @@ class Live:
 
     def __init__(self, spark, folder, job, names):
         self.spark, self.job, self.names = spark, job, names
+        self.heads = Events().head().head(2)
         self.landing, self.out = folder / "landing", str(folder / "out")
 
     def feed(self, events: Events) -> TableSet:
@@ -41,7 +43,7 @@ class Live:
 
     def resume(self) -> TableSet:
         streams = read_streams(self.spark, str(self.landing), self.names)
-        ledger = Events().head().head(2).ledger(self.spark).with_tables(**streams)
+        ledger = self.heads.ledger(self.spark).with_tables(**streams)
         self.query = self.job(ledger, self.out).trigger(availableNow=True).start()
         self.query.awaitTermination()
         return TableSet(self.spark, self.out)
@@ -114,7 +116,7 @@ def test_snapshots_carry_every_digit_are_repriced_and_refuse_older_blocks(spark,
 
 
 def test_matches_span_batches_in_both_directions_and_old_state_is_dropped(spark, tmp_path):
-    live = Live(spark, tmp_path, partial(monitors.match_fills, salts=3), ["intent_created", "vault_events"])
+    live = Live(spark, tmp_path, monitors.match_fills, ["intent_created", "vault_events"])
     live.feed(Events().intent((1000, 0), "a").fill((1000, 1), X, "b").fill((999, 0), X, "b"))
     second = Events().intent((1006, 0), "b").fill((1360, 0), X, "a").fill((1361, 0), X, "a")
     second.fill((1001, 0), X, "a", chain_id=2)
@@ -123,8 +125,21 @@ def test_matches_span_batches_in_both_directions_and_old_state_is_dropped(spark,
     live.feed(second)
     tables = live.feed(Events().intent((90_000, 0), "c").fill((90_000, 1), X, "d"))
     assert rows(tables.read("fill_matches"), "intent_id", "delay_seconds") == [("a", 20), ("a", 3600), ("b", -60)]
-    # Only the last batch is left: one fill, and one intent under each salt.
-    assert live.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1 + 3
+    assert rows(tables.read(monitors.MATCHABLE), "intent_id") == [("c",), ("d",)]
+    with pytest.raises(StreamingQueryException, match="came out of order"):
+        live.feed(Events().fill((1004, 0), X, "a"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "count"),
+    [(monitors.match_fills, "fill_matches", 2), (monitors.track_fill_windows, "fill_windows", 4)],
+)
+def test_a_block_stamped_far_ahead_costs_no_other_chain_its_rows(spark, tmp_path, job, table, count):
+    live = Live(spark, tmp_path, job, ["intent_created", "vault_events"])
+    ahead = {"chain_id": 2, "indexed_at": moment(9000)}
+    live.feed(Events().intent((90_000, 0), "ahead", **ahead).fill((90_000, 1), X, "other", **ahead))
+    live.feed(Events().intent((901, 0), "a").fill((901, 1), X, "a"))
+    assert live.feed(Events().fill((902, 0), X, "a")).read(table).where("chain_id = 1").count() == count
 
 
 def test_late_fills_go_to_the_side_table_and_others_count_once(spark, tmp_path):
@@ -148,6 +163,62 @@ def test_alerts_are_added_updated_and_withdrawn(spark, tmp_path):
     assert rows(live.feed(second).read("expiry_alerts"), "id", "state") == [("b", "filled_late"), ("c", "settled")]
 
 
+def test_an_intent_that_arrives_in_time_raises_its_alert_once_the_tip_passes(spark, tmp_path):
+    live = Live(spark, tmp_path, monitors.track_expiry_alerts, INTENT_STREAMS)
+    live.heads = Events().head(tip=10)
+    waiting = Events().intent((1, 0), "a", deadline=Decimal(100)).intent((1, 1), "b", deadline=Decimal(200))
+    assert rows(live.feed(waiting).read("expiry_alerts")) == []
+    live.heads = Events().head(tip=11)
+    assert rows(live.feed(Events()).read("expiry_alerts"), "id") == [("a",)]
+    monitors.raise_due_alerts(Events().head(tip=21).ledger(spark).chain_heads, live.out)
+    assert rows(TableSet(spark, live.out).read("expiry_alerts"), "id") == [("a",), ("b",)]
+
+
+def test_live_views_equal_the_batch_views_through_late_rows_a_restart_and_replaced_blocks(spark, tmp_path):
+    def job(streams, folder):
+        return follow.follow_project(
+            streams.raw_logs, streams.block_headers, lambda: streams.chain_heads, MANIFEST, folder
+        )
+
+    live, chain, sent = Live(spark, tmp_path, job, ["raw_logs", "block_headers"]), Logs(), []
+
+    def news(without_block: int = 0) -> Events:
+        batch = Events()
+        for name, landed in (("raw_logs", chain.logs), ("block_headers", chain.headers)):
+            batch.tables[name] = [row for row in landed if row not in sent and row["block_number"] != without_block]
+            sent.extend(batch.tables[name])
+        return batch
+
+    def assert_current(tables: TableSet) -> None:
+        ledger = EventIndex(tables).ledger(chain_heads=live.heads.ledger(spark).chain_heads)
+        concurrently(
+            spark, [partial(assert_same, tables.read(name), view(ledger)) for name, view in ENTITY_VIEWS.items()]
+        )
+
+    chain.create((20, 0), X)
+    chain.deposit((21, 0), X)
+    chain.intent((22, 0), hash32("a"))
+    chain.deposit((3000, 0), X, 5)
+    chain.create((6000, 0), Y)
+    chain.emit((6000, 1), X, "FeePolicyConfigured", [(1, 2, 3, 4, 5, 6, 7)])
+    chain.fill((6001, 0), Y, hash32("a"))
+    chain.fill((6002, 0), X, hash32("b"))
+    live.feed(news(without_block=3000))
+    chain.emit((9000, 0), RECEIVER, "LpReimbursed", [hash32("a"), Y, 40])
+    with stopped_after_publishing():
+        live.feed(news())
+    tables = live.resume()
+    assert rows(tables.read("vaults"), "id", "liquid_balance") == [(X, 65), (Y, -40)]
+    assert_current(tables)
+
+    for block in (6000, 9000, 9500):
+        chain.block(block, fork=1)
+    tables = live.feed(news())
+    assert rows(tables.read("vaults"), "id", "current_fee_bps") == [(X, 20)]
+    assert rows(tables.read("as_of"), "chain_id", "as_of", "lag_blocks") == [(1, 9500, 10**6 - 9500)]
+    assert_current(tables)
+
+
 def test_a_filled_intent_makes_room_on_the_work_list(spark, tmp_path):
     live = Live(spark, tmp_path, partial(agent.poll, queue_length=2), PROTOCOL_STREAMS)
     shown = ("queue_rank", "id", "vault", "liquid_balance", "pending_settlement_value")
