@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from eventledger.functions.amounts import negated, numeric, or_zero
 from eventledger.functions.calendar import utc_day
 from eventledger.functions.events import is_event, json_params, position
-from eventledger.operators.joins import union_all
+from eventledger.operators.joins import lookup_join, union_all
 from eventledger.operators.running import running
 from eventledger.sources.ledger import Ledger, literal_table
 from eventledger.views import protocol
+from eventledger.views.fills import INTENT_KEY
+from eventledger.views.settlements import settlement_events
 
 # Which event sets which setting: the parameter that holds the value, and the one that says whom it is about.
 SETTING_SOURCES = (
@@ -56,15 +58,50 @@ def router_in_flight(ledger: Ledger) -> DataFrame:
     return capped.selectExpr(*place, "delta", "in_flight", "cap", "cap - in_flight AS headroom")
 
 
-def contract_settings_history(ledger: Ledger) -> DataFrame:
-    """Every version of each owner, switch, limit, destination and reporter, with the blocks between which it held."""
+def in_flight_backlog(ledger: Ledger) -> DataFrame:
+    """Per source chain and intent id, the router's releases against the intent and its settlement on the destination.
+
+    ``due`` marks a settled intent that awaits its release; ``unknown_intent``, ``released_unsettled`` and
+    ``amount_differs`` mark wrong releases. The others are ``in_flight`` or ``closed``.
+    """
+    releases = (
+        ledger.control_events.where((F.col("contract_alias") == "intent_router") & is_event("InFlightReleased"))
+        .withColumn("params", json_params())
+        .groupBy(F.col("params.intentId").alias("intent_id"), "chain_id")
+        .agg(F.count("*").alias("release_count"), F.sum(numeric("params.amount")).alias("released"))
+        .where("intent_id IS NOT NULL")
+    )
+    settled = (
+        settlement_events(ledger.receiver_events)
+        .groupBy("intent_id", F.col("chain_id").alias("destination_chain_id"))
+        .agg(F.min("block_timestamp").alias("settled_at_timestamp"))
+    )
+    created = ledger.intent_created.select(*INTENT_KEY, "destination_chain_id", numeric("amount").alias("amount"))
+    known = lookup_join(created, settled, ["intent_id", "destination_chain_id"], "left")
+    both = known.withColumn("is_known", F.lit(True)).join(releases, list(INTENT_KEY), "full")
+    return both.selectExpr(
+        "chain_id",
+        "intent_id",
+        "amount",
+        "coalesce(release_count, 0) AS release_count",
+        "coalesce(released, 0) AS released",
+        "settled_at_timestamp",
+        """CASE WHEN is_known IS NULL THEN 'unknown_intent'
+                WHEN release_count IS NULL THEN if(settled_at_timestamp IS NULL, 'in_flight', 'due')
+                WHEN settled_at_timestamp IS NULL THEN 'released_unsettled'
+                WHEN amount = coalesce(released, 0) THEN 'closed' ELSE 'amount_differs' END AS status""",
+    )
+
+
+def setting_changes(ledger: Ledger) -> DataFrame:
+    """Each ``setting`` that a control event sets, with its ``subject``, ``setting_value`` and ``position``."""
     names = ("event_name", "setting", "value_param", "subject_param")
     sources = literal_table(
         ledger.control_events.sparkSession,
         [dict(zip(names, source)) for source in SETTING_SOURCES],
         ", ".join(f"{name} string" for name in names),
     )
-    changes = (
+    return (
         ledger.control_events.where(is_event(*sorted({source[0] for source in SETTING_SOURCES})))
         .withColumns({"params": json_params(), "position": position()})
         .join(F.broadcast(sources), "event_name")
@@ -75,7 +112,11 @@ def contract_settings_history(ledger: Ledger) -> DataFrame:
         )
         .dropna(subset=["setting_value", "subject"])
     )
-    key = ("chain_id", "address", "setting", "subject")
+
+
+def contract_settings_history(ledger: Ledger) -> DataFrame:
+    """Every version of each owner, switch, limit, destination and reporter, with the blocks between which it held."""
+    changes, key = setting_changes(ledger), ("chain_id", "address", "setting", "subject")
     return running(changes, key, sums={"version": "1"}, following={"to_block": "block_number"}).selectExpr(
         *key,
         "version",

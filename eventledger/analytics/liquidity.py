@@ -45,21 +45,27 @@ def open_exposure_aging(ledger: Ledger) -> DataFrame:
     )
 
 
-def lp_positions(ledger: Ledger) -> DataFrame:
-    """Each provider's deposits, withdrawals and shares in each vault, and their part of its positive shares.
+def share_changes(vault_events: DataFrame) -> DataFrame:
+    """Deposits and withdrawals with their ``holder`` and signed ``share_change``.
 
     A deposit belongs to whoever got the shares and a withdrawal to whoever gave them up, not to the caller.
     """
-    is_deposit, amounts, shares = is_event("Deposit"), flow_amounts(), numeric("shares")
+    is_deposit, shares = is_event("Deposit"), numeric("shares")
+    holder = F.when(is_deposit, F.col("receiver")).otherwise(F.col("share_owner"))
+    changes = {"holder": holder, "share_change": F.when(is_deposit, shares).otherwise(negated(shares))}
+    return of_kind(vault_events, "Deposit", "Withdraw").withColumns(changes).where("holder IS NOT NULL")
+
+
+def lp_positions(ledger: Ledger) -> DataFrame:
+    """Each provider's deposits, withdrawals and shares in each vault, and their part of its positive shares."""
+    amounts = flow_amounts()
     positions = (
-        of_kind(ledger.vault_events, "Deposit", "Withdraw")
-        .withColumn("holder", F.when(is_deposit, F.col("receiver")).otherwise(F.col("share_owner")))
-        .where("holder IS NOT NULL")
+        share_changes(ledger.vault_events)
         .groupBy(*VAULT_KEY, "holder")
         .agg(
             total(amounts["total_deposited"]).alias("deposited"),
             total(amounts["total_withdrawn"]).alias("withdrawn"),
-            total(F.when(is_deposit, shares).otherwise(negated(shares))).alias("shares"),
+            total("share_change").alias("shares"),
         )
     )
     return with_share(positions, VAULT_KEY, "greatest(shares, 0)", "ownership").fillna({"ownership": 0.0})

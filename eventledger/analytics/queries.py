@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventledger.analytics import (
     control,
+    earnings,
     estimates,
     liquidity,
     networks,
@@ -32,6 +33,11 @@ def fill_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault_history.fill_fee_audit(Ledger.read(spark, data_dir))
 
 
+def fill_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fills that exceeded the vault's fill cap, exposure cap or reserve floor then in force."""
+    return vault_history.fill_cap_audit(Ledger.read(spark, data_dir))
+
+
 def vault_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vault's closing balances and utilisation on every day, quiet days included."""
     return vault_history.vault_daily_balances(Ledger.read(spark, data_dir))
@@ -57,6 +63,11 @@ def lp_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidity.lp_positions(Ledger.read(spark, data_dir))
 
 
+def lp_fee_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each liquidity provider earned, with every fee divided among those who then held the vault's shares."""
+    return earnings.lp_fee_earnings(Ledger.read(spark, data_dir))
+
+
 def vault_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vaults ranked each week by the volume they filled."""
     return liquidity.vault_market_share(Ledger.read(spark, data_dir))
@@ -112,6 +123,11 @@ def router_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.router_in_flight(Ledger.read(spark, data_dir))
 
 
+def in_flight_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which intents are due for release from the router's in-flight value, and which were released wrongly."""
+    return control.in_flight_backlog(Ledger.read(spark, data_dir))
+
+
 def contract_settings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and current value of every setting of the fixed contracts."""
     return control.contract_settings_history(Ledger.read(spark, data_dir))

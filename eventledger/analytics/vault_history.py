@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventledger.functions import fees
-from eventledger.functions.amounts import or_zero, total
+from eventledger.functions.amounts import bps_of, or_zero, total
 from eventledger.functions.calendar import utc_day
 from eventledger.functions.columns import fraction
 from eventledger.functions.events import is_event, text_bool
@@ -69,6 +69,24 @@ def fill_fee_audit(ledger: Ledger) -> DataFrame:
     )
 
 
+def fill_cap_audit(ledger: Ledger) -> DataFrame:
+    """A row per fill and limit then in force that it broke: the ``fill_cap``, ``exposure_cap`` or ``reserve_floor``.
+
+    Limits are shares of the vault's capital just before the fill. Meeting one exactly breaks nothing.
+    """
+    states = _movements_under(ledger, ("FillLimitsConfigured", "ReserveFloorConfigured"), CAP_COLUMNS)
+    # A fill only turns liquid balance into exposure, so the capital after it is the capital before it.
+    fills = states.where(is_event("FastFilled") & F.isnotnull("exposure_change"))
+    fills = fills.withColumn("capital", F.expr("greatest(liquid_balance + outstanding_exposure, 0)"))
+    rules = """stack(3, 'fill_cap', max_fill_bps, exposure_change,
+                        'exposure_cap', max_exposure_bps, outstanding_exposure,
+                        'reserve_floor', reserve_floor_bps, liquid_balance) AS (rule, limit_bps, tested_amount)"""
+    tested = F.col("tested_amount")
+    is_below, is_above = tested < bps_of("capital", "limit_bps", round_up=True), tested > bps_of("capital", "limit_bps")
+    broken = fills.selectExpr("*", rules).where(F.when(F.col("rule") == "reserve_floor", is_below).otherwise(is_above))
+    return broken.select(*_PLACE, "rule", "vault", "intent_id", "capital", "limit_bps", "tested_amount")
+
+
 def vault_daily_balances(ledger: Ledger) -> DataFrame:
     """Each created vault's closing balances on every day from its first movement to its chain's last.
 
@@ -162,8 +180,12 @@ def _timeline(ledger: Ledger, kinds: tuple[str, ...]) -> DataFrame:
 
 
 def _movements_under_their_policy(ledger: Ledger) -> DataFrame:
-    """Movements of created vaults with the balances after them and the policy then in force."""
-    timeline = _timeline(ledger, (*MOVEMENT_EVENTS, "FeePolicyConfigured")).withColumns(snapshots.balance_changes())
-    in_force = {name: name for name in (*fees.POLICY_COLUMNS, "is_created")}
+    return _movements_under(ledger, ("FeePolicyConfigured",), fees.POLICY_COLUMNS)
+
+
+def _movements_under(ledger: Ledger, setting_events: tuple[str, ...], settings: tuple[str, ...]) -> DataFrame:
+    """Movements of created vaults with the balances after them and the ``settings`` then in force."""
+    timeline = _timeline(ledger, (*MOVEMENT_EVENTS, *setting_events)).withColumns(snapshots.balance_changes())
+    in_force = {name: name for name in (*settings, "is_created")}
     states = running(timeline, VAULT_KEY, sums=BALANCE_SUMS, latest=in_force)
     return states.where(F.col("is_created") & is_event(*MOVEMENT_EVENTS))

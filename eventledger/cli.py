@@ -18,14 +18,17 @@ from eventledger.models import queries as model_queries
 from eventledger.plans import queries as plan_queries
 from eventledger.plans.publish import publish_entity_views, row_counts
 from eventledger.quality import queries as quality_queries
+from eventledger.quality import user_checks
 from eventledger.quality.invariants import invariant_checks
 from eventledger.quality.parity import parity_diff
+from eventledger.serving import catalog, sql_access
 from eventledger.serving import queries as serving_queries
-from eventledger.serving import sql_access
 from eventledger.serving.export import export_exact_json
+from eventledger.serving.index_reader import IndexReader
 from eventledger.session import build_session
+from eventledger.sources.files import work_folder
 from eventledger.sources.ledger import Ledger, read_table
-from eventledger.sources.manifest import Manifest
+from eventledger.sources.manifest import Manifest, read_bindings
 from eventledger.sources.manifest_files import read_manifest
 from eventledger.streaming import agent, follow, live_views, monitors, snapshots
 from eventledger.streaming import queries as streaming_queries
@@ -78,11 +81,19 @@ _OPTIONS = {
     "--max-windows": {"type": int, "help": "windows per chain between two cursors"},
     "--depth": {"type": int, "help": "look only this many blocks below each chain's finalized block"},
     "--views": {"metavar": "FOLDER", "help": "folder with your own views as .sql files"},
+    "--checks": {"metavar": "FOLDER", "help": "run your own checks, the .sql files there, instead of the invariants"},
+    "--report": {"metavar": "FOLDER", "help": "keep the rows that violate your checks there"},
+    "--descriptions": {"metavar": "TOML", "help": "file with your own descriptions of tables, views and columns"},
+    "--count": {"type": int, "default": 10, "help": "rows per chain"},
     "--expected": {"required": True, "help": "Parquet table with the same entity from another source"},
     "--key": {"nargs": "+", "required": True, "help": "the columns that identify a row"},
     "view": {"choices": list(ENTITY_VIEWS)},
     "job": {"choices": list(_LIVE_JOBS)},
     "statement": {"help": "a query in Spark SQL"},
+    "table": {"help": "an event table, such as liquidity_vault__fast_filled"},
+    "chain_id": {"type": int},
+    "entity_id": {"help": "block number and log index, such as 000000001234-000005"},
+    "holder": {"help": "an address"},
     "name": {"help": "a name that the list command shows"},
 }
 
@@ -115,19 +126,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
     indexing, reading = ("--data", "--index", "--manifest"), ("--data", "--from-index", "--chain")
+    stored, querying = ("--data", "--index", "--save"), (*reading, "--manifest", "--views", "--descriptions")
     for name, run, options in (
         ("intake", _intake, ("--data", "--manifest", "--landing", "--out")),
         ("backfill", _backfill, indexing),
         ("catch-up", _catch_up, (*indexing, "--window", "--max-windows")),
         ("follow", _follow, (*indexing, "--landing", "--finality-only", "--every", "--max-files")),
+        ("live", _live, (*indexing, "--landing", "--every", "--max-files")),
         ("add-contracts", _add_contracts, (*indexing, "--save")),
         ("repair", _repair, ("--data", "--index", "--depth", "--save")),
         ("compact", _compact, ("--index",)),
         ("tables", _tables, ("--index",)),
+        ("status", _status, stored),
+        ("recent", _recent, ("table", *stored, "--count")),
+        ("event", _event, ("chain_id", "entity_id", *stored)),
+        ("balances", _balances, ("chain_id", "holder", *stored)),
+        ("catalog", _catalog, (*querying, "--out", "--save")),
         ("publish", _publish, (*reading, "--out", "--save")),
         ("export", _export, ("view", *reading, "--out")),
-        ("sql", _sql, ("statement", *reading, "--manifest", "--views", "--save")),
-        ("check", _check, reading),
+        ("sql", _sql, ("statement", *querying, "--save")),
+        ("check", _check, (*querying, "--checks", "--report")),
         ("diff", _diff, ("view", *reading, "--expected", "--key", "--save")),
         ("track", _track, ("job", "--data", "--landing", "--out", "--every", "--max-files")),
         ("query", _query, ("name", "--data", "--save")),
@@ -141,7 +159,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _intake(spark: SparkSession, given: Arguments) -> None:
     """Take a node's JSON lines into a table of the fixed contracts' logs."""
-    intake.intake_json_logs(spark, given.landing, _manifest(spark, given), given.out)
+    if given.manifest:
+        bindings = read_manifest(given.manifest).bindings
+    else:
+        bindings = read_bindings(read_table(spark, given.data, "contract_bindings"))
+    intake.intake_json_logs(spark, given.landing, bindings, given.out)
 
 
 def _backfill(spark: SparkSession, given: Arguments) -> None:
@@ -168,6 +190,13 @@ def _follow(spark: SparkSession, given: Arguments) -> None:
         _run(follow.follow_logs(logs, headers, _manifest(spark, given), given.index), given)
 
 
+def _live(spark: SparkSession, given: Arguments) -> None:
+    """Keep the index and all ten views current from <landing>/raw_logs and <landing>/block_headers."""
+    logs, headers = read_streams(spark, given.landing, ["raw_logs", "block_headers"], given.max_files).values()
+    heads = partial(read_table, spark, given.data, "chain_heads")
+    _run(follow.follow_project(logs, headers, heads, _manifest(spark, given), given.index), given)
+
+
 def _add_contracts(spark: SparkSession, given: Arguments) -> None:
     """Backfill the manifest's bindings that the index lacks."""
     before = EventIndex.open(spark, given.index)
@@ -196,6 +225,33 @@ def _tables(spark: SparkSession, given: Arguments) -> None:
             print(f"    {field.name:24}{field.dataType.simpleString():16}{field.metadata.get('comment', '')}")
 
 
+def _status(spark: SparkSession, given: Arguments) -> None:
+    """Show how far each chain of an index is indexed, and its lag behind the tip."""
+    _deliver(_reader(spark, given, given.index).status().orderBy("chain_id"), given)
+
+
+def _recent(spark: SparkSession, given: Arguments) -> None:
+    """Show the newest rows of one table of an index."""
+    _deliver(_reader(spark, given, given.index).recent(given.table, given.count).orderBy("chain_id", "recency"), given)
+
+
+def _event(spark: SparkSession, given: Arguments) -> None:
+    """Show one event of an index."""
+    _deliver(_reader(spark, given, given.index).events([(given.chain_id, given.entity_id)]), given)
+
+
+def _balances(spark: SparkSession, given: Arguments) -> None:
+    """Show one address's token balances in an index."""
+    _deliver(_reader(spark, given, given.index).balances(given.chain_id, given.holder), given)
+
+
+def _catalog(spark: SparkSession, given: Arguments) -> None:
+    """Publish the catalogue of all tables and views, with their sizes, caveats and descriptions."""
+    manifest, views = _open_sql(spark, given)
+    described = catalog.read_descriptions(spark, given.descriptions)
+    _deliver(catalog.publish_catalog(spark, manifest, views, described, given.out), given)
+
+
 def _publish(spark: SparkSession, given: Arguments) -> None:
     """Publish the ten entity views as of each chain's finalized block."""
     _deliver(row_counts(publish_entity_views(_ledger(spark, given), given.out)).orderBy("chain_id", "view_name"), given)
@@ -208,15 +264,19 @@ def _export(spark: SparkSession, given: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, given: Arguments) -> None:
-    """Answer a read-only statement over the event tables and views, as of each chain's tip."""
-    manifest = EventIndex.open(spark, given.from_index).manifest if given.from_index else _manifest(spark, given)
-    answer = sql_access.answer(_ledger(spark, given), manifest, given.statement, user_views=given.views)
-    _deliver(answer.rows, given)
-    answer.provenance.show(truncate=False)
+    """Answer a read-only statement over the event tables and views, and say as of which blocks."""
+    _open_sql(spark, given)
+    _deliver(sql_access.read_only_query(spark, given.statement), given)
+    spark.table("provenance").show(truncate=False)
 
 
 def _check(spark: SparkSession, given: Arguments) -> int:
-    """Check the invariants. The exit status is 1 if any is violated."""
+    """Check the invariants, or run your own SQL checks. The exit status is 1 unless all pass."""
+    if given.checks:
+        _open_sql(spark, given)
+        outcomes = user_checks.run_checks(spark, given.checks, given.report or work_folder(spark, "checks"))
+        outcomes.orderBy("check_name").show(outcomes.count(), truncate=100)
+        return 0 if user_checks.all_passed(outcomes) else 1
     failed = invariant_checks(_ledger(spark, given)).where("NOT passed").collect()
     for chain_id, rule, violations, _ in sorted(failed):
         print(f"chain {chain_id}: {rule}: {violations}")
@@ -234,6 +294,8 @@ def _track(spark: SparkSession, given: Arguments) -> None:
     job, names = _LIVE_JOBS[given.job]
     streams = read_streams(spark, given.landing, names, given.max_files)
     _run(job(Ledger.read(spark, given.data).with_tables(**streams), given.out), given)
+    if job is monitors.track_expiry_alerts:
+        monitors.raise_due_alerts(read_table(spark, given.data, "chain_heads"), given.out)
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:
@@ -256,6 +318,23 @@ def _ledger(spark: SparkSession, given: Arguments) -> Ledger:
     return ledger if given.chain is None else ledger.on_chain(given.chain)
 
 
+def _reader(spark: SparkSession, given: Arguments, folder: str) -> IndexReader:
+    return IndexReader(EventIndex.open(spark, folder), read_table(spark, given.data, "chain_heads"))
+
+
+def _open_sql(spark: SparkSession, given: Arguments) -> tuple[Manifest, list[str]]:
+    """Make the described tables and views visible to SQL, and return the manifest and the names of the views."""
+    if given.from_index:
+        reader = _reader(spark, given, given.from_index)
+        manifest, named = reader.index.manifest, reader.relations(given.chain)
+    else:
+        manifest = _manifest(spark, given)
+        named = sql_access.relations(_ledger(spark, given).as_of("tip"), manifest)
+    views = [*ENTITY_VIEWS, *sql_access.register(spark, named, given.views)]
+    catalog.show_descriptions(spark, manifest, views, catalog.read_descriptions(spark, given.descriptions))
+    return manifest, views
+
+
 def _run(job: DataStreamWriter, given: Arguments) -> None:
     trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
     job.trigger(**trigger).start().awaitTermination()

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.amounts import numeric
+from eventledger.functions.calendar import HOUR
 from eventledger.functions.columns import labels_where
 from eventledger.functions.events import is_event
 from eventledger.index.routing import LOG_KEY, first_topic
 from eventledger.operators.joins import lookup_join, union_all
+from eventledger.operators.ranking import exact_percentiles
 from eventledger.sources.ledger import Ledger
+from eventledger.sources.schemas import EVENT_SCHEMAS
 from eventledger.views.fills import INTENT_KEY, SWAP_EVENTS
 from eventledger.views.settlements import OUTCOMES, PROOF_EVENT
 from eventledger.views.vaults import of_kind
@@ -65,6 +68,23 @@ def overflow_audit(ledger: Ledger) -> DataFrame:
     return union_all(map(audit, WIDE_COLUMNS))
 
 
+def indexing_delay(ledger: Ledger) -> DataFrame:
+    """Per chain and event table, exact percentiles of the whole seconds from block time to indexing, rounded up.
+
+    ``over_1h`` and ``over_6h`` count the rows that a stream with such a lateness limit would set aside.
+    """
+    delay = "unix_seconds(indexed_at + INTERVAL 999999 MICROSECONDS) - block_timestamp AS delay"
+    delays = union_all(
+        ledger[name].selectExpr("chain_id", f"'{name}' AS source_table", delay) for name in EVENT_SCHEMAS
+    )
+    late = [F.expr(f"sum(if(delay > {hours * HOUR}, row_count, 0)) AS over_{hours}h") for hours in (1, 6)]
+    summary = exact_percentiles(delays, ["chain_id", "source_table"], "delay", (50, 90, 99, 99.9, 100), late)
+    percentiles = [f"{name} AS delay_{name}" for name in ("p50", "p90", "p99", "p999")]
+    return summary.selectExpr(
+        "chain_id", "source_table", "row_count", *percentiles, "p100 AS delay_max", "over_1h", "over_6h"
+    )
+
+
 def topic_coverage(ledger: Ledger) -> DataFrame:
     """Every first topic among a chain's distinct logs, and whether an ABI declares it. Reveals outdated ABIs."""
     topic = F.ifnull(first_topic(), F.lit("none")).alias("topic0")

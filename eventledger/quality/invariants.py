@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.amounts import total
 from eventledger.functions.events import LOGS_PER_BLOCK
 from eventledger.operators.fold import Fold
 from eventledger.operators.joins import union_all
 from eventledger.sources.ledger import Ledger
-from eventledger.views import snapshots
-from eventledger.views.fills import INTENT_KEY
-from eventledger.views.protocol import protocol_state
-from eventledger.views.vaults import VAULT_KEY, of_kind, vault_flows
+from eventledger.sources.schemas import EVENT_SCHEMAS
+from eventledger.views.snapshots import BALANCE_SUMS, balance_changes
+from eventledger.views.vaults import FLOW_FOLD, VAULT_KEY, flow_amounts, net_balances
 
 RULES = {
     "repeated_position": "No two events of a chain share a position.",
@@ -25,60 +23,50 @@ RULES = {
     "fee_total": "The vaults' fees add up to the protocol's.",
 }
 
-# Each rule about a total: the column of vault_flows, and the column of protocol_state that its sum must equal.
-_TOTALS = {
-    "exposure_total": ("outstanding_exposure", "pending_settlement_value"),
-    "fill_total": ("fill_count", "intents_filled"),
-    "fee_total": ("total_fees_earned", "total_fees_earned"),
-}
+# Each rule about a total, and the column whose sum over the created vaults must equal that over all emitters.
+_TOTALS = {"exposure_total": "outstanding_exposure", "fill_total": "fill_count", "fee_total": "total_fees_earned"}
+_VAULT_FOLD = Fold(keys=VAULT_KEY, sums=(*FLOW_FOLD.sums, *BALANCE_SUMS.values(), "creations"))
 
 
 def invariant_checks(ledger: Ledger) -> DataFrame:
     """The number of violations of each of ``RULES`` on each chain with a head. A broken rule stops no other."""
-    counts = union_all(check(ledger) for check in (_position_rules, _creation_rule, _fill_rule, _balance_rules))
+    counts = union_all([_uniqueness_rules(ledger), _vault_rules(ledger)])
     per_chain = counts.groupBy("chain_id").agg(*[F.expr(f"sum({rule}) AS {rule}") for rule in RULES])
     every_chain = ledger.chain_heads.select("chain_id").join(per_chain, "chain_id", "left").fillna(0)
     violations = every_chain.unpivot("chain_id", list(RULES), "rule", "violations")
     return violations.withColumn("passed", F.col("violations") == 0)
 
 
-def _position_rules(ledger: Ledger) -> DataFrame:
-    uses = ledger.activity().groupBy("chain_id", "block_number", "log_index").count()
+def _uniqueness_rules(ledger: Ledger) -> DataFrame:
+    """One aggregate counts the uses of every position and, beside them, the fills of every intent."""
+
+    def claims(name: str) -> DataFrame:
+        filled = "if(event_name = 'FastFilled', intent_id, NULL)" if name == "vault_events" else "string(NULL)"
+        both = f"stack(2, true, block_number, log_index, NULL, false, NULL, NULL, {filled})"
+        return ledger[name].selectExpr("chain_id", f"{both} AS (is_position, block_number, log_index, filled)")
+
+    claimed = union_all(map(claims, EVENT_SCHEMAS)).where("is_position OR filled IS NOT NULL")
+    uses = claimed.groupBy(claimed.columns).count()
     return uses.selectExpr(
         "chain_id",
-        "int(count > 1) AS repeated_position",
+        "int(is_position AND count > 1) AS repeated_position",
         f"if(log_index < 0 OR log_index >= {LOGS_PER_BLOCK}, count, 0) AS log_index_range",
+        "int(NOT is_position AND count > 1) AS double_fill",
     )
 
 
-def _creation_rule(ledger: Ledger) -> DataFrame:
-    active = ledger.vault_events.selectExpr("chain_id", "address AS vault").distinct()
-    uncreated = active.join(ledger.vault_created, list(VAULT_KEY), "left_anti")
-    return uncreated.selectExpr("chain_id", "1 AS uncreated_vault")
-
-
-def _fill_rule(ledger: Ledger) -> DataFrame:
-    fills = of_kind(ledger.vault_events, "FastFilled").where("intent_id IS NOT NULL").groupBy(*INTENT_KEY).count()
-    return fills.selectExpr("chain_id", "int(count > 1) AS double_fill")
-
-
-def _balance_rules(ledger: Ledger) -> DataFrame:
-    """Compares three independent derivations: the fold per vault, the running series and the fold per chain."""
-    series = snapshots.running_balances(snapshots.movements(ledger.vault_events))
-    closing = Fold(keys=VAULT_KEY, latest=("last_liquid", "last_exposure")).of(
-        series.withColumnsRenamed({"liquid_balance": "last_liquid", "outstanding_exposure": "last_exposure"})
-    )
-    mismatch = "liquid_balance <> coalesce(last_liquid, 0) OR outstanding_exposure <> coalesce(last_exposure, 0)"
-    by_vaults = (
-        vault_flows(ledger)
-        .join(closing, list(VAULT_KEY), "left")
-        .groupBy("chain_id")
-        .agg(
-            F.expr("count_if(liquid_balance < 0 OR outstanding_exposure < 0) AS negative_balance"),
-            F.expr(f"count_if({mismatch}) AS snapshot_mismatch"),
-            *[total(summed).alias(rule) for rule, (summed, _) in _TOTALS.items()],
-        )
+def _vault_rules(ledger: Ledger) -> DataFrame:
+    """One fold per address gives the totals behind the vault and protocol views, and the last snapshot."""
+    events = ledger.vault_events.withColumns({"vault": F.col("address"), **flow_amounts(), **balance_changes()})
+    created = ledger.vault_created.where("vault IS NOT NULL").selectExpr(*VAULT_KEY, "1 AS creations")
+    addresses = _VAULT_FOLD.of(union_all([events, created])).withColumns(net_balances())
+    mismatch = " OR ".join(f"{balance} <> coalesce({change}, 0)" for balance, change in BALANCE_SUMS.items())
+    return addresses.groupBy("chain_id").agg(
+        F.expr("count_if(creations IS NULL) AS uncreated_vault"),
+        F.expr("sum(creations) FILTER (WHERE liquid_balance < 0 OR outstanding_exposure < 0) AS negative_balance"),
+        F.expr(f"sum(creations) FILTER (WHERE {mismatch}) AS snapshot_mismatch"),
+        *[
+            F.expr(f"int(coalesce(sum({column} * creations), 0) <> coalesce(sum({column}), 0)) AS {rule}")
+            for rule, column in _TOTALS.items()
+        ],
     )
-    differences = [f"int(coalesce({rule}, 0) <> {expected}) AS {rule}" for rule, (_, expected) in _TOTALS.items()]
-    compared = protocol_state(ledger).join(by_vaults, "chain_id", "left")
-    return compared.selectExpr("chain_id", "negative_balance", "snapshot_mismatch", *differences)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventledger.quality import audits, invariants
+from eventledger.quality import admission, audits, invariants
 from eventledger.sources.ledger import Ledger
 
 
@@ -29,3 +29,13 @@ def fill_terms_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose counterpart is not in the index."""
     return audits.orphan_activity(Ledger.read(spark, data_dir))
+
+
+def intent_admission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intents that the router should have refused under the settings then in force."""
+    return admission.intent_admission_audit(Ledger.read(spark, data_dir))
+
+
+def indexing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of the delay from block time to indexing, per chain and event table."""
+    return audits.indexing_delay(Ledger.read(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventledger.functions.events import parse_entity_id, table_name
 from eventledger.operators.joins import key_filter, lookup_join, union_all
+from eventledger.sources.block_ranges import BlockRanges
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.schemas import ENVELOPE, EVENT_SCHEMAS
 from eventledger.views import tokens
@@ -17,7 +18,10 @@ _POSITION = ("chain_id", "block_number", "log_index")
 def vault_state(ledger: Ledger) -> DataFrame:
     """Per request for a vault's address: whether it was ``found``, and its current state."""
     asked = requests(ledger, "vault", "id")
-    answered = lookup_join(asked.distinct(), _found(vaults(ledger)), ["chain_id", "id"], "left")
+    of_asked = key_filter(asked.selectExpr("chain_id", "id AS vault").dropna())
+    events = of_asked(ledger.vault_events.withColumn("vault", F.col("address")))
+    states = vaults(Ledger.of(vault_created=of_asked(ledger.vault_created), vault_events=events))
+    answered = lookup_join(asked.distinct(), _found(states), ["chain_id", "id"], "left")
     return answered.selectExpr(
         "request_id",
         "found IS TRUE AS found",
@@ -35,7 +39,7 @@ def vault_state(ledger: Ledger) -> DataFrame:
 def fill_for_intent(ledger: Ledger) -> DataFrame:
     """Per request for an intent's id: whether it has a fill on that chain, and the earliest one."""
     asked = requests(ledger, "fill", "intent_id")
-    events = key_filter(asked.select(*INTENT_KEY))(ledger.vault_events)
+    events = key_filter(asked.select(*INTENT_KEY).dropna())(ledger.vault_events)
     answered = lookup_join(asked.distinct(), _found(first_fills(events)), INTENT_KEY, "left")
     return answered.selectExpr("request_id", "found IS TRUE AS found", "id", "vault", "fee_bps", "delivered_via")
 
@@ -43,7 +47,8 @@ def fill_for_intent(ledger: Ledger) -> DataFrame:
 def entity_by_id(ledger: Ledger) -> DataFrame:
     """Per request for an entity id: ``bad_request``, ``not_found``, or ``found`` with the event at that position."""
     asked = requests(ledger, "entity", "id").withColumns(parse_entity_id("id"))
-    hits = ledger.restrict(key_filter(asked.select(*_POSITION)))
+    positions = asked.select(*_POSITION).dropna()
+    hits = ledger.restrict(BlockRanges.around(positions).select).restrict(key_filter(positions))
     described = union_all(_with_params_json(hits.labelled(name)) for name in EVENT_SCHEMAS)
     event = F.struct(table_name().alias("table_name"), "tx_hash", "address", "block_timestamp", "params_json")
     answers = described.groupBy(*_POSITION).agg(F.min(event).alias("event"))
@@ -58,7 +63,7 @@ def entity_by_id(ledger: Ledger) -> DataFrame:
 def balance_lookup(ledger: Ledger) -> DataFrame:
     """Per request for an address: its balance of every token that it has sent or received on that chain."""
     asked, holder_key = requests(ledger, "balance", "holder"), ["chain_id", "holder"]
-    their_transfers = key_filter(asked.select(holder_key))(tokens.facts(ledger.token_transfers))
+    their_transfers = key_filter(asked.select(holder_key).dropna())(tokens.facts(ledger.token_transfers))
     answered = lookup_join(asked.distinct(), tokens.present_balances(tokens.FOLD.of(their_transfers)), holder_key)
     return answered.select("request_id", "token", "holder", "balance")
 

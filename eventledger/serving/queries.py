@@ -5,13 +5,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventledger.functions.amounts import numeric
+from eventledger.index.ingest import backfill
+from eventledger.index.store import EventIndex
 from eventledger.serving import export, listings, lookups, sql_access
+from eventledger.serving.index_reader import IndexReader
 from eventledger.sources.files import work_folder
 from eventledger.sources.ledger import Ledger
 from eventledger.sources.manifest import Manifest
 from eventledger.views.fills import fills
 
 EXAMPLE_VIEWS = f"file:{Path(__file__).resolve().with_name('example_views')}"
+FAST_FILLED = "liquidity_vault__fast_filled"
 
 DELIVERY_MIX = """
     SELECT chain_id, delivered_via, count(*) AS fill_count, count(DISTINCT vault) AS vaults,
@@ -63,15 +68,35 @@ def top_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_views(spark: SparkSession, data_dir: str, user_views: str = EXAMPLE_VIEWS) -> DataFrame:
     """Make all tables and views queryable by name, and return the last of the user's own views."""
     ledger = Ledger.read(spark, data_dir)
-    sql_access.register_views(ledger, Manifest.of(ledger))
-    return spark.table(sql_access.register_user_views(spark, user_views)[-1])
+    return spark.table(sql_access.register_views(ledger, Manifest.of(ledger), user_views)[-1])
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = DELIVERY_MIX) -> DataFrame:
-    """Answer a read-only statement as of each chain's tip. Rows that name a chain get its as-of block."""
+    """Answer a read-only statement as of each chain's tip. Every row carries the as-of blocks in ``_provenance``."""
     ledger = Ledger.read(spark, data_dir)
-    rows, provenance = sql_access.answer(ledger, Manifest.of(ledger), statement)
-    return rows.join(provenance, "chain_id", "left") if "chain_id" in rows.columns else rows
+    return sql_access.answer(ledger, Manifest.of(ledger), statement).stamped()
+
+
+def read_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build an index, then read from it alone each chain's status and newest fills, with their vaults' fill counts."""
+    ledger, folder = Ledger.read(spark, data_dir), work_folder(spark, "index")
+    backfill(ledger.raw_logs, ledger.block_headers, Manifest.of(ledger), folder)
+
+    reader = IndexReader(EventIndex.open(spark, folder), ledger.chain_heads)
+    newest = reader.recent(FAST_FILLED, 10).select("chain_id", "recency", "entity_id")
+    fetched = reader.events(newest.select("chain_id", "entity_id").collect())
+    counts = reader.sql(f"SELECT chain_id, address, count(*) AS vault_fills FROM {FAST_FILLED} GROUP BY ALL").rows
+    found = newest.join(fetched, ["chain_id", "entity_id"]).join(counts, ["chain_id", "address"])
+    return found.join(reader.status(), "chain_id").select(
+        *newest.columns,
+        "address",
+        F.col("params.intentId").alias("intentId"),
+        numeric("params.outputAmount").alias("outputAmount_dec"),
+        "vault_fills",
+        "as_of",
+        "lag_blocks",
+        "sealed_through",
+    )
 
 
 def export_exact_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ WITH seen AS (
     WHERE block_number <= tip
 )
 SELECT chain_id, ifnull(route, 'USDC') AS delivered_via, count(*) AS fill_count, count(DISTINCT vault) AS vaults,
-       ifnull(sum(fee_amount), 0) AS fees, tip AS as_of, finalized AS sealed_through
+       ifnull(sum(fee_amount), 0) AS fees,
+       (SELECT to_json(list({chain_id: chain_id, as_of: tip, sealed_through: finalized} ORDER BY chain_id))::VARCHAR
+        FROM chain_heads) AS _provenance
 FROM seen
 WHERE event_name = 'FastFilled'
-GROUP BY ALL
+GROUP BY chain_id, delivered_via

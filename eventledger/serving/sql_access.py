@@ -1,12 +1,14 @@
 """Querying event tables, entity views and a user's own views with Spark SQL."""
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventledger.index.typed import TOKEN_TRANSFER, ledger_to_typed
 from eventledger.session import concurrently, settings
@@ -17,12 +19,22 @@ from eventledger.views.catalog import ENTITY_VIEWS
 from eventledger.views.intents import cross_chain_intents
 from eventledger.views.tokens import token_balances
 
+PROVENANCE_COLUMN = "_provenance"
+
+# What SQL can see: each name with a function that gives its rows.
+Relations = Mapping[str, Callable[[], DataFrame]]
+
+_INSPECTION = re.compile(
+    r"(?:\s|--[^\n]*\n)*(?:(?P<listing>(?:DESC|DESCRIBE|SHOW)\b.*)"
+    r"|(?P<explain>EXPLAIN(?:\s+(?:EXTENDED|FORMATTED|COST|CODEGEN))?)\b(?P<query>.*))",
+    re.IGNORECASE | re.DOTALL,
+)
 _VIEW_FILE = re.compile(r"(?:\d+[-_])?(\w+)\.sql")
 _CREATE_VIEW = re.compile(r"\A(?:\s|--[^\n]*\n)*CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\s+(\w+)\s+AS\b", re.IGNORECASE)
 
 
 class RefusedStatement(ValueError):
-    """The text is not a single query."""
+    """The text is not a single statement that only reads."""
 
 
 class Answer(NamedTuple):
@@ -31,29 +43,34 @@ class Answer(NamedTuple):
     rows: DataFrame
     provenance: DataFrame
 
+    def stamped(self) -> DataFrame:
+        """The rows, in their order, each with every chain's provenance as JSON in the column ``_provenance``."""
+        chains = [row.asDict() for row in self.provenance.orderBy("chain_id").collect()]
+        return self.rows.select("*", F.lit(json.dumps(chains, separators=(",", ":"))).alias(PROVENANCE_COLUMN))
+
 
-def register_views(ledger: Ledger, manifest: Manifest, user_views: str | None = None) -> None:
-    """Create temporary views for every event table, the entity views, and the SQL files in ``user_views``.
+def relations(ledger: Ledger, manifest: Manifest) -> Relations:
+    """Every event table, the entity views, and ``provenance``. The token tables appear only if there are transfers.
 
-    Event tables are named ``alias__event`` and have ABI column names and ``_dec`` companions. ``provenance`` gives
-    each chain's ``as_of`` and ``sealed_through`` blocks.
+    Event tables are named ``alias__event`` and have ABI column names and ``_dec`` companions.
     """
-    spark = ledger.chain_heads.sparkSession
-    event_tables = {TOKEN_TRANSFER.name: TOKEN_TRANSFER, **manifest.tables}
-    views = {
-        **ENTITY_VIEWS,
-        "cross_chain_intents": cross_chain_intents,
-        "token_balances": token_balances,
-        "provenance": provenance,
-    }
+    views = {**ENTITY_VIEWS, "cross_chain_intents": cross_chain_intents, "provenance": provenance}
+    tables = manifest.tables
+    if "token_transfers" in ledger:
+        views, tables = views | {"token_balances": token_balances}, {TOKEN_TRANSFER.name: TOKEN_TRANSFER} | tables
+    views |= {name: partial(ledger_to_typed, table=table) for name, table in tables.items()}
+    return {name: partial(view, ledger) for name, view in views.items()}
 
-    def register(name: str) -> None:
-        rows = views[name](ledger) if name in views else ledger_to_typed(ledger, event_tables[name])
-        rows.createOrReplaceTempView(name)
 
-    concurrently(spark, [partial(register, name) for name in (*views, *event_tables)])
-    if user_views:
-        register_user_views(spark, user_views)
+def register(spark: SparkSession, named: Relations, user_views: str | None = None) -> list[str]:
+    """Create a temporary view for each relation, then for the SQL files in ``user_views``. Returns their names."""
+    concurrently(spark, [lambda name=name: named[name]().createOrReplaceTempView(name) for name in named])
+    return register_user_views(spark, user_views) if user_views else []
+
+
+def register_views(ledger: Ledger, manifest: Manifest, user_views: str | None = None) -> list[str]:
+    """``register`` the ``relations`` of a ledger."""
+    return register(ledger.chain_heads.sparkSession, relations(ledger, manifest), user_views)
 
 
 def register_user_views(spark: SparkSession, folder: str) -> list[str]:
@@ -79,17 +96,21 @@ def register_user_views(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_only_query(spark: SparkSession, statement: str, args: Mapping[str, object] | None = None) -> DataFrame:
-    """The rows of a query with optional ``:name`` parameters. Raises ``RefusedStatement`` for anything else.
+    """The rows of a query, ``DESCRIBE``, ``SHOW`` or ``EXPLAIN`` of a query, with optional ``:name`` parameters.
+
+    Raises ``RefusedStatement`` for anything else.
 
     As in standard SQL, ``"intentId"`` is a column; by default Spark would read it as a text constant.
 
-    The text is only ever run as a subquery, where Spark's grammar admits no INSERT, DDL, SET or script. This guards
+    A query is only ever run as a subquery, where Spark's grammar admits no INSERT, DDL, SET or script. This guards
     against writes; it is no sandbox, since a query can read any path and call any function that the session can.
     """
-    query = re.sub(r";(?:\s|--[^\n'\"]*)*\Z", "", statement)
+    text = re.sub(r";(?:\s|--[^\n'\"]*)*\Z", "", statement)
+    listing, explain, query = match.groups() if (match := _INSPECTION.fullmatch(text)) else (None, "", text)
+    confined = listing or f"{explain} SELECT * FROM (WITH _answer AS ({query}\n) TABLE _answer)"
     try:
         with settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
-            return spark.sql(f"SELECT * FROM (WITH _answer AS ({query}\n) TABLE _answer)", args=dict(args or {}))
+            return spark.sql(confined, args=dict(args or {}))
     except ParseException as error:
         raise RefusedStatement(f"Only a single query can be run. {error.getMessage()}") from error
 

@@ -35,6 +35,18 @@ def test_from_raw_logs_to_answers(spark, tmp_path, capsys):
     assert main(["check", *data, "--from-index", index]) == 0
     assert main(["sql", "SELECT liquid_balance FROM vaults", *data, "--from-index", index]) == 0
     assert "|555 " in capsys.readouterr().out
+    for command, shown in (
+        (["status"], "|999978 "),
+        (["recent", "liquidity_vault__deposit", "--count", "1"], "000000000022-000000"),
+        (["event", "1", "000000000021-000000"], "assets -> 500"),
+        (["balances", "1", X], "|balance|"),
+    ):
+        assert main([*command, *data, "--index", index]) == 0
+        assert shown in capsys.readouterr().out
+
+    (tmp_path / "checks").mkdir()
+    (tmp_path / "checks" / "rich.sql").write_text("SELECT * FROM vaults WHERE liquid_balance > 500")
+    assert main(["check", *data, "--from-index", index, "--checks", str(tmp_path / "checks")]) == 1
 
 
 def test_a_failed_check_sets_the_exit_status(spark, messy_dir, capsys):

@@ -6,8 +6,9 @@ import pytest
 
 from eventledger.cli import named_queries
 from eventledger.crosscheck import crosscheck_sql
+from eventledger.session import settings
 from eventledger.views.catalog import ENTITY_VIEWS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 QUERIES = named_queries()
 
@@ -36,6 +37,8 @@ RESULTS = {
     "index_follow": "indexed_events",
     "stream_ingest": "indexed_events",
     "finalized_only": "finalized_events",
+    "live_logs_to_views": "live_vaults",
+    "read_stored_index": "newest_stored_fills",
     "sql_views": "busy_owners",
     "adhoc_sql": "delivery_mix",
     "export_exact_json": "fill_json_lines",
@@ -54,6 +57,7 @@ TESTED_ELSEWHERE = {
     "vault_anomalies",
 }
 
+_FRUGAL = ("invariant_checks", "entity_by_id", "vault_state", "house_vault")
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
@@ -68,3 +72,13 @@ def test_query_equals_its_sql_on_messy_tables_without_cross_joins_or_python_work
 def test_views_and_index_equal_their_sql_on_realistic_tables(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     assert_matches_sql(QUERIES[name](spark, folder), crosscheck_sql(RESULTS.get(name, name)), folder)
+
+
+def test_lookups_and_checks_read_and_fold_only_what_they_need(spark, messy_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plans = {name: executed_plan(QUERIES[name](spark, messy_dir)) for name in _FRUGAL}
+    scans = {name: re.findall(r"FileScan.*vault_events\.parquet.*", plan) for name, plan in plans.items()}
+    assert len(scans["invariant_checks"]) == 2
+    assert "GreaterThanOrEqual(block_number" in scans["entity_by_id"][0]
+    for name in ("vault_state", "house_vault"):
+        assert "LeftSemi" in plans[name][plans[name].index("partial_sum") : plans[name].index(scans[name][0])]

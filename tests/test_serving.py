@@ -6,10 +6,15 @@ from pathlib import Path
 import pytest
 
 from eventledger.crosscheck import crosscheck_sql
-from eventledger.serving import export, listings, lookups, queries, sql_access
+from eventledger.index.ingest import backfill
+from eventledger.index.sealing import index_status
+from eventledger.index.typed import TOKEN_TRANSFER
+from eventledger.serving import catalog, export, listings, lookups, queries, sql_access
+from eventledger.serving.index_reader import IndexReader
+from eventledger.sources.manifest import Binding, Manifest
 from eventledger.views.catalog import ENTITY_VIEWS
 from eventledger.views.fills import fills
-from tests.builders import MANIFEST, Events, address, moment
+from tests.builders import MANIFEST, TOKEN, Events, Logs, abi_event, address
 from tests.support import assert_matches_sql, rows
 
 X, Y = address(0xB1), address(0xB2)
@@ -22,8 +27,7 @@ def ledger(spark):
     events.control((4, 0), "LimitsConfigured", {"maxIntentAmount": "5", "maxInFlightValue": str(2**256 - 1)})
     events.transfer((5, 0), X, Y, 6)
     for request_id, block in enumerate((2, 4)):
-        request = {"request_id": request_id, "chain_id": 1, "route": "entity", "requested_at": moment(0)}
-        events.tables["lookups"].append({**request, "arg": f" {block:012d}-000000"})
+        events.request(request_id, "entity", f" {block:012d}-000000")
     return events.ledger(spark)
 
 
@@ -85,6 +89,9 @@ def test_an_answer_ends_at_the_tip_and_may_use_the_users_views(ledger, tmp_path)
         "CACHE TABLE kept",
         "CLEAR CACHE",
         "RESET",
+        "EXPLAIN DROP VIEW kept",
+        "DESCRIBE kept; DROP VIEW kept",
+        "/* /* */ SHOW */ DROP VIEW kept",
         "",
     ],
 )
@@ -116,3 +123,103 @@ def test_an_export_loses_no_digit_and_says_what_it_covers(ledger, tmp_path):
     assert {line["output_amount"] for line in lines(export.ROWS)} == {str(10**38 - 2), None, "99"}
     assert all(list(line) == fills(ledger).columns for line in lines(export.ROWS))
     assert sorted(tuple(line.values()) for line in lines(export.PROVENANCE)) == [(1, 3, 8, 4), (2, 0, 10**6, 10**6)]
+
+
+def test_a_stamped_answer_keeps_its_order_and_always_names_its_blocks(spark, ledger):
+    answer = sql_access.answer(ledger, MANIFEST, "SELECT chain_id, block_number FROM fills ORDER BY block_number DESC")
+    assert [row.block_number for row in answer.stamped().collect()] == [3, 2]
+    for statement in (
+        "SELECT count(*) FROM fills", "TABLE provenance", "DESCRIBE fills", "SHOW TABLES;", "EXPLAIN TABLE fills"
+    ):
+        stamped = answer._replace(rows=sql_access.read_only_query(spark, statement)).stamped()
+        assert len(set(stamped.columns)) == len(stamped.columns)
+        assert json.loads(stamped.first()["_provenance"])[0] == {"chain_id": 1, "as_of": 8, "sealed_through": 4}
+
+
+def test_sql_needs_no_token_table(spark, messy_dir, tmp_path):
+    for stored in Path(messy_dir).glob("*.parquet"):
+        if stored.stem not in ("token_transfers", "raw_logs", "block_headers", "lookups"):
+            (tmp_path / stored.name).symlink_to(stored)
+    assert_matches_sql(queries.sql_views(spark, str(tmp_path)), crosscheck_sql("busy_owners"), messy_dir)
+
+
+def test_the_users_descriptions_are_published_and_shown_in_sql(spark, ledger, tmp_path):
+    (tmp_path / "big.sql").write_text("SELECT id FROM fills WHERE output_amount > 100")
+    (tmp_path / "texts.toml").write_text(
+        'big.description = "Large fills"\nliquidity_vault__deposit.columns.assets = "Paid in"'
+    )
+    views = ["vaults", *sql_access.register_views(ledger, MANIFEST, str(tmp_path))]
+    described = catalog.read_descriptions(spark, f"{tmp_path}/texts.toml")
+    entries = catalog.publish_catalog(spark, MANIFEST, views, described, f"{tmp_path}/out")
+    assert rows(entries.where("description = user_description"), "kind", "column_name", "row_count", "caveat") == [
+        ("table", "assets", 0, "big_int"),
+        ("view", "", 1, None),
+    ]
+    assert entries.where("relation_name = 'vaults' AND description <> ''").count() == 1 + len(
+        spark.table("vaults").columns
+    )
+    catalog.show_descriptions(spark, MANIFEST, views, described)
+    assert ("assets", "string", "Paid in") in rows(sql_access.read_only_query(spark, "DESC liquidity_vault__deposit"))
+    assert ("Large fills",) in rows(spark.table("catalog"), "description")
+
+
+def test_a_stored_index_answers_with_its_own_progress_and_every_parameter(spark, tmp_path):
+    harvest, chain = abi_event("liquidity_vault", "Harvested", "uint16 newThing"), Logs()
+    bindings = (*MANIFEST.bindings, Binding(1, "token", TOKEN, 0, "token"))
+    chain.create((20, 0), X)
+    for block in (21, 22, 900_000):
+        chain.emit((block, 3), X, harvest, [block % 100])
+    chain.emit((30, 0), TOKEN, TOKEN_TRANSFER.event, [X, Y, 6])
+    chain.block(900_005)
+    chain.block(7, chain_id=9)
+    index = backfill(
+        *chain.frames(spark), Manifest(bindings, (*MANIFEST.events, harvest, TOKEN_TRANSFER.event)), str(tmp_path)
+    )
+    reader = IndexReader(index, Events().head(tip=10**6, finalized=950_000).ledger(spark).chain_heads)
+
+    assert rows(reader.status()) == [(1, 900_005, 10**6, 99_995, 900_005), (9, 7, None, None, None)]
+    assert rows(reader.recent("liquidity_vault__harvested", 2), "recency", "block_number") == [(1, 900_000), (2, 22)]
+    found = reader.events([(1, "000000000021-000003"), (2, "000000000021-000003"), (1, "nonsense")])
+    assert [row.params for row in found.collect()] == [{"newThing": "21"}]
+    assert rows(reader.balances(1, Y.upper()), "token", "balance") == [(TOKEN, 6)]
+    answer = reader.sql("SELECT sum(newThing) FROM liquidity_vault__harvested")
+    assert (rows(answer.rows), rows(answer.provenance)[0]) == ([(43,)], (1, 900_005, 900_005))
+
+
+def test_requests_are_trimmed_lower_cased_kept_to_their_chain_and_counted_once(spark):
+    events = Events().create((1, 0), X).fill((3, 0), X, X, 5, fee_bps=2).fill((2, 9), Y, X, fee_bps=1)
+    events.transfer((4, 0), X, Y, 3).transfer((5, 0), address(0), X, 10**38)
+    for route in ("vault", "fill", "balance"):
+        events.request(1, route, f" {X.upper()} ").request(1, route, f" {X.upper()} ").request(2, route, X, chain_id=2)
+        events.request(3, route, X, chain_id=None).request(4, route, None)
+    ledger = events.request(5, "vault", Y).request(5, "balance", address(0)).ledger(spark)
+    missed = [(request_id, False, None) for request_id in (2, 3, 4, 5)]
+    assert rows(lookups.vault_state(ledger), "request_id", "found", "liquid_balance") == [(1, True, -5), *missed]
+    assert rows(lookups.fill_for_intent(ledger), "request_id", "found", "fee_bps") == [(1, True, 1), *missed[:3]]
+    assert rows(lookups.balance_lookup(ledger)) == [(1, TOKEN, X, -3)]
+
+
+def test_listings_break_ties_and_stop_at_their_length(spark):
+    events = Events().intent((1, 1), "a").intent((1, 0), "b").intent((0, 0), "filled").intent((2, 0), "c")
+    events.fill((3, 0), X, "filled").fill((3, 0), X, "a", chain_id=2)
+    events.receiver((4, 0), "SettledWithProof", "a").receiver((4, 1), "HeldForVault", "b", second=True)
+    for log_index, (holder, amount) in enumerate({Y: 4, X: 4, address(1): 2}.items()):
+        events.transfer((5, log_index), address(2), holder, amount)
+    ledger = events.ledger(spark)
+    assert rows(listings.oldest_pending(ledger, 2), "queue_rank", "id", "canonical_status") == [
+        (1, "a", "PENDING"), (2, "b", "SETTLED")
+    ]
+    assert rows(listings.top_balances(ledger, 2), "holder_rank", "holder", "share") == [(1, X, 0.4), (2, Y, 0.4)]
+    assert rows(listings.recent_rows(ledger, 1).where("block_timestamp > 30"), "table_name", "entity_id") == [
+        ("settlement_receiver_2__held_for_vault", "000000000004-000001"),
+        ("settlement_receiver__settled_with_proof", "000000000004-000000"),
+        ("token__transfer", "000000000005-000002"),
+    ]
+
+
+def test_headers_advance_the_status_but_are_no_rows(spark):
+    events = Events().head(tip=8, finalized=4).head(2).head(3, tip=50, finalized=40)
+    events.fill((4, 0), X, "a").transfer((5, 0), X, Y)
+    events.tables["block_headers"] = [{"chain_id": chain_id, "block_number": 9} for chain_id in (1, 3, 9)]
+    status = index_status(events.ledger(spark)).drop("chain_name", "tip")
+    assert rows(status) == [(1, 9, 0, 4, 1, 1), (2, None, None, None, 0, 0), (3, 9, 41, 9, 0, 0)]
