@@ -28,7 +28,6 @@ MAX_PATTERN_BYTES = 16 << 20
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 _BYTES_PER_MEMBERSHIP = 32
-_SEGMENT_BITS = 14
 _ROWS_PER_SEGMENT_BITS = 20
 
 
@@ -138,7 +137,8 @@ def _plan(sizes: dict[str, int], weights: Weights, budget: float, max_epochs: in
 
 def _cuts(lots: DataFrame, stretches: DataFrame) -> DataFrame:
     """Each stretch with the ``draw`` at which it ends, and how many of the ``rows`` with that draw it still takes."""
-    segment = F.shiftright("draw", 64 - _SEGMENT_BITS)
+    # Of n lots, a task then sees about the square root: one segment, or a row for each segment.
+    segment = F.shiftright("draw", 63 - lots.count().bit_length() // 2)
     ring = running(lots, ["pattern"], order=["draw"], segment=segment, sums={"reached": "size"})
     at_end = ring.join(F.broadcast(stretches), "pattern").where("reached - size <= rest AND rest < reached")
     taken = "bigint(round((rest - reached + size) / size * rows)) AS twin"

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -71,8 +72,7 @@ class UrlModel:
 
     def score(self) -> Column:
         """The probability of blocking, from the columns ``host`` and ``path``."""
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
-        buckets = _ngram_buckets(len(self.weights))
+        weights, buckets = F.lit(np.array(self.weights)), _ngram_buckets(len(self.weights))
         return 1 / (1 + F.exp(-F.aggregate(buckets, F.lit(self.intercept), lambda total, at: total + weights[at])))
 
 
