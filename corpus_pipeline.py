@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the session, all documents that the stage before it kept, and the folder of the corpus's tables. Its
-result is written as Parquet in the shared folder and read again, so a failure costs one stage at most. All stages but
+result is written as Parquet in the shared folder and read again, so that no stage is computed twice. All stages but
 the last return the columns that they were given, whatever those are called.
 """
 
@@ -17,6 +17,8 @@ from eventledger.llm.jaccard_join import JaccardJoin
 from eventledger.llm.words import BETWEEN_SPACES
 from eventledger.sources import files
 
+TOKEN_FOLDER_SETTING = "spark.eventledger.tokenFolder"
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -44,8 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store under ``spark.checkpoint.dir``, and list every row's place, length and checksum in it."""
-    return corpus.stored_tokens(docs)
+    """Write the token store, and list every row's place, length and checksum in it.
+
+    The store goes to the folder that ``TOKEN_FOLDER_SETTING`` names, or else to a new one in the shared folder.
+    """
+    return corpus.stored_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -60,9 +65,11 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
     docs = corpus.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = files.materialize(stage(spark, docs, sf_dir), files.work_folder(spark, name))
-    return docs
+    *earlier, (last_name, last) = STAGES
+    with files.scratch_folder(spark, "pipeline") as scratch:
+        for name, stage in earlier:
+            docs = files.materialize(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return files.materialize(last(spark, docs, sf_dir), files.work_folder(spark, last_name))
 
 
 def _packed(docs: DataFrame, *used: str) -> DataFrame:
