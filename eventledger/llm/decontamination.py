@@ -52,7 +52,9 @@ def find_contamination(
 
     ``spans`` are the longest runs of words inside occurrences, as ``start`` and ``end`` word numbers with the end
     excluded, and ``n_hit`` is the number of those words. ``items`` lists the distinct keys of the items concerned in
-    ascending order; an item with a null key marks words but is not listed. A clean document has empty lists.
+    ascending order; an item with a null key marks words but is not listed. A clean document has empty lists, as has a
+    null or empty one, and every one if the benchmark is empty. Repeated items count once, repeated documents each get
+    their result, and input columns with those four names are replaced.
     """
     if not (0 < shingle_words <= window_words and 0 < percent <= 100):
         raise ValueError("A window must hold a whole shingle, and percent must be from 1 to 100.")

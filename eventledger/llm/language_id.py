@@ -114,7 +114,8 @@ class LanguageModel:
         """Add ``family``, ``language`` and a ``confidence`` from 0 to 1 that grows with the winning margins.
 
         A text that is null or has no letter gets ``und`` for both and confidence 0, as does every text if the model
-        had no examples.
+        had no examples. Each whole text is judged alone, a tie goes to the first language by name, and input columns
+        with those three names are replaced.
         """
         return annotate(docs, text_of(text), self._predictions, "family string, language string, confidence double")
 

@@ -77,7 +77,7 @@ class Statistics(NamedTuple):
 
 
 def measure(docs: DataFrame, *, text: str = "text") -> DataFrame:
-    """Add a column for each field of ``Statistics``. All are 0 for a null or empty text."""
+    """Add or replace a column for each field of ``Statistics``, over whole texts. All are 0 for a null or empty text."""
 
     def columns(texts: pa.Array) -> np.ndarray:
         return np.array(list(map(Statistics.of, texts.to_pylist())), np.int64).reshape(-1, len(Statistics._fields)).T
@@ -140,7 +140,10 @@ class QualityModel:
         return replace(self, threshold=float(best[-1 if best[-1] == _SCORE_STEPS else len(best) // 2]) / _SCORE_STEPS)
 
     def judge(self, measured: DataFrame) -> DataFrame:
-        """Add ``anomaly``, ``base_failed`` and ``kept`` to measured documents."""
+        """Add or replace ``anomaly``, ``base_failed`` and ``kept`` for each measured document, repeated or not.
+
+        A null or empty text fails the rules, and an anomaly that ties with the threshold is not kept.
+        """
         forest, failed = self.forest, self.rules.failed()
         scored = annotate(measured, _ratios(), lambda ratios: [forest.anomaly(_points(ratios))], "anomaly double")
         return scored.withColumns({"base_failed": failed, "kept": ~failed & (F.col("anomaly") < self.threshold)})

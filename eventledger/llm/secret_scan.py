@@ -97,7 +97,8 @@ def find_secrets(docs: DataFrame, *, text: str = "text", rules: Sequence[SecretR
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points and with the end excluded.
 
     They are ordered by start, then as their rules are. Secrets of different kinds may overlap. A null or empty text
-    has an empty list.
+    has an empty list, and a long one is scanned whole. Repeated rows each get their list, in place of any input column
+    of that name.
     """
 
     def secrets(texts: pa.Array) -> list[list]:

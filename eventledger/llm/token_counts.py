@@ -23,7 +23,8 @@ _PIECE = ModelProto.SentencePiece
 def count_tokens(docs: DataFrame, model_file: str | Path, *, text: str = "text") -> DataFrame:
     """Add ``n_bytes``, the text's length in UTF-8, and ``n_tokens``, the length of its encoding without special tokens.
 
-    Strings such as ``<s>`` in a text are ordinary text. A null or empty text has 0 of both. The model is read on this
+    Strings such as ``<s>`` in a text are ordinary text. A null or empty text has 0 of both, and a long one is counted
+    whole. Repeated rows each get their counts, in place of any input columns of those names. The model is read on this
     machine; ``ValueError`` is raised unless it is a BPE model with byte fallback and without user-defined pieces.
     """
     model = Path(model_file).read_bytes()

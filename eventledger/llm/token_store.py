@@ -139,7 +139,7 @@ def write_tokens(
 
     Keys are integers or strings. Null keys come last, and equal keys are ordered by a hash of their texts. A null or
     empty text is the end id alone. A shard holds about ``shard_text_bytes`` of text, or less so as to use all cores;
-    one key, or one repeated row, may span many shards.
+    one key, or one repeated row, may span many shards. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     if files.list_folder(spark, folder):

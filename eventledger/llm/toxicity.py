@@ -97,7 +97,10 @@ class ToxicityModel:
         return cls(intercept, {name: weight for name, weight in zip(features.to_pylist(), weights.tolist()) if weight})
 
     def score(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
-        """Add ``toxicity``, from 0 to 1. A text without evidence, such as a null or empty one, gets the lowest."""
+        """Add or replace ``toxicity``, from 0 to 1, by each whole text alone; equal texts get equal scores.
+
+        A text without evidence, such as a null or empty one, gets the lowest.
+        """
         return annotate(docs, text_of(text), self._probabilities, "toxicity double")
 
     def _probabilities(self, texts: pa.Array) -> list[np.ndarray]:

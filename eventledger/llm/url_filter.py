@@ -82,6 +82,8 @@ def filter_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the model's ``block_score``.
 
     The verdict is the fitting rule's, or else ``block`` if the score exceeds ``threshold`` and ``allow`` if not.
+    A null URL is scored as an empty host and path. Every row is judged on its own, repeated or not, and input columns
+    with those five names are replaced.
     """
     scored = apply_rules(pages, rules, url=url).withColumn("block_score", model.score())
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")

@@ -1,6 +1,7 @@
 """Running Python over batches of texts on the executors, in bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -24,6 +25,7 @@ Compute = Callable[[pa.Array], Sequence]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
+_SHIPPING = threading.Lock()
 # Every slice allocates and frees the same few megabytes. With these settings a worker reuses that memory, instead of
 # returning it to the kernel and faulting it in again in huge pages, which is very slow on some virtual machines.
 _ALLOCATOR_SETTINGS = {
@@ -101,12 +103,16 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     for name, value in (_ALLOCATOR_SETTINGS | _ONE_THREAD_PER_TASK).items():
         context.environment.setdefault(name, value)
-    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            context.addPyFile(_archived_sources(spark))
+
+
+def _archived_sources(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder = files.work_folder(spark, "library")
     files.publish_bytes(spark, folder, _ARCHIVE, content.getvalue())
-    context.addPyFile(files.qualified(spark, f"{folder}/{_ARCHIVE}"))
+    return files.qualified(spark, f"{folder}/{_ARCHIVE}")
