@@ -3,6 +3,9 @@
 Every stage takes the session, all documents that the stage before it kept, and the folder of the corpus's tables. Its
 result is written as Parquet in the shared folder and read again, so that no stage is computed twice. All stages but
 the last return the columns that they were given, whatever those are called.
+
+Every stage reads whole texts, takes a null text as empty and a null source as a source of its own, and turns an empty
+table into an empty one. Repeated rows and rows with a null or repeated ``doc_id`` are documents like any other.
 """
 
 from collections.abc import Callable
