@@ -1,5 +1,7 @@
 """Folders and small text files on whatever file system Spark is configured for."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,14 +14,17 @@ from pyspark.sql import functions as F
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting out: on a cluster, a machine's own disk is lost with the machine.
+    Only a local session may leave that setting out, and then gets a temporary folder that lasts as long as the process.
+    On a cluster, a machine's own disk is lost with the machine.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventledger-"))
+        stand_in = tempfile.mkdtemp(prefix="eventledger-")
+        atexit.register(shutil.rmtree, stand_in, ignore_errors=True)
+        context.setCheckpointDir(stand_in)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 

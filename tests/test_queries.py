@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventledger.cli import named_queries
 from eventledger.crosscheck import crosscheck_sql
@@ -61,11 +62,24 @@ _FRUGAL = ("invariant_checks", "entity_by_id", "vault_state", "house_vault")
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plans of all tables that a test writes, since a stored job's result shows only its final read."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_ELSEWHERE])
-def test_query_equals_its_sql_on_messy_tables_without_cross_joins_or_python_workers(spark, messy_dir, name):
+def test_query_equals_its_sql_on_messy_tables_without_cross_joins_or_python_workers(spark, messy_dir, written, name):
     result = QUERIES[name](spark, messy_dir)
     assert_matches_sql(result, crosscheck_sql(RESULTS.get(name, name)), messy_dir)
-    assert not _UNSCALABLE.findall(result._jdf.queryExecution().executedPlan().toString())
+    assert not _UNSCALABLE.findall("".join([*written, result._jdf.queryExecution().executedPlan().toString()]))
 
 
 @pytest.mark.parametrize("name", [*(view.__name__ for view in ENTITY_VIEWS.values()), "log_triage", "index_backfill"])
