@@ -77,7 +77,7 @@ class Statistics(NamedTuple):
 
 
 def measure(docs: DataFrame, *, text: str = "text") -> DataFrame:
-    """Add or replace a column for each field of ``Statistics``, over whole texts. All are 0 for a null or empty text."""
+    """Add or replace a column per field of ``Statistics``, over whole texts. All are 0 for a null or empty text."""
 
     def columns(texts: pa.Array) -> np.ndarray:
         return np.array(list(map(Statistics.of, texts.to_pylist())), np.int64).reshape(-1, len(Statistics._fields)).T
