@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -72,8 +71,14 @@ class UrlModel:
 
     def score(self) -> Column:
         """The probability of blocking, from the columns ``host`` and ``path``."""
-        weights, buckets = F.lit(np.array(self.weights)), _ngram_buckets(len(self.weights))
-        return 1 / (1 + F.exp(-F.aggregate(buckets, F.lit(self.intercept), lambda total, at: total + weights[at])))
+        buckets = _ngram_buckets(len(self.weights))
+
+        def log_odds(weights: Column) -> Column:
+            return F.aggregate(buckets, F.lit(self.intercept), lambda total, at: total + weights[at])
+
+        # An array literal would take a call to the JVM per weight. This text is one call, and folds to a constant.
+        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
+        return 1 / (1 + F.exp(-F.transform(F.array(weights), log_odds)[0]))
 
 
 def filter_urls(
