@@ -10,14 +10,15 @@ A store is a folder with:
 - ``manifest.json``: written last, so a folder without it is unfinished.
 
 Tasks write the files through Arrow's file systems under a draft name and then rename them. Every attempt of a task
-produces the same bytes, so a lost executor or a speculative attempt does no harm.
+produces the same bytes, so a lost executor or a speculative attempt does no harm. An attempt that fails removes its own
+draft; one that is killed outright leaves it behind, under a name that starts with an underscore.
 """
 
 import hashlib
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -256,6 +257,11 @@ def _writing(folder: str, name: str) -> Iterator[pa.NativeFile]:
     parent = f"{root}/{name}".rpartition("/")[0]
     draft = f"{parent}/_{uuid.uuid4().hex}"
     file_system.create_dir(parent)
-    with file_system.open_output_stream(draft) as stream:
-        yield stream
-    file_system.move(draft, f"{root}/{name}")
+    try:
+        with file_system.open_output_stream(draft) as stream:
+            yield stream
+        file_system.move(draft, f"{root}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
