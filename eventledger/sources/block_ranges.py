@@ -19,6 +19,7 @@ _CELL_WIDTHS = (BLOCKS_PER_CELL, BLOCKS_PER_CELL << 6, BLOCKS_PER_CELL << 12)
 _MAX_CELLS = 20_000
 _MAX_CHAINS = 256
 _RANGES_PER_CHAIN = 8
+_LEAST_GAP_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,16 @@ def cell_start(block: str = "block_number") -> Column:
 
 
 def _cover(starts: list[int], width: int) -> list[tuple[int, int]]:
-    """Spans over the sorted cells that leave out only the widest gaps."""
+    """Spans over the sorted cells that leave out only the widest gaps.
+
+    Each span is one more test on every row that is read, so a gap must save a fair share of what is still covered.
+    """
     gaps = [(before + width, after) for before, after in pairwise(starts) if before + width < after]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _RANGES_PER_CHAIN - 1])
-    bounds = [starts[0], *(bound for gap in widest for bound in gap), starts[-1] + width]
+    bounds, covered = [starts[0], starts[-1] + width], starts[-1] + width - starts[0]
+    for first, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _RANGES_PER_CHAIN - 1]:
+        if end - first < covered * _LEAST_GAP_SHARE:
+            break
+        bounds += [first, end]
+        covered -= end - first
+    bounds.sort()
     return [(first, end - 1) for first, end in zip(bounds[::2], bounds[1::2])]
