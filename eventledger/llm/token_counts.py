@@ -1,10 +1,10 @@
 """Counting the tokens of a SentencePiece BPE model without producing them."""
 
-import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from eventledger.llm.frames import text_of
+from eventledger.llm.words import Words, utf8_bytes
 from eventledger.llm.workers import annotate
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_RUNS = 1 << 19
 _LONGEST_REMEMBERED = 32
-_WORD = re.compile("▁*[^▁]+|▁+")
+_PAIR_BITS = 20
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _PIECE = ModelProto.SentencePiece
 
 
@@ -31,35 +33,51 @@ def count_tokens(docs: DataFrame, model_file: str | Path, *, text: str = "text")
     _merge_ranks(model)
 
     def counts(texts: pa.Array) -> list:
-        return [pc.binary_length(texts), list(map(_counter(model).count, texts.to_pylist()))]
+        return [pc.binary_length(texts), _counter(model).count(texts)]
 
     return annotate(docs, text_of(text), counts, "n_bytes bigint, n_tokens bigint")
 
 
 class TokenCounter:
-    """The number of tokens in a text: its initial symbols minus the merges that join them."""
+    """The number of tokens in a text: its initial symbols minus the merges that join them.
+
+    No merge joins two characters that stand side by side in no piece. Texts are cut there into *runs*, mostly words and
+    punctuation marks, which merge independently. So each distinct run is merged once, and recent ones are remembered.
+    """
 
     def __init__(self, model: bytes) -> None:
         self._ranks = _merge_ranks(model)
         self._characters = frozenset(piece for piece in self._ranks if len(piece) == 1)
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model)
-        # If no piece reaches from one word into the next, no merge does, and a word's count can be reused.
-        self._by_word = all(_WORD.fullmatch(piece) for piece in self._ranks)
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._tokens)
-
-    def count(self, text: str) -> int:
-        """What the length of the model's encoding of the text would be."""
-        normalized = self._normalizer.normalize(text)
-        words = _WORD.findall(normalized) if self._by_word else [normalized]
-        remembered, fresh = self._remembered, self._tokens
-        return sum([remembered(word) if len(word) <= _LONGEST_REMEMBERED else fresh(word) for word in words])
-
-    def _tokens(self, word: str) -> int:
-        symbols = len(word)
-        if not self._characters.issuperset(word):
+        self._remembered = lru_cache(_REMEMBERED_RUNS)(self._tokens)
+        pairs = {piece[at : at + 2] for piece in self._ranks for at in range(len(piece) - 1)}
+        # Pairs whose hashes collide only leave a run uncut.
+        self._may_join = np.zeros(1 << _PAIR_BITS, bool)
+        self._may_join[_pair_hashes("".join(pairs))[::2]] = True
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """What the length of the model's encoding of each text would be."""
+        runs = self._runs(self._normalizer.normalize(texts.to_pylist()))
+        remembered, fresh, distinct = self._remembered, self._tokens, runs.vocabulary.to_numpy(zero_copy_only=False)
+        tokens = [remembered(run) if len(run) <= _LONGEST_REMEMBERED else fresh(run) for run in distinct]
+        reached = np.append(0, np.cumsum(np.array(tokens, np.int64)[runs.ids]))
+        return np.diff(reached[runs.offsets])
+
+    def _runs(self, texts: list[str]) -> Words:
+        data, bounds = utf8_bytes(pa.array(texts, pa.large_string()))
+        character_starts = np.flatnonzero(data & 0xC0 != 0x80)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[character_starts[1:]] = ~self._may_join[_pair_hashes("".join(texts))]
+        cuts[bounds] = True
+        starts = np.flatnonzero(cuts[:-1])
+        return Words.cut(data, starts, np.searchsorted(starts, bounds))
+
+    def _tokens(self, run: str) -> int:
+        symbols = len(run)
+        if not self._characters.issuperset(run):
             # A character outside the vocabulary is one symbol per byte, and takes part in no merge.
-            symbols = sum(1 if character in self._characters else len(character.encode()) for character in word)
-        return symbols - count_merges(word, self._ranks)
+            symbols = sum(1 if character in self._characters else len(character.encode()) for character in run)
+        return symbols - count_merges(run, self._ranks)
 
 
 def count_merges(text: str, ranks: dict[str, int]) -> int:
@@ -88,6 +106,12 @@ def count_merges(text: str, ranks: dict[str, int]) -> int:
     return merges
 
 
+def _pair_hashes(text: str) -> np.ndarray:
+    """A hash of ``_PAIR_BITS`` bits for each two neighbouring characters."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (points[:-1] * _GOLDEN_RATIO ^ points[1:]) * _GOLDEN_RATIO >> (32 - _PAIR_BITS)
+
+
 def _merge_ranks(model: bytes) -> dict[str, int]:
     """The rank of each piece: 0 for the highest score, and equal for equal scores."""
     parsed = ModelProto.FromString(model)

@@ -1,11 +1,14 @@
 """Token counts against the SentencePiece library."""
 
 import random
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from eventledger.llm import token_counts
 from eventledger.llm.corpus import tokenizer_file
 from eventledger.llm.token_counts import TokenCounter, count_merges, count_tokens
 from tests.llm.samples import ODD_ROWS, assert_passed_through, documents, with_clashes
@@ -31,9 +34,18 @@ def test_random_texts_count_as_the_library_encodes_them(spans_words):
     parts = [
         " ", "   ", " the", "ing", "a", "aa", "▁", "\n", "\t", "\0", "é", "漢", "𓀀", "<s>", "<0x41>", "42", "==", "ion"
     ]
-    for _ in range(3000):
-        text = "".join(dice.choices(parts, k=dice.randrange(25)))
-        assert counter.count(text) == len(library.encode(text)), repr(text)
+    pieces = [piece.piece for piece in model.pieces]
+    texts = ["".join(dice.choices(stock, k=dice.randrange(25))) for stock in (parts, pieces) for _ in range(3000)]
+    for batch in (texts, [], [""], ["", "a", ""]):
+        assert counter.count(pa.array(batch, pa.string())).tolist() == [len(library.encode(text)) for text in batch]
+
+
+def test_a_word_is_merged_once_whatever_stands_around_it():
+    counter = TokenCounter(MODEL.read_bytes())
+    with mock.patch.object(token_counts, "count_merges", wraps=count_merges) as merging:
+        counter.count(pa.array(["river, river. river\n river7"]))
+        counter.count(pa.array(["river?"]))
+    assert [call.args[0] for call in merging.call_args_list if "river" in call.args[0]] == ["▁river"]
 
 
 def test_odd_rows_empty_tables_and_clashing_columns(spark):
