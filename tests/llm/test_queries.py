@@ -1,4 +1,4 @@
-"""The named corpus queries and the pipeline on realistic tables."""
+"""The named corpus queries and the pipeline on realistic tables, to which made-up awkward rows are added."""
 
 import hashlib
 import zlib
@@ -17,13 +17,27 @@ from eventledger.crosscheck import crosscheck_sql
 from eventledger.llm import corpus, queries
 from eventledger.sources import files
 from tests.llm import brute_force
-from tests.llm.samples import ODD_ROWS, documents, with_clashes
+from tests.llm.samples import ODD_ROWS, ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows, rows
 
+ODD_URLS = [None, "", "example.net/en/", "HTTP://WWW.Example.NET/en/?a=b://c", "http://example.com", "://#", "x://net/"]
+# Columns that a row does not name are null.
+ADDED_ROWS = {
+    "documents": [{"doc_id": key, "text": text} for key, text in enumerate(ODD_TEXTS, 1 << 40)],
+    "benchmark": [{"item_id": 9000}, {"text": "odd spaces"}, *[{"item_id": 10_000, "text": "Two, three."}] * 2],
+    "pages": [{"page_id": key, "url": url} for key, url in enumerate(ODD_URLS, 1 << 40)],
+    "labels": [{"doc_id": 1 << 40, "toxic": 0}],
+}
+
 
 @pytest.fixture(scope="module")
-def folder(data_root) -> str:
-    return str(data_root / "sf0.01")
+def folder(data_root, tmp_path_factory) -> str:
+    extended = tmp_path_factory.mktemp("corpus")
+    for name, added in ADDED_ROWS.items():
+        given = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        whole = pa.concat_tables([given, pa.Table.from_pylist(added, given.schema)])
+        pq.write_table(whole, extended / f"{name}.parquet")
+    return str(extended)
 
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -32,7 +46,7 @@ def stored(folder: str, name: str, *columns: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def texts(folder) -> list[tuple]:
-    return sorted(stored(folder, "documents", "doc_id", "text"))
+    return sorted((key, text or "") for key, text in stored(folder, "documents", "doc_id", "text"))
 
 
 def sha256(parts) -> str:
@@ -97,18 +111,21 @@ def test_toxicity_scores_never_depend_on_held_out_labels(spark, folder, tmp_path
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) >= 0.97
 
 
-def test_languages(spark, folder):
+def test_languages(spark, folder, texts):
     truth = dict(stored(folder, "documents", "doc_id", "lang"))
     predicted = queries.languages(spark, folder).collect()
     assert len(predicted) == len(truth)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in predicted if row.held_out]) >= 0.98
+    judged = [row for row in predicted if row.held_out and truth[row.doc_id]]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) >= 0.98
+    without_letters = {key for key, text in texts if not any(map(str.isalpha, text))}
+    assert {row.doc_id for row in predicted if row.lang_pred == "und"} == without_letters
 
 
 def test_source_mix(spark, folder, texts):
     source_of, mix = dict(stored(folder, "documents", "doc_id", "source")), queries.source_mix(spark, folder).collect()
     assert sorted(row[:2] for row in mix) == [(key, len(brute_force.words(text))) for key, text in texts]
     per_weight, targets = [], []
-    for place, source in enumerate(sorted(set(source_of.values()))):
+    for place, source in enumerate([*sorted(set(source_of.values()) - {None}), None]):
         own = [row for row in mix if source_of[row.doc_id] == source]
         size, target = sum(row.size for row in own), own[0].target
         assert all(row.source_size == size and row.taken in (0, row.size, 2 * row.size) for row in own)
