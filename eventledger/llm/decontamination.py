@@ -9,7 +9,8 @@ An item is cut into overlapping *windows* of words, and a window is the set of i
    window consists of common phrases only, so it causes no candidates.
 4. A candidate is dropped if its document is shorter than the window, or if the shingle's position leaves no room for
    the window around it.
-5. The remaining ones are verified word by word, over a stretch as long as the window.
+5. The remaining ones are verified word by word, over a stretch as long as the window. From then on a short key stands
+   for the window, so a passage that many documents quote is not shuffled again for each of its words.
 
 Only Bloom filters of bounded size are broadcast, so the benchmark may be a table of any size.
 """
@@ -62,21 +63,22 @@ def find_contamination(
     with files.scratch_folder(spark, "decontamination") as scratch:
         items = benchmark.select(F.col(quoted(item_key)).alias("item"), text_of(item_text).alias("text"))
         item_windows = files.materialize(_windows(items, window_words, shingle_words), scratch)
-        windows = item_windows.select("window", "shingles").distinct()
-        shingles = windows.select("window", F.size("shingles").alias("size"), F.posexplode("shingles"))
-        shingles = files.materialize(shingles.toDF("window", "size", "offset", "shingle"), scratch)
+        windows = files.materialize(item_windows.drop("item").distinct(), scratch)
+        shingles = windows.select("window_key", F.size("shingles"), F.posexplode("shingles"))
+        shingles = shingles.toDF("window_key", "size", "offset", "shingle")
 
-        widths = item_windows.select(F.least(F.size("window"), F.lit(shingle_words))).distinct().collect()
+        widths = windows.select(F.least(F.size("window"), F.lit(shingle_words))).distinct().collect()
         search = partial(_ShingleSearch, tuple(width for (width,) in widths) or (shingle_words,), window_words)
         counting = search(BloomFilter.of(shingles, "shingle"))
         counts = summarize(docs, text_of(text), counting.counts, "shingle bigint, count bigint")
-        prefixes = files.materialize(_prefixes(shingles, counts, percent), scratch)
+        prefixes = _prefixes(shingles, counts, percent).join(windows.drop("shingles"), "window_key")
+        prefixes = files.materialize(prefixes, scratch)
 
         texts = docs.select(text_of(text).alias("text"))
         probed = annotate(texts, F.col("text"), search(BloomFilter.of(prefixes, "shingle")).probes, _PROBES)
         probes = probed.select(fingerprint(F.col("text")).alias("text_key"), "probes")
         candidates = probes.select("text_key", F.inline("probes")).join(prefixes, "shingle")
-        occurrences = files.materialize(_verified(candidates, shingle_words).distinct(), scratch)
+        occurrences = files.materialize(_verified(candidates, shingle_words, percent).distinct(), scratch)
         findings = files.materialize(_findings(occurrences, item_windows), files.work_folder(spark, "contamination"))
 
     return attach(docs, fingerprint(text_of(text)), findings, "text_key").withColumns(
@@ -122,7 +124,7 @@ class _ShingleSearch:
 
 
 def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Every ``item`` with each ``window`` of its words and that window's ``shingles``."""
+    """Every ``item`` with each ``window`` of its words, and that window's ``shingles`` and ``window_key``."""
 
     def words_and_shingles(texts: pa.Array) -> list[pa.Array]:
         words = LETTERS_AND_DIGITS.split(texts)
@@ -131,25 +133,26 @@ def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFra
 
     split = annotate(items, F.col("text"), words_and_shingles, "words array<string>, hashes array<bigint>")
     sized = split.where("size(words) > 0").withColumn("span", F.least(F.size("words"), F.lit(window_words)))
-    return sized.withColumn("start", F.expr("explode(sequence(1, size(words) - span + 1))")).selectExpr(
+    windows = sized.withColumn("start", F.expr("explode(sequence(1, size(words) - span + 1))")).selectExpr(
         "item",
         "slice(words, start, span) AS window",
         f"slice(hashes, start, greatest(span - {shingle_words} + 1, 1)) AS shingles",
     )
+    return windows.withColumn("window_key", fingerprint(F.concat_ws(" ", "window")))
 
 
 def _prefixes(shingles: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each window, as many as it takes for every occurrence to hold one."""
     frequencies = counts.groupBy("shingle").agg(F.sum("count").alias("frequency"))
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window_key").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     ranked = lookup_join(shingles, frequencies, ["shingle"], "left").withColumns(
         {"rank": F.row_number().over(by_rarity), "needed": F.expr(f"(size * {percent} + 99) div 100")}
     )
-    return ranked.where("rank <= size - needed + 1").select("shingle", "window", "offset", "size", "needed")
+    return ranked.where("rank <= size - needed + 1").select("shingle", "window_key", "offset", "size", "needed")
 
 
-def _verified(candidates: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``text_key``, ``window`` and ``start`` of the candidates that are true occurrences."""
+def _verified(candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``text_key``, ``window_key``, ``start`` and ``end`` of the candidates that are true occurrences."""
     placed = candidates.withColumn("start", F.col("position") - F.col("offset"))
     fitting = placed.where("length >= size(window) AND start BETWEEN 0 AND length - size(window)")
     width = F.least(F.size("window"), F.lit(shingle_words))
@@ -158,15 +161,19 @@ def _verified(candidates: DataFrame, shingle_words: int) -> DataFrame:
     def is_present(place: Column) -> Column:
         return F.slice(stretch, place, width) == F.slice("window", place, width)
 
-    present = F.size(F.filter(F.sequence(F.lit(1), "size"), is_present))
-    return fitting.where(present >= F.col("needed")).select("text_key", "window", "start")
+    if percent == 100:
+        # All shingles stand at their offsets exactly if all words do, and Spark compiles a test without a lambda.
+        is_contained = stretch == F.col("window")
+    else:
+        is_contained = F.size(F.filter(F.sequence(F.lit(1), "size"), is_present)) >= F.col("needed")
+    return fitting.where(is_contained).selectExpr("text_key", "window_key", "start", "start + size(window) AS end")
 
 
 def _findings(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
     """One row per contaminated text. What is gathered for it is bounded by its length and by the benchmark."""
-    words = occurrences.selectExpr("text_key", "explode(sequence(start, start + size(window) - 1)) AS word")
-    used = occurrences.select("text_key", "window").distinct()
-    items = lookup_join(used, item_windows.select("window", "item").distinct(), ["window"]).drop("window")
+    words = occurrences.selectExpr("text_key", "explode(sequence(start, end - 1)) AS word")
+    used = occurrences.select("text_key", "window_key").distinct()
+    items = lookup_join(used, item_windows.select("window_key", "item").distinct(), ["window_key"]).drop("window_key")
     gathered = (
         words.unionByName(items, allowMissingColumns=True)
         .groupBy("text_key")
