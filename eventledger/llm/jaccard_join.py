@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventledger.functions.columns import quoted
 from eventledger.llm.frames import attach, fingerprint, text_of, unused_name
-from eventledger.llm.shingle_sets import owner_tags, shared_shingle_bounds, shingle_sets
+from eventledger.llm.shingle_sets import CONSISTENT_RETRIES, owner_tags, shared_shingle_bounds, shingle_sets
 from eventledger.llm.signature_tree import Signatures, bitmaps
 from eventledger.llm.words import BETWEEN_SPACES, as_lists
 from eventledger.llm.workers import annotate
@@ -105,7 +105,8 @@ class JaccardJoin:
         total = texts.selectExpr("coalesce(sum(size * copies), 0)").first()[0]
         bounds = shared_shingle_bounds(docs, F.col("text"), self.shingle_words, total)
         hopeful = texts.join(bounds, "owner").where(f"size > 0 AND 100 * shared >= {self.percent} * size")
-        hopeful = files.materialize(hopeful.drop("owner", "shared"), scratch)
+        with settings(docs.sparkSession, CONSISTENT_RETRIES):
+            hopeful = files.materialize(hopeful.drop("owner", "shared"), scratch)
 
         def shingled(batch: pa.Array) -> list[pa.Array]:
             return [as_lists(*shingle_sets(batch, self.shingle_words))]

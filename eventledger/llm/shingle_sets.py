@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from eventledger.llm.words import BETWEEN_SPACES, hashes_of, repeated, run_starts
 from eventledger.llm.workers import summarize
 
+# If a repeated task writes other shuffle rows than its lost attempt did, Spark repeats all readers or fails the job.
+CONSISTENT_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 _POSTINGS_PER_SHARD = 1 << 20
 _OWNER_BITS = 36
 _OWNER_MASK = np.uint64((1 << _OWNER_BITS) - 1)
@@ -45,6 +51,9 @@ def shared_shingle_bounds(docs: DataFrame, text: Column, width: int, total_shing
     blocks: part of the shingle's hash and the owner's tag. When short hashes collide or a text is repeated, the number
     can only grow. A shingle that several texts of a batch hold is settled there and sent on once, so a phrase that is
     in every document makes no large group. Shards are sized from ``total_shingles``.
+
+    The blocks depend on which texts share a batch, and a shuffled input comes in another order when it is recomputed.
+    Blocks of two attempts must not be mixed, so compute the result under ``CONSISTENT_RETRIES``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(total_shingles // _POSTINGS_PER_SHARD, 4 * partitions)
