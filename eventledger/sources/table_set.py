@@ -125,9 +125,12 @@ class Draft(Version):
     """The next version while it is written. It reads its own writes; different tables may be written at once."""
 
     def declare(
-        self, name: str, schema: StructType | str, description: str = "", key: Sequence[
-            str
-        ] = (), by_blocks: bool = False
+        self,
+        name: str,
+        schema: StructType | str,
+        description: str = "",
+        key: Sequence[str] = (),
+        by_blocks: bool = False,
     ) -> None:
         """Add an empty table unless the name exists.
 

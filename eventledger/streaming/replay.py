@@ -21,9 +21,11 @@ class Replay:
     """
 
     def __init__(
-        self, tables: Mapping[
-            str, DataFrame
-        ], periods: Sequence[Column], folder: str, state_partitions: int | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        periods: Sequence[Column],
+        folder: str,
+        state_partitions: int | None = None,
     ):
         self._spark = next(iter(tables.values())).sparkSession
         self._tables, self._folder, self._period_count = tables, folder, len(periods)
