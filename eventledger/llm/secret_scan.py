@@ -36,7 +36,8 @@ class SecretRule:
 
     Every match of ``pattern`` starts with one of the lower-case ``keywords``, in either case. The secret is the
     pattern's last group, or the whole match if it has none; it counts if it has ``min_length`` characters and passes
-    ``check``. Matches of one rule are leftmost and do not overlap, whether they count or not.
+    ``check``. The span that is reported is the whole match, so that of an assignment starts at its name. Matches of
+    one rule are leftmost and do not overlap, whether they count or not.
     """
 
     kind: str
@@ -94,7 +95,7 @@ DEFAULT_RULES = GENERIC_RULES + CHECKSUM_RULES
 
 
 def find_secrets(docs: DataFrame, *, text: str = "text", rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points and with the end excluded.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match, in code points and with the end excluded.
 
     They are ordered by start, then as their rules are. Secrets of different kinds may overlap. A null or empty text
     has an empty list, and a long one is scanned whole. Repeated rows each get their list, in place of any input column
@@ -123,7 +124,7 @@ class _Scanner:
                 if start >= reached and (match := pattern.match(text, start)):
                     reached, secret = match.end(), match[pattern.groups]
                     if len(secret) >= rule.min_length and (rule.check is None or rule.check(secret)):
-                        found.append((rule.kind, *match.span(pattern.groups)))
+                        found.append((rule.kind, *match.span()))
         return sorted(found, key=lambda span: span[1])
 
     def _keyword_starts(self, text: str) -> dict[str, list[int]]:
