@@ -14,7 +14,7 @@ from eventledger.functions.events import is_event, position
 from eventledger.index.store import EventIndex
 from eventledger.index.typed import decoded_to_ledger
 from eventledger.operators.fold import Fold
-from eventledger.operators.joins import key_filter, lookup_join, union_all
+from eventledger.operators.joins import join_hint, key_filter, lookup_join, union_all
 from eventledger.plans.publish import AS_OF
 from eventledger.session import concurrently
 from eventledger.sources import files
@@ -98,6 +98,9 @@ def _refresh_snapshots(draft: Draft, changes: Ledger, stale: DataFrame, cells: D
     """Rewrite each ``stale`` vault's snapshots from its block ``since`` on, opening with the cells before that."""
     starts = stale.select(*VAULT_KEY, F.greatest("since", cell_start("created_at_block")).alias("since"))
     events = EventIndex(draft).ledger(BlockRanges.onward(starts, "since")).vault_events
+    # Left to its estimates, Spark would broadcast the history instead of the vaults.
+    hint = join_hint(starts, uses=3)
+    starts, stale = starts.hint(hint), stale.hint(hint)
     moves = lookup_join(snapshots.movements(events), starts, VAULT_KEY).where("block_number >= since")
     opening = _BALANCE_FOLD.of(lookup_join(cells, starts, VAULT_KEY).where("block_number < since"))
     balances = snapshots.running_balances(union_all([moves, opening.withColumn("position", F.lit(-1))]))
@@ -111,7 +114,8 @@ def _refresh_intent_views(draft: Draft, changes: Ledger) -> None:
     mentions = union_all(events.select(*INTENT_KEY, cell_start().alias("block_number")) for events in sources)
     draft.append(_INTENT_BLOCKS, mentions.distinct())
     touched = draft.last_written(_INTENT_BLOCKS).select(*INTENT_KEY)
-    of_touched = key_filter(touched)
+    # One query finds the blocks, and three write a view each.
+    of_touched = key_filter(touched, uses=4)
     ledger = EventIndex(draft).ledger(BlockRanges.around(of_touched(draft.read(_INTENT_BLOCKS)))).restrict(of_touched)
 
     def refresh_intents() -> None:

@@ -102,6 +102,20 @@ def test_key_filter_keeps_the_same_rows_however_many_keys_there_are(spark, numbe
     assert_same(kept, numbers.where("value IN (0, 20000) OR value IS NULL"))
 
 
+def test_key_filter_does_not_let_spark_broadcast_keys_that_are_over_the_limit(spark, numbers, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    kept = key_filter(table(spark, [(0,), (20_000,)], "value long"))(numbers)
+    assert "Broadcast" not in executed_plan(kept)
+    assert_same(kept, numbers.where("value IN (0, 20000)"))
+
+
+def test_all_uses_of_a_key_filter_share_the_broadcast_limit(spark, numbers, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 300)
+    wanted = table(spark, [(0,), (20_000,)], "value long")
+    assert "Broadcast" in executed_plan(key_filter(wanted, uses=2)(numbers))
+    assert "Broadcast" not in executed_plan(key_filter(wanted, uses=3)(numbers))
+
+
 def test_keep_rows_computes_a_tested_column_once(spark):
     hashed = spark.range(50).selectExpr("id", "sha1(string(id)) AS digest")
     kept = keep_rows(hashed, F.expr("nullif(digest < '8', false)"))

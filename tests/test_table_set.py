@@ -66,6 +66,18 @@ def test_upserts_update_and_withdraw_without_rewriting_or_shuffling_the_base(spa
     assert rows(tables.read("things", among=spark.range(2, 5).toDF("key"))) == [(2, "e")]
 
 
+def test_many_later_keys_are_not_broadcast_however_well_they_compress(spark, tmp_path):
+    tables, key = TableSet(spark, str(tmp_path)), ["owner", "number"]
+    with tables.draft() as draft:
+        for value, ids in {"old": spark.range(10), "new": spark.range(4, 200_000)}.items():
+            things = ids.selectExpr("sha1(string(id % 7)) AS owner", "id DIV 7 AS number", f"'{value}' AS value")
+            draft.upsert("things", things, key)
+    assert files.folder_bytes(spark, tables.folders("things")[-1]) < 1 << 20
+    counts = tables.read("things").groupBy("value").count()
+    assert "Broadcast" not in executed_plan(counts)
+    assert rows(counts) == [("new", 199_996), ("old", 4)]
+
+
 def test_a_delete_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     with tables.draft() as draft:
